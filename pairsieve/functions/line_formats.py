@@ -4,6 +4,8 @@ blocks           40 12,7,305
 entity index     (12,(9,1)#(40,3))
 enriched blocks  (9,(12,(9,1)#(40,3))||(88,(9,1)))
 neighbors        ((12,(88,1.0)),(7,0.25)))          the unbalanced parenthesis belongs to the format
+
+A number is 1 to 18 digits. The printers write any id, but a negative or longer one does not read back.
 """
 
 from __future__ import annotations

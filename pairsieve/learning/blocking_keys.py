@@ -13,8 +13,10 @@ from pairsieve.functions.weights import cardinality_of
 from pairsieve.learning.classifier import is_held_out
 from pairsieve.operators.blocks import small_blocks
 from pairsieve.operators.clustering import connected_components
-from pairsieve.operators.skew import first_per_group, hot_ends, salted_join
+from pairsieve.operators.comparisons import member_pairs
+from pairsieve.operators.skew import Lookup, first_per_group, hot_ends, salted_join
 from pairsieve.session import checkpoint, checkpoint_measured
+from pairsieve.sources.tables import small_table
 
 # Each form turns a plain value into its blocking keys.
 KEY_FORMS: dict[str, Callable[[Column], Column]] = {
@@ -25,6 +27,7 @@ KEY_FORMS: dict[str, Callable[[Column], Column]] = {
     "digits": lambda value: words(F.regexp_replace(value, "[^0-9]+", "")),
 }
 
+_BLOCK_KEY = ["key", "attribute", "key_form"]
 _STEPS_SCHEMA = (
     "step bigint, attribute string, key_form string, comparisons bigint, new_matches bigint, "
     "total_comparisons bigint, recall double, held_out_recall double"
@@ -47,8 +50,8 @@ def learn_blocking_rules(
     )
     values = checkpoint(_plain_values(profiles))
     attributes = checkpoint(align_attributes(values, matches.where("NOT held_out")))
-    blocks = checkpoint(small_blocks(_key_assignments(values, attributes), max_block_size).where("size(entity_ids) >= 2"))
-    uncovered = checkpoint(_coverage(blocks, matches))
+    blocks = small_blocks(_key_assignments(values, attributes), max_block_size, _BLOCK_KEY)
+    uncovered = checkpoint(_coverage(blocks.where("size(entity_ids) >= 2"), matches))
 
     steps, spent, covered, covered_held_out = [], 0, 0, 0
     for step in range(1, max_rules + 1):
@@ -63,16 +66,16 @@ def learn_blocking_rules(
         uncovered = uncovered.where(~F.array_contains("rules", chosen))
 
     names = attributes.groupBy("attribute").agg(F.sort_array(F.collect_list("attr_name")).alias("attr_names"))
-    rules = profiles.sparkSession.createDataFrame(steps, _STEPS_SCHEMA)
+    rules = small_table(profiles.sparkSession, steps, _STEPS_SCHEMA)
     return F.broadcast(rules).join(names, "attribute").select("step", "attribute", "attr_names", *rules.columns[2:])
 
 
 def block_by_rules(profiles: DataFrame, rules: DataFrame) -> DataFrame:
     """The assignments that learned rules give, ready for stage 1."""
     attributes = rules.select(F.explode("attr_names").alias("attr_name"), "attribute").distinct()
-    keyed = _key_assignments(_plain_values(profiles), attributes).select("block_id.*", "entity_id")
+    keyed = _key_assignments(_plain_values(profiles), attributes)
     chosen = keyed.join(F.broadcast(rules), ["attribute", "key_form"], "left_semi")
-    return chosen.select(F.concat_ws(":", "attribute", "key_form", "key").alias("block_id"), "entity_id")
+    return chosen.select(F.concat_ws(":", *_BLOCK_KEY).alias("block_id"), "entity_id")
 
 
 def _plain_values(profiles: DataFrame) -> DataFrame:
@@ -101,25 +104,24 @@ def align_attributes(values: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def _key_assignments(values: DataFrame, attributes: DataFrame) -> DataFrame:
-    """Assignments under every possible rule; a ``block_id`` is a struct of attribute, key form and key."""
+    """Each entity's keys under every possible rule."""
     forms = [F.struct(F.lit(name).alias("key_form"), keys(F.col("value")).alias("keys")) for name, keys in KEY_FORMS.items()]
     return (
-        salted_join(values, attributes, "attr_name", "entity_id")
+        Lookup(attributes).join(values, "attr_name", "entity_id")
         .select("entity_id", "attribute", F.inline(F.array(*forms)))
         .withColumn("key", F.explode("keys"))
-        .select(F.struct("attribute", "key_form", "key").alias("block_id"), "entity_id")
+        .select(*_BLOCK_KEY, "entity_id")
         .distinct()
     )
 
 
 def _coverage(blocks: DataFrame, matches: DataFrame) -> DataFrame:
     """How many true pairs each combination of rules covers; a rule carries its cost in comparisons."""
-    blocks = blocks.select(F.col("block_id").dropFields("key").alias("rule"), "entity_ids")
+    blocks = checkpoint(blocks.select(F.struct("attribute", "key_form").alias("rule"), "entity_ids"))
     costs = blocks.groupBy("rule").agg(F.sum(cardinality_of(F.size("entity_ids"))).alias("comparisons"))
-    compared = blocks.withColumn("entity_a", F.explode("entity_ids")).withColumn("entity_b", F.explode("entity_ids"))
-    covered = checkpoint(compared.where("entity_a < entity_b").join(matches, PAIR).select(*PAIR, "held_out", "rule"))
+    covered = member_pairs(Lookup(costs).join(blocks, "rule", "entity_ids")).join(matches, PAIR)
     rules = F.sort_array(F.collect_set(F.struct("rule.attribute", "rule.key_form", "comparisons"))).alias("rules")
-    pairs = salted_join(covered, costs, "rule", "entity_a").groupBy(*PAIR, "held_out").agg(rules)
+    pairs = covered.groupBy(*PAIR, "held_out").agg(rules)
     return pairs.groupBy("rules").agg(
         F.count_if(~F.col("held_out")).alias("gain"), F.count_if(F.col("held_out")).alias("held_out_gain")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def with_block_size(assignments: DataFrame) -> DataFrame:
 def attach_cardinality(assignments: DataFrame, cardinalities: DataFrame | None = None) -> DataFrame:
     """Postings for the blocks in ``cardinalities``, a table like ``block_cardinalities``; by default all blocks."""
     if cardinalities is None:
-        cardinalities = block_cardinalities(assignments)
+        return with_block_size(assignments).withColumn("cardinality", cardinality_of(F.col("block_size")))
     hot = hot_keys(cardinalities, "block_id", "block_size")
     return salted_join(assignments, cardinalities, "block_id", "entity_id", hot=hot)
 
@@ -55,7 +57,7 @@ def drop_singleton_blocks(postings: DataFrame) -> DataFrame:
     return postings.where(F.col("cardinality") >= 1)
 
 
-def small_blocks(assignments: DataFrame, max_size: int) -> DataFrame:
+def small_blocks(assignments: DataFrame, max_size: int, block_key: Sequence[str] = ("block_id",)) -> DataFrame:
     """The blocks of at most ``max_size`` members, each with its members in ascending order.
 
     One member beyond the limit proves a block too large, so no task sends more than that of any block.
@@ -65,9 +67,9 @@ def small_blocks(assignments: DataFrame, max_size: int) -> DataFrame:
     if max_size <= 2:
         members = F.array_distinct(F.array(F.min("entity_id"), F.max("entity_id")))
     else:
-        assignments = first_per_group(assignments, ["block_id"], ["entity_id"], max_size + 1)
+        assignments = first_per_group(assignments, block_key, ["entity_id"], max_size + 1)
         members = F.sort_array(F.collect_list("entity_id"))
-    blocks = assignments.groupBy("block_id").agg(F.count("*").alias("members_seen"), members.alias("entity_ids"))
+    blocks = assignments.groupBy(*block_key).agg(F.count("*").alias("members_seen"), members.alias("entity_ids"))
     return blocks.where(F.col("members_seen") <= max_size).drop("members_seen")
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsieve.functions.pairs import PAIR
-from pairsieve.functions.weights import SMALL_BLOCK_SIZE, cardinality_of
+from pairsieve.functions.weights import cardinality_of
 from pairsieve.operators.blocks import ASSIGNMENT, small_blocks
 from pairsieve.operators.pruning import orient_edges, top_k_neighbors
-from pairsieve.operators.skew import KeySet, salted_join
-from pairsieve.operators.weighting import arcs_weights, blocking_graph, sum_whole_units
+from pairsieve.operators.skew import KeySet, Lookup
+from pairsieve.operators.weighting import blocking_graph, weigh_bounded
 from pairsieve.session import checkpoint
 
 
@@ -76,13 +76,13 @@ def newcomer_neighbors(stored: DataFrame, decided: DataFrame, max_block_size: in
     """The best stored neighbors of each entity that is in no stored block, as if it alone had arrived."""
     added = checkpoint(decided.where("is_member").select(ASSIGNMENT))
     known = KeySet(added.select("entity_id")).select_from(stored, "entity_id", "block_id").select("entity_id")
-    arrivals = checkpoint(salted_join(added, known.distinct(), "entity_id", "block_id", "left_anti"))
+    arrivals = checkpoint(KeySet(known).join(added, "entity_id", "block_id", "left_anti"))
     joined_blocks = KeySet(arrivals.select("block_id")).select_from(stored, "block_id", "entity_id")
-    hosts = small_blocks(joined_blocks, max_block_size).where(F.size("entity_ids") < max_block_size)
-    comparisons = salted_join(arrivals, hosts, "block_id", "entity_id").select(
+    hosts = Lookup(small_blocks(joined_blocks, max_block_size).where(F.size("entity_ids") < max_block_size))
+    comparisons = hosts.join(arrivals, "block_id", "entity_id").select(
         F.col("entity_id").alias("entity_a"),
         F.explode("entity_ids").alias("entity_b"),
         cardinality_of(F.size("entity_ids") + 1).alias("cardinality"),
     )
-    edges = sum_whole_units(comparisons) if max_block_size <= SMALL_BLOCK_SIZE else arcs_weights(comparisons)
+    edges = weigh_bounded(comparisons, max_block_size)
     return top_k_neighbors(edges.withColumnsRenamed(dict(zip(PAIR, ("node_id", "neighbor_id")))), k)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pairsieve.functions.in_task import label_components
 from pairsieve.functions.pairs import PAIR, each_direction, ordered_pair
-from pairsieve.operators.skew import attach_to_ends, hot_keys, salted_join
+from pairsieve.operators.skew import Lookup
 from pairsieve.session import checkpoint, checkpoint_counted
 
 LINKS_PER_TASK = 50_000
@@ -24,11 +24,10 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     links, link_count = checkpoint_counted(pairs.select(PAIR))
     contractions = []
     while link_count > LINKS_PER_TASK:
-        labels = checkpoint(_choose_labels(links, seed=len(contractions)))
-        contractions.append(labels.drop("degree"))
-        relabelled = attach_to_ends(links, contractions[-1], hot=hot_keys(labels, "entity_id", "degree"))
-        between_labels = relabelled.where("label_a != label_b").select(ordered_pair("label_a", "label_b"))
-        links, link_count = checkpoint_counted(between_labels.distinct())
+        chosen = Lookup(_choose_labels(links, seed=len(contractions)), load="degree")
+        contractions.append(chosen.table)
+        between_labels = chosen.attach_to_ends(links).where("label_a != label_b")
+        links, link_count = checkpoint_counted(between_labels.select(ordered_pair("label_a", "label_b")).distinct())
 
     schema = ", ".join(f"{name} bigint" for name in CLUSTER_COLUMNS)
     components = checkpoint(links.coalesce(1).mapInArrow(label_components, schema))
@@ -36,7 +35,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         return components
     labels = components.select("entity_id", F.col("cluster_id").alias("label"))
     for earlier in reversed(contractions):
-        labels = checkpoint(follow_labels(earlier, labels))
+        labels = _follow_labels(earlier, labels)
     return clusters_from_labels(labels)
 
 
@@ -47,17 +46,17 @@ def _choose_labels(links: DataFrame, seed: int) -> DataFrame:
     return nodes.agg(choice.alias("label"), F.count("*").alias("degree"))
 
 
-def follow_labels(earlier: DataFrame, later: DataFrame) -> DataFrame:
+def _follow_labels(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Chain two ``entity_id, label`` mappings. A label that the later one does not map stays."""
-    chained = salted_join(earlier, later.toDF("label", "next_label"), "label", "entity_id", "left")
+    chained = Lookup(later.toDF("label", "next_label")).join(earlier, "label", "entity_id", "left")
     return chained.select("entity_id", F.coalesce("next_label", "label").alias("label"))
 
 
 def clusters_from_labels(labels: DataFrame) -> DataFrame:
     """The entities that share a ``label`` as clusters."""
+    labels = checkpoint(labels)
     clusters = labels.groupBy("label").agg(F.min("entity_id").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    hot = hot_keys(clusters, "label", "cluster_size")
-    return salted_join(labels, clusters, "label", "entity_id", hot=hot).select(CLUSTER_COLUMNS)
+    return Lookup(clusters, load="cluster_size").join(labels, "label", "entity_id").select(CLUSTER_COLUMNS)
 
 
 def with_singletons(clusters: DataFrame, entities: DataFrame) -> DataFrame:

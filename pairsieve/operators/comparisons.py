@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from pairsieve.functions.pairs import PAIR, ordered_pair
 from pairsieve.operators.skew import attach_to_ends, hot_ends, hot_keys, salted_join
-from pairsieve.session import checkpoint, shuffle_width
+from pairsieve.session import checkpoint_counted, shuffle_width
 
 TILE_SIDE = 256
 
 
+def member_pairs(blocks: DataFrame) -> DataFrame:
+    """The comparisons of blocks whose ``entity_ids`` are known to be few; each row is paired where it is."""
+    paired = blocks.withColumn("entity_a", F.explode("entity_ids")).withColumn("entity_b", F.explode("entity_ids"))
+    return paired.where("entity_a < entity_b").drop("entity_ids")
+
+
 def block_comparisons(postings: DataFrame) -> DataFrame:
     """One row per block and pair of its members, with the block's other columns carried along.
 
@@ -78,7 +84,8 @@ def shared_blocks(pairs: DataFrame, postings: DataFrame) -> DataFrame:
     costs no more than its partners. Rows have the columns of the pair and of the block, and the number of
     postings of each end as ``block_count_a`` and ``block_count_b``. Both inputs are read several times.
     """
-    hot = checkpoint(hot_ends(pairs))
+    hot, hot_count = checkpoint_counted(hot_ends(pairs))
+    hot = hot if hot_count else hot.limit(0)
     block_counts = postings.groupBy("entity_id").agg(F.count("*").alias("block_count"))
     from_a = F.col("block_count_a") <= F.col("block_count_b")
     probes = attach_to_ends(pairs, block_counts, hot=hot).withColumns(

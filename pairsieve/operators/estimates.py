@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pairsieve.functions.pairs import PAIR
 from pairsieve.functions.weights import cardinality_of
 from pairsieve.operators.blocks import ASSIGNMENT, block_sizes, with_block_size
-from pairsieve.operators.comparisons import shared_blocks
+from pairsieve.operators.comparisons import member_pairs, shared_blocks
 from pairsieve.operators.skew import hot_keys, salted_join
 from pairsieve.session import checkpoint
+from pairsieve.sources.tables import small_table
 
 SAMPLED_PAIRS = 20_000
 
@@ -98,8 +99,8 @@ def approx_distinct_comparisons(
     rows = []
     for place, (limit, (pairs, _)) in enumerate(zip([*limits, 0], estimates)):
         total = sum(comparisons[: place + 1])
-        rows.append(f"({limit}L, {total}L, {min(total, math.floor(pairs + 0.5))}L)")
-    return assignments.sparkSession.sql(f"VALUES {', '.join(rows)}").toDF("size_limit", "comparisons", "distinct_pairs")
+        rows.append((limit, total, min(total, round(pairs))))
+    return small_table(assignments.sparkSession, rows, "size_limit bigint, comparisons bigint, distinct_pairs bigint")
 
 
 def _sample_shares(postings: DataFrame, buckets: list[int]) -> list[Row]:
@@ -110,13 +111,8 @@ def _sample_shares(postings: DataFrame, buckets: list[int]) -> list[Row]:
     """
     bucket_count = F.get(F.array(*(F.lit(count).cast("bigint") for count in buckets)), "tier")
     grouped = postings.groupBy("block_id", "tier", F.pmod(F.xxhash64(*ASSIGNMENT), bucket_count))
-    sample = (
-        grouped.agg(F.collect_list("entity_id").alias("entity_ids"))
-        .withColumn("entity_a", F.explode("entity_ids"))
-        .withColumn("entity_b", F.explode("entity_ids"))
-        .where("entity_a < entity_b")
-        .select(*PAIR, F.col("block_id").alias("drawn_from"), F.col("tier").alias("drawn_tier"))
-    )
+    pairs = member_pairs(grouped.agg(F.collect_list("entity_id").alias("entity_ids")))
+    sample = pairs.withColumnsRenamed({"block_id": "drawn_from", "tier": "drawn_tier"})
     sharing = F.array(*(F.count_if(F.col("tier") <= place) for place in range(len(buckets)))).alias("sharing")
     counted = shared_blocks(checkpoint(sample), postings).groupBy(sample.columns).agg(sharing)
     share = 1 / F.col("m")

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsieve.functions.in_task import accept_in_order
-from pairsieve.functions.pairs import PAIR
+from pairsieve.functions.pairs import PAIR, each_end
 from pairsieve.functions.weights import exact_weight_columns
-from pairsieve.operators.clustering import clusters_from_labels
-from pairsieve.operators.skew import attach_to_ends, hot_keys
+from pairsieve.operators.clustering import clusters_from_labels, with_singletons
+from pairsieve.operators.skew import Lookup
 from pairsieve.session import checkpoint, checkpoint_counted, shuffle_width
 
 FIRST_RANGE_EDGES = 25_000
@@ -25,14 +25,14 @@ def one_to_one_matching(edges: DataFrame) -> DataFrame:
     return _accept_greedily(edges, priority, claims_both=True)
 
 
-def center_clusters(pairs: DataFrame) -> DataFrame:
-    """Star-shaped clusters of the entities in ``pairs``, so that chains cannot fuse unrelated entities.
+def center_clusters(pairs: DataFrame, entities: DataFrame) -> DataFrame:
+    """Star-shaped clusters of all ``entities``, so that chains of ``pairs`` cannot fuse unrelated ones.
 
     An entity is a center unless it is paired with a center of smaller id, and then it joins the smallest one.
     """
     joined = _accept_greedily(pairs.select(PAIR), F.struct(*_smaller_pairs_first()), claims_both=False)
-    members = joined.select(F.explode(F.array(*PAIR)).alias("entity_id"), F.col("entity_a").alias("label"))
-    return clusters_from_labels(members.distinct())
+    members = joined.select(each_end(), F.col("entity_a").alias("label"))
+    return with_singletons(clusters_from_labels(members.distinct()), entities)
 
 
 def _smaller_pairs_first() -> list[Column]:
@@ -54,15 +54,14 @@ def _accept_greedily(edges: DataFrame, priority: Column, claims_both: bool) -> D
     while open_count > range_edges:
         wanted = min(math.ceil(open_count / range_edges), shuffle_width(edges.sparkSession))
         range_count = max(wanted, math.ceil(open_count / MAX_RANGE_EDGES))
-        first_claims = checkpoint(_first_claims(open_edges, priority, claimed_ends))
-        hot = hot_keys(first_claims, "entity_id", "degree")
+        first_claims = Lookup(_first_claims(open_edges, priority, claimed_ends), load="degree")
         fresh = {f"fresh_{end}": F.coalesce(F.col(f"first_claim_{end}") <= priority, F.lit(True)) for end in "ab"}
-        flagged = attach_to_ends(open_edges, first_claims, hot=hot).withColumns(fresh).select(*edges.columns, *fresh)
+        flagged = first_claims.attach_to_ends(open_edges).withColumns(fresh).select(*edges.columns, *fresh)
         ranges = flagged.repartitionByRange(range_count, priority.desc()).sortWithinPartitions(priority.desc())
         accepted.append(checkpoint(ranges.mapInArrow(scan, ranges.schema).select(edges.columns)))
 
-        claimed = accepted[-1].select(F.explode(F.array(*claimed_ends)).alias("entity_id"))
-        open_edges, open_count = checkpoint_counted(attach_to_ends(open_edges, claimed, "left_anti", hot))
+        claimed = Lookup(accepted[-1].select(F.explode(F.array(*claimed_ends)).alias("entity_id")))
+        open_edges, open_count = checkpoint_counted(claimed.attach_to_ends(open_edges, "left_anti"))
         range_edges = min(4 * range_edges, MAX_RANGE_EDGES)
 
     last_range = open_edges.withColumns({"fresh_a": F.lit(True), "fresh_b": F.lit(True)})

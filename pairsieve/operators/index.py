@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pairsieve.functions.weights import cardinality_of
 from pairsieve.operators.blocks import ASSIGNMENT, attach_cardinality, block_assignments
 from pairsieve.operators.skew import with_group_size
+from pairsieve.session import checkpoint
 
 LONG_LIST = 1000
 PART_LENGTH = 32
@@ -82,6 +83,6 @@ def enriched_postings(enriched: DataFrame) -> DataFrame:
     own_items = F.filter("blocks", lambda item: item["block_id"] == F.col("block_id"))
     members = enriched.select("block_id", F.inline_outer("members"))
     stated = members.select(*ASSIGNMENT, F.array_max(own_items["cardinality"]).alias("stated"))
-    assignments = stated.groupBy(ASSIGNMENT).agg(F.max("stated").alias("stated"))
+    assignments = checkpoint(stated.groupBy(ASSIGNMENT).agg(F.max("stated").alias("stated")))
     blocks = assignments.groupBy("block_id").agg(F.count("*").alias("block_size"), F.max("stated").alias("cardinality"))
     return attach_cardinality(assignments.select(ASSIGNMENT), blocks.where(F.col("cardinality") >= 1))

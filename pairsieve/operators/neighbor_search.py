@@ -9,7 +9,8 @@ the blocks where that is possible, and each such block starts as a *group*:
   so another member can beat a leader only through a further block that the leader lacks. The group is split
   by those blocks, and the parts are searched in the same way.
 
-The pairs found are then weighted in full and ranked.
+The pairs found are then weighted in full and ranked. Where the blocks imply only a few pairs per posting
+anyway, listing those is cheaper than any search, and that is done instead.
 """
 
 from __future__ import annotations
@@ -21,14 +22,16 @@ from pyspark.sql import functions as F
 
 from pairsieve.functions import weights
 from pairsieve.functions.pairs import PAIR
-from pairsieve.operators.comparisons import block_comparisons, shared_blocks
+from pairsieve.operators.comparisons import block_comparisons, member_pairs, shared_blocks
 from pairsieve.operators.pruning import orient_edges, top_k_neighbors
-from pairsieve.operators.skew import first_per_group, hot_keys, salted_join
-from pairsieve.operators.weighting import small_block_edges
-from pairsieve.session import checkpoint, checkpoint_measured
+from pairsieve.operators.skew import Lookup, first_per_group, hot_keys, salted_join
+from pairsieve.operators.weighting import arcs_weights, sum_whole_units
+from pairsieve.session import checkpoint, checkpoint_counted, checkpoint_measured
 from pairsieve.settings import require_choice, require_positive
 
 FEW_SEEKERS = 32
+FEW_PAIRS = 2_000_000
+FEW_PAIRS_PER_POSTING = 8
 
 # Bounds are doubles. They are loosened by this factor, far beyond their error, so they never cut a true neighbor.
 _LEEWAY = 1 + 1e-6
@@ -47,19 +50,28 @@ def strongest_neighbors(
     is_small = (F.col("block_size") <= weights.SMALL_BLOCK_SIZE) & weights.is_whole_units(cardinality)
     postings, found = checkpoint_measured(
         postings.where("block_size >= 2").select("block_id", "entity_id", "block_size", "cardinality"),
+        postings=F.count("*"),
+        pairs=F.sum(F.when(adds_weight, (F.col("block_size") - 1) / 2)),
         large=F.count_if(adds_weight & ~is_small),
         weightless=F.count_if(~adds_weight),
     )
-    small = postings.where(adds_weight & is_small).groupBy("block_id", cardinality.cast("bigint").alias("cardinality"))
-    edges = small_block_edges(small.agg(F.collect_list("entity_id").alias("entity_ids"))).drop("shared_count")
-    if found["large"]:
-        directed = _with_large_blocks(edges, postings.where(adds_weight & ~is_small), k, neighborhood)
+    weighty = postings.where(adds_weight)
+    if not found["large"]:
+        directed = orient_edges(_small_block_edges(weighty), neighborhood)
+    elif found["pairs"] <= max(FEW_PAIRS, FEW_PAIRS_PER_POSTING * found["postings"]):
+        directed = orient_edges(arcs_weights(block_comparisons(weighty)), neighborhood)
     else:
-        directed = orient_edges(edges, neighborhood)
+        small_edges = checkpoint(_small_block_edges(weighty.where(is_small)).select(*PAIR, "weight_units"))
+        directed = _with_large_blocks(small_edges, checkpoint(weighty.where(~is_small)), k, neighborhood)
     neighbors = top_k_neighbors(directed, k)
     if found["weightless"]:
-        return _fill_with_weightless(neighbors, postings.where(~adds_weight), k, neighborhood)
-    return neighbors
+        neighbors = _fill_with_weightless(neighbors, postings.where(~adds_weight), k, neighborhood)
+    return neighbors.select(*_LINK, "weight", "rank")
+
+
+def _small_block_edges(postings: DataFrame) -> DataFrame:
+    blocks = postings.groupBy("block_id", F.col("cardinality").cast("bigint").alias("cardinality"))
+    return sum_whole_units(member_pairs(blocks.agg(F.collect_list("entity_id").alias("entity_ids"))))
 
 
 def _may_rank(neighborhood: str) -> Column:
@@ -87,15 +99,14 @@ def _heaviest_per_link(known: DataFrame, added: DataFrame) -> DataFrame:
 
 def _with_large_blocks(small_edges: DataFrame, large: DataFrame, k: int, neighborhood: str) -> DataFrame:
     """Directed edges that include every node's top ``k``, these with their whole weight."""
-    directed = orient_edges(checkpoint(small_edges.select(*PAIR, "weight_units")), neighborhood)
-    bounds = checkpoint(_weight_bounds(directed, large, k, neighborhood))
-    hot = hot_keys(bounds, "entity_id", "large_count")
-
-    bounded = salted_join(directed, bounds.withColumnRenamed("entity_id", "node_id"), "node_id", "neighbor_id", "left")
+    directed = orient_edges(small_edges, neighborhood)
+    bounds = Lookup(_weight_bounds(directed, large, k, neighborhood))
+    bounded = bounds.join(directed, "node_id", "neighbor_id", "left")
     best_case = (F.col("weight_units") / weights.UNIT + F.col("large_total")) * _LEEWAY
     contenders = bounded.where(F.col("to_reach").isNull() | (best_case >= F.col("to_reach")))
 
-    found = _search(_starting_groups(large, bounds, hot), large, hot, k).where(_may_rank(neighborhood))
+    hot_entities = hot_keys(bounds.table, "entity_id", "large_count")
+    found = _search(_starting_groups(large, bounds), large, hot_entities, k).where(_may_rank(neighborhood))
     links = _heaviest_per_link(contenders, found.withColumn("weight_units", F.lit(0)))
     return _add_large_weights(checkpoint(links), large)
 
@@ -119,12 +130,12 @@ def _weight_bounds(directed: DataFrame, large: DataFrame, k: int, neighborhood:
     )
 
 
-def _starting_groups(large: DataFrame, bounds: DataFrame, hot_entities: DataFrame) -> DataFrame:
+def _starting_groups(large: DataFrame, bounds: Lookup) -> DataFrame:
     """Large blocks as groups. A pair is sought in its heaviest shared block, so only lighter ones add to it."""
     block_weight = 1 / F.col("cardinality").cast("double")
     heavier = F.when(F.col("large_best") > block_weight, F.col("large_best")).otherwise(0.0)
     best_case = F.least(F.col("large_total") * _LEEWAY - heavier, F.col("large_count") * block_weight * _LEEWAY)
-    return salted_join(large, bounds, "entity_id", "block_id", hot=hot_entities).select(
+    return bounds.join(large, "entity_id", "block_id").select(
         F.array("block_id").alias("group"),
         F.col("cardinality").alias("least_cardinality"),
         "entity_id",
@@ -141,10 +152,13 @@ def _search(members: DataFrame, large: DataFrame, hot_entities: DataFrame, k: in
     is_crowded = F.col("seekers") > max(FEW_SEEKERS, k + 1)
     found, quiet, crowded_blocks, rows_left = [], [], None, 0.0
     while True:
+        members, member_count = checkpoint_counted(members)
+        rows_left -= member_count
+        if crowded_blocks is not None and rows_left < 0:
+            found.append(_all_links(crowded_blocks))
+            break
         members, level = checkpoint_measured(
-            _groups_with_seekers(checkpoint(members)),
-            size=F.count("*"),
-            crowded_pairs=F.sum(F.when(is_crowded, F.col("group_size") / 2)),
+            _groups_with_seekers(members), crowded_pairs=F.sum(F.when(is_crowded, F.col("group_size") / 2))
         )
         quiet.append(members.where(~is_crowded))
         if not level["crowded_pairs"]:
@@ -152,10 +166,7 @@ def _search(members: DataFrame, large: DataFrame, hot_entities: DataFrame, k: in
         crowded = members.where(is_crowded)
         if crowded_blocks is None:
             crowded_blocks, rows_left = crowded, level["crowded_pairs"]
-        elif (rows_left := rows_left - level["size"]) < 0:
-            found.append(_all_links(crowded_blocks))
-            break
-        guided = _with_leaders(crowded, large, hot_entities, k)
+        guided = checkpoint(_with_leaders(crowded, large, hot_entities, k))
         found.append(guided.where("seeks").select("entity_id", F.explode("leaders")).toDF(*_LINK))
         members = _split_groups(guided, large, hot_entities)
     found.append(_seekers_to_members(reduce(DataFrame.unionByName, quiet)))
@@ -164,19 +175,17 @@ def _search(members: DataFrame, large: DataFrame, hot_entities: DataFrame, k: in
 
 def _groups_with_seekers(members: DataFrame) -> DataFrame:
     groups = members.groupBy("group").agg(F.count("*").alias("group_size"), F.count_if("seeks").alias("seekers"))
-    hot = hot_keys(groups, "group", "group_size")
-    return salted_join(members, groups.where("seekers > 0"), "group", "entity_id", hot=hot)
+    return Lookup(groups.where("seekers > 0"), load="group_size").join(members, "group", "entity_id")
 
 
 def _seekers_to_members(members: DataFrame) -> DataFrame:
-    seekers = members.where("seeks")
-    links_per_group = seekers.groupBy("group").agg(F.sum("group_size").alias("count"))
+    links = (F.col("group_size") * F.col("seekers")).alias("count")
     return salted_join(
         members.select("group", F.col("entity_id").alias("neighbor_id")),
-        seekers.select("group", F.col("entity_id").alias("node_id")),
+        members.where("seeks").select("group", F.col("entity_id").alias("node_id")),
         "group",
         "neighbor_id",
-        hot=hot_keys(links_per_group, "group"),
+        hot=hot_keys(members.where("seeks").select("group", links).distinct(), "group"),
     ).select(_LINK)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pairsieve.functions.pairs import PAIR, each_direction, each_end, ordered_pair
 from pairsieve.functions.weights import SMALL_BLOCK_SIZE, heaviest_first, whole_quotient
 from pairsieve.operators.blocks import block_sizes
-from pairsieve.operators.skew import attach_to_ends, first_per_group, hot_keys
+from pairsieve.operators.skew import Lookup, attach_to_ends, first_per_group
 from pairsieve.operators.weighting import edges_by_weight
 from pairsieve.session import checkpoint
 from pairsieve.settings import require_choice, require_positive
@@ -69,9 +69,10 @@ def mean_weight_pruning(edges: DataFrame) -> DataFrame:
         raise ValueError(f"exact mean weights need a graph of blocks with at most {SMALL_BLOCK_SIZE} members")
     edges = checkpoint(edges.select(*PAIR, "weight_units", "weight"))
     ends = edges.select(each_end(), "weight_units")
-    means = checkpoint(ends.groupBy("entity_id").agg(_least_units_reaching_mean().alias("bar"), F.count("*").alias("n")))
+    means = ends.groupBy("entity_id").agg(_least_units_reaching_mean().alias("bar"), F.count("*").alias("degree"))
     units = F.col("weight_units")
-    judged = attach_to_ends(edges, means, hot=hot_keys(means, "entity_id", "n")).select(
+    with_means = Lookup(means, load="degree").attach_to_ends(edges)
+    judged = with_means.select(
         *PAIR,
         "weight",
         (units >= F.col("bar_a")).alias("kept_by_a"),

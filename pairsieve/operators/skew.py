@@ -17,7 +17,7 @@ from pairsieve.session import checkpoint_counted, shuffle_width
 
 ROWS_PER_SLICE = 50_000
 MAX_HOT_KEYS = 10_000
-MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_ROWS = 500_000
 
 
 def hot_keys(counts: DataFrame, key: str, row_count: str = "count") -> DataFrame:
@@ -56,6 +56,8 @@ def salted_join(
 
 def with_group_size(rows: DataFrame, key: str, spread_by: str, name: str) -> DataFrame:
     """Add the number of rows that share each row's key."""
+    # The join would infer this filter for only some readers of the rows, and they could not share one shuffle.
+    rows = rows.where(F.col(key).isNotNull())
     sizes = rows.groupBy(key).agg(F.count("*").alias(name))
     return salted_join(rows, sizes, key, spread_by, hot=hot_keys(sizes, key, name))
 
@@ -65,28 +67,57 @@ def hot_ends(pairs: DataFrame) -> DataFrame:
     return hot_keys(pairs.select(each_end()).groupBy("entity_id").count(), "entity_id")
 
 
+def _for_end(table: DataFrame, end: str) -> DataFrame:
+    return table.toDF(*(f"entity_{end}" if name == "entity_id" else f"{name}_{end}" for name in table.columns))
+
+
 def attach_to_ends(pairs: DataFrame, table: DataFrame, how: str = "inner", hot: DataFrame | None = None) -> DataFrame:
     """Join a table keyed by ``entity_id`` to both ends of each pair, as ``<column>_a`` and ``<column>_b``."""
     if hot is None:
         hot = hot_ends(pairs)
     for end, other in ("ab", "ba"):
-        names = [f"entity_{end}" if name == "entity_id" else f"{name}_{end}" for name in table.columns]
-        pairs = salted_join(pairs, table.toDF(*names), f"entity_{end}", f"entity_{other}", how, hot)
+        pairs = salted_join(pairs, _for_end(table, end), f"entity_{end}", f"entity_{other}", how, hot)
     return pairs
 
 
-class KeySet:
-    """The distinct values of a one-column DataFrame, counted once, for filtering much larger tables."""
+class Lookup:
+    """A table of short rows, keyed by its first column, that is computed and counted once and then joined.
+
+    Up to ``MAX_BROADCAST_ROWS`` it is broadcast, and the other side is not shuffled at all. Beyond that the
+    join is salted. ``load`` names a column that tells how many rows will meet each key, which saves counting.
+    """
+
+    def __init__(self, table: DataFrame, load: str | None = None):
+        self.table, self.size = checkpoint_counted(table)
+        self._key = table.columns[0]
+        self._is_small = self.size <= MAX_BROADCAST_ROWS
+        self._hot = hot_keys(self.table, self._key, load) if load and not self._is_small else None
+
+    def join(self, rows: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+        """Join ``rows`` on their column ``key``, as ``salted_join`` does."""
+        table = self.table.withColumnRenamed(self._key, key)
+        if self._is_small:
+            return rows.join(F.broadcast(table), key, how)
+        return salted_join(rows, table, key, spread_by, how, self._hot)
+
+    def attach_to_ends(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
+        """Join both ends of each pair, as the function ``attach_to_ends`` does."""
+        if not self._is_small:
+            return attach_to_ends(pairs, self.table, how, self._hot)
+        for end in "ab":
+            pairs = pairs.join(F.broadcast(_for_end(self.table, end)), f"entity_{end}", how)
+        return pairs
+
+
+class KeySet(Lookup):
+    """The distinct values of a one-column DataFrame, for filtering much larger tables."""
 
     def __init__(self, keys: DataFrame):
-        self.keys, self.size = checkpoint_counted(keys.distinct())
+        super().__init__(keys.distinct())
 
     def select_from(self, rows: DataFrame, key: str, spread_by: str) -> DataFrame:
-        """The rows whose ``key`` is in the set. They are shuffled only if the set is too large to broadcast."""
-        keys = self.keys.toDF(key)
-        if self.size <= MAX_BROADCAST_KEYS:
-            return rows.join(F.broadcast(keys), key, "left_semi")
-        return salted_join(rows, keys, key, spread_by, "left_semi")
+        """The rows whose ``key`` is in the set."""
+        return self.join(rows, key, spread_by, "left_semi")
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], n: int) -> DataFrame:

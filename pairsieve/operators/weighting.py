@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pairsieve.functions import weights
 from pairsieve.functions.pairs import PAIR, each_end
 from pairsieve.functions.tokens import jaccard
-from pairsieve.operators.blocks import drop_singleton_blocks, kept_postings, small_blocks
-from pairsieve.operators.comparisons import block_comparisons
+from pairsieve.operators.blocks import kept_postings, small_blocks
+from pairsieve.operators.comparisons import TILE_SIDE, block_comparisons, member_pairs
 from pairsieve.operators.ordering import with_position
-from pairsieve.operators.skew import attach_to_ends, hot_keys
-from pairsieve.session import checkpoint
+from pairsieve.operators.skew import Lookup
+from pairsieve.session import checkpoint_counted
 from pairsieve.settings import require_choice
 
 
@@ -42,23 +42,23 @@ def arcs_weights(comparisons: DataFrame, arithmetic: str = "real") -> DataFrame:
     return weights.add_reciprocals(edges, "other_cardinalities")
 
 
-def small_block_edges(blocks: DataFrame, arithmetic: str = "real") -> DataFrame:
-    """The edges of small blocks that come with their ``cardinality``; each row is paired where it is."""
-    comparisons = (
-        blocks.select("cardinality", "entity_ids", F.explode("entity_ids").alias("entity_a"))
-        .select("cardinality", "entity_a", F.explode("entity_ids").alias("entity_b"))
-        .where("entity_a < entity_b")
-    )
-    return sum_whole_units(comparisons, arithmetic)
+def _edges_within(blocks: DataFrame, max_block_size: int, arithmetic: str = "real") -> DataFrame:
+    comparisons = member_pairs(blocks.withColumn("cardinality", weights.cardinality_of(F.size("entity_ids"))))
+    return weigh_bounded(comparisons, max_block_size, arithmetic)
+
+
+def weigh_bounded(comparisons: DataFrame, max_block_size: int, arithmetic: str = "real") -> DataFrame:
+    """ARCS weights by the cheapest exact arithmetic that blocks within a size limit allow."""
+    weigh = sum_whole_units if max_block_size <= weights.SMALL_BLOCK_SIZE else arcs_weights
+    return weigh(comparisons, arithmetic)
 
 
 def blocking_graph(assignments: DataFrame, max_block_size: int | None, arithmetic: str = "real") -> DataFrame:
     """The ARCS-weighted edges of the blocks within a size limit, with their ``shared_count``."""
     require_choice("arithmetic", arithmetic)
-    if max_block_size is None or max_block_size > weights.SMALL_BLOCK_SIZE:
+    if max_block_size is None or max_block_size > TILE_SIDE:
         return arcs_weights(block_comparisons(kept_postings(assignments, max_block_size)), arithmetic)
-    blocks = small_blocks(assignments, max_block_size)
-    return small_block_edges(blocks.withColumn("cardinality", weights.cardinality_of(F.size("entity_ids"))), arithmetic)
+    return _edges_within(small_blocks(assignments, max_block_size), max_block_size, arithmetic)
 
 
 def edges_by_weight(edges: DataFrame) -> DataFrame:
@@ -73,24 +73,22 @@ def edge_weight_schemes(assignments: DataFrame, max_block_size: int) -> DataFram
     ``shared_count`` for ends in many blocks, and ``enhanced_jaccard`` discounts ``jaccard`` for ends with
     many edges. Each end's ``block_count``, ``edge_count`` and ``best_weight`` come along.
     """
-    edges = checkpoint(blocking_graph(assignments, max_block_size))
-    postings = drop_singleton_blocks(kept_postings(assignments, max_block_size))
-    facts = edges.select(each_end(), "weight").unionByName(
-        postings.select("entity_id", "block_size"), allowMissingColumns=True
-    )
-    entities = checkpoint(
-        facts.groupBy("entity_id").agg(
-            F.count("block_size").alias("block_count"),
+    blocks, all_blocks = checkpoint_counted(small_blocks(assignments, max_block_size).where("size(entity_ids) >= 2"))
+    edges, all_edges = checkpoint_counted(_edges_within(blocks, max_block_size))
+    memberships = blocks.select(F.explode("entity_ids").alias("entity_id"), "block_id")
+    entities = (
+        edges.select(each_end(), "weight")
+        .unionByName(memberships, allowMissingColumns=True)
+        .groupBy("entity_id")
+        .agg(
+            F.count("block_id").alias("block_count"),
             F.count("weight").alias("edge_count"),
             F.max("weight").alias("best_weight"),
         )
     )
-    all_blocks = postings.select(F.count_distinct("block_id")).scalar()
-    all_edges = edges.select(F.count("*")).scalar()
     shared = F.col("shared_count")
     overlap = jaccard(shared, F.col("block_count_a"), F.col("block_count_b"))
     few_blocks = F.log(all_blocks / F.col("block_count_a")) * F.log(all_blocks / F.col("block_count_b"))
     few_edges = F.log(all_edges / F.col("edge_count_a")) * F.log(all_edges / F.col("edge_count_b"))
-    return attach_to_ends(edges, entities, hot=hot_keys(entities, "entity_id", "edge_count")).withColumns(
-        {"jaccard": overlap, "enhanced_count": shared * few_blocks, "enhanced_jaccard": overlap * few_edges}
-    )
+    schemes = {"jaccard": overlap, "enhanced_count": shared * few_blocks, "enhanced_jaccard": overlap * few_edges}
+    return Lookup(entities, load="edge_count").attach_to_ends(edges).withColumns(schemes)

@@ -29,8 +29,7 @@ def comparison_preprocessing(index: DataFrame, split_long_lists: bool = False) -
 
 def node_pruning(enriched: DataFrame, settings: Settings = STANDARD) -> DataFrame:
     """Stage 3: each entity's strongest neighbors in enriched blocks. No block is too large."""
-    postings = enriched_postings(enriched)
-    return strongest_neighbors(postings, settings.k, settings.arithmetic, settings.neighborhood).select(NEIGHBOR_COLUMNS)
+    return strongest_neighbors(enriched_postings(enriched), settings.k, settings.arithmetic, settings.neighborhood)
 
 
 def candidate_pairs(assignments: DataFrame, settings: Settings = STANDARD) -> DataFrame:
@@ -45,4 +44,4 @@ def candidate_pairs(assignments: DataFrame, settings: Settings = STANDARD) -> Da
     postings = with_block_size(assignments).withColumn("cardinality", wide_cardinality_of(F.col("block_size")))
     if limit is not None:
         postings = postings.where(F.col("block_size") <= limit)
-    return strongest_neighbors(postings, settings.k, settings.arithmetic, settings.neighborhood).select(NEIGHBOR_COLUMNS)
+    return strongest_neighbors(postings, settings.k, settings.arithmetic, settings.neighborhood)

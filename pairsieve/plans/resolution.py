@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 
 from pairsieve.functions.pairs import PAIR
 from pairsieve.functions.weights import weighs_at_least
-from pairsieve.operators.blocks import ASSIGNMENT
-from pairsieve.operators.clustering import clusters_from_labels, connected_components, with_singletons
+from pairsieve.operators.blocks import ASSIGNMENT, small_blocks
+from pairsieve.operators.clustering import connected_components, with_singletons
 from pairsieve.operators.profiles import compare_tokens, profile_tokens, token_assignments, token_dictionary
 from pairsieve.operators.pruning import retained_pairs
-from pairsieve.operators.skew import hot_keys, salted_join
+from pairsieve.operators.skew import KeySet, Lookup, hot_keys, salted_join
 from pairsieve.operators.weighting import blocking_graph
 from pairsieve.plans.metablocking import candidate_pairs
 from pairsieve.session import checkpoint, checkpoint_counted
 from pairsieve.settings import WIDE, Settings
 from pairsieve.sources.stored_table import write_table
 
+ALWAYS_REWEIGHED_ROWS = 1_000_000
+ROWS_AROUND_A_MERGE = 1000
+
 
 def token_blocking(profiles: DataFrame, folder: str) -> DataFrame:
     """Store one block per shared token as the tables ``tokens`` and ``assignments``, and return the latter."""
@@ -56,17 +59,33 @@ def merge_and_reweigh(assignments: DataFrame, max_block_size: int, min_weight: i
     """Merge entities linked by heavy edges, put the merged ones back into their blocks, and repeat to the end.
 
     Merging pools the blocks of a group and shrinks those that held several of its entities, so further edges
-    can become heavy. Returns every entity's final cluster.
+    can become heavy. Once merges are few for the size of the collection, only the blocks around them are
+    weighed again. Returns every entity's final cluster.
     """
-    groups = assignments = checkpoint(assignments)
-    links = []
+    assignments, row_count = checkpoint_counted(assignments)
+    groups = scope = assignments
+    merges = []
     while True:
-        edges = blocking_graph(groups, max_block_size)
-        heavy, count = checkpoint_counted(edges.where(weighs_at_least(min_weight)).select(PAIR))
-        links.append(heavy)
-        if not count:
-            break
-        merged = connected_components(heavy).select("entity_id", "cluster_id")
-        renamed = salted_join(groups, merged, "entity_id", "block_id", "left")
-        groups = checkpoint(renamed.select("block_id", F.coalesce("cluster_id", "entity_id").alias("entity_id")).distinct())
-    return with_singletons(connected_components(reduce(DataFrame.union, links)), assignments)
+        heavy = blocking_graph(scope, max_block_size).where(weighs_at_least(min_weight))
+        merged = Lookup(connected_components(heavy).select("entity_id", "cluster_id"))
+        merges.append(merged.table.toDF(*PAIR))
+        if not merged.size:
+            return with_singletons(connected_components(reduce(DataFrame.union, merges)), assignments)
+        renamed = merged.join(groups.select(ASSIGNMENT), "entity_id", "block_id", "left")
+        groups = checkpoint(renamed.withColumn("entity_id", F.coalesce("cluster_id", "entity_id")))
+        is_local = row_count > max(ALWAYS_REWEIGHED_ROWS, ROWS_AROUND_A_MERGE * merged.size)
+        scope = _around_merges(groups, max_block_size) if is_local else groups.select(ASSIGNMENT).distinct()
+
+
+def _around_merges(groups: DataFrame, max_block_size: int) -> DataFrame:
+    """All blocks of the entities that now share a counting block with a merged group.
+
+    Only edges between these entities can have gained weight. Other edges get too little weight from this
+    part of the collection, which is harmless since they were not heavy before.
+    """
+
+    def blocks_of(members: DataFrame) -> DataFrame:
+        return KeySet(members.select("block_id")).select_from(groups, "block_id", "entity_id").select(ASSIGNMENT).distinct()
+
+    counting = small_blocks(blocks_of(groups.where("cluster_id IS NOT NULL")), max_block_size)
+    return blocks_of(KeySet(counting.select(F.explode("entity_ids"))).select_from(groups, "entity_id", "block_id"))

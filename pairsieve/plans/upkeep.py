@@ -103,9 +103,11 @@ class ClusterStore:
         """Cluster again whatever the changes can merge or split. Returns the entities whose cluster id changed."""
         stored = self.table.read()
         affected = KeySet(change_log.affected_entities(after, decided, self.max_block_size))
-        shaken = KeySet(affected.select_from(stored, "entity_id", "cluster_id").select("cluster_id"))
+        own_clusters = affected.select_from(stored, "entity_id", "cluster_id").select("cluster_id")
+        # An entity needs no row to give its name to a cluster, so the affected ids count as cluster ids too.
+        shaken = KeySet(own_clusters.union(affected.table))
         old = shaken.select_from(stored, "cluster_id", "entity_id")
-        scope = KeySet(affected.keys.union(old.select("entity_id")))
+        scope = KeySet(affected.table.union(old.select("entity_id")))
         edges = change_log.edges_around(after, scope, self.max_block_size, neighborhood="lower")
         new = connected_components(edges.where(weighs_at_least(self.min_weight)).select(_LINK).toDF(*PAIR))
         both = old.withColumnRenamed("cluster_id", "old_id").join(new, "entity_id", "full")

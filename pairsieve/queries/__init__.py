@@ -4,3 +4,17 @@ A job that writes does so into a new scratch folder and returns what it wrote; c
 ``pairsieve.plans`` to choose the output paths. A ``*_SQL`` constant states the result of the job above it
 in DuckDB SQL, and the tests hold the job to it.
 """
+
+TOPICS = (
+    "stages",
+    "files",
+    "collection",
+    "graph",
+    "candidates",
+    "quality",
+    "updates",
+    "streams",
+    "clusters",
+    "estimates",
+    "learned",
+)

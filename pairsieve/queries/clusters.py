@@ -74,8 +74,9 @@ def one_to_one_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def center_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the edges weighing at least 1 around center records, so that chains do not fuse unrelated entities."""
-    stars = greedy.center_clusters(inputs.wide_graph(spark, data_dir).where(weighs_at_least(1)))
-    return with_singletons(stars, inputs.live_blocks(spark, data_dir)).withColumnRenamed("cluster_id", "center_id")
+    strong = inputs.wide_graph(spark, data_dir).where(weighs_at_least(1))
+    stars = greedy.center_clusters(strong, inputs.live_blocks(spark, data_dir))
+    return stars.withColumnRenamed("cluster_id", "center_id")
 
 
 def merge_and_reweigh(spark: SparkSession, data_dir: str) -> DataFrame:

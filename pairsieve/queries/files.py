@@ -66,15 +66,15 @@ READ_NEIGHBORS_SQL = sql.statement(sql.CHOICES, "SELECT node_id, neighbor_id, we
 
 
 def write_entity_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the live blocks of up to ten members as entity index files, and read their items back."""
+    """Write the filed blocks of up to ten members as entity index files, and read their items back."""
     output = scratch_folder(spark, "entity_index")
-    entities = metablocking.block_filtering(inputs.live_blocks(spark, data_dir), WIDE, split_long_lists=True)
+    entities = metablocking.block_filtering(inputs.filed_blocks(spark, data_dir), WIDE, split_long_lists=True)
     text_files.write_entity_index(entities, output)
     return text_files.read_entity_index(spark, output).select("entity_id", F.inline_outer("blocks"))
 
 
 WRITE_ENTITY_INDEX_SQL = sql.statement(
-    sql.LIVE_BLOCKS, sql.postings(10), "SELECT entity_id, block_id, cardinality FROM postings"
+    sql.FILED_BLOCKS, sql.postings(10), "SELECT entity_id, block_id, cardinality FROM postings"
 )
 
 
@@ -89,13 +89,13 @@ WRITE_ENRICHED_BLOCKS_SQL = READ_ENRICHED_BLOCKS_SQL
 
 
 def write_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the neighbors from live blocks of up to ten members as neighbor files, and read them back."""
+    """Write the neighbors from filed blocks of up to ten members as neighbor files, and read them back."""
     output = scratch_folder(spark, "neighbors")
-    text_files.write_neighbors(inputs.wide_neighbors(spark, data_dir), output)
+    text_files.write_neighbors(metablocking.candidate_pairs(inputs.filed_blocks(spark, data_dir), WIDE), output)
     return text_files.read_neighbors(spark, output)
 
 
-WRITE_NEIGHBORS_SQL = sql.statement(sql.LIVE_BLOCKS, sql.pruned(10), sql.SELECT_NEIGHBORS)
+WRITE_NEIGHBORS_SQL = sql.statement(sql.FILED_BLOCKS, sql.pruned(10), sql.SELECT_NEIGHBORS)
 
 
 def load_block_files(spark: SparkSession, data_dir: str) -> DataFrame:

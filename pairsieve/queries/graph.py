@@ -101,7 +101,8 @@ def edges_by_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EDGES_BY_WEIGHT_SQL = sql.statement(
     *_FILED_GRAPH,
-    """SELECT entity_a, entity_b, weight, row_number() OVER (ORDER BY exact DESC, entity_a, entity_b) AS sort_position
+    """SELECT entity_a, entity_b, weight,
+              row_number() OVER (ORDER BY exact DESC, finer DESC, entity_a, entity_b) AS sort_position
        FROM edges""",
 )
 

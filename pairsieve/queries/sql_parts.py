@@ -11,9 +11,11 @@ _RECORD = rf"\({_NUMBER},{_ITEM}(#{_ITEM})*\)"
 _CHOICE = rf"\({_NUMBER},[0-9]+\.[0-9]+(E-?[0-9][0-9]?)?\)\)"
 BLOCK_PATTERN = f"{_NUMBER} {_NUMBER}(,{_NUMBER})* *"
 
-# ``exact`` is a weight in steps of 1/ONE. Terms are summed with six more digits, so equal fractions agree.
+# A weight is ``exact`` whole steps of 1/ONE plus 14 ``finer`` digits of a step. Its terms are summed with five
+# more digits than that, so that equal fractions agree.
 ONE = 1260 * 10**21
-_EXACT_WEIGHT = f"(sum({ONE * 10**6}::HUGEINT // cardinality) + 500000) // 1000000"
+_STEPS = f"sum({ONE} // cardinality)"
+_DIGITS = f"(sum({ONE} % cardinality * {10**19}::HUGEINT // cardinality) + 50000) // 100000"
 
 
 def statement(*parts: str) -> str:
@@ -132,24 +134,24 @@ TOP_THREE_BLOCKS = f"""{postings(prefix="all_")},
 
 def edges(prefix: str = "", integer: bool = False) -> str:
     """``comparisons`` and ``edges`` of the postings."""
-    exact = f"count(*) FILTER (cardinality = 1) * {ONE}" if integer else _EXACT_WEIGHT
+    steps, digits = (f"count(*) FILTER (cardinality = 1) * {ONE}", "0") if integer else (_STEPS, _DIGITS)
     return f"""{prefix}comparisons AS (
         SELECT a.* EXCLUDE (entity_id), a.entity_id AS entity_a, b.entity_id AS entity_b
         FROM {prefix}postings a JOIN {prefix}postings b ON a.block_id = b.block_id AND a.entity_id < b.entity_id),
     {prefix}edges AS (
-        SELECT *, CASE WHEN exact % {ONE // 1260} = 0 THEN exact // {ONE // 1260} / 1260 ELSE exact / {ONE} END AS weight
-        FROM (SELECT entity_a, entity_b, {exact} AS exact, count(*) AS shared_count,
-                     count(*) FILTER (cardinality = 1) AS integer_weight
-              FROM {prefix}comparisons GROUP BY ALL))"""
+        SELECT entity_a, entity_b, {steps} + {digits} // {10**14} AS exact, {digits} % {10**14} AS finer,
+               (exact + finer / 1e14) / {ONE} AS weight, count(*) AS shared_count,
+               count(*) FILTER (cardinality = 1) AS integer_weight
+        FROM {prefix}comparisons GROUP BY entity_a, entity_b)"""
 
 
 def neighbors(k: int = 2, prefix: str = "", lower: bool = False) -> str:
     """``directed`` edges, the ``neighbors`` among them and the ``retained`` pairs."""
     return f"""{prefix}directed AS (
-        SELECT entity_b AS node_id, entity_a AS neighbor_id, exact, weight FROM {prefix}edges
-        UNION ALL SELECT entity_a, entity_b, exact, weight FROM {prefix}edges WHERE NOT {lower}),
+        SELECT entity_b AS node_id, entity_a AS neighbor_id, exact, finer, weight FROM {prefix}edges
+        UNION ALL SELECT entity_a, entity_b, exact, finer, weight FROM {prefix}edges WHERE NOT {lower}),
     {prefix}neighbors AS (
-        SELECT *, row_number() OVER (PARTITION BY node_id ORDER BY exact DESC, neighbor_id) AS rank
+        SELECT *, row_number() OVER (PARTITION BY node_id ORDER BY exact DESC, finer DESC, neighbor_id) AS rank
         FROM {prefix}directed QUALIFY rank <= {k}),
     {prefix}retained AS (
         SELECT least(node_id, neighbor_id) AS entity_a, greatest(node_id, neighbor_id) AS entity_b, weight,

@@ -69,7 +69,7 @@ class Output:
         return next(self.finished(), None)
 
     def _locate(self, path: str):
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
 

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _LINES = "line_id bigint, file_name string, line_text string"
 
@@ -37,6 +42,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch:
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few computed rows as a DataFrame. Going through Arrow, it needs no Python worker to be read."""
+    fields = StructType.fromDDL(schema)
+    named = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+
+
 def fan_out(scan: DataFrame, by: str) -> DataFrame:
     """Spread a scan with fewer splits than there are cores, ahead of costly work on each row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pairsieve.sources.stored_table import StoredTable
+from pairsieve.sources.tables import small_table
 
 # No change is too late, so state never expires and must live on disk instead of on the heap.
 STATE_DEFAULTS = {
@@ -83,5 +84,5 @@ def open_table(spark: SparkSession, path: str, key: list[str], schema: str) -> S
     """The table at ``path``, created empty if it is not there yet."""
     table = StoredTable(spark, path, key)
     if not table.exists():
-        table.replace(spark.createDataFrame([], schema).limit(0))
+        table.replace(small_table(spark, [], schema))
     return table
