@@ -49,10 +49,12 @@ def _first_number(text: Column) -> Column:
 
 def _inner_pairs(text: Column, **field_types: str) -> Column:
     """Every innermost ``(x,y)`` of ``text`` as a struct with the two given fields."""
-    pattern = F.lit(r"\(([0-9]++),([^()]++)\)")
-    fields = ",".join(f"{name}:{kind}" for name, kind in field_types.items())
-    zipped = F.arrays_zip(F.regexp_extract_all(text, pattern, 1), F.regexp_extract_all(text, pattern, 2))
-    return zipped.try_cast(f"array<struct<{fields}>>")
+
+    def fields(pair: Column) -> Column:
+        sides = zip((1, -1), field_types.items())
+        return F.struct(*(F.substring_index(pair, ",", at).try_cast(kind).alias(name) for at, (name, kind) in sides))
+
+    return F.transform(F.regexp_extract_all(text, F.lit("[0-9]++,[^()]++"), 0), fields)
 
 
 def _parse_block(line: Column) -> list[Column]:

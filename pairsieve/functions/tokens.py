@@ -21,7 +21,8 @@ def words(plain: str | Column) -> Column:
 
 def tokens(text: str | Column) -> Column:
     """The distinct lowercased runs of ASCII letters and digits in ``text``; null text has none."""
-    return F.array_distinct(words(plain_text(text)))
+    spellings = F.array_distinct(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit("[A-Za-z0-9]+"), 0))
+    return F.array_distinct(F.transform(spellings, F.lower))
 
 
 def jaccard(shared: Column, size_a: Column, size_b: Column) -> Column:

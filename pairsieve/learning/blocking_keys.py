@@ -80,7 +80,8 @@ def block_by_rules(profiles: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _plain_values(profiles: DataFrame) -> DataFrame:
     named = profiles.select("entity_id", F.inline("attrs")).where("attr_name IS NOT NULL")
-    return named.select("entity_id", "attr_name", plain_text("attr_value").alias("value")).where("value != ''").distinct()
+    values = named.select("entity_id", "attr_name", plain_text("attr_value").alias("value"))
+    return values.where("value != ''").distinct()
 
 
 def align_attributes(values: DataFrame, matches: DataFrame) -> DataFrame:
@@ -91,7 +92,8 @@ def align_attributes(values: DataFrame, matches: DataFrame) -> DataFrame:
     """
     hot = hot_ends(matches)
     held = salted_join(matches, values.toDF("entity_a", "name", "value"), "entity_a", "entity_b", hot=hot)
-    agreed = salted_join(held, values.toDF("entity_b", "other", "value"), "entity_b", "entity_a", hot=hot, also_on=["value"])
+    held_by_b = values.toDF("entity_b", "other", "value")
+    agreed = salted_join(held, held_by_b, "entity_b", "entity_a", hot=hot, also_on=["value"])
     both_ways = agreed.select(F.expr("stack(2, name, other, other, name) AS (name, other)"))
     support = checkpoint(both_ways.groupBy("name", "other").count())
     best = first_per_group(support, ["name"], [F.desc("count")], 1).select("name", F.col("count").alias("best"))
@@ -105,7 +107,8 @@ def align_attributes(values: DataFrame, matches: DataFrame) -> DataFrame:
 
 def _key_assignments(values: DataFrame, attributes: DataFrame) -> DataFrame:
     """Each entity's keys under every possible rule."""
-    forms = [F.struct(F.lit(name).alias("key_form"), keys(F.col("value")).alias("keys")) for name, keys in KEY_FORMS.items()]
+    value = F.col("value")
+    forms = [F.struct(F.lit(name).alias("key_form"), keys(value).alias("keys")) for name, keys in KEY_FORMS.items()]
     return (
         Lookup(attributes).join(values, "attr_name", "entity_id")
         .select("entity_id", "attribute", F.inline(F.array(*forms)))

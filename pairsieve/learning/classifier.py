@@ -38,7 +38,8 @@ class PairClassifier:
     @classmethod
     def train(cls, pairs: DataFrame, labelled: DataFrame) -> PairClassifier:
         """Learn from the verdicts on ``pairs`` that are not held out. Without any, every score is one half."""
-        examples, count = checkpoint_counted(pairs.join(labelled.where(~is_held_out()), PAIR).select("features", "verdict"))
+        training = pairs.join(labelled.where(~is_held_out()), PAIR)
+        examples, count = checkpoint_counted(training.select("features", "verdict"))
         if not count:
             width = F.coalesce(F.max(F.size("features")), F.lit(1))
             examples = pairs.agg(F.array_repeat(F.lit(0.0), width).alias("features"), F.lit(0.5).alias("verdict"))
@@ -50,7 +51,8 @@ class PairClassifier:
         regression = GeneralizedLinearRegression(
             family="binomial", featuresCol="vector", predictionCol="score", regParam=1e-3, maxIter=15, tol=1e-4
         )
-        vectors = examples.select(array_to_vector("features").alias("vector"), F.col("verdict").cast("double").alias("label"))
+        label = F.col("verdict").cast("double").alias("label")
+        vectors = examples.select(array_to_vector("features").alias("vector"), label)
         return cls(regression.fit(vectors))
 
     def score(self, pairs: DataFrame) -> DataFrame:
@@ -75,7 +77,8 @@ def train_and_score(pairs: DataFrame, labelled: DataFrame, model_path: str) -> D
 def top_scored_neighbors(scored: DataFrame, k: int = 2) -> DataFrame:
     """Node pruning by ``score`` instead of weight, ties to the smaller neighbor."""
     require_positive("k", k)
-    return first_per_group(orient_edges(scored.select(*PAIR, "score")), ["node_id"], [F.desc("score"), "neighbor_id"], k)
+    directed = orient_edges(scored.select(*PAIR, "score"))
+    return first_per_group(directed, ["node_id"], [F.desc("score"), "neighbor_id"], k)
 
 
 def calibrate_weights(edges: DataFrame, labelled: DataFrame) -> DataFrame:

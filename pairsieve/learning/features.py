@@ -42,8 +42,8 @@ def _record_views(profiles: DataFrame) -> DataFrame:
         "numbers": F.regexp_extract_all(text, F.lit("[0-9]+"), 0),
         "trigrams": F.regexp_extract_all(text, F.lit("(?=([a-z0-9]{3}))"), 1),
     }
-    hashed = (F.array_distinct(F.transform(views[name], lambda item: F.hash(item))).alias(name) for name in RECORD_VIEWS)
-    return plain.select("entity_id", *hashed)
+    hashed = (F.array_distinct(F.transform(view, lambda item: F.hash(item))) for view in views.values())
+    return plain.select("entity_id", *hashed).toDF("entity_id", *views)
 
 
 def record_agreement(pairs: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -27,9 +27,11 @@ def unsupervised_scores(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     model is fitted to those counts locally and applied as an expression.
     """
     levels = record_agreement(pairs, profiles).select(*PAIR, *map(_agreement_level, RECORD_VIEWS))
-    patterns = np.array(levels.groupBy(*RECORD_VIEWS).count().collect(), dtype=np.int64).reshape(-1, len(RECORD_VIEWS) + 1)
+    counted = levels.groupBy(*RECORD_VIEWS).count()
+    patterns = np.array(counted.collect(), dtype=np.int64).reshape(-1, len(counted.columns))
     prior, evidence = _fit_log_odds(patterns[:, :-1], patterns[:, -1])
-    log_odds = sum((F.get(F.lit(weights.tolist()), view) for view, weights in zip(RECORD_VIEWS, evidence)), F.lit(prior))
+    terms = (F.get(F.lit(by_level.tolist()), view) for view, by_level in zip(RECORD_VIEWS, evidence))
+    log_odds = sum(terms, F.lit(prior))
     return levels.select(*PAIR, (1 / (1 + F.exp(-log_odds))).alias("score"))
 
 

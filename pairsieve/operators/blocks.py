@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairsieve.functions.weights import SMALL_BLOCK_SIZE, cardinality_of, whole_quotient
@@ -64,13 +64,19 @@ def small_blocks(assignments: DataFrame, max_size: int, block_key: Sequence[str]
     Up to two members a plain aggregate tells the same without sorting.
     """
     require_positive("max_size", max_size)
+    assignments = assignments.select(*block_key, "entity_id")
     if max_size <= 2:
-        members = F.array_distinct(F.array(F.min("entity_id"), F.max("entity_id")))
-    else:
-        assignments = first_per_group(assignments, block_key, ["entity_id"], max_size + 1)
-        members = F.sort_array(F.collect_list("entity_id"))
-    blocks = assignments.groupBy(*block_key).agg(F.count("*").alias("members_seen"), members.alias("entity_ids"))
-    return blocks.where(F.col("members_seen") <= max_size).drop("members_seen")
+        outermost = F.array_distinct(F.array(F.min("entity_id"), F.max("entity_id"))).alias("entity_ids")
+        blocks = assignments.groupBy(*block_key).agg(F.count("*").alias("block_size"), outermost)
+        return blocks.where(F.col("block_size") <= max_size).drop("block_size")
+    in_order = Window.partitionBy(*block_key).orderBy("entity_id")
+    whole_block = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        first_per_group(assignments, block_key, ["entity_id"], max_size + 1)
+        .withColumn("entity_ids", F.collect_list("entity_id").over(whole_block))
+        .where((F.col("rank") == 1) & (F.size("entity_ids") <= max_size))
+        .select(*block_key, "entity_ids")
+    )
 
 
 def kept_postings(assignments: DataFrame, max_block_size: int | None) -> DataFrame:

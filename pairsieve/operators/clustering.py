@@ -17,16 +17,16 @@ CLUSTER_COLUMNS = ["entity_id", "cluster_id", "cluster_size"]
 def connected_components(pairs: DataFrame) -> DataFrame:
     """``entity_id, cluster_id, cluster_size`` for every entity in a pair.
 
-    Each pass contracts the graph: an entity takes the label of whichever of itself and its neighbors has the
+    Each pass shrinks the graph: an entity takes the label of whichever of itself and its neighbors has the
     smallest hash. That removes a constant share of the nodes whatever the shape or the ids, so even a long
     chain takes logarithmically many passes. One task finishes once at most ``LINKS_PER_TASK`` links are left.
     """
     links, link_count = checkpoint_counted(pairs.select(PAIR))
     contractions = []
     while link_count > LINKS_PER_TASK:
-        chosen = Lookup(_choose_labels(links, seed=len(contractions)), load="degree")
+        chosen = Lookup(_choose_labels(links, seed=len(contractions)), "degree")
         contractions.append(chosen.table)
-        between_labels = chosen.attach_to_ends(links).where("label_a != label_b")
+        between_labels = chosen.attach_to_ends(links, load="degree").where("label_a != label_b")
         links, link_count = checkpoint_counted(between_labels.select(ordered_pair("label_a", "label_b")).distinct())
 
     schema = ", ".join(f"{name} bigint" for name in CLUSTER_COLUMNS)
@@ -56,7 +56,8 @@ def clusters_from_labels(labels: DataFrame) -> DataFrame:
     """The entities that share a ``label`` as clusters."""
     labels = checkpoint(labels)
     clusters = labels.groupBy("label").agg(F.min("entity_id").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    return Lookup(clusters, load="cluster_size").join(labels, "label", "entity_id").select(CLUSTER_COLUMNS)
+    named = Lookup(clusters, "cluster_size").join(labels, "label", "entity_id", load="cluster_size")
+    return named.select(CLUSTER_COLUMNS)
 
 
 def with_singletons(clusters: DataFrame, entities: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairsieve.functions.pairs import PAIR, ordered_pair
-from pairsieve.operators.skew import attach_to_ends, hot_ends, hot_keys, salted_join
-from pairsieve.session import checkpoint_counted, shuffle_width
+from pairsieve.functions.pairs import PAIR, each_end, ordered_pair
+from pairsieve.operators.skew import Lookup, hot_keys, salt_sides, salted_join
+from pairsieve.session import checkpoint, shuffle_width
 
 TILE_SIDE = 256
 
@@ -84,17 +84,27 @@ def shared_blocks(pairs: DataFrame, postings: DataFrame) -> DataFrame:
     costs no more than its partners. Rows have the columns of the pair and of the block, and the number of
     postings of each end as ``block_count_a`` and ``block_count_b``. Both inputs are read several times.
     """
-    hot, hot_count = checkpoint_counted(hot_ends(pairs))
-    hot = hot if hot_count else hot.limit(0)
-    block_counts = postings.groupBy("entity_id").agg(F.count("*").alias("block_count"))
+    ends = postings.select("entity_id", F.lit(True).alias("is_posting")).union(pairs.select(each_end(), F.lit(False)))
+    counts = ends.groupBy("entity_id").agg(
+        F.count_if("is_posting").alias("block_count"), F.count_if(~F.col("is_posting")).alias("pair_count")
+    )
+    entities = Lookup(counts.where("block_count > 0"), "block_count", "pair_count")
     from_a = F.col("block_count_a") <= F.col("block_count_b")
-    probes = attach_to_ends(pairs, block_counts, hot=hot).withColumns(
+    probes = entities.attach_to_ends(pairs, load="pair_count").withColumns(
         {
             "entity_id": F.when(from_a, F.col("entity_a")).otherwise(F.col("entity_b")),
             "other_id": F.when(from_a, F.col("entity_b")).otherwise(F.col("entity_a")),
         }
     )
-    tried = salted_join(probes, postings, "entity_id", "other_id", hot=hot)
+
+    def join(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str, how: str) -> DataFrame:
+        if not entities.has_hot_keys("pair_count"):
+            return rows.join(table, keys, how)
+        rows, table = (side.withColumn("_key", F.struct(*keys)) for side in (checkpoint(rows), table))
+        return salted_join(rows, table.drop(*keys), "_key", spread_by, how).drop("_key")
+
+    own_blocks, probes = salt_sides(postings, probes, "entity_id", "block_id", entities.hot("block_count"), "_part")
+    tried = join(probes, own_blocks, ["entity_id", "_part"], "other_id", "inner")
     others = postings.select("block_id", F.col("entity_id").alias("other_id"))
-    found = salted_join(tried, others, "other_id", "entity_id", "left_semi", hot, also_on=["block_id"])
-    return found.drop("entity_id", "other_id")
+    found = join(tried, others, ["other_id", "block_id"], "entity_id", "left_semi")
+    return found.drop("entity_id", "other_id", "_part", "pair_count_a", "pair_count_b")

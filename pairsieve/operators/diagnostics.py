@@ -94,10 +94,10 @@ def uncovered_entities(assignments: DataFrame, max_block_size: int) -> DataFrame
 def entity_comparison_load(edges: DataFrame, neighbors: DataFrame) -> DataFrame:
     """Per entity, its edges and their weight, how many others keep it and how many retained pairs it is in."""
     is_a = F.col("entity_id") == F.col("entity_a")
-    rank_at_other_end = F.when(is_a, F.col("rank_at_b")).otherwise(F.col("rank_at_a"))
+    is_chosen = F.when(is_a, F.col("rank_at_b")).otherwise(F.col("rank_at_a")).isNotNull()
     retained = retained_pairs(neighbors).select("*", each_end())
     return (
-        _stack(edges.select(each_end(), "weight"), retained.select("entity_id", rank_at_other_end.isNotNull().alias("chosen")))
+        _stack(edges.select(each_end(), "weight"), retained.select("entity_id", is_chosen.alias("chosen")))
         .groupBy("entity_id")
         .agg(
             F.count("weight").alias("edge_count"),

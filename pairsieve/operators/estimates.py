@@ -8,11 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from pairsieve.functions.pairs import PAIR
 from pairsieve.functions.weights import cardinality_of
 from pairsieve.operators.blocks import ASSIGNMENT, block_sizes, with_block_size
 from pairsieve.operators.comparisons import member_pairs, shared_blocks
-from pairsieve.operators.skew import hot_keys, salted_join
+from pairsieve.operators.skew import Lookup, hot_keys, salted_join
 from pairsieve.session import checkpoint
 from pairsieve.sources.tables import small_table
 
@@ -63,7 +62,8 @@ def approx_collection_quantiles(
         estimates = F.percentile_approx(value, [percent / 100 for percent in percents], 2000)
         summary = values.agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
         rows = summary.select("*", F.posexplode(F.lit(list(percents)).cast("array<bigint>")).alias("place", "pct"))
-        return rows.select(F.lit(measure).alias("measure"), "pct", "value_count", F.get("estimates", "place").alias("estimate"))
+        estimate = F.get("estimates", "place").alias("estimate")
+        return rows.select(F.lit(measure).alias("measure"), "pct", "value_count", estimate)
 
     return (
         quantiles("block_size", block_sizes(assignments).select("block_size"))
@@ -172,9 +172,11 @@ def _sketched_neighborhoods(entities: DataFrame, postings: DataFrame) -> DataFra
     signatures = profiles.groupBy("signature").agg(F.min("entity_id").alias("entity_id"), F.count("*").alias("count"))
     wanted = salted_join(own.where("is_major"), signatures, "entity_id", "block_id", hot=hot)
     wanted = checkpoint(wanted.select("signature", "block_id"))
-    sketches = postings.groupBy("block_id").agg(F.hll_sketch_agg(F.xxhash64("entity_id"), 13).alias("sketch"))
+    blocks = Lookup(wanted.groupBy("block_id").count(), "count")
+    members = blocks.join(postings, "block_id", "entity_id", "left_semi")
+    sketches = members.groupBy("block_id").agg(F.hll_sketch_agg(F.xxhash64("entity_id"), 13).alias("sketch"))
     unions = (
-        salted_join(wanted, sketches, "block_id", "signature")
+        salted_join(wanted, sketches, "block_id", "signature", hot=blocks.hot("count"))
         .groupBy("signature")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("in_major"))
     )

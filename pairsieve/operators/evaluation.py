@@ -102,7 +102,8 @@ def verdicts_by_weight(edges: DataFrame, labelled: DataFrame) -> DataFrame:
 def weight_threshold_curve(edges: DataFrame, labelled: DataFrame) -> DataFrame:
     """The F1 score of every possible global weight cut-off, the best one marked; ties go to the heavier cut."""
     steps = verdicts_by_weight(edges, labelled)
-    cuts = with_running_totals(steps, heaviest_first(steps), cut_no=F.lit(1), kept=F.col("labelled"), matches=F.col("matches"))
+    amounts = {"cut_no": F.lit(1), "kept": F.col("labelled"), "matches": F.col("matches")}
+    cuts = with_running_totals(steps, heaviest_first(steps), **amounts)
     kept_or_true = F.col("kept") + labelled.select(F.count_if("verdict")).scalar()
     # This quotient has 25 decimal places, enough to tell apart any two ratios of counts below 10^12.
     fine_ratio = F.col("matches").cast("decimal(13,0)") / kept_or_true.cast("decimal(24,0)")

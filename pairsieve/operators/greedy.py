@@ -46,7 +46,12 @@ def _accept_greedily(edges: DataFrame, priority: Column, claims_both: bool) -> D
     scans them side by side, accepting what is certain; edges at claimed entities then close. The first range
     is always settled in full, so a long chain of dependent edges goes a range at a time, not an edge at a time.
     """
-    scan = partial(accept_in_order, claims_both=claims_both)
+
+    def scan(ranges: DataFrame) -> DataFrame:
+        ordered = ranges.select(*edges.columns, "fresh_a", "fresh_b").sortWithinPartitions(priority.desc())
+        certain = ordered.mapInArrow(partial(accept_in_order, claims_both=claims_both), ordered.schema)
+        return certain.select(edges.columns)
+
     claimed_ends = PAIR if claims_both else PAIR[1:]
     open_edges, open_count = checkpoint_counted(edges)
     accepted = []
@@ -54,19 +59,17 @@ def _accept_greedily(edges: DataFrame, priority: Column, claims_both: bool) -> D
     while open_count > range_edges:
         wanted = min(math.ceil(open_count / range_edges), shuffle_width(edges.sparkSession))
         range_count = max(wanted, math.ceil(open_count / MAX_RANGE_EDGES))
-        first_claims = Lookup(_first_claims(open_edges, priority, claimed_ends), load="degree")
+        first_claims = Lookup(_first_claims(open_edges, priority, claimed_ends), "degree")
         fresh = {f"fresh_{end}": F.coalesce(F.col(f"first_claim_{end}") <= priority, F.lit(True)) for end in "ab"}
-        flagged = first_claims.attach_to_ends(open_edges).withColumns(fresh).select(*edges.columns, *fresh)
-        ranges = flagged.repartitionByRange(range_count, priority.desc()).sortWithinPartitions(priority.desc())
-        accepted.append(checkpoint(ranges.mapInArrow(scan, ranges.schema).select(edges.columns)))
+        flagged = first_claims.attach_to_ends(open_edges, load="degree").withColumns(fresh)
+        accepted.append(checkpoint(scan(flagged.repartitionByRange(range_count, priority.desc()))))
 
         claimed = Lookup(accepted[-1].select(F.explode(F.array(*claimed_ends)).alias("entity_id")))
         open_edges, open_count = checkpoint_counted(claimed.attach_to_ends(open_edges, "left_anti"))
         range_edges = min(4 * range_edges, MAX_RANGE_EDGES)
 
     last_range = open_edges.withColumns({"fresh_a": F.lit(True), "fresh_b": F.lit(True)})
-    last_range = last_range.coalesce(1).sortWithinPartitions(priority.desc())
-    accepted.append(last_range.mapInArrow(scan, last_range.schema).select(edges.columns))
+    accepted.append(scan(last_range.coalesce(1)))
     return checkpoint(reduce(DataFrame.union, accepted))
 
 

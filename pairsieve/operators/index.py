@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pairsieve.functions.weights import cardinality_of
 from pairsieve.operators.blocks import ASSIGNMENT, attach_cardinality, block_assignments
-from pairsieve.operators.skew import with_group_size
+from pairsieve.operators.skew import hot_keys, salted_join, with_group_size
 from pairsieve.session import checkpoint
 
 LONG_LIST = 1000
@@ -47,9 +47,10 @@ def index_postings(index: DataFrame) -> DataFrame:
 
 def surviving_blocks(index: DataFrame) -> DataFrame:
     """Every block and cardinality that an index states, and whether it fits the entities listing the block."""
-    items = index.select("entity_id", F.inline_outer("blocks"))
+    items = index.select("entity_id", F.inline_outer("blocks")).where("block_id IS NOT NULL")
     members = items.groupBy("block_id").agg(F.count_distinct("entity_id").alias("member_count"))
-    stated = items.select("block_id", "cardinality").distinct().join(members, "block_id")
+    hot = hot_keys(members, "block_id", "member_count")
+    stated = salted_join(items.drop("entity_id").distinct(), members, "block_id", "cardinality", hot=hot)
     return stated.withColumn("is_consistent", F.col("cardinality") == cardinality_of(F.col("member_count")))
 
 

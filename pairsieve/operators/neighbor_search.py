@@ -100,13 +100,12 @@ def _heaviest_per_link(known: DataFrame, added: DataFrame) -> DataFrame:
 def _with_large_blocks(small_edges: DataFrame, large: DataFrame, k: int, neighborhood: str) -> DataFrame:
     """Directed edges that include every node's top ``k``, these with their whole weight."""
     directed = orient_edges(small_edges, neighborhood)
-    bounds = Lookup(_weight_bounds(directed, large, k, neighborhood))
+    bounds = Lookup(_weight_bounds(directed, large, k, neighborhood), "large_count")
     bounded = bounds.join(directed, "node_id", "neighbor_id", "left")
     best_case = (F.col("weight_units") / weights.UNIT + F.col("large_total")) * _LEEWAY
     contenders = bounded.where(F.col("to_reach").isNull() | (best_case >= F.col("to_reach")))
 
-    hot_entities = hot_keys(bounds.table, "entity_id", "large_count")
-    found = _search(_starting_groups(large, bounds), large, hot_entities, k).where(_may_rank(neighborhood))
+    found = _search(_starting_groups(large, bounds), large, bounds.hot("large_count"), k).where(_may_rank(neighborhood))
     links = _heaviest_per_link(contenders, found.withColumn("weight_units", F.lit(0)))
     return _add_large_weights(checkpoint(links), large)
 
@@ -115,7 +114,8 @@ def _weight_bounds(directed: DataFrame, large: DataFrame, k: int, neighborhood:
     """Per entity, a weight that its k-th neighbor is sure ``to_reach``, and what its large blocks can add."""
     block_weight = 1 / F.col("cardinality").cast("double")
     fills_all_ranks = (F.col("block_size") > k) & F.lit(neighborhood == "full")
-    from_large = large.select("entity_id", block_weight.alias("adds"), F.when(fills_all_ranks, block_weight).alias("sure"))
+    sure = F.when(fills_all_ranks, block_weight).alias("sure")
+    from_large = large.select("entity_id", block_weight.alias("adds"), sure)
     kth = top_k_neighbors(directed, k).where(F.col("rank") == k)
     from_small = kth.select(F.col("node_id").alias("entity_id"), (F.col("weight_units") / weights.UNIT).alias("sure"))
     return (
@@ -135,7 +135,7 @@ def _starting_groups(large: DataFrame, bounds: Lookup) -> DataFrame:
     block_weight = 1 / F.col("cardinality").cast("double")
     heavier = F.when(F.col("large_best") > block_weight, F.col("large_best")).otherwise(0.0)
     best_case = F.least(F.col("large_total") * _LEEWAY - heavier, F.col("large_count") * block_weight * _LEEWAY)
-    return bounds.join(large, "entity_id", "block_id").select(
+    return bounds.join(large, "entity_id", "block_id", load="large_count").select(
         F.array("block_id").alias("group"),
         F.col("cardinality").alias("least_cardinality"),
         "entity_id",
@@ -175,7 +175,7 @@ def _search(members: DataFrame, large: DataFrame, hot_entities: DataFrame, k: in
 
 def _groups_with_seekers(members: DataFrame) -> DataFrame:
     groups = members.groupBy("group").agg(F.count("*").alias("group_size"), F.count_if("seeks").alias("seekers"))
-    return Lookup(groups.where("seekers > 0"), load="group_size").join(members, "group", "entity_id")
+    return Lookup(groups.where("seekers > 0"), "group_size").join(members, "group", "entity_id", load="group_size")
 
 
 def _seekers_to_members(members: DataFrame) -> DataFrame:

@@ -13,11 +13,6 @@ from pairsieve.operators.skew import attach_to_ends, first_per_group
 MATCH_SIMILARITY = 0.5
 
 
-def distinct_profiles(profiles: DataFrame) -> DataFrame:
-    """One row per entity; rows with the same id are copies."""
-    return profiles.dropDuplicates(["entity_id"])
-
-
 def entity_sources(profiles: DataFrame) -> DataFrame:
     """``entity_id, source_name`` for the entities whose source is known."""
     return profiles.select("entity_id", "source_name").where("source_name IS NOT NULL").distinct()

@@ -71,7 +71,7 @@ def mean_weight_pruning(edges: DataFrame) -> DataFrame:
     ends = edges.select(each_end(), "weight_units")
     means = ends.groupBy("entity_id").agg(_least_units_reaching_mean().alias("bar"), F.count("*").alias("degree"))
     units = F.col("weight_units")
-    with_means = Lookup(means, load="degree").attach_to_ends(edges)
+    with_means = Lookup(means, "degree").attach_to_ends(edges, load="degree")
     judged = with_means.select(
         *PAIR,
         "weight",

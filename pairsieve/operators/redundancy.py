@@ -26,7 +26,8 @@ def block_redundancy(assignments: DataFrame) -> DataFrame:
     Blocks up to ``PAIRED_BLOCK_SIZE`` are paired in tiles. The pairs of larger ones are counted, not listed.
     """
     is_large = F.col("block_size") > PAIRED_BLOCK_SIZE
-    postings, found = checkpoint_measured(with_block_size(assignments).where("block_size >= 2"), large=F.count_if(is_large))
+    comparable = with_block_size(assignments).where("block_size >= 2")
+    postings, found = checkpoint_measured(comparable, large=F.count_if(is_large))
     listed = least_common_block(block_comparisons(postings.where(~is_large)))
     if found["large"]:
         credits = _credits_with_large_blocks(checkpoint(listed), postings.where(is_large).select(ASSIGNMENT))
@@ -34,9 +35,9 @@ def block_redundancy(assignments: DataFrame) -> DataFrame:
         credits = listed.select("block_id", F.lit(1).alias("pairs"))
     owned = credits.groupBy("block_id").agg(F.sum("pairs").alias("pairs"))
     own = F.coalesce("pairs", F.lit(0))
-    redundant = F.col("cardinality") - own
+    counts = {"own_comparisons": own, "redundant_comparisons": F.col("cardinality") - own}
     blocks = block_cardinalities(postings).join(owned, "block_id", "left")
-    return blocks.select("block_id", "cardinality", own.alias("own_comparisons"), redundant.alias("redundant_comparisons"))
+    return blocks.withColumns(counts).select("block_id", "cardinality", *counts)
 
 
 def _credits_with_large_blocks(listed: DataFrame, large: DataFrame) -> DataFrame:
@@ -77,7 +78,8 @@ def duplicate_blocks(assignments: DataFrame) -> DataFrame:
     blocks = assignments.groupBy("block_id").agg(fingerprint.alias("fingerprint")).where("fingerprint.size >= 2")
     confirmed = []
     while True:
-        checked, found = checkpoint_measured(_check_suspects(blocks, assignments), refuted=F.count_if(~F.col("is_equal")))
+        suspects = _check_suspects(blocks, assignments)
+        checked, found = checkpoint_measured(suspects, refuted=F.count_if(~F.col("is_equal")))
         confirmed.append(checked.where("is_equal").select("block_id", "block_size", "first_block_id"))
         if not found["refuted"]:
             break
@@ -135,7 +137,8 @@ def similar_entities(assignments: DataFrame, min_jaccard: Fraction = Fraction(1,
         hot=hot_keys(volumes, "block_id"),
     )
     most_shared = F.least("short.blocks_left", "long.blocks_left")
-    hopeful = met.where("short < long").where(can_qualify(most_shared, F.col("short.block_count"), F.col("long.block_count")))
+    may_qualify = can_qualify(most_shared, F.col("short.block_count"), F.col("long.block_count"))
+    hopeful = met.where("short < long").where(may_qualify)
     candidates = checkpoint(hopeful.select(ordered_pair("short.entity_id", "long.entity_id")).distinct())
 
     counts = [F.col("shared_count"), F.col("block_count_a"), F.col("block_count_b")]

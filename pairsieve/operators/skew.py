@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairsieve.functions.pairs import each_end
-from pairsieve.session import checkpoint_counted, shuffle_width
+from pairsieve.session import checkpoint_measured, shuffle_width
 
 ROWS_PER_SLICE = 50_000
 MAX_HOT_KEYS = 10_000
@@ -31,6 +31,17 @@ def hot_keys(counts: DataFrame, key: str, row_count: str = "count") -> DataFrame
     return largest.select(key, slices.cast("int").alias("_slices"))
 
 
+def salt_sides(
+    spread: DataFrame, copied: DataFrame, key: str, spread_by: str, hot: DataFrame, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add the column ``salt`` to two sides of a join: one spreads its rows of a hot key, the other copies them."""
+    hot = F.broadcast(hot.toDF(key, "_slices"))
+    slices = F.coalesce("_slices", F.lit(1))
+    spread = spread.join(hot, key, "left").withColumn(salt, F.pmod(F.xxhash64(spread_by), slices).cast("int"))
+    copied = copied.join(hot, key, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return spread.drop("_slices"), copied.drop("_slices")
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -42,16 +53,13 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which the ``rows`` of a hot key are spread over many tasks.
 
-    Only the ``table`` rows of hot keys are copied. Pass ``hot`` where the counts are at hand; otherwise
-    ``rows`` are counted here.
+    The ``table`` rows of hot keys are copied, so it must have few per key. Pass ``hot`` where the counts are
+    at hand; otherwise ``rows`` are counted here.
     """
     if hot is None:
         hot = hot_keys(rows.groupBy(key).count(), key)
-    hot = F.broadcast(hot.toDF(key, "_slices"))
-    slices = F.coalesce("_slices", F.lit(1))
-    spread = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), slices).cast("int"))
-    copied = table.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return spread.drop("_slices").join(copied.drop("_slices"), [key, *also_on, "_salt"], how).drop("_salt")
+    rows, table = salt_sides(rows, table, key, spread_by, hot, "_salt")
+    return rows.join(table, [key, *also_on, "_salt"], how).drop("_salt")
 
 
 def with_group_size(rows: DataFrame, key: str, spread_by: str, name: str) -> DataFrame:
@@ -84,26 +92,35 @@ class Lookup:
     """A table of short rows, keyed by its first column, that is computed and counted once and then joined.
 
     Up to ``MAX_BROADCAST_ROWS`` it is broadcast, and the other side is not shuffled at all. Beyond that the
-    join is salted. ``load`` names a column that tells how many rows will meet each key, which saves counting.
+    join is salted. ``loads`` name columns that tell how many rows of some other table have the key; a join
+    that is given the right one as its ``load`` need not count those rows.
     """
 
-    def __init__(self, table: DataFrame, load: str | None = None):
-        self.table, self.size = checkpoint_counted(table)
+    def __init__(self, table: DataFrame, *loads: str):
+        peaks = {load: F.coalesce(F.max(load), F.lit(0)) for load in loads}
+        self.table, self._measured = checkpoint_measured(table, rows_stored=F.count("*"), **peaks)
+        self.size = self._measured["rows_stored"]
         self._key = table.columns[0]
-        self._is_small = self.size <= MAX_BROADCAST_ROWS
-        self._hot = hot_keys(self.table, self._key, load) if load and not self._is_small else None
 
-    def join(self, rows: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    def has_hot_keys(self, load: str) -> bool:
+        return self._measured[load] > ROWS_PER_SLICE
+
+    def hot(self, load: str) -> DataFrame:
+        """The ``hot_keys`` by one of the loads. Where there are none, the optimizer is told so."""
+        hot = hot_keys(self.table, self._key, load)
+        return hot if self.has_hot_keys(load) else hot.limit(0)
+
+    def join(self, rows: DataFrame, key: str, spread_by: str, how: str = "inner", load: str | None = None) -> DataFrame:
         """Join ``rows`` on their column ``key``, as ``salted_join`` does."""
         table = self.table.withColumnRenamed(self._key, key)
-        if self._is_small:
+        if self.size <= MAX_BROADCAST_ROWS:
             return rows.join(F.broadcast(table), key, how)
-        return salted_join(rows, table, key, spread_by, how, self._hot)
+        return salted_join(rows, table, key, spread_by, how, self.hot(load) if load else None)
 
-    def attach_to_ends(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
+    def attach_to_ends(self, pairs: DataFrame, how: str = "inner", load: str | None = None) -> DataFrame:
         """Join both ends of each pair, as the function ``attach_to_ends`` does."""
-        if not self._is_small:
-            return attach_to_ends(pairs, self.table, how, self._hot)
+        if self.size > MAX_BROADCAST_ROWS:
+            return attach_to_ends(pairs, self.table, how, self.hot(load) if load else None)
         for end in "ab":
             pairs = pairs.join(F.broadcast(_for_end(self.table, end)), f"entity_{end}", how)
         return pairs

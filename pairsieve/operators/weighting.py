@@ -91,4 +91,4 @@ def edge_weight_schemes(assignments: DataFrame, max_block_size: int) -> DataFram
     few_blocks = F.log(all_blocks / F.col("block_count_a")) * F.log(all_blocks / F.col("block_count_b"))
     few_edges = F.log(all_edges / F.col("edge_count_a")) * F.log(all_edges / F.col("edge_count_b"))
     schemes = {"jaccard": overlap, "enhanced_count": shared * few_blocks, "enhanced_jaccard": overlap * few_edges}
-    return Lookup(entities, load="edge_count").attach_to_ends(edges).withColumns(schemes)
+    return Lookup(entities, "edge_count").attach_to_ends(edges, load="edge_count").withColumns(schemes)

@@ -85,7 +85,8 @@ def _around_merges(groups: DataFrame, max_block_size: int) -> DataFrame:
     """
 
     def blocks_of(members: DataFrame) -> DataFrame:
-        return KeySet(members.select("block_id")).select_from(groups, "block_id", "entity_id").select(ASSIGNMENT).distinct()
+        in_blocks = KeySet(members.select("block_id")).select_from(groups, "block_id", "entity_id")
+        return in_blocks.select(ASSIGNMENT).distinct()
 
     counting = small_blocks(blocks_of(groups.where("cluster_id IS NOT NULL")), max_block_size)
     return blocks_of(KeySet(counting.select(F.explode("entity_ids"))).select_from(groups, "entity_id", "block_id"))

@@ -68,9 +68,9 @@ class NeighborStore:
 
     def refresh(self, after: DataFrame, decided: DataFrame) -> DataFrame:
         """Make the table equal a full run on the assignments ``after`` the changes. Returns what differed."""
-        settings = self.settings
-        nodes = KeySet(change_log.affected_entities(after, decided, settings.max_block_size))
-        edges = change_log.edges_around(after, nodes, settings.max_block_size, settings.arithmetic, settings.neighborhood)
+        settings, limit = self.settings, self.settings.max_block_size
+        nodes = KeySet(change_log.affected_entities(after, decided, limit))
+        edges = change_log.edges_around(after, nodes, limit, settings.arithmetic, settings.neighborhood)
         fresh = top_k_neighbors(edges, settings.k).select(NEIGHBOR_COLUMNS)
         stored = nodes.select_from(self.table.read(), "node_id", "neighbor_id")
         both = fresh.join(stored.select(*_LINK, F.struct("weight", "rank").alias("old")), _LINK, "full")
@@ -79,8 +79,8 @@ class NeighborStore:
             .when(F.col("rank").isNull(), "delete")
             .when(F.col("old") != F.struct("weight", "rank"), "update")
         )
-        differing = both.select(*_LINK, action.alias("merge_action"), "weight", "rank").where("merge_action IS NOT NULL")
-        differences, count = checkpoint_counted(differing)
+        compared = both.select(*_LINK, action.alias("merge_action"), "weight", "rank")
+        differences, count = checkpoint_counted(compared.where("merge_action IS NOT NULL"))
         if count:
             is_delete = F.col("merge_action") == "delete"
             self.table.merge(differences.where(~is_delete).select(NEIGHBOR_COLUMNS), differences.where(is_delete))

@@ -30,7 +30,7 @@ def block_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocks.block_sizes(inputs.live_blocks(spark, data_dir))
 
 
-BLOCK_SIZES_SQL = sql.statement(sql.LIVE_BLOCKS, "SELECT block_id, count(*) AS block_size FROM assignments GROUP BY ALL")
+BLOCK_SIZES_SQL = sql.statement(sql.LIVE_BLOCKS, "SELECT block_id, count(*) AS block_size FROM assignments GROUP BY 1")
 
 
 def block_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,16 +68,16 @@ DROP_SINGLETON_BLOCKS_SQL = sql.statement(sql.LIVE_BLOCKS, sql.postings(), f"{_S
 
 
 def enrich_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regroup entity index files by block, singletons included, and count what each enriched block carries."""
+    """Regroup entity index files by block, singletons included, and list the blocks that each member carries."""
     enriched = index.enrich_blocks(index.entity_index(index.index_postings(inputs.filed_index(spark, data_dir))))
-    carried = F.size(F.flatten("members.blocks")).cast("bigint").alias("carried_items")
-    return enriched.select("block_id", F.size("members").cast("bigint").alias("member_count"), carried)
+    members = enriched.select("block_id", F.inline("members"))
+    return members.select("block_id", "entity_id", line_formats.id_list(F.col("blocks.block_id")).alias("block_ids"))
 
 
 ENRICH_BLOCKS_SQL = sql.statement(
     sql.INDEX_ITEMS,
-    """SELECT block_id, count(*) AS member_count, sum(block_count)::BIGINT AS carried_items
-       FROM (SELECT block_id, count(*) OVER (PARTITION BY entity_id) AS block_count FROM postings) GROUP BY block_id""",
+    "carried AS (SELECT entity_id, string_agg(block_id, ',' ORDER BY block_id) AS block_ids FROM postings GROUP BY 1)",
+    "SELECT block_id, entity_id, block_ids FROM postings JOIN carried USING (entity_id)",
 )
 
 

@@ -21,7 +21,8 @@ def approx_heavy_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_collection_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of block size, blocks per entity and edge weight, to set thresholds by."""
-    return estimates.approx_collection_quantiles(inputs.live_blocks(spark, data_dir), inputs.wide_graph(spark, data_dir))
+    edges = inputs.wide_graph(spark, data_dir)
+    return estimates.approx_collection_quantiles(inputs.live_blocks(spark, data_dir), edges)
 
 
 def approx_distinct_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:

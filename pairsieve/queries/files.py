@@ -110,7 +110,8 @@ LOAD_BLOCK_FILES_SQL = sql.statement(
 
 def validate_block_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every block file before a run; a single malformed line rejects its whole file."""
-    return exchange.validate_block_lines(read_table(spark, data_dir, "block_lines"), scratch_folder(spark, "quarantine"))
+    lines = read_table(spark, data_dir, "block_lines")
+    return exchange.validate_block_lines(lines, scratch_folder(spark, "quarantine"))
 
 
 VALIDATE_BLOCK_FILES_SQL = sql.statement(
@@ -120,7 +121,8 @@ VALIDATE_BLOCK_FILES_SQL = sql.statement(
         SELECT *, regexp_full_match(coalesce(line_text, ''), ' *') AS blank, repeats IS NULL AND NOT blank AS malformed
         FROM block_lines LEFT JOIN good USING (line_id))""",
     """SELECT file_name, count(*) AS line_count, count(*) FILTER (blank) AS blank_lines,
-              count(*) FILTER (malformed) AS malformed_lines, min(line_id) FILTER (malformed) AS first_malformed_line_id,
+              count(*) FILTER (malformed) AS malformed_lines,
+              min(line_id) FILTER (malformed) AS first_malformed_line_id,
               count(*) FILTER (repeats) AS repeated_member_lines, NOT bool_or(malformed) AS accepted
        FROM judged GROUP BY file_name""",
 )

@@ -25,7 +25,9 @@ def block_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.block_comparisons(postings).select("block_id", *PAIR, "cardinality")
 
 
-BLOCK_COMPARISONS_SQL = sql.statement(*_FILED_GRAPH, "SELECT block_id, entity_a, entity_b, cardinality FROM comparisons")
+BLOCK_COMPARISONS_SQL = sql.statement(
+    *_FILED_GRAPH, "SELECT block_id, entity_a, entity_b, cardinality FROM comparisons"
+)
 
 
 def common_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pairsieve.operators import diagnostics, evaluation, labels, overlap
 from pairsieve.operators.blocks import kept_postings
 from pairsieve.operators.profiles import entity_sources
+from pairsieve.operators.pruning import orient_edges, top_k_neighbors
 from pairsieve.operators.weighting import blocking_graph
 from pairsieve.plans.metablocking import candidate_pairs
 from pairsieve.queries import inputs
@@ -92,7 +93,8 @@ OVERLAP_BY_SOURCE_SQL = sql.statement(
 
 def entity_comparison_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find hub records: each entity's edges before pruning and the comparisons it is still in afterwards."""
-    return diagnostics.entity_comparison_load(inputs.wide_graph(spark, data_dir), inputs.wide_neighbors(spark, data_dir))
+    edges = inputs.wide_graph(spark, data_dir)
+    return diagnostics.entity_comparison_load(edges, top_k_neighbors(orient_edges(edges), WIDE.k))
 
 
 ENTITY_COMPARISON_LOAD_SQL = sql.statement(
@@ -149,7 +151,8 @@ BLOCKING_QUALITY_SQL = sql.statement(
     """SELECT stage, count(*) FILTER (verdict) AS matches, count(*) FILTER (NOT verdict) AS non_matches,
               matches / nullif((SELECT count(*) FROM verdicts v WHERE v.verdict), 0) AS pair_completeness,
               matches / nullif(matches + non_matches, 0) AS pair_quality
-       FROM (SELECT unnest(['blocked', 'filtered', 'pruned']) AS stage) LEFT JOIN reached USING (stage) GROUP BY stage""",
+       FROM (SELECT unnest(['blocked', 'filtered', 'pruned']) AS stage)
+       LEFT JOIN reached USING (stage) GROUP BY stage""",
 )
 
 
@@ -165,7 +168,8 @@ MISSED_MATCHES_SQL = sql.statement(
     """SELECT entity_a, entity_b,
               CASE WHEN entity_a NOT IN (SELECT entity_id FROM assignments)
                      OR entity_b NOT IN (SELECT entity_id FROM assignments) THEN 'unknown_entity'
-                   WHEN NOT blocked THEN 'no_common_block' WHEN NOT filtered THEN 'filtered' ELSE 'pruned' END AS reason,
+                   WHEN NOT blocked THEN 'no_common_block'
+                   WHEN NOT filtered THEN 'filtered' ELSE 'pruned' END AS reason,
               smallest_shared_size
        FROM traced WHERE verdict AND NOT pruned""",
 )

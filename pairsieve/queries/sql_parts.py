@@ -60,7 +60,8 @@ ENRICHED_ITEMS = rf"""
     assignments AS (SELECT DISTINCT block_id, entity_id FROM items)"""
 
 STATED_POSTINGS = """
-    stated AS (SELECT block_id, max(cardinality) AS cardinality FROM items WHERE listed_block_id = block_id GROUP BY ALL),
+    stated AS (
+        SELECT block_id, max(cardinality) AS cardinality FROM items WHERE listed_block_id = block_id GROUP BY ALL),
     postings AS (SELECT * FROM assignments JOIN stated USING (block_id) WHERE cardinality > 0)"""
 
 CHOICES = rf"""

@@ -45,7 +45,8 @@ REFRESH_CANDIDATES_SQL = sql.statement(
     sql.pruned(10, prefix="old_"),
     sql.pruned(10, "changed", "new_"),
     """SELECT node_id, neighbor_id,
-              CASE WHEN o.rank IS NULL THEN 'insert' WHEN n.rank IS NULL THEN 'delete' ELSE 'update' END AS merge_action,
+              CASE WHEN o.rank IS NULL THEN 'insert'
+                   WHEN n.rank IS NULL THEN 'delete' ELSE 'update' END AS merge_action,
               n.weight, n.rank
        FROM old_neighbors o FULL JOIN new_neighbors n USING (node_id, neighbor_id)
        WHERE o.rank IS DISTINCT FROM n.rank OR o.exact <> n.exact""",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from pairsieve.operators.blocks import ASSIGNMENT
@@ -79,15 +79,9 @@ def track_overlap_index(initial: DataFrame, changes: DataFrame, folder: str, int
         decided = checkpoint(decided.select(*ASSIGNMENT, "change_day", "is_member"))
         history.merge(decided)
         touched = KeySet(decided.select("entity_id"))
-        own_history, own_start = (touched.select_from(rows, "entity_id", "block_id") for rows in (history.read(), initial))
-        gains.merge(_daily_gains(own_start, own_history))
-        days = gains.read().groupBy("change_day").agg(F.sum("blocks_gained").alias("blocks"), F.sum("arrived").alias("arrived"))
-        totals = with_running_totals(days, ["change_day"], blocks=F.col("blocks"), arrived=F.col("arrived")).select(
-            "change_day",
-            (F.col("arrived") + at_start["num_entities"]).alias("num_entities"),
-            (F.col("blocks") + at_start["input_assignments"]).alias("assignments"),
-        )
-        report.replace(totals.withColumn("overlap_index", F.try_divide("assignments", "num_entities")))
+        own_start = touched.select_from(initial, "entity_id", "block_id")
+        gains.merge(_daily_gains(own_start, touched.select_from(history.read(), "entity_id", "block_id")))
+        report.replace(_daily_report(gains.read(), at_start))
 
     daily = latest_changes(valid_changes(changes), F.col("changed_at").cast("date").alias("change_day"))
     return StreamJob(report, folder, interval).for_each_batch(daily, merge)
@@ -101,9 +95,20 @@ def _daily_gains(initial: DataFrame, history: DataFrame) -> DataFrame:
     was_stored = history.join(initial.withColumn("stored", F.lit(True)), ASSIGNMENT, "left")
     day_before = F.lag("is_member").over(Window.partitionBy(*ASSIGNMENT).orderBy("change_day"))
     step = F.col("is_member").cast("int") - F.coalesce(day_before, "stored", F.lit(False)).cast("int")
-    days = was_stored.withColumn("step", step).groupBy("entity_id", "change_day").agg(F.sum("step").alias("blocks_gained"))
+    steps = was_stored.withColumn("step", step)
+    days = steps.groupBy("entity_id", "change_day").agg(F.sum("step").alias("blocks_gained"))
     gained_so_far = F.sum("blocks_gained").over(Window.partitionBy("entity_id").orderBy("change_day"))
     blocks_after = F.coalesce("count", F.lit(0)) + gained_so_far
     arrived = (blocks_after > 0).cast("int") - (blocks_after - F.col("blocks_gained") > 0).cast("int")
     counted = days.join(initial.groupBy("entity_id").count(), "entity_id", "left")
     return counted.select("entity_id", "change_day", "blocks_gained", arrived.alias("arrived"))
+
+
+def _daily_report(gains: DataFrame, at_start: Row) -> DataFrame:
+    days = gains.groupBy("change_day").agg(F.sum("blocks_gained").alias("blocks"), F.sum("arrived").alias("arrived"))
+    totals = with_running_totals(days, ["change_day"], blocks=F.col("blocks"), arrived=F.col("arrived")).select(
+        "change_day",
+        (F.col("arrived") + at_start["num_entities"]).alias("num_entities"),
+        (F.col("blocks") + at_start["input_assignments"]).alias("assignments"),
+    )
+    return totals.withColumn("overlap_index", F.try_divide("assignments", "num_entities"))

@@ -15,13 +15,15 @@ ENTITIES = 30_000
 @pytest.fixture
 def multiples(spark):
     """Blocks 2, 3 and 5 hold the multiples of their id, and each run of five entities is a block as well."""
-    blocks = spark.range(ENTITIES).selectExpr("explode(array(2L, 3L, 5L, 10 + id div 5)) AS block_id", "id AS entity_id")
+    offered = "explode(array(2L, 3L, 5L, 10 + id div 5)) AS block_id"
+    blocks = spark.range(ENTITIES).selectExpr(offered, "id AS entity_id")
     return blocks.where("block_id >= 10 OR entity_id % block_id = 0")
 
 
 def neighbor_count(entity: int) -> int:
     divisors = [divisor for divisor in (2, 3, 5) if entity % divisor == 0]
-    return len(set(range(entity - entity % 5, entity - entity % 5 + 5)).union(*(range(0, ENTITIES, d) for d in divisors))) - 1
+    run_of_five = {entity - entity % 5 + step for step in range(5)}
+    return len(run_of_five.union(*(range(0, ENTITIES, divisor) for divisor in divisors))) - 1
 
 
 def test_distinct_comparisons_within_two_percent(multiples, monkeypatch):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from itertools import accumulate
 from math import comb
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pairsieve import STANDARD, WIDE, candidate_pairs
 from pairsieve.operators import index, ordering, skew
 from pairsieve.operators.blocks import attach_cardinality, with_block_size
-from pairsieve.operators.comparisons import block_comparisons
+from pairsieve.operators.comparisons import block_comparisons, shared_blocks
 from pairsieve.operators.weighting import blocking_graph
 from pairsieve.queries import candidates, inputs
 from tests.helpers import assignments_of, rows, spark_settings
@@ -74,7 +75,8 @@ def test_hot_block_is_joined_in_many_tasks(skewed, wide_shuffles, monkeypatch):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_join(spark, skewed, low_limits, how):
     table = spark.range(40).selectExpr("id div 2 AS block_id", "id AS value")
-    assert rows(skew.Lookup(table).join(skewed, "block_id", "entity_id", how)) == rows(skewed.join(table, "block_id", how))
+    salted = skew.Lookup(table).join(skewed, "block_id", "entity_id", how)
+    assert rows(salted) == rows(skewed.join(table, "block_id", how))
 
 
 def test_lookup_broadcasts_only_below_its_limit(spark, skewed, wide_shuffles, low_limits, capsys):
@@ -88,6 +90,16 @@ def test_pairs_of_one_block_come_from_many_tasks(spark, wide_shuffles):
     assert sum(counts) == comb(2000, 2) and max(counts) < sum(counts) / 5
 
 
+def test_blocks_of_a_hub_are_looked_up_in_many_tasks(spark, wide_shuffles, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 50)
+    spokes = range(2, 1500)
+    postings = assignments_of(spark, {0: [0, *spokes], **{spoke: [0, 1, spoke] for spoke in spokes}})
+    pairs = spark.range(1, 1500).selectExpr("0L AS entity_a", "id AS entity_b")
+    found = rows(shared_blocks(pairs, postings).select("entity_b", "block_id", F.spark_partition_id()))
+    assert [row[:2] for row in found] == sorted(row for n in spokes for row in [(1, n), (n, 0), (n, n)])
+    assert max(Counter(row[2] for row in found).values()) < len(found) / 6
+
+
 def test_first_rows_beyond_the_limit_that_spark_pushes_down(skewed):
     first = skew.first_per_group(skewed, ["block_id"], [F.desc("entity_id")], 1200).where("block_id = 0")
     assert rows(first, "rank", "entity_id") == [(rank, 9000 - 3 * rank) for rank in range(1, 1201)]

@@ -23,7 +23,11 @@ GOOD_LINES = {
     "blocks": ["0 999999999999999999", "40 12,7,305", "1 " + ",".join(map(str, MANY))],
     "index": ["(12,(40,3)#(9,0))", "(1," + "#".join(f"({n},1)" for n in MANY) + ")"],
     "enriched": ["(9,(12,(40,3)#(9,1))||(88,(9,1)))", "(1," + "||".join(f"({n},(1,5))" for n in MANY) + ")"],
-    "neighbors": ["((12,(88,8.5E-4)),(7,1.0E10)))", "((3,(3,0.0)))", "((1," + ",".join(f"({n},0.5))" for n in MANY) + ")"],
+    "neighbors": [
+        "((12,(88,8.5E-4)),(7,1.0E10)))",
+        "((3,(3,0.0)))",
+        "((1," + ",".join(f"({n},0.5))" for n in MANY) + ")",
+    ],
 }
 BAD_LINES = {
     "blocks": ["7", "7 ", "7 a,b", "7  1", "7\t1", "7 1,", "7 -1", "7 1 2", "7 1234567890123456789"],
