@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pairsieve.functions.in_task import exact_sums
 
+LARGEST_NARROW_SIZE = 2**32
 SMALL_BLOCK_SIZE = 16
 UNIT = math.lcm(*(math.comb(size, 2) for size in range(2, SMALL_BLOCK_SIZE + 1)))
 
@@ -27,15 +28,14 @@ def whole_quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
-def cardinality_of(size: Column) -> Column:
-    """The n(n-1)/2 comparisons of a block. The even factor is halved first, so only the result must fit."""
-    size = size.cast("bigint")
-    return F.shiftright(size, 1) * (size - 1).bitwiseOR(1)
-
+def cardinality_of(size: Column, wide: bool = False) -> Column:
+    """The n(n-1)/2 comparisons of a block. The even factor is halved first, so only the result must fit.
 
-def wide_cardinality_of(size: Column) -> Column:
-    """The same as a decimal, for blocks of more than four billion members."""
-    return (size.cast("decimal(15,0)") * (size - 1).cast("decimal(15,0)") / 2).cast("decimal(30,0)")
+    It is a bigint, which holds it up to ``LARGEST_NARROW_SIZE`` members, or if ``wide`` a decimal.
+    """
+    size = size.cast("bigint")
+    kind = "decimal(18,0)" if wide else "bigint"
+    return F.shiftright(size, 1).cast(kind) * (size - 1).bitwiseOR(1).cast(kind)
 
 
 def is_whole_units(cardinality: Column) -> Column:

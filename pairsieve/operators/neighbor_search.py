@@ -41,20 +41,28 @@ _LINK = ["node_id", "neighbor_id"]
 def strongest_neighbors(
     postings: DataFrame, k: int = 2, arithmetic: str = "real", neighborhood: str = "full"
 ) -> DataFrame:
-    """The neighbors that weighting all pairs of ``postings`` and keeping ``k`` per node would give."""
+    """The neighbors that weighting all pairs of ``postings`` and keeping ``k`` per node would give.
+
+    The postings need their ``block_size``. Unless they state a ``cardinality``, it follows from that.
+    """
     require_positive("k", k)
     require_choice("arithmetic", arithmetic)
     require_choice("neighborhood", neighborhood)
-    cardinality = F.col("cardinality")
-    adds_weight = cardinality == 1 if arithmetic == "integer" else F.lit(True)
-    is_small = (F.col("block_size") <= weights.SMALL_BLOCK_SIZE) & weights.is_whole_units(cardinality)
+    size, cardinality = F.col("block_size"), F.col("cardinality")
+    is_stated = "cardinality" in postings.columns
+    is_small = (size <= weights.SMALL_BLOCK_SIZE) & (weights.is_whole_units(cardinality) if is_stated else True)
+    has_one_comparison = cardinality == 1 if is_stated else size == 2
+    adds_weight = has_one_comparison if arithmetic == "integer" else F.lit(True)
     postings, found = checkpoint_measured(
-        postings.where("block_size >= 2").select("block_id", "entity_id", "block_size", "cardinality"),
+        postings.where(size >= 2),
         postings=F.count("*"),
-        pairs=F.sum(F.when(adds_weight, (F.col("block_size") - 1) / 2)),
+        pairs=F.sum(F.when(adds_weight, (size - 1) / 2)),
         large=F.count_if(adds_weight & ~is_small),
+        vast=F.count_if(size > weights.LARGEST_NARROW_SIZE),
         weightless=F.count_if(~adds_weight),
     )
+    if not is_stated:
+        postings = postings.withColumn("cardinality", weights.cardinality_of(size, wide=found["vast"] > 0))
     weighty = postings.where(adds_weight)
     if not found["large"]:
         directed = orient_edges(_small_block_edges(weighty), neighborhood)
@@ -62,7 +70,8 @@ def strongest_neighbors(
         directed = orient_edges(arcs_weights(block_comparisons(weighty)), neighborhood)
     else:
         small_edges = checkpoint(_small_block_edges(weighty.where(is_small)).select(*PAIR, "weight_units"))
-        directed = _with_large_blocks(small_edges, checkpoint(weighty.where(~is_small)), k, neighborhood)
+        large = checkpoint(weighty.where(~is_small).select("block_id", "entity_id", size, cardinality))
+        directed = _with_large_blocks(small_edges, large, k, neighborhood)
     neighbors = top_k_neighbors(directed, k)
     if found["weightless"]:
         neighbors = _fill_with_weightless(neighbors, postings.where(~adds_weight), k, neighborhood)

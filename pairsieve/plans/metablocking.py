@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairsieve.functions.weights import SMALL_BLOCK_SIZE, wide_cardinality_of
+from pairsieve.functions.weights import SMALL_BLOCK_SIZE
 from pairsieve.operators.blocks import kept_postings, with_block_size
 from pairsieve.operators.index import enrich_blocks, enriched_postings, entity_index
 from pairsieve.operators.neighbor_search import strongest_neighbors
@@ -41,7 +41,7 @@ def candidate_pairs(assignments: DataFrame, settings: Settings = STANDARD) -> Da
     if limit is not None and limit <= SMALL_BLOCK_SIZE:
         edges = blocking_graph(assignments, limit, settings.arithmetic)
         return top_k_neighbors(orient_edges(edges, settings.neighborhood), settings.k).select(NEIGHBOR_COLUMNS)
-    postings = with_block_size(assignments).withColumn("cardinality", wide_cardinality_of(F.col("block_size")))
+    postings = with_block_size(assignments)
     if limit is not None:
         postings = postings.where(F.col("block_size") <= limit)
     return strongest_neighbors(postings, settings.k, settings.arithmetic, settings.neighborhood)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairsieve.functions.pairs import PAIR
 from pairsieve.functions.weights import weighs_at_least
-from pairsieve.operators import greedy
+from pairsieve.operators import greedy, merging
 from pairsieve.operators.clustering import connected_components, with_singletons
 from pairsieve.operators.labels import confirmed_clusters
 from pairsieve.operators.profiles import merge_profiles
@@ -81,4 +81,4 @@ def center_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_and_reweigh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge entities whose edge weighs at least 2, put them back into their blocks and reweigh until none merge."""
-    return resolution.merge_and_reweigh(inputs.live_blocks(spark, data_dir), WIDE.max_block_size, min_weight=2)
+    return merging.merge_and_reweigh(inputs.live_blocks(spark, data_dir), WIDE.max_block_size, min_weight=2)

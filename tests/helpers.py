@@ -12,12 +12,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from pairsieve.functions import weights
 from pairsieve.operators import clustering, comparisons, greedy, index, neighbor_search, redundancy, skew
-from pairsieve.plans import resolution
 from pairsieve.sources.tables import SCHEMAS, small_table
 from pairsieve.sources.text_files import read_lines
 
 LOW_LIMITS = {
+    weights: {"LARGEST_NARROW_SIZE": 50},
     skew: {"ROWS_PER_SLICE": 10, "MAX_BROADCAST_ROWS": 5},
     comparisons: {"TILE_SIDE": 7},
     clustering: {"LINKS_PER_TASK": 20},
@@ -25,7 +26,6 @@ LOW_LIMITS = {
     index: {"LONG_LIST": 12, "PART_LENGTH": 4},
     neighbor_search: {"FEW_SEEKERS": 8, "FEW_PAIRS": 0, "FEW_PAIRS_PER_POSTING": 0},
     redundancy: {"PAIRED_BLOCK_SIZE": 6, "LONGEST_SIGNATURE": 2},
-    resolution: {"ALWAYS_REWEIGHED_ROWS": 0, "ROWS_AROUND_A_MERGE": 0},
 }
 
 

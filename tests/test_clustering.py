@@ -4,12 +4,10 @@ import random
 from fractions import Fraction
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings, strategies
 
 from pairsieve.functions.in_task import accept_in_order
-from pairsieve.operators import clustering, greedy
-from pairsieve.plans import resolution
+from pairsieve.operators import clustering, greedy, merging
 from pairsieve.sources.tables import small_table
 from tests import brute_force
 from tests.helpers import assignments_of, numbered, rows
@@ -69,12 +67,9 @@ def test_a_range_accepts_nothing_that_the_whole_scan_rejects(edges, start, claim
     assert start or certain.to_pylist() == accepted
 
 
-@pytest.mark.parametrize("rows_around_a_merge", [0, 1000])
-def test_merges_set_each_other_off(spark, monkeypatch, rows_around_a_merge):
-    monkeypatch.setattr(resolution, "ALWAYS_REWEIGHED_ROWS", 0)
-    monkeypatch.setattr(resolution, "ROWS_AROUND_A_MERGE", rows_around_a_merge)
+def test_merges_set_each_other_off(spark):
     pooled = [[1, 2], [1, 2], [1, 3], [2, 3]]
     waiting_for_a_block_to_shrink = [[1, 2, 3, 7, 8], [7, 8], [7, 8, 20], [7, 8, 21]]
     blocks = numbered(*pooled, *waiting_for_a_block_to_shrink, [30])
-    clusters = rows(resolution.merge_and_reweigh(assignments_of(spark, blocks), 3, 2))
+    clusters = rows(merging.merge_and_reweigh(assignments_of(spark, blocks), 3, 2))
     assert clusters == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (7, 7, 2), (8, 7, 2), (20, 20, 1), (21, 21, 1), (30, 30, 1)]

@@ -42,7 +42,7 @@ def test_edges_sort_by_exact_sums_where_doubles_cannot(spark):
 def test_cardinalities_of_huge_blocks(spark):
     fitting, beyond = [0, 1, 2, 3, 46_342, 2**32 - 1, 2**32], [10**12 + 1, 10**14]
     narrow = small_table(spark, zip(fitting), "n bigint").select(weights.cardinality_of(F.col("n")))
-    wide = small_table(spark, zip(fitting + beyond), "n bigint").select(weights.wide_cardinality_of(F.col("n")))
+    wide = small_table(spark, zip(fitting + beyond), "n bigint").select(weights.cardinality_of(F.col("n"), True))
     assert rows(narrow) == [(comb(n, 2),) for n in fitting]
     assert rows(wide) == [(comb(n, 2),) for n in fitting + beyond]
 
