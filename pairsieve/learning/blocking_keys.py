@@ -74,7 +74,7 @@ def block_by_rules(profiles: DataFrame, rules: DataFrame) -> DataFrame:
     """The assignments that learned rules give, ready for stage 1."""
     attributes = rules.select(F.explode("attr_names").alias("attr_name"), "attribute").distinct()
     keyed = _key_assignments(_plain_values(profiles), attributes)
-    chosen = keyed.join(F.broadcast(rules), ["attribute", "key_form"], "left_semi")
+    chosen = keyed.join(rules, ["attribute", "key_form"], "left_semi")
     return chosen.select(F.concat_ws(":", *_BLOCK_KEY).alias("block_id"), "entity_id")
 
 

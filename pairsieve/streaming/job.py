@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -23,6 +24,7 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 @contextmanager
@@ -75,7 +77,7 @@ class StreamJob:
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamJob:
         writer = writer.option("checkpointLocation", f"{self.folder}/progress/{name}").trigger(**self._trigger)
-        with _state_defaults(self.table.spark):
+        with _STARTING, _state_defaults(self.table.spark):
             self.queries.append(writer.start())
         return self
 
