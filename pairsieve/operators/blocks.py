@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pairsieve.functions.weights import SMALL_BLOCK_SIZE, cardinality_of, whole_quotient
 from pairsieve.operators.ordering import with_position, with_position_in_group, with_running_totals
-from pairsieve.operators.skew import first_per_group, hot_keys, salted_join, with_group_size
+from pairsieve.operators.skew import first_per_group, with_group_size
 from pairsieve.session import checkpoint
 from pairsieve.settings import require_positive
 
@@ -27,6 +27,7 @@ def block_assignments(blocks: DataFrame) -> DataFrame:
 
 
 def block_sizes(assignments: DataFrame) -> DataFrame:
+    """Each block with its number of members."""
     return assignments.groupBy("block_id").agg(F.count("*").alias("block_size"))
 
 
@@ -36,15 +37,13 @@ def block_cardinalities(assignments: DataFrame) -> DataFrame:
 
 
 def with_block_size(assignments: DataFrame) -> DataFrame:
+    """Each assignment with the size of its block."""
     return with_group_size(assignments, "block_id", "entity_id", "block_size")
 
 
-def attach_cardinality(assignments: DataFrame, cardinalities: DataFrame | None = None) -> DataFrame:
-    """Postings for the blocks in ``cardinalities``, a table like ``block_cardinalities``; by default all blocks."""
-    if cardinalities is None:
-        return with_block_size(assignments).withColumn("cardinality", cardinality_of(F.col("block_size")))
-    hot = hot_keys(cardinalities, "block_id", "block_size")
-    return salted_join(assignments, cardinalities, "block_id", "entity_id", hot=hot)
+def attach_cardinality(assignments: DataFrame) -> DataFrame:
+    """Postings: each assignment with the size and the cardinality of its block."""
+    return with_block_size(assignments).withColumn("cardinality", cardinality_of(F.col("block_size")))
 
 
 def filter_blocks(postings: DataFrame, cardinality_below: int | None) -> DataFrame:
@@ -84,8 +83,7 @@ def kept_postings(assignments: DataFrame, max_block_size: int | None) -> DataFra
     if max_block_size is None:
         return attach_cardinality(assignments)
     if max_block_size > SMALL_BLOCK_SIZE:
-        kept = block_cardinalities(assignments).where(F.col("block_size") <= max_block_size)
-        return attach_cardinality(assignments, kept)
+        return attach_cardinality(assignments).where(F.col("block_size") <= max_block_size)
     size = F.size("entity_ids").cast("bigint")
     return small_blocks(assignments, max_block_size).select(
         "block_id",

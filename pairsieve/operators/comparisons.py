@@ -88,7 +88,9 @@ def shared_blocks(pairs: DataFrame, postings: DataFrame) -> DataFrame:
     counts = ends.groupBy("entity_id").agg(
         F.count_if("is_posting").alias("block_count"), F.count_if(~F.col("is_posting")).alias("pair_count")
     )
-    entities = Lookup(counts.where("block_count > 0"), "block_count", "pair_count")
+    entities = Lookup(counts.where("block_count > 0 AND pair_count > 0"), "block_count", "pair_count")
+    if entities.is_broadcast:
+        postings = entities.join(postings, "entity_id", "block_id", "left_semi")
     from_a = F.col("block_count_a") <= F.col("block_count_b")
     probes = entities.attach_to_ends(pairs, load="pair_count").withColumns(
         {
@@ -103,6 +105,7 @@ def shared_blocks(pairs: DataFrame, postings: DataFrame) -> DataFrame:
         rows, table = (side.withColumn("_key", F.struct(*keys)) for side in (checkpoint(rows), table))
         return salted_join(rows, table.drop(*keys), "_key", spread_by, how).drop("_key")
 
+    # An entity can be hot on either side here: in many pairs, or in many blocks.
     own_blocks, probes = salt_sides(postings, probes, "entity_id", "block_id", entities.hot("block_count"), "_part")
     tried = join(probes, own_blocks, ["entity_id", "_part"], "other_id", "inner")
     others = postings.select("block_id", F.col("entity_id").alias("other_id"))

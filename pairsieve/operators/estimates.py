@@ -16,6 +16,7 @@ from pairsieve.session import checkpoint
 from pairsieve.sources.tables import small_table
 
 SAMPLED_PAIRS = 20_000
+MAX_BUCKETS = 1_000_000
 
 
 def _complete_rows(rows: DataFrame) -> DataFrame:
@@ -107,10 +108,14 @@ def _sample_shares(postings: DataFrame, buckets: list[int]) -> list[Row]:
     """Mean and variance of 1/m for each sampled tier and each tier up to which shared blocks count.
 
     Hashing a block's members into b buckets puts any two of them together with probability 1/b. The pairs
-    inside the buckets are the sample, and b is chosen so that a whole tier has only that many of them.
+    inside the buckets are the sample, and b is chosen so that a whole tier has only that many of them. Where
+    nearly all buckets would stay without a pair, drawing a share q of the members first and using q * q times
+    the buckets gives the same probability with a far smaller shuffle.
     """
-    bucket_count = F.get(F.array(*(F.lit(count).cast("bigint") for count in buckets)), "tier")
-    grouped = postings.groupBy("block_id", "tier", F.pmod(F.xxhash64(*ASSIGNMENT), bucket_count))
+    used = [min(count, MAX_BUCKETS) for count in buckets]
+    drawn_share = F.get(F.lit([math.sqrt(few / count) for few, count in zip(used, buckets)]), "tier")
+    drawn = postings.where(F.pmod(F.xxhash64("entity_id", "block_id"), F.lit(2**52)) < drawn_share * 2**52)
+    grouped = drawn.groupBy("block_id", "tier", F.pmod(F.xxhash64(*ASSIGNMENT), F.get(F.lit(used), "tier")))
     pairs = member_pairs(grouped.agg(F.collect_list("entity_id").alias("entity_ids")))
     sample = pairs.withColumnsRenamed({"block_id": "drawn_from", "tier": "drawn_tier"})
     sharing = F.array(*(F.count_if(F.col("tier") <= place) for place in range(len(buckets)))).alias("sharing")

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsieve.functions.weights import cardinality_of
-from pairsieve.operators.blocks import ASSIGNMENT, attach_cardinality, block_assignments
-from pairsieve.operators.skew import hot_keys, salted_join, with_group_size
+from pairsieve.operators.blocks import ASSIGNMENT, block_assignments, drop_singleton_blocks
+from pairsieve.operators.skew import Lookup, hot_keys, salted_join, with_group_size
 from pairsieve.session import checkpoint
 
 LONG_LIST = 1000
@@ -86,4 +86,5 @@ def enriched_postings(enriched: DataFrame) -> DataFrame:
     stated = members.select(*ASSIGNMENT, F.array_max(own_items["cardinality"]).alias("stated"))
     assignments = checkpoint(stated.groupBy(ASSIGNMENT).agg(F.max("stated").alias("stated")))
     blocks = assignments.groupBy("block_id").agg(F.count("*").alias("block_size"), F.max("stated").alias("cardinality"))
-    return attach_cardinality(assignments.select(ASSIGNMENT), blocks.where(F.col("cardinality") >= 1))
+    postings = Lookup(blocks, "block_size").join(assignments.drop("stated"), "block_id", "entity_id", load="block_size")
+    return drop_singleton_blocks(postings)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from pairsieve.functions.pairs import PAIR, each_direction, each_end, ordered_pair
 from pairsieve.functions.weights import SMALL_BLOCK_SIZE, heaviest_first, whole_quotient
-from pairsieve.operators.blocks import block_sizes
+from pairsieve.operators.blocks import small_blocks
 from pairsieve.operators.skew import Lookup, attach_to_ends, first_per_group
-from pairsieve.operators.weighting import edges_by_weight
-from pairsieve.session import checkpoint
+from pairsieve.operators.weighting import edges_by_weight, edges_within
+from pairsieve.session import checkpoint, checkpoint_measured
 from pairsieve.settings import require_choice, require_positive
 
 
@@ -48,17 +48,18 @@ def reciprocal_pairs(neighbors: DataFrame) -> DataFrame:
     return retained_pairs(neighbors).where("rank_at_a IS NOT NULL AND rank_at_b IS NOT NULL")
 
 
-def comparison_budget(assignments: DataFrame, max_block_size: int) -> int:
-    """Half the assignments in blocks that give comparisons: as many pairs as would fill those blocks once."""
-    sizes = block_sizes(assignments).where(F.col("block_size").between(2, max_block_size))
-    return (sizes.agg(F.sum("block_size")).first()[0] or 0) // 2
-
-
 def heaviest_edges(edges: DataFrame, budget: int) -> DataFrame:
     """Cardinality edge pruning: the ``budget`` heaviest edges. They never meet in one task, as under a limit."""
     return edges_by_weight(edges).where(F.col("sort_position") <= budget).drop("sort_position")
 
 
+def prune_to_budget(assignments: DataFrame, max_block_size: int) -> DataFrame:
+    """The heaviest edges under the usual budget: half the assignments in the blocks that give comparisons."""
+    blocks = small_blocks(assignments, max_block_size).where("size(entity_ids) >= 2")
+    blocks, measured = checkpoint_measured(blocks, assigned=F.coalesce(F.sum(F.size("entity_ids")), F.lit(0)))
+    return heaviest_edges(edges_within(blocks, max_block_size), measured["assigned"] // 2)
+
+
 def _least_units_reaching_mean() -> Column:
     return whole_quotient(F.sum("weight_units") + F.count("*") - 1, F.greatest(F.count("*"), F.lit(1)))
 

@@ -17,7 +17,7 @@ from pairsieve.session import checkpoint_measured, shuffle_width
 
 ROWS_PER_SLICE = 50_000
 MAX_HOT_KEYS = 10_000
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def hot_keys(counts: DataFrame, key: str, row_count: str = "count") -> DataFrame:
@@ -100,6 +100,7 @@ class Lookup:
         peaks = {load: F.coalesce(F.max(load), F.lit(0)) for load in loads}
         self.table, self._measured = checkpoint_measured(table, rows_stored=F.count("*"), **peaks)
         self.size = self._measured["rows_stored"]
+        self.is_broadcast = self.size <= MAX_BROADCAST_ROWS
         self._key = table.columns[0]
 
     def has_hot_keys(self, load: str) -> bool:
@@ -113,13 +114,13 @@ class Lookup:
     def join(self, rows: DataFrame, key: str, spread_by: str, how: str = "inner", load: str | None = None) -> DataFrame:
         """Join ``rows`` on their column ``key``, as ``salted_join`` does."""
         table = self.table.withColumnRenamed(self._key, key)
-        if self.size <= MAX_BROADCAST_ROWS:
+        if self.is_broadcast:
             return rows.join(F.broadcast(table), key, how)
         return salted_join(rows, table, key, spread_by, how, self.hot(load) if load else None)
 
     def attach_to_ends(self, pairs: DataFrame, how: str = "inner", load: str | None = None) -> DataFrame:
         """Join both ends of each pair, as the function ``attach_to_ends`` does."""
-        if self.size > MAX_BROADCAST_ROWS:
+        if not self.is_broadcast:
             return attach_to_ends(pairs, self.table, how, self.hot(load) if load else None)
         for end in "ab":
             pairs = pairs.join(F.broadcast(_for_end(self.table, end)), f"entity_{end}", how)

@@ -42,7 +42,8 @@ def arcs_weights(comparisons: DataFrame, arithmetic: str = "real") -> DataFrame:
     return weights.add_reciprocals(edges, "other_cardinalities")
 
 
-def _edges_within(blocks: DataFrame, max_block_size: int, arithmetic: str = "real") -> DataFrame:
+def edges_within(blocks: DataFrame, max_block_size: int, arithmetic: str = "real") -> DataFrame:
+    """The edges of blocks that are already gathered and within a size limit."""
     comparisons = member_pairs(blocks.withColumn("cardinality", weights.cardinality_of(F.size("entity_ids"))))
     return weigh_bounded(comparisons, max_block_size, arithmetic)
 
@@ -58,7 +59,7 @@ def blocking_graph(assignments: DataFrame, max_block_size: int | None, arithmeti
     require_choice("arithmetic", arithmetic)
     if max_block_size is None or max_block_size > TILE_SIDE:
         return arcs_weights(block_comparisons(kept_postings(assignments, max_block_size)), arithmetic)
-    return _edges_within(small_blocks(assignments, max_block_size), max_block_size, arithmetic)
+    return edges_within(small_blocks(assignments, max_block_size), max_block_size, arithmetic)
 
 
 def edges_by_weight(edges: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def edge_weight_schemes(assignments: DataFrame, max_block_size: int) -> DataFram
     many edges. Each end's ``block_count``, ``edge_count`` and ``best_weight`` come along.
     """
     blocks, all_blocks = checkpoint_counted(small_blocks(assignments, max_block_size).where("size(entity_ids) >= 2"))
-    edges, all_edges = checkpoint_counted(_edges_within(blocks, max_block_size))
+    edges, all_edges = checkpoint_counted(edges_within(blocks, max_block_size))
     memberships = blocks.select(F.explode("entity_ids").alias("entity_id"), "block_id")
     entities = (
         edges.select(each_end(), "weight")

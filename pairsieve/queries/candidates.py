@@ -77,8 +77,7 @@ RECIPROCAL_CANDIDATES_SQL = sql.statement(
 
 def top_edges_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prune with one comparison budget for the whole graph: half the kept assignments, heaviest edges first."""
-    budget = pruning.comparison_budget(inputs.live_blocks(spark, data_dir), WIDE.max_block_size)
-    return pruning.heaviest_edges(inputs.wide_graph(spark, data_dir), budget).select(*PAIR, "weight")
+    return pruning.prune_to_budget(inputs.live_blocks(spark, data_dir), WIDE.max_block_size).select(*PAIR, "weight")
 
 
 TOP_EDGES_OVERALL_SQL = sql.statement(

@@ -49,9 +49,10 @@ OUTPUT_OVERLAP_SQL = sql.statement(
 
 def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the blocks, entities and comparisons left after each step of a standard run."""
-    assignments, limit = inputs.live_blocks(spark, data_dir), STANDARD.max_block_size
-    steps = kept_postings(assignments, limit), blocking_graph(assignments, limit), candidate_pairs(assignments)
-    return diagnostics.stage_funnel(assignments, *steps)
+    assignments = inputs.live_blocks(spark, data_dir)
+    kept = checkpoint(kept_postings(assignments, STANDARD.max_block_size))
+    edges = checkpoint(blocking_graph(kept, STANDARD.max_block_size))
+    return diagnostics.stage_funnel(assignments, kept, edges, top_k_neighbors(orient_edges(edges), STANDARD.k))
 
 
 STAGE_FUNNEL_SQL = sql.statement(

@@ -12,21 +12,22 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-SESSION_DEFAULTS = {
+SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.ui.enabled": "false",
+    # Iterative jobs plan many short queries; these cut the fixed cost of each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.icu.caseMappings.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.ui.explainMode": "simple",
-    "spark.ui.enabled": "false",
+    # Only ASCII is ever lowercased, so the Unicode case tables need not be loaded.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session that suits these jobs. Any other session gives the same results."""
-    builder = SparkSession.builder.appName("pairsieve").config(map={**SESSION_DEFAULTS, **(config or {})})
+    """Start a session with ``SESSION_SETTINGS``, which ``config`` overrides. No result depends on them."""
+    builder = SparkSession.builder.appName("pairsieve").config(map={**SESSION_SETTINGS, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -28,6 +28,7 @@ def neighbor_count(entity: int) -> int:
 
 def test_distinct_comparisons_within_two_percent(multiples, monkeypatch):
     monkeypatch.setattr(estimates, "SAMPLED_PAIRS", 500)
+    monkeypatch.setattr(estimates, "MAX_BUCKETS", 10_000)
     found = dict(rows(estimates.approx_distinct_comparisons(multiples), "size_limit", "distinct_pairs"))
     assert found[10] == found[1000] == ENTITIES // 5 * comb(5, 2)
     assert found[0] == pytest.approx(sum(map(neighbor_count, range(30))) * ENTITIES / 30 / 2, rel=0.02)

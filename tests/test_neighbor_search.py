@@ -1,7 +1,10 @@
 from __future__ import annotations
 
 import random
-from dataclasses import replace
+import threading
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from fractions import Fraction
 from math import comb
 
@@ -11,77 +14,110 @@ from pairsieve import UNFILTERED, candidate_pairs
 from pairsieve.operators import neighbor_search
 from pairsieve.sources.tables import small_table
 from tests import brute_force
-from tests.helpers import assert_same_rows, assignments_of, numbered, rows
+from tests.helpers import assert_same_rows, numbered, rows
 
+MANY_ENTITIES = 30_000
 
-@pytest.fixture
-def calls(monkeypatch):
-    """Makes small inputs search, and counts how often groups are split or paired in full."""
-    counts = {"_split_groups": 0, "_all_links": 0}
 
-    def counted(name):
-        function = getattr(neighbor_search, name)
+def overlapping(seed: int, entities: int, sizes: list[int]) -> dict[int, set[int]]:
+    chance = random.Random(seed)
+    return numbered(*(chance.sample(range(entities), size) for size in sizes))
+
 
+@dataclass(frozen=True)
+class Case:
+    blocks: dict[int, set[int]]
+    k: int = 2
+    neighborhood: str = "full"
+    arithmetic: str = "real"
+    stated: dict[int, int] | None = None
+
+    def search(self, spark):
+        stated = self.stated or {}
+        postings = [(block, one, len(ids), stated.get(block)) for block, ids in self.blocks.items() for one in ids]
+        schema = "block_id bigint, entity_id bigint, block_size bigint" + (", cardinality bigint" if stated else "")
+        postings = small_table(spark, postings, schema)
+        return neighbor_search.strongest_neighbors(postings, self.k, self.arithmetic, self.neighborhood)
+
+    def expected(self) -> list[tuple]:
+        weights = brute_force.edges(self.blocks, integer=self.arithmetic == "integer", stated=self.stated)
+        return brute_force.neighbors(weights, self.k, self.neighborhood == "lower")
+
+
+MIXED_SIZES = [2, 2, 3, 5, 15, 16, 16, 17, 17, 20, 60, 60, 75, 110, 150]
+STALE_BLOCKS = overlapping(5, 80, [2, 2, 2, 3, 4, 6, 18, 25, 40, 40, 70])
+STALE = dict(zip(STALE_BLOCKS, [1, 17, 10**18 - 1, 1, 34, 34, 1, 17, 10**18 - 2, 10**18 - 1, 2], strict=True))
+CASES = {
+    "two neighbors": Case(overlapping(1, 160, MIXED_SIZES)),
+    "one smaller neighbor": Case(overlapping(2, 160, MIXED_SIZES), 1, "lower"),
+    "many neighbors": Case(overlapping(3, 160, MIXED_SIZES), 25),
+    "tangled": Case(overlapping(4, 40, [28] * 14)),
+    "copies": Case(numbered(*[range(50)] * 30)),
+    "stale": Case(STALE_BLOCKS, 3, stated=STALE),
+    "stale in compatibility mode": Case(STALE_BLOCKS, 3, "lower", "integer", STALE),
+}
+
+
+def search_stop_words(spark):
+    """Blocks 1, 2 and 3 hold the multiples of their id."""
+    offered = spark.range(MANY_ENTITIES).selectExpr("explode(array(1L, 2L, 3L)) AS block_id", "id AS entity_id")
+    return candidate_pairs(offered.where("entity_id % block_id = 0"), UNFILTERED)
+
+
+@pytest.fixture(scope="module")
+def searches(spark):
+    """Runs all searches side by side. Each gives its rows, and how often it split groups or paired them in full."""
+    current = threading.local()
+
+    def counted(name, function):
         def call(*arguments):
-            counts[name] += 1
+            current.calls[name] += 1
             return function(*arguments)
 
         return call
 
-    for name, value in {"FEW_PAIRS": 0, "FEW_PAIRS_PER_POSTING": 0, "FEW_SEEKERS": 12}.items():
-        monkeypatch.setattr(neighbor_search, name, value)
-    for name in counts:
-        monkeypatch.setattr(neighbor_search, name, counted(name))
-    return counts
+    def run(search):
+        current.calls = Counter()
+        return rows(search(spark)), current.calls
 
-
-def overlapping(seed: int, entities: int, sizes: list[int]) -> dict[int, set[int]]:
-    chance = random.Random(seed)
-    return numbered(*(chance.sample(range(entities), size) for size in sizes))
+    wanted = {"stop words": search_stop_words, **{name: case.search for name, case in CASES.items()}}
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(wanted)) as pool:
+        for name, value in {"FEW_PAIRS": 0, "FEW_PAIRS_PER_POSTING": 0, "FEW_SEEKERS": 12}.items():
+            patch.setattr(neighbor_search, name, value)
+        patch.setattr(neighbor_search, "_split_groups", counted("split", neighbor_search._split_groups))
+        patch.setattr(neighbor_search, "_all_links", counted("paired", neighbor_search._all_links))
+        return {name: pool.submit(run, search) for name, search in wanted.items()}
 
 
-@pytest.mark.parametrize(("seed", "k", "neighborhood"), [(1, 2, "full"), (2, 1, "lower"), (3, 25, "full")])
-def test_splitting_crowded_blocks_finds_the_exact_neighbors(spark, calls, seed, k, neighborhood):
-    blocks = overlapping(seed, 160, [2, 2, 3, 5, 15, 16, 16, 17, 17, 20, 60, 60, 75, 110, 150])
-    found = candidate_pairs(assignments_of(spark, blocks), replace(UNFILTERED, k=k, neighborhood=neighborhood))
-    assert_same_rows(rows(found), brute_force.neighbors(brute_force.edges(blocks), k, neighborhood == "lower"))
-    assert calls["_split_groups"] >= 2 and not calls["_all_links"]
+@pytest.mark.parametrize("name", CASES)
+def test_search_finds_the_exact_neighbors(searches, name):
+    found, _ = searches[name].result()
+    assert_same_rows(found, CASES[name].expected())
 
 
-def test_tangled_blocks_are_paired_when_splitting_costs_more(spark, calls):
-    blocks = overlapping(4, 40, [28] * 14)
-    found = candidate_pairs(assignments_of(spark, blocks), UNFILTERED)
-    assert_same_rows(rows(found), brute_force.neighbors(brute_force.edges(blocks), 2))
-    assert calls["_all_links"] == 1
+@pytest.mark.parametrize("name", ["two neighbors", "one smaller neighbor", "many neighbors", "stop words"])
+def test_crowded_blocks_are_split_and_never_paired(searches, name):
+    _, calls = searches[name].result()
+    assert calls["split"] >= 2 and not calls["paired"]
 
 
-def test_copies_in_many_equal_blocks_need_no_deep_search(spark, calls):
-    blocks = numbered(*[range(50)] * 30)
-    found = candidate_pairs(assignments_of(spark, blocks), UNFILTERED)
-    assert_same_rows(rows(found), brute_force.neighbors(brute_force.edges(blocks), 2))
-    assert calls == {"_split_groups": 1, "_all_links": 0}
+def test_tangled_blocks_are_paired_when_splitting_costs_more(searches):
+    _, calls = searches["tangled"].result()
+    assert calls["paired"] == 1
 
 
-@pytest.mark.parametrize(("arithmetic", "neighborhood"), [("real", "full"), ("integer", "lower")])
-def test_stated_cardinalities_need_not_fit_the_members(spark, calls, arithmetic, neighborhood):
-    blocks = overlapping(5, 80, [2, 2, 2, 3, 4, 6, 18, 25, 40, 40, 70])
-    stated = dict(zip(blocks, [1, 17, 10**18 - 1, 1, 34, 34, 1, 17, 10**18 - 2, 10**18 - 1, 2], strict=True))
-    postings = [(block, entity, len(members), stated[block]) for block, members in blocks.items() for entity in members]
-    postings = small_table(spark, postings, "block_id bigint, entity_id bigint, block_size bigint, cardinality bigint")
-    weights = brute_force.edges(blocks, integer=arithmetic == "integer", stated=stated)
-    found = neighbor_search.strongest_neighbors(postings, 3, arithmetic, neighborhood)
-    assert_same_rows(rows(found), brute_force.neighbors(weights, 3, neighborhood == "lower"))
+def test_copies_in_many_equal_blocks_need_no_deep_search(searches):
+    _, calls = searches["copies"].result()
+    assert calls == {"split": 1}
 
 
-def test_stop_word_blocks_with_too_many_pairs_to_list(spark):
-    count = 30_000
-    assignments = spark.range(count).selectExpr("explode(array(1L, 2L, 3L)) AS block_id", "id AS entity_id")
-    found = candidate_pairs(assignments.where("entity_id % block_id = 0"), UNFILTERED)
+def test_stop_word_blocks_with_too_many_pairs_to_list(searches):
     expected = []
-    for node in range(count):
+    for node in range(MANY_ENTITIES):
         divisors = [divisor for divisor in (1, 2, 3) if node % divisor == 0]
         step = 6 if len(divisors) == 3 else divisors[-1]
-        weight = float(sum(Fraction(1, comb(count // divisor, 2)) for divisor in divisors))
+        weight = float(sum(Fraction(1, comb(MANY_ENTITIES // divisor, 2)) for divisor in divisors))
         best = [other for other in (0, step, 2 * step) if other != node]
         expected += [(node, best[0], weight, 1), (node, best[1], weight, 2)]
-    assert_same_rows(rows(found), expected)
+    found, _ = searches["stop words"].result()
+    assert_same_rows(found, expected)
