@@ -40,6 +40,7 @@ class LineFormat:
 
 
 def is_blank(line: Column) -> Column:
+    """Null, empty or only spaces; other white space makes a line malformed."""
     return line.isNull() | (F.trim(line) == "")
 
 
@@ -98,6 +99,7 @@ def _in_parentheses(first: Column, second: Column) -> Column:
 
 
 def id_list(ids: Column) -> Column:
+    """An array of ids joined by commas."""
     return F.array_join(ids.cast("array<string>"), ",")
 
 

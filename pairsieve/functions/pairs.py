@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PAIR = ["entity_a", "entity_b"]
+LINK = ["node_id", "neighbor_id"]
 
 
 def ordered_pair(left: str | Column, right: str | Column) -> list[Column]:

@@ -25,6 +25,7 @@ UNIT = math.lcm(*(math.comb(size, 2) for size in range(2, SMALL_BLOCK_SIZE + 1))
 
 
 def whole_quotient(dividend: Column, divisor: Column) -> Column:
+    """Integer division, which stays exact where ``/`` would go through doubles."""
     return F.call_function("div", dividend, divisor)
 
 
@@ -64,6 +65,7 @@ def exact_weight_columns(edges: DataFrame) -> list[str]:
 
 
 def heaviest_first(edges: DataFrame) -> list[Column]:
+    """The sort order by descending exact weight."""
     return [F.desc(name) for name in exact_weight_columns(edges)]
 
 

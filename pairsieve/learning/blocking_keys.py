@@ -49,7 +49,7 @@ def learn_blocking_rules(
         held_out=F.count_if(F.col("held_out")),
     )
     values = checkpoint(_plain_values(profiles))
-    attributes = checkpoint(align_attributes(values, matches.where("NOT held_out")))
+    attributes = Lookup(align_attributes(values, matches.where("NOT held_out")))
     blocks = small_blocks(_key_assignments(values, attributes), max_block_size, _BLOCK_KEY)
     uncovered = checkpoint(_coverage(blocks.where("size(entity_ids) >= 2"), matches))
 
@@ -62,10 +62,9 @@ def learn_blocking_rules(
         covered_held_out += best.held_out_gain
         recalls = covered / known["training"], covered_held_out / known["held_out"] if known["held_out"] else None
         steps.append((step, best.attribute, best.key_form, best.comparisons, best.gain, spent, *recalls))
-        chosen = F.struct(*(F.lit(best[name]).alias(name) for name in ("attribute", "key_form", "comparisons")))
-        uncovered = uncovered.where(~F.array_contains("rules", chosen))
+        uncovered = uncovered.where(~_covered_by(best.attribute, best.key_form))
 
-    names = attributes.groupBy("attribute").agg(F.sort_array(F.collect_list("attr_name")).alias("attr_names"))
+    names = attributes.table.groupBy("attribute").agg(F.sort_array(F.collect_list("attr_name")).alias("attr_names"))
     rules = small_table(profiles.sparkSession, steps, _STEPS_SCHEMA)
     return F.broadcast(rules).join(names, "attribute").select("step", "attribute", "attr_names", *rules.columns[2:])
 
@@ -73,7 +72,7 @@ def learn_blocking_rules(
 def block_by_rules(profiles: DataFrame, rules: DataFrame) -> DataFrame:
     """The assignments that learned rules give, ready for stage 1."""
     attributes = rules.select(F.explode("attr_names").alias("attr_name"), "attribute").distinct()
-    keyed = _key_assignments(_plain_values(profiles), attributes)
+    keyed = _key_assignments(_plain_values(profiles), Lookup(attributes))
     chosen = keyed.join(rules, ["attribute", "key_form"], "left_semi")
     return chosen.select(F.concat_ws(":", *_BLOCK_KEY).alias("block_id"), "entity_id")
 
@@ -105,12 +104,12 @@ def align_attributes(values: DataFrame, matches: DataFrame) -> DataFrame:
     return attributes.select(F.explode("names").alias("attr_name"), "attribute")
 
 
-def _key_assignments(values: DataFrame, attributes: DataFrame) -> DataFrame:
+def _key_assignments(values: DataFrame, attributes: Lookup) -> DataFrame:
     """Each entity's keys under every possible rule."""
     value = F.col("value")
     forms = [F.struct(F.lit(name).alias("key_form"), keys(value).alias("keys")) for name, keys in KEY_FORMS.items()]
     return (
-        Lookup(attributes).join(values, "attr_name", "entity_id")
+        attributes.join(values, "attr_name", "entity_id")
         .select("entity_id", "attribute", F.inline(F.array(*forms)))
         .withColumn("key", F.explode("keys"))
         .select(*_BLOCK_KEY, "entity_id")
@@ -130,7 +129,12 @@ def _coverage(blocks: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
+def _covered_by(attribute: str, key_form: str) -> Column:
+    return F.exists("rules", lambda rule: (rule["attribute"] == attribute) & (rule["key_form"] == key_form))
+
+
 def _rules_by_merit(uncovered: DataFrame, least_gain: float) -> DataFrame:
+    """The rules that would cover enough further pairs, those with the fewest comparisons per pair first."""
     return (
         uncovered.select(F.inline("rules"), "gain", "held_out_gain")
         .groupBy("attribute", "key_form", "comparisons")

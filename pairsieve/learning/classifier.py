@@ -60,10 +60,12 @@ class PairClassifier:
         return self.model.transform(pairs.withColumn("vector", array_to_vector("features"))).drop("vector")
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as the next version of the output at ``path``."""
         Output(spark, path).publish(self.model.write())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PairClassifier:
+        """The model last saved at ``path``."""
         return cls(GeneralizedLinearRegressionModel.load(current_files(spark, path)))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairsieve.functions.pairs import PAIR
+from pairsieve.functions.pairs import LINK, PAIR
 from pairsieve.functions.weights import cardinality_of
 from pairsieve.operators.blocks import ASSIGNMENT, small_blocks
 from pairsieve.operators.pruning import orient_edges, top_k_neighbors
@@ -26,6 +26,7 @@ def valid_changes(changes: DataFrame) -> DataFrame:
 
 
 def invalid_changes(changes: DataFrame) -> DataFrame:
+    """The rows that ``valid_changes`` leaves out, as they came."""
     return changes.where(~_is_valid())
 
 
@@ -85,4 +86,4 @@ def newcomer_neighbors(stored: DataFrame, decided: DataFrame, max_block_size: in
         cardinality_of(F.size("entity_ids") + 1).alias("cardinality"),
     )
     edges = weigh_bounded(comparisons, max_block_size)
-    return top_k_neighbors(edges.withColumnsRenamed(dict(zip(PAIR, ("node_id", "neighbor_id")))), k)
+    return top_k_neighbors(edges.withColumnsRenamed(dict(zip(PAIR, LINK))), k)

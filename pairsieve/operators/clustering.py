@@ -40,6 +40,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 
 
 def _choose_labels(links: DataFrame, seed: int) -> DataFrame:
+    """Per node, the ``label`` that it takes in this pass and its ``degree``."""
     own, other = (F.xxhash64(F.lit(seed), name) for name in ("node_id", "neighbor_id"))
     choice = F.min_by(F.when(own <= other, F.col("node_id")).otherwise(F.col("neighbor_id")), F.least(own, other))
     nodes = links.select(each_direction()).groupBy(F.col("node_id").alias("entity_id"))

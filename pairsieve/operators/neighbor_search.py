@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsieve.functions import weights
-from pairsieve.functions.pairs import PAIR
+from pairsieve.functions.pairs import LINK, PAIR
 from pairsieve.operators.comparisons import block_comparisons, member_pairs, shared_blocks
 from pairsieve.operators.pruning import orient_edges, top_k_neighbors
 from pairsieve.operators.skew import Lookup, first_per_group, hot_keys, salted_join
@@ -35,7 +35,6 @@ FEW_PAIRS_PER_POSTING = 8
 
 # Bounds are doubles. They are loosened by this factor, far beyond their error, so they never cut a true neighbor.
 _LEEWAY = 1 + 1e-6
-_LINK = ["node_id", "neighbor_id"]
 
 
 def strongest_neighbors(
@@ -75,7 +74,7 @@ def strongest_neighbors(
     neighbors = top_k_neighbors(directed, k)
     if found["weightless"]:
         neighbors = _fill_with_weightless(neighbors, postings.where(~adds_weight), k, neighborhood)
-    return neighbors.select(*_LINK, "weight", "rank")
+    return neighbors.select(*LINK, "weight", "rank")
 
 
 def _small_block_edges(postings: DataFrame) -> DataFrame:
@@ -97,13 +96,13 @@ def _fill_with_weightless(neighbors: DataFrame, postings: DataFrame, k: int, nei
         "node_id",
         hot=hot_keys(leaders.where("rank = 1"), "block_id", "block_size"),
     )
-    weightless = offered.where(_may_rank(neighborhood)).select(*_LINK, F.lit(0).alias("weight_units"))
+    weightless = offered.where(_may_rank(neighborhood)).select(*LINK, F.lit(0).alias("weight_units"))
     return top_k_neighbors(weights.with_weight(_heaviest_per_link(neighbors, weightless)), k)
 
 
 def _heaviest_per_link(known: DataFrame, added: DataFrame) -> DataFrame:
-    links = known.select(*_LINK, "weight_units").unionByName(added)
-    return links.groupBy(_LINK).agg(F.max("weight_units").alias("weight_units"))
+    links = known.select(*LINK, "weight_units").unionByName(added)
+    return links.groupBy(LINK).agg(F.max("weight_units").alias("weight_units"))
 
 
 def _with_large_blocks(small_edges: DataFrame, large: DataFrame, k: int, neighborhood: str) -> DataFrame:
@@ -176,18 +175,20 @@ def _search(members: DataFrame, large: DataFrame, hot_entities: DataFrame, k: in
         if crowded_blocks is None:
             crowded_blocks, rows_left = crowded, level["crowded_pairs"]
         guided = checkpoint(_with_leaders(crowded, large, hot_entities, k))
-        found.append(guided.where("seeks").select("entity_id", F.explode("leaders")).toDF(*_LINK))
+        found.append(guided.where("seeks").select("entity_id", F.explode("leaders")).toDF(*LINK))
         members = _split_groups(guided, large, hot_entities)
     found.append(_seekers_to_members(reduce(DataFrame.unionByName, quiet)))
     return reduce(DataFrame.unionByName, found)
 
 
 def _groups_with_seekers(members: DataFrame) -> DataFrame:
+    """The members of the groups in which anyone seeks, with ``group_size`` and the number of ``seekers``."""
     groups = members.groupBy("group").agg(F.count("*").alias("group_size"), F.count_if("seeks").alias("seekers"))
     return Lookup(groups.where("seekers > 0"), "group_size").join(members, "group", "entity_id", load="group_size")
 
 
 def _seekers_to_members(members: DataFrame) -> DataFrame:
+    """Link the few seekers of each group to all its members."""
     links = (F.col("group_size") * F.col("seekers")).alias("count")
     return salted_join(
         members.select("group", F.col("entity_id").alias("neighbor_id")),
@@ -195,10 +196,11 @@ def _seekers_to_members(members: DataFrame) -> DataFrame:
         "group",
         "neighbor_id",
         hot=hot_keys(members.where("seeks").select("group", links).distinct(), "group"),
-    ).select(_LINK)
+    ).select(LINK)
 
 
 def _all_links(members: DataFrame) -> DataFrame:
+    """Link all members of each group, in tiles."""
     postings = members.select("group", "group_size", "entity_id").toDF("block_id", "block_size", "entity_id")
     return orient_edges(block_comparisons(postings).select(PAIR))
 
@@ -228,11 +230,12 @@ def _split_groups(guided: DataFrame, large: DataFrame, hot_entities: DataFrame)
 
 
 def _add_large_weights(links: DataFrame, large: DataFrame) -> DataFrame:
-    shared = shared_blocks(links.select(_LINK).toDF(*PAIR), large.select("block_id", "entity_id", "cardinality"))
-    terms = shared.select(*PAIR, "cardinality").toDF(*_LINK, "cardinality")
+    """Complete the weight of each link with the large blocks that its ends share."""
+    shared = shared_blocks(links.select(LINK).toDF(*PAIR), large.select("block_id", "entity_id", "cardinality"))
+    terms = shared.select(*PAIR, "cardinality").toDF(*LINK, "cardinality")
     summed = (
         links.unionByName(terms, allowMissingColumns=True)
-        .groupBy(_LINK)
+        .groupBy(LINK)
         .agg(F.max("weight_units").alias("weight_units"), F.collect_list("cardinality").alias("cardinalities"))
     )
     return weights.add_reciprocals(summed, "cardinalities")

@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsieve.functions.pairs import PAIR
+from pairsieve.functions.pairs import LINK, PAIR
 from pairsieve.functions.weights import weighs_at_least
 from pairsieve.operators import changes as change_log
 from pairsieve.operators.blocks import ASSIGNMENT
@@ -24,8 +24,6 @@ from pairsieve.session import checkpoint, checkpoint_counted, checkpoint_measure
 from pairsieve.settings import Settings, SettingsError
 from pairsieve.sources.stored_table import StoredTable
 
-_LINK = ["node_id", "neighbor_id"]
-
 
 class BlockStore:
     """A stored block collection that takes change logs in any order.
@@ -39,6 +37,7 @@ class BlockStore:
         self.quarantine = StoredTable(spark, f"{path}/quarantine/changes", ["change_id"])
 
     def store(self, assignments: DataFrame) -> None:
+        """Start over from ``assignments``."""
         self.table.replace(change_log.as_first_changes(assignments))
 
     def merge(self, changes: DataFrame) -> DataFrame:
@@ -60,10 +59,11 @@ class NeighborStore:
     def __init__(self, spark: SparkSession, path: str, settings: Settings):
         if settings.max_block_size is None:
             raise SettingsError("cardinality_below is needed: without a filter any change can reach every entity")
-        self.table = StoredTable(spark, path, _LINK)
+        self.table = StoredTable(spark, path, LINK)
         self.settings = settings
 
     def store(self, assignments: DataFrame) -> None:
+        """Start over with a full run on ``assignments``."""
         self.table.replace(candidate_pairs(assignments, self.settings))
 
     def refresh(self, after: DataFrame, decided: DataFrame) -> DataFrame:
@@ -73,13 +73,13 @@ class NeighborStore:
         edges = change_log.edges_around(after, nodes, limit, settings.arithmetic, settings.neighborhood)
         fresh = top_k_neighbors(edges, settings.k).select(NEIGHBOR_COLUMNS)
         stored = nodes.select_from(self.table.read(), "node_id", "neighbor_id")
-        both = fresh.join(stored.select(*_LINK, F.struct("weight", "rank").alias("old")), _LINK, "full")
+        both = fresh.join(stored.select(*LINK, F.struct("weight", "rank").alias("old")), LINK, "full")
         action = (
             F.when(F.col("old").isNull(), "insert")
             .when(F.col("rank").isNull(), "delete")
             .when(F.col("old") != F.struct("weight", "rank"), "update")
         )
-        compared = both.select(*_LINK, action.alias("merge_action"), "weight", "rank")
+        compared = both.select(*LINK, action.alias("merge_action"), "weight", "rank")
         differences, count = checkpoint_counted(compared.where("merge_action IS NOT NULL"))
         if count:
             is_delete = F.col("merge_action") == "delete"
@@ -96,6 +96,7 @@ class ClusterStore:
         self.min_weight = min_weight
 
     def store(self, assignments: DataFrame) -> None:
+        """Start over with the clusters of ``assignments``."""
         edges = blocking_graph(assignments, self.max_block_size).where(weighs_at_least(self.min_weight))
         self.table.replace(connected_components(edges).select("entity_id", "cluster_id"))
 
@@ -109,7 +110,7 @@ class ClusterStore:
         old = shaken.select_from(stored, "cluster_id", "entity_id")
         scope = KeySet(affected.table.union(old.select("entity_id")))
         edges = change_log.edges_around(after, scope, self.max_block_size, neighborhood="lower")
-        new = connected_components(edges.where(weighs_at_least(self.min_weight)).select(_LINK).toDF(*PAIR))
+        new = connected_components(edges.where(weighs_at_least(self.min_weight)).select(LINK).toDF(*PAIR))
         both = old.withColumnRenamed("cluster_id", "old_id").join(new, "entity_id", "full")
         moves = both.select(
             "entity_id",
@@ -130,6 +131,7 @@ class CandidateStore:
         self.new_pairs = StoredTable(spark, f"{folder}/new_pairs")
 
     def store(self, pairs: DataFrame) -> None:
+        """Start over from ``pairs`` and their weights."""
         self.pairs.replace(pairs.select(*PAIR, "weight"))
 
     def merge(self, fresh: DataFrame) -> DataFrame:

@@ -66,6 +66,7 @@ class Output:
                 yield version
 
     def latest(self) -> Version | None:
+        """The newest finished version, if there is one."""
         return next(self.finished(), None)
 
     def _locate(self, path: str):

@@ -33,6 +33,7 @@ class StoredTable:
         return Output(self.spark, self.path).latest() is not None
 
     def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
         Output(self.spark, self.path, SNAPSHOT).publish(rows.write.format("parquet"))
         self._schema = rows.schema
 

@@ -40,6 +40,7 @@ def stream_lines(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_
 
 
 def malformed_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
+    """The lines that are neither well-formed nor blank."""
     return lines.where(line_format.is_malformed(F.col("line_text")))
 
 
@@ -103,14 +104,17 @@ def _write_lines(lines: DataFrame, target: str | Output) -> str:
 
 
 def write_blocks(blocks: DataFrame, target: str | Output) -> None:
+    """One block line per row."""
     _write_lines(blocks.select(line_formats.block_line(F.col("block_id"), F.col("entity_ids"))), target)
 
 
 def write_entity_index(index: DataFrame, target: str | Output) -> None:
+    """One entity index line per row."""
     _write_lines(index.select(line_formats.index_line(F.col("entity_id"), F.col("blocks"))), target)
 
 
 def write_enriched_blocks(enriched: DataFrame, target: str | Output) -> None:
+    """One enriched block line per row."""
     _write_lines(enriched.select(line_formats.enriched_line(F.col("block_id"), F.col("members"))), target)
 
 

@@ -105,6 +105,7 @@ def _daily_gains(initial: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _daily_report(gains: DataFrame, at_start: Row) -> DataFrame:
+    """The counts at the start plus all gains up to each day."""
     days = gains.groupBy("change_day").agg(F.sum("blocks_gained").alias("blocks"), F.sum("arrived").alias("arrived"))
     totals = with_running_totals(days, ["change_day"], blocks=F.col("blocks"), arrived=F.col("arrived")).select(
         "change_day",
