@@ -11,8 +11,9 @@ from pairsieve.functions.pairs import each_end
 from pairsieve.functions.weights import cardinality_of
 from pairsieve.operators.blocks import block_sizes, drop_singleton_blocks, with_block_size
 from pairsieve.operators.ordering import with_running_totals
-from pairsieve.operators.overlap import change_pct
+from pairsieve.operators.overlap import change_pct, entity_count
 from pairsieve.operators.pruning import retained_pairs
+from pairsieve.settings import largest_size_below
 
 UNKNOWN_SOURCE = "unknown"
 
@@ -71,6 +72,15 @@ def filter_bound_sweep(assignments: DataFrame) -> DataFrame:
     ).drop("first_covered")
 
 
+def affordable_size_limit(assignments: DataFrame, comparisons_per_entity: int) -> int:
+    """The largest block size limit that leaves at most that many comparisons per entity of the collection."""
+    size = F.col("block_size")
+    budget = comparisons_per_entity * entity_count(assignments).first()[0]
+    sizes = block_sizes(assignments).where(size <= largest_size_below(budget + 1)).groupBy(size).count()
+    costs = with_running_totals(sizes, [size], comparisons=F.col("count") * cardinality_of(size))
+    return costs.where(F.col("comparisons") <= budget).agg(F.max(size)).first()[0] or 1
+
+
 def uncovered_entities(assignments: DataFrame, max_block_size: int) -> DataFrame:
     """The entities that a size limit leaves without a comparison, and the smallest block that would give one."""
     size = F.col("block_size")

@@ -72,6 +72,23 @@ def missed_matches(traced: DataFrame, assignments: DataFrame) -> DataFrame:
     return attach_to_ends(missed, entities, "left").select(*PAIR, reason.alias("reason"), "smallest_shared_size")
 
 
+def cluster_quality(clusters: DataFrame, labelled: DataFrame) -> DataFrame:
+    """One row: how the labelled pairs fare in ``clusters``. A pair with an end that has no row there is apart."""
+    together, verdict = F.coalesce(F.col("cluster_id_a") == F.col("cluster_id_b"), F.lit(False)), F.col("verdict")
+    counts = attach_to_ends(checkpoint(labelled), clusters.select("entity_id", "cluster_id"), "left").agg(
+        F.count_if(together & verdict).alias("matches_joined"),
+        F.count_if(~together & verdict).alias("matches_apart"),
+        F.count_if(together & ~verdict).alias("non_matches_joined"),
+    )
+    joined = F.col("matches_joined")
+    return counts.withColumns(
+        {
+            "pair_precision": F.try_divide(joined, joined + F.col("non_matches_joined")),
+            "pair_recall": F.try_divide(joined, joined + F.col("matches_apart")),
+        }
+    )
+
+
 def neighbor_limit_sweep(neighbors: DataFrame, labelled: DataFrame, assignments: DataFrame, max_k: int) -> DataFrame:
     """What each neighbor limit up to ``max_k`` would retain, from one ranking of ``max_k`` neighbors per node."""
     candidates = retained_pairs(neighbors).join(labelled, PAIR, "left")

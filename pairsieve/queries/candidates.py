@@ -12,6 +12,7 @@ from pairsieve.functions.pairs import PAIR
 from pairsieve.functions.tokens import tokens
 from pairsieve.operators import pruning
 from pairsieve.operators.blocks import ASSIGNMENT, top_blocks_per_entity, with_block_size
+from pairsieve.operators.diagnostics import affordable_size_limit
 from pairsieve.operators.profiles import compare_tokens, entity_sources, profile_tokens, token_assignments
 from pairsieve.plans import metablocking
 from pairsieve.plans.resolution import combine_blockings
@@ -51,6 +52,26 @@ def top_k_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_K_NEIGHBORS_SQL = sql.statement(*_WIDE_RUN, sql.SELECT_NEIGHBORS)
 
 
+def budgeted_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the data choose the filter: prune under the widest size limit that costs 20 comparisons per entity."""
+    assignments = checkpoint(inputs.live_blocks(spark, data_dir))
+    settings = STANDARD.with_max_block_size(affordable_size_limit(assignments, comparisons_per_entity=20))
+    return metablocking.candidate_pairs(assignments, settings)
+
+
+BUDGETED_CANDIDATES_SQL = sql.statement(
+    sql.LIVE_BLOCKS,
+    sql.postings(prefix="all_"),
+    """postings AS (
+        SELECT * FROM all_postings
+        QUALIFY sum(block_size - 1) OVER (ORDER BY block_size) // 2
+            <= (SELECT 20 * count(DISTINCT entity_id) FROM assignments))""",
+    sql.edges(),
+    sql.neighbors(),
+    sql.SELECT_NEIGHBORS,
+)
+
+
 def top_blocks_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each entity only in its three smallest blocks, then recount, weight and prune."""
     staying = top_blocks_per_entity(with_block_size(inputs.live_blocks(spark, data_dir)), 3)

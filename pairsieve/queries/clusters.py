@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairsieve.functions.pairs import PAIR
 from pairsieve.functions.weights import weighs_at_least
-from pairsieve.operators import greedy, merging
+from pairsieve.operators import evaluation, greedy, merging
 from pairsieve.operators.clustering import connected_components, with_singletons
 from pairsieve.operators.labels import confirmed_clusters
 from pairsieve.operators.profiles import merge_profiles
@@ -39,12 +39,32 @@ def resolve_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolution.resolve_entities(inputs.profiles(spark, data_dir), scratch_folder(spark, "resolution"))
 
 
-RESOLVE_ENTITIES_SQL = sql.statement(
+_RESOLVED = (
     sql.TOKENS,
     sql.pruned(10, "tokens"),
     sql.TOKEN_SIMILARITY,
     sql.clusters("compared WHERE similarity >= 0.5"),
-    sql.select_all_clusters("entity_profiles"),
+)
+RESOLVE_ENTITIES_SQL = sql.statement(*_RESOLVED, sql.select_all_clusters("entity_profiles"))
+
+
+def cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the precision and recall of ``resolve_entities`` on the labelled pairs."""
+    return evaluation.cluster_quality(resolve_entities(spark, data_dir), inputs.labelled_pairs(spark, data_dir))
+
+
+CLUSTER_QUALITY_SQL = sql.statement(
+    *_RESOLVED,
+    sql.VERDICTS,
+    """placed AS (
+        SELECT verdict, coalesce(a.cluster_id = b.cluster_id, false) AS together
+        FROM verdicts LEFT JOIN clusters a ON a.entity_id = entity_a LEFT JOIN clusters b ON b.entity_id = entity_b)""",
+    """SELECT count(*) FILTER (verdict AND together) AS matches_joined,
+              count(*) FILTER (verdict AND NOT together) AS matches_apart,
+              count(*) FILTER (NOT verdict AND together) AS non_matches_joined,
+              matches_joined / nullif(matches_joined + non_matches_joined, 0) AS pair_precision,
+              matches_joined / nullif(matches_joined + matches_apart, 0) AS pair_recall
+       FROM placed""",
 )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 STANDARD_BOUND = 3
 
@@ -71,6 +71,10 @@ class Settings:
     def max_block_size(self) -> int | None:
         return largest_size_below(self.cardinality_below)
 
+    def with_max_block_size(self, size: int) -> Settings:
+        """These settings with a filter that keeps the blocks of up to ``size`` members."""
+        return replace(self, cardinality_below=math.comb(size, 2) + 1)
+
     @classmethod
     def from_properties(cls, properties: Mapping[str, str | None]) -> Settings:
         """Settings from a run's properties as they were typed. Nothing is trimmed or guessed."""
