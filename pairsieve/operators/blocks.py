@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from pairsieve.functions.weights import SMALL_BLOCK_SIZE, cardinality_of, whole_quotient
 from pairsieve.operators.ordering import with_position, with_position_in_group, with_running_totals
-from pairsieve.operators.skew import first_per_group, with_group_size
-from pairsieve.session import checkpoint
+from pairsieve.operators.skew import first_per_group, with_group_size, with_size_above
 from pairsieve.settings import require_positive
 
 ASSIGNMENT = ["block_id", "entity_id"]
@@ -113,8 +112,8 @@ def blocks_by_cardinality(cardinalities: DataFrame) -> DataFrame:
 def member_runs(assignments: DataFrame, run_length: int) -> DataFrame:
     """Blocks with their ascending members cut into rows of ``run_length``, numbered by ``run_no`` from 1."""
     require_positive("run_length", run_length)
-    sized = checkpoint(with_block_size(assignments))
-    fits = F.col("block_size") <= run_length
+    sized = with_size_above(assignments, "block_id", "entity_id", "long_size", run_length)
+    fits = F.col("long_size").isNull()
     whole = sized.where(fits).select(*ASSIGNMENT, F.lit(1).alias("run_no"))
     placed = with_position_in_group(sized.where(~fits), "block_id", ["entity_id"], "place")
     cut = placed.select(*ASSIGNMENT, (whole_quotient(F.col("place") - 1, F.lit(run_length)) + 1).alias("run_no"))

@@ -83,9 +83,13 @@ def approx_distinct_comparisons(
     grows until the standard error is within ``relative_error``; it does not grow with the collection.
     """
     limits = sorted(size_limits)
-    tier = sum(((F.col("block_size") > limit).cast("int") for limit in limits), F.lit(0)).alias("tier")
-    postings = checkpoint(with_block_size(assignments).select(*ASSIGNMENT, tier))
-    totals = dict(block_sizes(postings).groupBy(tier).agg(F.sum(cardinality_of(F.col("block_size")))).collect())
+    tier = sum(((F.col("block_size") > limit).cast("int") for limit in limits), F.lit(0))
+    assignments = checkpoint(assignments)
+    blocks = checkpoint(block_sizes(assignments).withColumn("tier", tier))
+    higher_tiers = Lookup(blocks.where("tier > 0"), "block_size")
+    postings = higher_tiers.join(assignments, "block_id", "entity_id", "left", load="block_size")
+    postings = postings.select(*ASSIGNMENT, F.coalesce("tier", F.lit(0)).alias("tier"))
+    totals = dict(blocks.groupBy("tier").agg(F.sum(cardinality_of(F.col("block_size")))).collect())
     comparisons = [totals.get(place, 0) for place in range(len(limits) + 1)]
 
     sample_size = SAMPLED_PAIRS

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pairsieve.functions.weights import cardinality_of
 from pairsieve.operators.blocks import ASSIGNMENT, block_assignments, drop_singleton_blocks
-from pairsieve.operators.skew import Lookup, hot_keys, salted_join, with_group_size
+from pairsieve.operators.skew import Lookup, hot_keys, salted_join, with_size_above
 from pairsieve.session import checkpoint
 
 LONG_LIST = 1000
@@ -28,7 +28,7 @@ def entity_index(postings: DataFrame, split_long_lists: bool = False) -> DataFra
     """Each entity with its blocks and their cardinalities, in ascending block order."""
     keys: list[str | Column] = ["entity_id"]
     if split_long_lists:
-        postings = with_group_size(postings, "entity_id", "block_id", "block_count")
+        postings = with_size_above(postings, "entity_id", "block_id", "block_count", LONG_LIST)
         keys.append(_part_of("block_id", F.col("block_count")))
     blocks = F.sort_array(F.collect_list(F.struct("block_id", "cardinality")))
     return postings.groupBy(*keys).agg(blocks.alias("blocks")).select("entity_id", "blocks")

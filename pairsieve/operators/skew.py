@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairsieve.functions.pairs import each_end
-from pairsieve.session import checkpoint_measured, shuffle_width
+from pairsieve.session import checkpoint, checkpoint_measured, shuffle_width
 
 ROWS_PER_SLICE = 50_000
 MAX_HOT_KEYS = 10_000
@@ -138,6 +138,16 @@ class KeySet(Lookup):
         return self.join(rows, key, spread_by, "left_semi")
 
 
+def with_size_above(rows: DataFrame, key: str, spread_by: str, name: str, limit: int) -> DataFrame:
+    """Like ``with_group_size``, but null for groups of up to ``limit`` rows.
+
+    The larger groups are usually few enough to broadcast, and then the rows are stored but not shuffled.
+    """
+    rows = checkpoint(rows)
+    sizes = rows.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) > limit)
+    return Lookup(sizes, name).join(rows, key, spread_by, "left", load=name)
+
+
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], n: int) -> DataFrame:
     """The first ``n`` rows of each group, with their ``rank`` from 1.
 
