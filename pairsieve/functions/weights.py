@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pairsieve.functions.in_task import exact_sums
 
 LARGEST_NARROW_SIZE = 2**32
+
+# A unit divides 1/cardinality for every small block, and a bigint still holds the units of 10^13 shared blocks.
 SMALL_BLOCK_SIZE = 16
 UNIT = math.lcm(*(math.comb(size, 2) for size in range(2, SMALL_BLOCK_SIZE + 1)))
 

@@ -15,6 +15,7 @@ from pairsieve.operators.skew import Lookup, hot_keys, salted_join
 from pairsieve.session import checkpoint
 from pairsieve.sources.tables import small_table
 
+# The first sample of each tier of block sizes, and the most buckets that a block is hashed into to draw it.
 SAMPLED_PAIRS = 20_000
 MAX_BUCKETS = 1_000_000
 

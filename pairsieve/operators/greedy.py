@@ -15,6 +15,7 @@ from pairsieve.operators.clustering import clusters_from_labels, with_singletons
 from pairsieve.operators.skew import Lookup
 from pairsieve.session import checkpoint, checkpoint_counted, shuffle_width
 
+# Ranges start small, for parallelism, and grow with each pass up to what a task can keep track of.
 FIRST_RANGE_EDGES = 25_000
 MAX_RANGE_EDGES = 2_000_000
 

@@ -14,6 +14,7 @@ from pairsieve.operators.blocks import ASSIGNMENT, block_assignments, drop_singl
 from pairsieve.operators.skew import Lookup, hot_keys, salted_join, with_size_above
 from pairsieve.session import checkpoint
 
+# A list of more than LONG_LIST items is split into rows of about PART_LENGTH.
 LONG_LIST = 1000
 PART_LENGTH = 32
 

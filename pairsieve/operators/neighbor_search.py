@@ -29,7 +29,10 @@ from pairsieve.operators.weighting import arcs_weights, sum_whole_units
 from pairsieve.session import checkpoint, checkpoint_counted, checkpoint_measured
 from pairsieve.settings import require_choice, require_positive
 
+# A group with more seekers than this is crowded.
 FEW_SEEKERS = 32
+
+# Up to the larger of these numbers, pairs are listed instead of searched.
 FEW_PAIRS = 2_000_000
 FEW_PAIRS_PER_POSTING = 8
 

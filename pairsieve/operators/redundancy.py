@@ -17,6 +17,8 @@ from pairsieve.operators.skew import first_per_group, hot_keys, salted_join, wit
 from pairsieve.session import checkpoint, checkpoint_measured
 
 PAIRED_BLOCK_SIZE = 1000
+
+# An entity in more large blocks than this is not grouped with others, so that no long list is gathered.
 LONGEST_SIGNATURE = 64
 
 

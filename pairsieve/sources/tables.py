@@ -27,6 +27,7 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string",
 }
 
+# A stream that has fallen behind catches up in batches of at most this much input.
 BYTES_PER_BATCH = 64 * 2**30
 
 
@@ -50,6 +51,10 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
 
 
 def fan_out(scan: DataFrame, by: str) -> DataFrame:
-    """Spread a scan with fewer splits than there are cores, ahead of costly work on each row."""
+    """Spread a small scan over all cores, ahead of costly work on each row. A large scan is left as it is.
+
+    Having one split per core is not enough: all splits but one are empty in a file with a single row group.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, by)
+    is_spread = scan.rdd.getNumPartitions() > 2 * cores or len(scan.inputFiles()) >= cores
+    return scan if is_spread else scan.repartition(cores, by)

@@ -16,6 +16,7 @@ from pairsieve.operators.blocks import attach_cardinality, with_block_size
 from pairsieve.operators.comparisons import block_comparisons, shared_blocks
 from pairsieve.operators.weighting import blocking_graph
 from pairsieve.queries import candidates, inputs
+from pairsieve.sources.tables import fan_out
 from tests.helpers import assignments_of, rows, spark_settings
 
 AS_ON_A_CLUSTER = {
@@ -65,6 +66,13 @@ def test_weights_need_python_only_to_be_ordered(spark, empty_dir, capsys):
     assert "Python" not in plan_of(edges.select("weight"), capsys)
 
 
+def test_only_a_scan_of_few_files_is_spread(spark, tmp_path, capsys):
+    for files in (1, 2 * spark.sparkContext.defaultParallelism):
+        spark.range(1000, numPartitions=files).write.parquet(f"{tmp_path}/{files}")
+        plan = plan_of(fan_out(spark.read.parquet(f"{tmp_path}/{files}"), "id"), capsys)
+        assert ("Exchange" in plan) == (files < spark.sparkContext.defaultParallelism)
+
+
 def test_hot_block_is_joined_in_many_tasks(skewed, wide_shuffles, monkeypatch):
     assert max(task_rows(with_block_size(skewed))) >= 3000
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 50)
