@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from pairsieve.functions.pairs import each_end
 from pairsieve.session import checkpoint, checkpoint_measured, shuffle_width
@@ -18,6 +19,7 @@ from pairsieve.session import checkpoint, checkpoint_measured, shuffle_width
 ROWS_PER_SLICE = 50_000
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def hot_keys(counts: DataFrame, key: str, row_count: str = "count") -> DataFrame:
@@ -88,19 +90,32 @@ def attach_to_ends(pairs: DataFrame, table: DataFrame, how: str = "inner", hot:
     return pairs
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About the room that a value takes in a row: eight bytes a field or element, and the text."""
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(0))
+    slot = F.lit(8).cast("bigint")
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, slot, lambda total, item: total + _bytes_of(item, kind.elementType)), slot)
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.coalesce(slot + F.octet_length(value), slot)
+    return slot
+
+
 class Lookup:
-    """A table of short rows, keyed by its first column, that is computed and counted once and then joined.
+    """A table, keyed by its first column, that is computed and measured once and then joined.
 
-    Up to ``MAX_BROADCAST_ROWS`` it is broadcast, and the other side is not shuffled at all. Beyond that the
-    join is salted. ``loads`` name columns that tell how many rows of some other table have the key; a join
-    that is given the right one as its ``load`` need not count those rows.
+    Up to ``MAX_BROADCAST_ROWS`` and ``MAX_BROADCAST_BYTES`` it is broadcast, and the other side is not shuffled
+    at all. Beyond that the join is salted. ``loads`` name columns that tell how many rows of some other table
+    have the key; a join that is given the right one as its ``load`` need not count those rows.
     """
 
     def __init__(self, table: DataFrame, *loads: str):
         peaks = {load: F.coalesce(F.max(load), F.lit(0)) for load in loads}
-        self.table, self._measured = checkpoint_measured(table, rows_stored=F.count("*"), **peaks)
+        room = F.coalesce(F.sum(_bytes_of(F.struct(*table.columns), table.schema)), F.lit(0))
+        self.table, self._measured = checkpoint_measured(table, rows_stored=F.count("*"), bytes_stored=room, **peaks)
         self.size = self._measured["rows_stored"]
-        self.is_broadcast = self.size <= MAX_BROADCAST_ROWS
+        self.is_broadcast = self.size <= MAX_BROADCAST_ROWS and self._measured["bytes_stored"] <= MAX_BROADCAST_BYTES
         self._key = table.columns[0]
 
     def has_hot_keys(self, load: str) -> bool:
