@@ -32,7 +32,7 @@ FIRST_WINDOW = 64
 CACHED_WORDS = 500_000
 
 # Unicode's white space. A byte-level tokenizer always splits where it follows anything else.
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACED_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 

@@ -61,7 +61,8 @@ class Mixture:
         self._docs = packed(docs, key=document_key(F.col("source").cast("string").alias("source")))
         size = row_udf(_word_count, "bigint")(text_of("row.text").cast("binary"))
         # Row numbers only part repeated rows, which are interchangeable. The checkpoint fixes them.
-        sizes = checkpoint(self._docs.select("key", size.alias("size"), F.monotonically_increasing_id().alias("row_no")))
+        row_no = F.monotonically_increasing_id()
+        sizes = checkpoint(self._docs.select("key", size.alias("size"), row_no.alias("row_no")))
 
         names, source_sizes = _sources_of(sizes)
         caps = [max_epochs * size for size in source_sizes]
@@ -79,7 +80,7 @@ class Mixture:
         self._layout = checkpoint(laid_out.withColumn("start", F.expr("end - size - source_start")))
 
     def usage(self) -> DataFrame:
-        """Per input row ``doc_id, source, size``, its source's ``source_size`` and ``target``, and its words ``taken``."""
+        """Per input row ``doc_id, source, size, source_size, target`` and the words ``taken``, repeats counted."""
         taken = self._pieces().groupBy("row_no").agg(F.sum("words").alias("taken"))
         rows = self._layout.join(taken, "row_no", "left").fillna({"taken": 0})
         return rows.select("key.doc_id", "source", "size", "source_size", "target", "taken")

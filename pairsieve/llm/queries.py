@@ -11,15 +11,27 @@ from pyspark.sql import functions as F
 from pairsieve.llm.bpe import Vocabulary, decoded_text, encode_documents
 from pairsieve.llm.mentions import KINDS
 from pairsieve.llm.mixing import Mixture
+from pairsieve.llm.neighbors import PartitionIndex
 from pairsieve.llm.pii import find_identifiers
 from pairsieve.llm.quality import LINE_RULES, assess_documents
 from pairsieve.llm.rows import text_of
 from pairsieve.llm.sharding import shard_documents
 from pairsieve.llm.simhash import near_duplicate_groups
+from pairsieve.llm.toxicity import fit_toxicity_model, score_toxicity
+from pairsieve.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls
 from pairsieve.sources.tables import fan_out
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 8
+TOXIC_FROM = 0.3
+QUERY_EVERY = 50
+URL_RULES = (
+    UrlRule(ALLOW, "org"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +59,30 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity. The labels of a quarter, ``held_out``, are not learned, so it can measure accuracy."""
+    docs, labels = read_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    scored = score_toxicity(docs, fit_toxicity_model(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest rows found for every fiftieth embedding, with the index's measured recall and its cost."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    index = PartitionIndex(embeddings, k=5)
+    figures = {"measured_recall": index.recall, "probes": index.probes, "partitions": index.partitions}
+    found = index.search(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
+    return found.withColumns({name: F.lit(value) for name, value in figures.items()})
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by ``URL_RULES`` or else by the models learned from them."""
+    judged = judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score", "block_chance")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes of each document, with sources weighted 5, 2, 1 in turn."""
     usage = Mixture(read_documents(spark, data_dir), SOURCE_WEIGHTS).usage()
