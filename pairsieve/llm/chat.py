@@ -60,7 +60,7 @@ class Features(NamedTuple):
     """What a line emits.
 
     layout  whether the transcript marks its speakers at all, the line's speaker and its setting, in one number
-    name    the hashed name in the marker; a line without one has 0, which is no evidence
+    name    the hashed name in the marker; without a marker or in a code block 0, which is no evidence
     ending  whether the line ends as a question, as another sentence or otherwise
     length  the order of magnitude of its length
     """
@@ -206,7 +206,7 @@ def _features_of(lines: Sequence[_Line]) -> Iterator[Features]:
             speaker = speakers.get(line.name, speaker)
         yield Features(
             layout=(has_markers * len(SPEAKERS) + speaker) * len(SETTINGS) + line.setting,
-            name=_name_bucket(line.name) if line.style else 0,
+            name=_name_bucket(line.name) if line.style and line.setting != IN_CODE else 0,
             ending=1 if line.text[-1] == "?" else 2 if line.text[-1] in ".!" else 0,
             length=min((len(line.text) - line.marker_length).bit_length() // 3, FEATURE_SIZES.length - 1),
         )
