@@ -13,7 +13,7 @@ neighbors  searches embeddings through learned partitions
 queries    applies each operator to its table in a data folder
 
 Nothing else in the library imports this package. Its task code travels with the tasks, so executors need only
-numpy, pyarrow, xxhash and tokenizers.
+the libraries that it uses.
 """
 
 import sys

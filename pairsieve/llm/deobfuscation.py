@@ -11,6 +11,7 @@ The model is counted over the whole corpus. It folds characters into 32 symbols
 from __future__ import annotations
 
 import re
+import string
 import unicodedata
 from collections.abc import Iterator
 from itertools import groupby
@@ -45,16 +46,20 @@ STRETCHING_COST = 1.0
 RARE_MARKS = "$+@|€"
 RARE_MARK_COST = 6.0
 
+# A doubled letter alone is no cause for suspicion if the corpus doubles that letter at least this often.
+USUAL_DOUBLING = 0.003
+
 CHARACTERS_PER_COUNT = 2**20
 CACHED_TOKENS = 500_000
 
-_LETTER = r"[^\W\d_]"
-_FOREIGN_LOOK_ALIKES = "".join(character for character in LOOK_ALIKES if character.isalpha())
-_SPACED_OUT = r"(?:\S[ \t]+){2,}\S(?![^\W_])"
-_ODD_SPELLING = rf"({_LETTER})(?:\1|[\d$@€])|[^\w\s]{_LETTER}|[\d_]{_LETTER}|[{_FOREIGN_LOOK_ALIKES}]"
 _SINGLE_LETTERS = re.compile(r"[^\W_](?:[\W_]{1,3}[^\W_]){2}")
-# Only these tokens have a lattice with more than one sensible path.
-_SUSPECT = re.compile(rf"(?<!\S)(?:{_SPACED_OUT}|\S*?(?:{_ODD_SPELLING}))\S*")
+
+# What each character of the basic plane is. A digit or a rare mark is suspect on either side of a letter.
+_SPACE, _MARK, _RARE_MARK, _NUMERAL, _LETTER, _FOREIGN_LETTER = range(6)
+_KINDS = np.array([_LETTER if c.isalpha() else _SPACE if c.isspace() else _MARK for c in map(chr, range(2**16))], "u1")
+_KINDS[[ord(character) for character in string.digits]] = _NUMERAL
+_KINDS[[ord(character) for character in RARE_MARKS]] = _RARE_MARK
+_KINDS[[ord(character) for character in LOOK_ALIKES if character.isalpha()]] = _FOREIGN_LETTER
 
 
 class Deobfuscator:
@@ -62,6 +67,9 @@ class Deobfuscator:
 
     def __init__(self, counts: np.ndarray):
         self._costs = _smoothed_costs(counts)
+        pairs = counts.reshape(-1, SYMBOLS, SYMBOLS).sum(axis=0)
+        is_seldom = pairs.diagonal() <= USUAL_DOUBLING * pairs.sum(axis=1)
+        self._seldom_doubled = is_seldom[[_symbol_of(chr(code)) for code in range(len(_KINDS))]]
         self._readings: dict[tuple[str, bool], list[tuple[str, list[int], float]]] = {}
         self._decoded: dict[str, str] = {}
 
@@ -70,13 +78,33 @@ class Deobfuscator:
         if len(self._decoded) > CACHED_TOKENS:
             self._decoded.clear()
             self._readings.clear()
-        return _SUSPECT.sub(self._restored_match, unicodedata.normalize("NFKC", text).lower())
-
-    def _restored_match(self, match: re.Match) -> str:
-        token = match[0]
-        if token not in self._decoded:
-            self._decoded[token] = self._viterbi(token)
-        return self._decoded[token]
+        text, pieces, done = f" {unicodedata.normalize('NFKC', text).lower()}  ", [], 1
+        for start, end in self._suspect_tokens(_code_points(text)):
+            token = text[start:end]
+            if token not in self._decoded:
+                self._decoded[token] = self._viterbi(token)
+            pieces += text[done:start], self._decoded[token]
+            done = end
+        return "".join([*pieces, text[done:-2]])
+
+    def _suspect_tokens(self, codes: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Where a padded text mixes letters with other signs, repeats them unusually, or spells out three or more."""
+        kinds = _KINDS.take(codes, mode="clip")
+        this, following, repeats = kinds[:-2], kinds[1:-1], codes[:-1] == codes[1:]
+        is_letter, before_letter = this >= _LETTER, following >= _LETTER
+        is_mixed = (is_letter != before_letter) & (this != _SPACE) & (following >= _RARE_MARK)
+        doubled = np.flatnonzero(is_letter & repeats[:-1])
+        stretched = doubled[repeats[doubled + 1] | self._seldom_doubled[codes[doubled]]]
+
+        starts, ends = np.flatnonzero(np.diff(kinds == _SPACE)).reshape(-1, 2).T + 1
+        single = np.flatnonzero((ends - starts == 1)[:-1] & (kinds[starts[1:] + 1] < _NUMERAL))
+        spelled = single[:-1][np.diff(single) == 1]
+        odd = np.concatenate([np.flatnonzero(is_mixed | (this == _FOREIGN_LETTER)), stretched, starts[spelled]])
+        if len(spelled):
+            joined = np.append(spelled, spelled + 1)
+            starts, ends = np.delete(starts, joined + 1), np.delete(ends, joined)
+        tokens = sorted(set(np.searchsorted(ends, odd).tolist()))
+        return zip(starts[tokens].tolist(), ends[tokens].tolist())
 
     def _viterbi(self, token: str) -> str:
         """A state is the last three symbols of the current word. A path is a linked list of what was read."""
@@ -114,6 +142,17 @@ def count_character_grams(docs: DataFrame) -> np.ndarray:
     return counts
 
 
+def letters_only(text: str) -> tuple[str, np.ndarray]:
+    """The text between two spaces, with a space for all but letters, and the place before each of its words."""
+    codes = _code_points(f" {text} ")
+    is_letter = _KINDS.take(codes, mode="clip") >= _LETTER
+    return np.where(is_letter, codes, codes[0]).tobytes().decode("utf-32-le"), np.flatnonzero(np.diff(is_letter))[::2]
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<i4")
+
+
 def _symbol_of(character: str) -> int:
     base = unicodedata.normalize("NFD", character)[0].lower()
     if "a" <= base <= "z":
@@ -135,7 +174,7 @@ def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _grams_in(text: str) -> np.ndarray:
     """The number of each symbol with its context, from the fourth character on. A context ends at a boundary."""
-    code_points = np.frombuffer(text.encode("utf-32-le"), "<i4")
+    code_points = _code_points(text)
     symbol_by_code = np.bincount(code_points).astype(np.int32)
     present = np.flatnonzero(symbol_by_code)
     symbol_by_code[present] = [_symbol_of(chr(code_point)) for code_point in present]

@@ -8,17 +8,17 @@ NBSVM, each cue is scaled by how much commoner it is in toxic texts, which makes
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairsieve.llm.deobfuscation import CACHED_TOKENS, Deobfuscator, count_character_grams
+from pairsieve.llm.deobfuscation import Deobfuscator, count_character_grams, letters_only
 from pairsieve.llm.rows import bounded_sample, packed, row_udf, text_of, unpacked
 from pairsieve.operators.skew import Lookup
 from pairsieve.session import checkpoint_counted, checkpoint_measured
@@ -33,29 +33,28 @@ MIN_LIFT = 3.0
 WEIGHT_DECAY = 0.03
 TRAINING_STEPS = 300
 
-_LETTERS = re.compile(r"[^\W\d_]+")
-
 
 class ToxicityModel:
     """The log-odds of a passage are ``bias`` plus its cues' weights over the root of its length in words."""
 
     def __init__(self, deobfuscator: Deobfuscator, cue_weights: Mapping[str, float], bias: float):
         self.deobfuscator, self.cue_weights, self.bias = deobfuscator, cue_weights, bias
-        self._word_weights: dict[str, float] = {}
-        self._beginnings = {cue[: STEM_LENGTHS[0]].rstrip() for cue in cue_weights}
+        self._finder = ahocorasick.Automaton()
+        for cue, weight in cue_weights.items():
+            self._finder.add_word(f" {cue}", (weight, not cue.endswith(" ")))
+        self._finder.make_automaton()
 
     def score(self, restored_text: str) -> float:
         """The probability of the worst run of ``PASSAGE_WORDS`` words, or of the whole text if it is shorter."""
-        if len(self._word_weights) > CACHED_TOKENS:
-            self._word_weights.clear()
-        words = _LETTERS.findall(restored_text)
-        for word in set(words).difference(self._word_weights):
-            cues = cues_of(word) if word[: STEM_LENGTHS[0]] in self._beginnings else ()
-            self._word_weights[word] = sum([self.cue_weights.get(cue, 0.0) for cue in cues])
-        running = np.cumsum([0.0, *map(self._word_weights.__getitem__, words)])
-        length = min(len(words), PASSAGE_WORDS)
-        evidence = (running[length:] - running[: len(running) - length]).max() / math.sqrt(length or 1)
-        return float(_logistic(self.bias + evidence))
+        text, word_starts = letters_only(restored_text)
+        matches = self._finder.iter(text) if self.cue_weights else ()
+        found = [(end, weight) for end, (weight, is_stem) in matches if not (is_stem and text[end + 1] == " ")]
+        if not found:
+            return float(_logistic(self.bias))
+        ends, weights = zip(*found)
+        running = np.bincount(np.searchsorted(word_starts, ends), weights, len(word_starts) + 1).cumsum()
+        length = min(len(word_starts), PASSAGE_WORDS)
+        return float(_logistic(self.bias + (running[length:] - running[:-length]).max() / math.sqrt(length)))
 
 
 def fit_toxicity_model(
@@ -96,14 +95,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return unpacked(rows, restored_text=F.col("restored"), score=row_udf(model.score, "double")("restored"))
 
 
-def cues_of(word: str) -> Iterator[str]:
-    """The word, ended by a space, and the stems that are shorter than it."""
-    yield f"{word} "
-    yield from (word[:length] for length in STEM_LENGTHS if length < len(word))
-
-
 def _cue_counts(text: str) -> tuple[Counter[str], int]:
-    words = _LETTERS.findall(text)
+    """The cues of a text, and its number of words. A word's cues are itself with a space, and its shorter stems."""
+    words = letters_only(text)[0].split()
     counts = Counter([f"{word} " for word in words])
     for length in STEM_LENGTHS:
         counts.update([word[:length] for word in words if length < len(word)])
