@@ -106,7 +106,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the counts behind the quality rules, and whether it is kept."""
     figures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     failures = [f"n_{rule}_lines" for rule in LINE_RULES]
-    return assess_documents(read_documents(spark, data_dir)).select("doc_id", *figures, "lost_share", *failures)
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return assess_documents(docs).select("doc_id", *figures, "lost_share", *failures)
 
 
 def shard_placements(spark: SparkSession, data_dir: str) -> DataFrame:
