@@ -21,7 +21,7 @@ from pairsieve.sources.tables import fan_out
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that fail the quality rules, and the documents that the rules reject."""
-    return clean_documents(fan_out(docs, "doc_id"))
+    return clean_documents(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
