@@ -6,6 +6,9 @@ would break them by the order of addition. So an edge carries:
 weight        the value as a double, for people and files
 weight_units  the whole number of 1/UNIT steps in it, which is all of it when only small blocks count
 weight_rest   only where larger blocks count: bytes that sort as the remaining fraction of a step does
+
+Where larger blocks count, the last two need Python and are derived only for edges that must be compared. Until
+then an edge carries the ``TERMS`` of its sum instead: the units of its small blocks, and the other cardinalities.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ LARGEST_NARROW_SIZE = 2**32
 SMALL_BLOCK_SIZE = 16
 UNIT = math.lcm(*(math.comb(size, 2) for size in range(2, SMALL_BLOCK_SIZE + 1)))
 
+TERMS = ["small_units", "large_cardinalities"]
+
 
 def whole_quotient(dividend: Column, divisor: Column) -> Column:
     """Integer division, which stays exact where ``/`` would go through doubles."""
@@ -76,27 +81,21 @@ def with_weight(edges: DataFrame) -> DataFrame:
     return edges.withColumn("weight", F.col("weight_units") / UNIT)
 
 
-def add_reciprocals(edges: DataFrame, cardinalities: str) -> DataFrame:
-    """Add 1/c to ``weight_units`` for each c in an array column, and derive all three weight columns.
+def weight_from_terms(edges: DataFrame) -> DataFrame:
+    """Derive ``weight`` from the ``TERMS``. They are added in a fixed order, so equal terms give equal doubles."""
+    edges = edges.withColumn("large_cardinalities", F.sort_array("large_cardinalities", asc=False))
+    added = F.aggregate("large_cardinalities", F.lit(0.0), lambda total, term: total + 1 / term.cast("double"))
+    return edges.withColumn("weight", F.col("small_units") / UNIT + added)
+
+
+def exact_units(cardinalities: Column) -> Column:
+    """The sum of 1/c over an array, as ``whole`` units and a sortable ``rest``.
 
-    The common denominator outgrows every SQL type, so Python sums each distinct list of a batch once.
-    A plan that uses only ``weight`` never starts Python.
+    The common denominator outgrows every SQL type, so this runs in Python.
     """
 
     @F.arrow_udf("whole bigint, rest binary")
     def in_units(lists: pa.Array) -> pa.Array:
         return exact_sums(lists, UNIT)
 
-    terms = F.sort_array(cardinalities, asc=False)
-    added = F.aggregate(terms, F.lit(0.0), lambda total, cardinality: total + 1 / cardinality.cast("double"))
-    return (
-        edges.withColumn("exact", in_units(F.array_join(terms.cast("array<string>"), ",")))
-        .withColumns(
-            {
-                "weight": F.col("weight_units") / UNIT + added,
-                "weight_units": F.col("weight_units") + F.col("exact.whole"),
-                "weight_rest": F.col("exact.rest"),
-            }
-        )
-        .drop("exact", cardinalities)
-    )
+    return in_units(F.array_join(cardinalities.cast("array<string>"), ","))

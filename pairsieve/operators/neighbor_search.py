@@ -24,7 +24,7 @@ from pairsieve.functions import weights
 from pairsieve.functions.pairs import LINK, PAIR
 from pairsieve.operators.comparisons import block_comparisons, member_pairs, shared_blocks
 from pairsieve.operators.pruning import orient_edges, top_k_neighbors
-from pairsieve.operators.skew import Lookup, first_per_group, hot_keys, salted_join
+from pairsieve.operators.skew import KeySet, Lookup, first_per_group, hot_keys, salted_join
 from pairsieve.operators.weighting import arcs_weights, sum_whole_units
 from pairsieve.session import checkpoint, checkpoint_counted, checkpoint_measured
 from pairsieve.settings import require_choice, require_positive
@@ -69,7 +69,8 @@ def strongest_neighbors(
     if not found["large"]:
         directed = orient_edges(_small_block_edges(weighty), neighborhood)
     elif found["pairs"] <= max(FEW_PAIRS, FEW_PAIRS_PER_POSTING * found["postings"]):
-        directed = orient_edges(arcs_weights(block_comparisons(weighty)), neighborhood)
+        edges = arcs_weights(block_comparisons(weighty))
+        directed = orient_edges(edges.select(*PAIR, *weights.TERMS, "weight"), neighborhood)
     else:
         small_edges = checkpoint(_small_block_edges(weighty.where(is_small)).select(*PAIR, "weight_units"))
         large = checkpoint(weighty.where(~is_small).select("block_id", "entity_id", size, cardinality))
@@ -157,29 +158,34 @@ def _starting_groups(large: DataFrame, bounds: Lookup) -> DataFrame:
 def _search(members: DataFrame, large: DataFrame, hot_entities: DataFrame, k: int) -> DataFrame:
     """Links from each seeker to the members of its groups that can be among its top ``k``.
 
-    Blocks that overlap in very many ways can make splitting costlier than pairing. Once it has taken more
-    rows than the crowded blocks have pairs, those pairs are listed instead.
+    Blocks that overlap in very many ways can make splitting costlier than pairing. So the crowded blocks of each
+    cardinality have their own pairs as a budget for the rows that splitting them takes. Only those that overdraw
+    it have their pairs listed instead; a stop-word block beside them has a budget of its own, and is searched on.
     """
     is_crowded = F.col("seekers") > max(FEW_SEEKERS, k + 1)
-    found, quiet, crowded_blocks, rows_left = [], [], None, 0.0
+    found, quiet, budgets, overdrawn, rows_spent = [], [], None, None, 0
     while True:
         members, member_count = checkpoint_counted(members)
-        rows_left -= member_count
-        if crowded_blocks is not None and rows_left < 0:
-            found.append(_all_links(crowded_blocks))
-            break
-        members, level = checkpoint_measured(
-            _groups_with_seekers(members), crowded_pairs=F.sum(F.when(is_crowded, F.col("group_size") / 2))
-        )
+        if budgets is not None:
+            budgets = budgets.union(members.select("least_cardinality", F.lit(-1.0)))
+            rows_spent += member_count
+        if rows_spent > FEW_PAIRS:
+            balances = budgets.groupBy("least_cardinality").agg(F.sum("amount").alias("balance"))
+            overdrawn = KeySet(balances.where("balance < 0").select("least_cardinality"))
+            if overdrawn.size:
+                members = overdrawn.join(members, "least_cardinality", "entity_id", "left_anti")
+        members, level = checkpoint_measured(_groups_with_seekers(members), crowded=F.count_if(is_crowded))
         quiet.append(members.where(~is_crowded))
-        if not level["crowded_pairs"]:
+        if not level["crowded"]:
             break
         crowded = members.where(is_crowded)
-        if crowded_blocks is None:
-            crowded_blocks, rows_left = crowded, level["crowded_pairs"]
+        if budgets is None:
+            crowded_blocks, budgets = crowded, crowded.selectExpr("least_cardinality", "group_size / 2 AS amount")
         guided = checkpoint(_with_leaders(crowded, large, hot_entities, k))
         found.append(guided.where("seeks").select("entity_id", F.explode("leaders")).toDF(*LINK))
         members = _split_groups(guided, large, hot_entities)
+    if overdrawn and overdrawn.size:
+        found.append(_all_links(overdrawn.select_from(crowded_blocks, "least_cardinality", "entity_id")))
     found.append(_seekers_to_members(reduce(DataFrame.unionByName, quiet)))
     return reduce(DataFrame.unionByName, found)
 
@@ -239,6 +245,6 @@ def _add_large_weights(links: DataFrame, large: DataFrame) -> DataFrame:
     summed = (
         links.unionByName(terms, allowMissingColumns=True)
         .groupBy(LINK)
-        .agg(F.max("weight_units").alias("weight_units"), F.collect_list("cardinality").alias("cardinalities"))
+        .agg(F.max("weight_units").alias("small_units"), F.collect_list("cardinality").alias("large_cardinalities"))
     )
-    return weights.add_reciprocals(summed, "cardinalities")
+    return weights.weight_from_terms(summed)

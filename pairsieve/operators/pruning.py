@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairsieve.functions.pairs import PAIR, each_direction, each_end, ordered_pair
-from pairsieve.functions.weights import SMALL_BLOCK_SIZE, heaviest_first, whole_quotient
+from pairsieve.functions.weights import SMALL_BLOCK_SIZE, TERMS, heaviest_first, whole_quotient
 from pairsieve.operators.blocks import small_blocks
 from pairsieve.operators.skew import Lookup, attach_to_ends, first_per_group
-from pairsieve.operators.weighting import edges_by_weight, edges_within
+from pairsieve.operators.weighting import edges_by_weight, edges_within, with_exact_weight
 from pairsieve.session import checkpoint, checkpoint_measured
 from pairsieve.settings import require_choice, require_positive
 
@@ -26,7 +26,36 @@ def orient_edges(edges: DataFrame, neighborhood: str = "full") -> DataFrame:
 def top_k_neighbors(directed: DataFrame, k: int = 2) -> DataFrame:
     """Cardinality node pruning: each node's ``k`` heaviest edges, ties to the smaller neighbor."""
     require_positive("k", k)
-    return first_per_group(directed, ["node_id"], [*heaviest_first(directed), "neighbor_id"], k)
+    if "weight_units" in directed.columns:
+        return first_per_group(directed, ["node_id"], [*heaviest_first(directed), "neighbor_id"], k)
+    ranked, found = checkpoint_measured(_ranked_by_doubles(directed, k), in_doubt=F.count_if("in_doubt"))
+    neighbors = ranked.where("NOT in_doubt").drop("in_doubt", *TERMS)
+    if not found["in_doubt"]:
+        return neighbors
+    near_ties = with_exact_weight(ranked.where("in_doubt").select(directed.columns))
+    return neighbors.union(top_k_neighbors(near_ties, k).select(neighbors.columns))
+
+
+def _ranked_by_doubles(directed: DataFrame, k: int) -> DataFrame:
+    """Each node's first ``k`` edges by their double ``weight``, which is exact unless the node is ``in_doubt``.
+
+    It is in doubt if two contenders have different terms and yet lie within the rounding error of each other.
+    All its contenders are then returned. Edges with the same terms tie exactly, so every task passes on only
+    ``k`` of them, however many a large block gives a node.
+    """
+    in_order = Window.partitionBy("node_id").orderBy(F.desc("weight"), "neighbor_id")
+    whole_node = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    at_most = F.col("weight") * (1 + (F.max(F.size("large_cardinalities")).over(whole_node) + 4) * 2.0**-50)
+    terms = F.struct(*TERMS)
+    is_close = (F.lag("weight").over(in_order) <= at_most) & (F.lag(terms).over(in_order) != terms)
+    ranked = first_per_group(directed, ["node_id", *TERMS], ["neighbor_id"], k).select(
+        *directed.columns,
+        F.row_number().over(in_order).cast("bigint").alias("rank"),
+        (at_most >= F.coalesce(F.nth_value("weight", k).over(whole_node), F.lit(0.0))).alias("contends"),
+        is_close.alias("is_close"),
+    )
+    contenders = ranked.where("contends").withColumn("in_doubt", F.count_if("is_close").over(whole_node) > 0)
+    return contenders.where(F.col("in_doubt") | (F.col("rank") <= k)).drop("contends", "is_close")
 
 
 def retained_pairs(neighbors: DataFrame) -> DataFrame:

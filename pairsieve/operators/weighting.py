@@ -12,7 +12,7 @@ from pairsieve.operators.blocks import kept_postings, small_blocks
 from pairsieve.operators.comparisons import TILE_SIDE, block_comparisons, member_pairs
 from pairsieve.operators.ordering import with_position
 from pairsieve.operators.skew import Lookup
-from pairsieve.session import checkpoint_counted
+from pairsieve.session import checkpoint, checkpoint_counted
 from pairsieve.settings import require_choice
 
 
@@ -26,7 +26,7 @@ def arcs_weights(comparisons: DataFrame, arithmetic: str = "real") -> DataFrame:
     """Edges weighted by ARCS, the sum of 1/cardinality over the shared blocks, for blocks of any size.
 
     ``shared_count`` counts those blocks. Real arithmetic also gives ``integer_weight``, the weight that
-    integer arithmetic would give.
+    integer arithmetic would give, and the terms from which ``with_exact_weight`` derives an exact order.
     """
     require_choice("arithmetic", arithmetic)
     if arithmetic == "integer":
@@ -34,12 +34,27 @@ def arcs_weights(comparisons: DataFrame, arithmetic: str = "real") -> DataFrame:
     cardinality = F.col("cardinality")
     is_whole = weights.is_whole_units(cardinality)
     edges = comparisons.groupBy(PAIR).agg(
-        F.sum(F.when(is_whole, weights.block_units(cardinality)).otherwise(0)).alias("weight_units"),
-        F.collect_list(F.when(~is_whole, cardinality)).alias("other_cardinalities"),
+        F.sum(F.when(is_whole, weights.block_units(cardinality)).otherwise(0)).alias("small_units"),
+        F.collect_list(F.when(~is_whole, cardinality)).alias("large_cardinalities"),
         F.count("*").alias("shared_count"),
         F.count_if(cardinality == 1).alias("integer_weight"),
     )
-    return weights.add_reciprocals(edges, "other_cardinalities")
+    return weights.weight_from_terms(edges)
+
+
+def with_exact_weight(edges: DataFrame) -> DataFrame:
+    """Replace the terms of each weight, if the edges carry them, by the columns that order it exactly.
+
+    No edge goes to Python, only each distinct list of large cardinalities.
+    """
+    if "large_cardinalities" not in edges.columns:
+        return edges
+    edges = checkpoint(edges)
+    lists = edges.groupBy("large_cardinalities").agg(F.count("*").alias("list_uses"))
+    sums = Lookup(lists.withColumn("exact", weights.exact_units(F.col("large_cardinalities"))), "list_uses")
+    exact = {"weight_units": F.col("small_units") + F.col("exact.whole"), "weight_rest": F.col("exact.rest")}
+    summed = sums.join(edges, "large_cardinalities", edges.columns[1], load="list_uses")
+    return summed.withColumns(exact).drop(*weights.TERMS, "list_uses", "exact")
 
 
 def edges_within(blocks: DataFrame, max_block_size: int, arithmetic: str = "real") -> DataFrame:
@@ -51,19 +66,21 @@ def edges_within(blocks: DataFrame, max_block_size: int, arithmetic: str = "real
 def weigh_bounded(comparisons: DataFrame, max_block_size: int, arithmetic: str = "real") -> DataFrame:
     """ARCS weights by the cheapest exact arithmetic that blocks within a size limit allow."""
     weigh = sum_whole_units if max_block_size <= weights.SMALL_BLOCK_SIZE else arcs_weights
-    return weigh(comparisons, arithmetic)
+    return with_exact_weight(weigh(comparisons, arithmetic))
 
 
 def blocking_graph(assignments: DataFrame, max_block_size: int | None, arithmetic: str = "real") -> DataFrame:
     """The ARCS-weighted edges of the blocks within a size limit, with their ``shared_count``."""
     require_choice("arithmetic", arithmetic)
     if max_block_size is None or max_block_size > TILE_SIDE:
-        return arcs_weights(block_comparisons(kept_postings(assignments, max_block_size)), arithmetic)
+        comparisons = block_comparisons(kept_postings(assignments, max_block_size))
+        return with_exact_weight(arcs_weights(comparisons, arithmetic))
     return edges_within(small_blocks(assignments, max_block_size), max_block_size, arithmetic)
 
 
 def edges_by_weight(edges: DataFrame) -> DataFrame:
     """Edges with their ``sort_position`` from strongest to weakest, ties in pair order."""
+    edges = with_exact_weight(edges)
     return with_position(edges, [*weights.heaviest_first(edges), *PAIR], "sort_position")
 
 

@@ -52,6 +52,7 @@ CASES = {
     "one smaller neighbor": Case(overlapping(2, 160, MIXED_SIZES), 1, "lower"),
     "many neighbors": Case(overlapping(3, 160, MIXED_SIZES), 25),
     "tangled": Case(overlapping(4, 40, [28] * 14)),
+    "tangled beside a stop word": Case({**overlapping(4, 40, [28] * 14), 99: set(range(400))}),
     "copies": Case(numbered(*[range(50)] * 30)),
     "stale": Case(STALE_BLOCKS, 3, stated=STALE),
     "stale in compatibility mode": Case(STALE_BLOCKS, 3, "lower", "integer", STALE),
@@ -72,6 +73,8 @@ def searches(spark):
     def counted(name, function):
         def call(*arguments):
             current.calls[name] += 1
+            if name == "paired":
+                current.calls["largest paired"] = max(rows(arguments[0], "group_size"))[0]
             return function(*arguments)
 
         return call
@@ -106,6 +109,11 @@ def test_tangled_blocks_are_paired_when_splitting_costs_more(searches):
     assert calls["paired"] == 1
 
 
+def test_a_stop_word_block_is_not_paired_with_the_tangled_ones(searches):
+    _, calls = searches["tangled beside a stop word"].result()
+    assert calls["largest paired"] == 28
+
+
 def test_copies_in_many_equal_blocks_need_no_deep_search(searches):
     _, calls = searches["copies"].result()
     assert calls == {"split": 1}
