@@ -15,7 +15,10 @@ from pairsieve.operators.clustering import clusters_from_labels, with_singletons
 from pairsieve.operators.skew import Lookup
 from pairsieve.session import checkpoint, checkpoint_counted, shuffle_width
 
-# Ranges start small, for parallelism, and grow with each pass up to what a task can keep track of.
+# A pass that leaves more than this share of the edges open is held up by chains.
+SLOW_PASS = 0.75
+
+# Ranges start small, for parallelism, and grow with each scan up to what a task can keep track of.
 FIRST_RANGE_EDGES = 25_000
 MAX_RANGE_EDGES = 2_000_000
 
@@ -43,9 +46,10 @@ def _smaller_pairs_first() -> list[Column]:
 def _accept_greedily(edges: DataFrame, priority: Column, claims_both: bool) -> DataFrame:
     """By descending ``priority``, accept each edge unless an accepted one has claimed one of its ends.
 
-    An accepted edge claims ``entity_b``, or both ends. A pass cuts the open edges into ranges of priority and
-    scans them side by side, accepting what is certain; edges at claimed entities then close. The first range
-    is always settled in full, so a long chain of dependent edges goes a range at a time, not an edge at a time.
+    An accepted edge claims ``entity_b``, or both ends. A pass accepts the edges that come first at both their ends,
+    by an aggregate and a join; edges at claimed entities then close. Where that closes few, long chains of
+    dependent edges are left. The next pass then cuts them into ranges of priority and scans these side by side,
+    accepting what is certain. The first range is always settled in full, so a chain goes a range at a time.
     """
 
     def scan(ranges: DataFrame) -> DataFrame:
@@ -56,18 +60,22 @@ def _accept_greedily(edges: DataFrame, priority: Column, claims_both: bool) -> D
     claimed_ends = PAIR if claims_both else PAIR[1:]
     open_edges, open_count = checkpoint_counted(edges)
     accepted = []
-    range_edges = FIRST_RANGE_EDGES
+    range_edges, has_chains = FIRST_RANGE_EDGES, False
     while open_count > range_edges:
-        wanted = min(math.ceil(open_count / range_edges), shuffle_width(edges.sparkSession))
-        range_count = max(wanted, math.ceil(open_count / MAX_RANGE_EDGES))
         first_claims = Lookup(_first_claims(open_edges, priority, claimed_ends), "degree")
         fresh = {f"fresh_{end}": F.coalesce(F.col(f"first_claim_{end}") <= priority, F.lit(True)) for end in "ab"}
         flagged = first_claims.attach_to_ends(open_edges, load="degree").withColumns(fresh)
-        accepted.append(checkpoint(scan(flagged.repartitionByRange(range_count, priority.desc()))))
+        if has_chains:
+            wanted = min(math.ceil(open_count / range_edges), shuffle_width(edges.sparkSession))
+            range_count = max(wanted, math.ceil(open_count / MAX_RANGE_EDGES))
+            accepted.append(checkpoint(scan(flagged.repartitionByRange(range_count, priority.desc()))))
+            range_edges = min(4 * range_edges, MAX_RANGE_EDGES)
+        else:
+            accepted.append(checkpoint(flagged.where("fresh_a AND fresh_b").select(edges.columns)))
 
         claimed = Lookup(accepted[-1].select(F.explode(F.array(*claimed_ends)).alias("entity_id")))
-        open_edges, open_count = checkpoint_counted(claimed.attach_to_ends(open_edges, "left_anti"))
-        range_edges = min(4 * range_edges, MAX_RANGE_EDGES)
+        open_edges, still_open = checkpoint_counted(claimed.attach_to_ends(open_edges, "left_anti"))
+        open_count, has_chains = still_open, has_chains or still_open > SLOW_PASS * open_count
 
     last_range = open_edges.withColumns({"fresh_a": F.lit(True), "fresh_b": F.lit(True)})
     accepted.append(scan(last_range.coalesce(1)))

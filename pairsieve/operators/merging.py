@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pairsieve.functions.pairs import PAIR
 from pairsieve.functions.weights import SMALL_BLOCK_SIZE, block_units, cardinality_of, weighs_at_least
 from pairsieve.operators.blocks import ASSIGNMENT, small_blocks
-from pairsieve.operators.clustering import clusters_from_labels, connected_components
+from pairsieve.operators.clustering import clusters_from_labels, connected_components, with_singletons
 from pairsieve.operators.comparisons import member_pairs
 from pairsieve.operators.skew import KeySet, Lookup, first_per_group
 from pairsieve.operators.weighting import blocking_graph
@@ -22,34 +22,40 @@ def merge_and_reweigh(assignments: DataFrame, max_block_size: int, min_weight: i
     """Merge entities linked by heavy edges, let each group stand for its entities, and repeat to the end.
 
     Merging pools the blocks of a group and shrinks those that held several of its entities, so further edges
-    can become heavy. The graph is built once. Since a weight is a sum over blocks, each pass only adds the
-    changes from the blocks of the groups just absorbed. Returns every entity's final cluster.
+    can become heavy. The memberships and the graph are stored once, and only the map from absorbed entities to
+    their groups changes. Since a weight is a sum over blocks, each pass only adds the changes from the blocks of
+    the groups just absorbed. Returns every entity's final cluster.
     """
     if max_block_size > SMALL_BLOCK_SIZE:
         raise ValueError(f"exact weight changes need blocks with at most {SMALL_BLOCK_SIZE} members")
-    members = checkpoint(assignments.select(ASSIGNMENT)).withColumn("group_id", F.col("entity_id"))
+    members = checkpoint(assignments.select(ASSIGNMENT))
     edges = checkpoint(blocking_graph(members, max_block_size).select(*PAIR, "weight_units"))
     terms = [edges.select(F.struct(*PAIR).alias("pair"), "weight_units")]
+    moved = members.limit(0).selectExpr("entity_id", "entity_id AS group_id")
     while True:
         merged = connected_components(edges.where(weighs_at_least(min_weight)))
         absorbed = Lookup(merged.where("entity_id != cluster_id").select("entity_id", "cluster_id"))
         if not absorbed.size:
-            return clusters_from_labels(members.select("entity_id", F.col("group_id").alias("label")).distinct())
-        regrouped = {"group_before": F.col("group_id"), "group_id": F.coalesce("cluster_id", "group_id")}
-        members = absorbed.join(members, "group_id", "block_id", "left")
-        members = checkpoint(members.withColumns(regrouped).drop("cluster_id"))
+            labels = moved.union(moved.select("group_id", "group_id")).toDF("entity_id", "label").distinct()
+            return with_singletons(clusters_from_labels(labels), members)
+        before = moved.union(absorbed.table.select("entity_id", "entity_id")).toDF("entity_id", "group_before")
+        followed = absorbed.join(before, "group_before", "entity_id", "left")
+        groups = Lookup(followed.selectExpr("entity_id", "group_before", "coalesce(cluster_id, group_before) group_id"))
+        moved = groups.table.drop("group_before")
 
-        changes = Lookup(_weight_changes(members, max_block_size))
+        changes = Lookup(_weight_changes(members, groups, max_block_size))
         terms.append(changes.table)
         of_changed_pairs = changes.join(reduce(DataFrame.union, terms), "pair", "weight_units", "left_semi")
         edges = of_changed_pairs.select("pair.*", "weight_units").groupBy(PAIR).agg(F.sum("weight_units"))
         edges = edges.toDF(*PAIR, "weight_units")
 
 
-def _weight_changes(members: DataFrame, max_block_size: int) -> DataFrame:
+def _weight_changes(members: DataFrame, groups: Lookup, max_block_size: int) -> DataFrame:
     """Per pair of groups, what the regrouped blocks add to its weight now, less what they added before."""
-    regrouped = KeySet(members.where("group_id != group_before").select("block_id"))
-    touched = regrouped.select_from(members, "block_id", "entity_id")
+    just_moved = groups.join(members, "entity_id", "block_id").where("group_id != group_before")
+    touched = KeySet(just_moved.select("block_id")).select_from(members, "block_id", "entity_id")
+    or_itself = {name: F.coalesce(name, "entity_id") for name in ("group_before", "group_id")}
+    touched = groups.join(touched, "entity_id", "block_id", "left").withColumns(or_itself)
     # Entities that still name their group all differ, so one more of them than the limit proves a block too large.
     names_group = F.col("entity_id") == F.col("group_id")
     leading = first_per_group(touched.where(names_group), ["block_id"], ["entity_id"], max_block_size + 1)
