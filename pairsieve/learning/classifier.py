@@ -17,7 +17,7 @@ from pairsieve.operators.pruning import orient_edges
 from pairsieve.operators.skew import first_per_group
 from pairsieve.session import checkpoint_counted
 from pairsieve.settings import require_positive
-from pairsieve.sources.outputs import Output, current_files
+from pairsieve.sources.outputs import Output
 
 
 def is_held_out() -> Column:
@@ -60,13 +60,13 @@ class PairClassifier:
         return self.model.transform(pairs.withColumn("vector", array_to_vector("features"))).drop("vector")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as the next version of the output at ``path``."""
+        """Write the model to ``path``, replacing an earlier one."""
         Output(spark, path).publish(self.model.write())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PairClassifier:
         """The model last saved at ``path``."""
-        return cls(GeneralizedLinearRegressionModel.load(current_files(spark, path)))
+        return cls(GeneralizedLinearRegressionModel.read().session(spark).load(path))
 
 
 def train_and_score(pairs: DataFrame, labelled: DataFrame, model_path: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -82,7 +83,7 @@ def kept_postings(assignments: DataFrame, max_block_size: int | None) -> DataFra
     if max_block_size is None:
         return attach_cardinality(assignments)
     if max_block_size > SMALL_BLOCK_SIZE:
-        return attach_cardinality(assignments).where(F.col("block_size") <= max_block_size)
+        return filter_blocks(attach_cardinality(assignments), math.comb(max_block_size, 2) + 1)
     size = F.size("entity_ids").cast("bigint")
     return small_blocks(assignments, max_block_size).select(
         "block_id",

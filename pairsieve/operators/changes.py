@@ -65,10 +65,16 @@ def affected_entities(after: DataFrame, decided: DataFrame, max_block_size: int)
 
 
 def edges_around(
-    assignments: DataFrame, nodes: KeySet, max_block_size: int, arithmetic: str = "real", neighborhood: str = "full"
+    assignments: DataFrame,
+    nodes: KeySet,
+    max_block_size: int,
+    arithmetic: str = "real",
+    neighborhood: str = "full",
+    by_entity: DataFrame | None = None,
 ) -> DataFrame:
-    """The directed edges of some nodes, weighted from their own blocks only."""
-    own_blocks = KeySet(nodes.select_from(assignments, "entity_id", "block_id").select("block_id"))
+    """The directed edges of some nodes, weighted from their own blocks only, which ``by_entity`` may find faster."""
+    own_rows = nodes.select_from(assignments if by_entity is None else by_entity, "entity_id", "block_id")
+    own_blocks = KeySet(own_rows.select("block_id"))
     edges = blocking_graph(own_blocks.select_from(assignments, "block_id", "entity_id"), max_block_size, arithmetic)
     return nodes.select_from(orient_edges(edges, neighborhood), "node_id", "neighbor_id")
 

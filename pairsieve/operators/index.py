@@ -1,38 +1,20 @@
-"""The nested forms of a collection: entities with their blocks, and blocks of such entities.
-
-By default an entity or a block is one row, however long its list. Both text formats also let it span several
-lines, and ``split_long_lists`` uses that to keep every row short.
-"""
+"""The nested forms of a collection: entities with their blocks, and blocks of such entities."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairsieve.functions.weights import cardinality_of
 from pairsieve.operators.blocks import ASSIGNMENT, block_assignments, drop_singleton_blocks
-from pairsieve.operators.skew import Lookup, hot_keys, salted_join, with_size_above
+from pairsieve.operators.skew import Lookup, hot_keys, salted_join
 from pairsieve.session import checkpoint
 
-# A list of more than LONG_LIST items is split into rows of about PART_LENGTH.
-LONG_LIST = 1000
-PART_LENGTH = 32
-
-
-def _part_of(item: str, list_length: Column) -> Column:
-    """Which row of a list an item goes to; a list that is not long has only one."""
-    parts = F.when(list_length > LONG_LIST, F.ceil(list_length / PART_LENGTH)).otherwise(1)
-    return F.pmod(F.xxhash64(item), parts).alias("part")
 
-
-def entity_index(postings: DataFrame, split_long_lists: bool = False) -> DataFrame:
-    """Each entity with its blocks and their cardinalities, in ascending block order."""
-    keys: list[str | Column] = ["entity_id"]
-    if split_long_lists:
-        postings = with_size_above(postings, "entity_id", "block_id", "block_count", LONG_LIST)
-        keys.append(_part_of("block_id", F.col("block_count")))
+def entity_index(postings: DataFrame) -> DataFrame:
+    """Each entity with all its blocks and their cardinalities, in ascending block order."""
     blocks = F.sort_array(F.collect_list(F.struct("block_id", "cardinality")))
-    return postings.groupBy(*keys).agg(blocks.alias("blocks")).select("entity_id", "blocks")
+    return postings.groupBy("entity_id").agg(blocks.alias("blocks"))
 
 
 def entity_block_ids(assignments: DataFrame) -> DataFrame:
@@ -55,14 +37,15 @@ def surviving_blocks(index: DataFrame) -> DataFrame:
     return stated.withColumn("is_consistent", F.col("cardinality") == cardinality_of(F.col("member_count")))
 
 
-def enrich_blocks(index: DataFrame, split_long_lists: bool = False) -> DataFrame:
-    """Regroup an entity index by block, each member carrying its row of the index."""
-    copies = index.select(F.struct("entity_id", "blocks").alias("member"), F.inline_outer("blocks"))
-    keys: list[str | Column] = ["block_id"]
-    if split_long_lists:
-        keys.append(_part_of("member.entity_id", F.sqrt(2.0 * F.col("cardinality"))))
-    members = F.sort_array(F.collect_list("member")).alias("members")
-    return copies.where("block_id IS NOT NULL").groupBy(*keys).agg(members).select("block_id", "members")
+def enriched_members(index: DataFrame) -> DataFrame:
+    """A row per block and ``member``, which carries its whole row of the index. This needs no shuffle."""
+    copies = index.select(F.inline_outer("blocks"), F.struct("entity_id", "blocks").alias("member"))
+    return copies.where("block_id IS NOT NULL").select("block_id", "member")
+
+
+def enrich_blocks(index: DataFrame) -> DataFrame:
+    """Regroup an entity index by block, each member carrying its whole row of the index."""
+    return enriched_members(index).groupBy("block_id").agg(F.sort_array(F.collect_list("member")).alias("members"))
 
 
 def enriched_assignments(enriched: DataFrame) -> DataFrame:

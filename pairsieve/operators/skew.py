@@ -8,10 +8,11 @@ Salts are hashes of the data, and a task that is run again sends every row the s
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, LongType, StringType, StructType
 
 from pairsieve.functions.pairs import each_end
 from pairsieve.session import checkpoint, checkpoint_measured, shuffle_width
@@ -20,6 +21,7 @@ ROWS_PER_SLICE = 50_000
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_LISTED_KEYS = 1000
 
 
 def hot_keys(counts: DataFrame, key: str, row_count: str = "count") -> DataFrame:
@@ -149,9 +151,15 @@ class KeySet(Lookup):
         super().__init__(keys.distinct())
 
     def select_from(self, rows: DataFrame, key: str, spread_by: str) -> DataFrame:
-        """The rows whose ``key`` is in the set."""
+        """The rows whose ``key`` is in the set. A few ids become a filter, by which a scan skips sorted files."""
+        if self.is_broadcast and self.size <= MAX_LISTED_KEYS and self.table.schema[0].dataType == LongType():
+            return rows.where(f"{key} IN ({self._listed})")
         return self.join(rows, key, spread_by, "left_semi")
 
+    @cached_property
+    def _listed(self) -> str:
+        return ", ".join(f"{value}L" for [value] in self.table.dropna().collect()) or "NULL"
+
 
 def with_size_above(rows: DataFrame, key: str, spread_by: str, name: str, limit: int) -> DataFrame:
     """Like ``with_group_size``, but null for groups of up to ``limit`` rows.

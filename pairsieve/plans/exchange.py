@@ -14,7 +14,7 @@ from pairsieve.operators.pruning import retained_pairs
 from pairsieve.plans.file_stages import quarantine_path
 from pairsieve.session import checkpoint
 from pairsieve.sources import text_files
-from pairsieve.sources.stored_table import write_table
+from pairsieve.sources.outputs import write_table
 
 MEMBERS_PER_LINE = 1000
 

@@ -1,7 +1,7 @@
 """The four stages as jobs from text files to text files.
 
 An input path is a file, a folder, a glob or an earlier stage's output. Malformed input lines go to a table
-under ``<output>/quarantine``; with ``strict`` they fail the stage instead.
+in the output's side folder; with ``strict`` they fail the stage instead.
 """
 
 from __future__ import annotations
@@ -14,41 +14,27 @@ from pairsieve.operators.overlap import overlap_report
 from pairsieve.plans import metablocking
 from pairsieve.settings import STANDARD, Settings
 from pairsieve.sources import text_files
-from pairsieve.sources.outputs import Output
+from pairsieve.sources.outputs import Output, side_folder
 
 
 def quarantine_path(output: str | Output, input_name: str, strict: bool = False) -> str | None:
     """Where a job that writes ``output`` keeps the rejected rows of one input; nowhere if it is strict."""
-    folder = output.path if isinstance(output, Output) else output
+    folder = side_folder(output.path if isinstance(output, Output) else output)
     return None if strict else f"{folder}/quarantine/{input_name}"
 
 
 def filter_stage(
-    spark: SparkSession,
-    input_path: str,
-    output: str | Output,
-    settings: Settings = STANDARD,
-    strict: bool = False,
-    split_long_lists: bool = False,
+    spark: SparkSession, input_path: str, output: str | Output, settings: Settings = STANDARD, strict: bool = False
 ) -> None:
     """Stage 1: block files to entity index files. ``settings.cardinality_below=None`` turns filtering off."""
     blocks = text_files.read_blocks(spark, input_path, quarantine_path(output, "blocks", strict))
-    index = metablocking.block_filtering(block_assignments(blocks), settings, split_long_lists)
-    text_files.write_entity_index(index, output)
-
+    text_files.write_entity_index(metablocking.block_filtering(block_assignments(blocks), settings), output)
 
-def preprocess_stage(
-    spark: SparkSession, input_path: str, output: str | Output, strict: bool = False, split_long_lists: bool = False
-) -> None:
-    """Stage 2: entity index files to enriched block files.
 
-    An entity's lines are merged first. ``split_long_lists`` is for files that stage 1 wrote with the same
-    switch: their lines are taken as they are, and a member carries the line that names the block.
-    """
-    index = text_files.read_entity_index(spark, input_path, quarantine_path(output, "entity_index", strict))
-    if not split_long_lists:
-        index = entity_index(index_postings(index))
-    text_files.write_enriched_blocks(metablocking.comparison_preprocessing(index, split_long_lists), output)
+def preprocess_stage(spark: SparkSession, input_path: str, output: str | Output, strict: bool = False) -> None:
+    """Stage 2: entity index files to enriched block files. An entity's lines are merged first."""
+    lines = text_files.read_entity_index(spark, input_path, quarantine_path(output, "entity_index", strict))
+    text_files.write_enriched_blocks(metablocking.comparison_preprocessing(entity_index(index_postings(lines))), output)
 
 
 def prune_stage(

@@ -16,15 +16,15 @@ from pairsieve.settings import STANDARD, Settings
 NEIGHBOR_COLUMNS = ["node_id", "neighbor_id", "weight", "rank"]
 
 
-def block_filtering(assignments: DataFrame, settings: Settings = STANDARD, split_long_lists: bool = False) -> DataFrame:
+def block_filtering(assignments: DataFrame, settings: Settings = STANDARD) -> DataFrame:
     """Stage 1: the entity index of the blocks that pass the filter. An entity left without blocks vanishes."""
-    return entity_index(kept_postings(assignments, settings.max_block_size), split_long_lists)
+    return entity_index(kept_postings(assignments, settings.max_block_size))
 
 
-def comparison_preprocessing(index: DataFrame, split_long_lists: bool = False) -> DataFrame:
+def comparison_preprocessing(index: DataFrame) -> DataFrame:
     """Stage 2: enriched blocks from an entity index, without the blocks that imply no comparison."""
     comparable = index.withColumn("blocks", F.filter("blocks", lambda item: item["cardinality"] >= 1))
-    return enrich_blocks(comparable, split_long_lists)
+    return enrich_blocks(comparable)
 
 
 def node_pruning(enriched: DataFrame, settings: Settings = STANDARD) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Stages configured through Spark properties, as ``spark-submit --properties-file`` sets them."""
+"""Stages configured through properties, from a file or as ``spark-submit --properties-file`` sets them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import replace
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -12,34 +12,59 @@ from pairsieve.settings import FILTERING_PROPERTY, NEIGHBORS_PROPERTY, STANDARD,
 
 PROPERTY_PREFIX = "spark.myapp."
 
-# The properties that name each stage's input paths and, last, its output path.
+# The properties that name each stage's input paths and, last, its output path; then those of its settings.
 STAGE_PATHS = {
     1: ("input.step1", "output.step1"),
     2: ("input.step2", "output.step2"),
     3: ("input.step3", "output.step3"),
     4: ("input.step1", "output.step3", "output.step4"),
 }
+STAGE_SETTINGS = {1: (FILTERING_PROPERTY,), 2: (), 3: (NEIGHBORS_PROPERTY,), 4: ()}
+
+
+@dataclass(frozen=True)
+class Launch:
+    """One stage with its paths and settings."""
+
+    stage: int
+    paths: tuple[str, ...]
+    settings: Settings
+
+    @classmethod
+    def from_properties(cls, stage: int, properties: Mapping[str, str | None], base: Settings = STANDARD) -> Launch:
+        """Check the stage's own properties, named without the prefix. Others may be missing or unusable."""
+        for name in STAGE_PATHS[stage]:
+            if not properties.get(name):
+                raise SettingsError(f"{PROPERTY_PREFIX}{name} is not set")
+        paths = tuple(properties[name] for name in STAGE_PATHS[stage])
+        return cls(stage, paths, base.with_properties(properties, STAGE_SETTINGS[stage]))
+
+    def run(self, spark: SparkSession, strict: bool = False) -> None:
+        if self.stage == 2:
+            file_stages.preprocess_stage(spark, *self.paths, strict)
+        else:
+            stage = {1: file_stages.filter_stage, 3: file_stages.prune_stage, 4: file_stages.report_stage}[self.stage]
+            stage(spark, *self.paths, self.settings, strict)
+
+
+def read_properties(spark: SparkSession, path: str | None = None) -> dict[str, str]:
+    """The properties that start with ``PROPERTY_PREFIX``, without it: the session's, and over them a file's."""
+    found = dict(spark.conf.getAll)
+    if path:
+        in_file = getattr(spark._jvm, "java.util.Properties")()
+        for [text] in spark.read.text(path, wholetext=True).collect():
+            in_file.load(getattr(spark._jvm, "java.io.StringReader")(text))
+        found.update(in_file)
+    return {name.removeprefix(PROPERTY_PREFIX): found[name] for name in found if name.startswith(PROPERTY_PREFIX)}
 
 
 def run_from_properties(
-    spark: SparkSession, stages: Iterable[int] = tuple(STAGE_PATHS), base: Settings = STANDARD, strict: bool = False
+    spark: SparkSession,
+    properties: Mapping[str, str | None],
+    stages: Iterable[int] = tuple(STAGE_PATHS),
+    base: Settings = STANDARD,
+    strict: bool = False,
 ) -> None:
     """Run ``stages`` in order, after checking every property that they need. ``base`` gives the other settings."""
-
-    def required(name: str) -> str:
-        value = spark.conf.get(PROPERTY_PREFIX + name, None)
-        if not value:
-            raise SettingsError(f"{PROPERTY_PREFIX}{name} is not set")
-        return value
-
-    typed = Settings.from_properties({name: required(name) for name in (FILTERING_PROPERTY, NEIGHBORS_PROPERTY)})
-    settings = replace(base, cardinality_below=typed.cardinality_below, k=typed.k)
-    paths = {stage: [required(name) for name in STAGE_PATHS[stage]] for stage in stages}
-    if 1 in paths:
-        file_stages.filter_stage(spark, *paths[1], settings, strict)
-    if 2 in paths:
-        file_stages.preprocess_stage(spark, *paths[2], strict)
-    if 3 in paths:
-        file_stages.prune_stage(spark, *paths[3], settings, strict)
-    if 4 in paths:
-        file_stages.report_stage(spark, *paths[4], settings, strict)
+    for launch in [Launch.from_properties(stage, properties, base) for stage in sorted(set(stages))]:
+        launch.run(spark, strict)

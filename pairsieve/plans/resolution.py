@@ -15,7 +15,7 @@ from pairsieve.operators.skew import hot_keys, salted_join
 from pairsieve.plans.metablocking import candidate_pairs
 from pairsieve.session import checkpoint
 from pairsieve.settings import WIDE, Settings
-from pairsieve.sources.stored_table import write_table
+from pairsieve.sources.outputs import write_table
 
 
 def token_blocking(profiles: DataFrame, folder: str) -> DataFrame:

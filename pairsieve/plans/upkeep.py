@@ -6,6 +6,7 @@ So a job can be repeated, or run again after a stop at any point, and ends with
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,10 @@ from pairsieve.operators.pruning import top_k_neighbors
 from pairsieve.operators.skew import KeySet
 from pairsieve.operators.weighting import blocking_graph
 from pairsieve.plans.metablocking import NEIGHBOR_COLUMNS, candidate_pairs
-from pairsieve.session import checkpoint, checkpoint_counted, checkpoint_measured
+from pairsieve.plans.runs import run_folder
+from pairsieve.session import checkpoint, checkpoint_counted
 from pairsieve.settings import Settings, SettingsError
+from pairsieve.sources.outputs import Output, write_table
 from pairsieve.sources.stored_table import StoredTable
 
 
@@ -41,11 +44,13 @@ class BlockStore:
         self.table.replace(change_log.as_first_changes(assignments))
 
     def merge(self, changes: DataFrame) -> DataFrame:
-        """Apply raw change rows and quarantine the invalid ones. Returns the log's deciding changes."""
+        """Apply raw change rows and quarantine the invalid ones. Returns what now decides each membership named."""
         self.quarantine.merge(change_log.invalid_changes(changes).distinct())
         decided = checkpoint(change_log.latest_changes(change_log.valid_changes(changes)))
-        contested = self.table.read().where("changed_at IS NOT NULL").join(decided, ASSIGNMENT, "left_semi")
-        self.table.merge(change_log.latest_changes(decided.unionByName(contested)))
+        stored = KeySet(decided.select("block_id")).select_from(self.table.read(), "block_id", "entity_id")
+        contested = stored.where("changed_at IS NOT NULL").join(decided, ASSIGNMENT, "left_semi")
+        decided = checkpoint(change_log.latest_changes(decided.unionByName(contested)))
+        self.table.merge(decided)
         return decided
 
     def members(self) -> DataFrame:
@@ -66,11 +71,14 @@ class NeighborStore:
         """Start over with a full run on ``assignments``."""
         self.table.replace(candidate_pairs(assignments, self.settings))
 
-    def refresh(self, after: DataFrame, decided: DataFrame) -> DataFrame:
-        """Make the table equal a full run on the assignments ``after`` the changes. Returns what differed."""
+    def refresh(self, after: DataFrame, decided: DataFrame, by_entity: DataFrame | None = None) -> DataFrame:
+        """Make the table equal a full run on the assignments ``after`` the changes. Returns what differed.
+
+        ``by_entity`` may give the same assignments from a table that is sorted by entity.
+        """
         settings, limit = self.settings, self.settings.max_block_size
         nodes = KeySet(change_log.affected_entities(after, decided, limit))
-        edges = change_log.edges_around(after, nodes, limit, settings.arithmetic, settings.neighborhood)
+        edges = change_log.edges_around(after, nodes, limit, settings.arithmetic, settings.neighborhood, by_entity)
         fresh = top_k_neighbors(edges, settings.k).select(NEIGHBOR_COLUMNS)
         stored = nodes.select_from(self.table.read(), "node_id", "neighbor_id")
         both = fresh.join(stored.select(*LINK, F.struct("weight", "rank").alias("old")), LINK, "full")
@@ -124,18 +132,44 @@ class ClusterStore:
 
 
 class CandidateStore:
-    """The pairs already handed to the matcher, and beside them the pairs that the last merge added."""
+    """The pairs already handed to the matcher, and for each run a plain Parquet table of the pairs that it added."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
         self.pairs = StoredTable(spark, f"{folder}/pairs", PAIR)
-        self.new_pairs = StoredTable(spark, f"{folder}/new_pairs")
 
     def store(self, pairs: DataFrame) -> None:
         """Start over from ``pairs`` and their weights."""
         self.pairs.replace(pairs.select(*PAIR, "weight"))
 
-    def merge(self, fresh: DataFrame) -> DataFrame:
-        """Make the store hold exactly the ``fresh`` pairs. Returns every pair of either side with its action."""
+    def new_pairs_path(self, run_id: str) -> str:
+        """Where the matcher finds the pairs that a run added. Every merged run has this table, even if it is empty."""
+        return f"{run_folder(self.folder, run_id)}/new_pairs"
+
+    def merge(self, fresh: DataFrame, run_id: str) -> DataFrame:
+        """Make the store hold exactly the ``fresh`` pairs. Returns every pair of either side with its action.
+
+        The actions are stored first. So a stopped run is completed by merging with its id again, and a run that
+        was completed changes nothing when it is replayed, even after later ones.
+        """
+        folder = run_folder(self.folder, run_id)
+        plan = self._written_once(f"{folder}/actions", lambda: self._actions(fresh))
+
+        def pairs_to(*actions: str) -> DataFrame:
+            return plan.where(F.col("merge_action").isin(*actions)).select(*PAIR, F.col("new_weight").alias("weight"))
+
+        def apply() -> DataFrame:
+            if not pairs_to("insert", "update", "delete").isEmpty():
+                self.pairs.merge(pairs_to("insert", "update"), pairs_to("delete"))
+            return plan.groupBy("merge_action").count()
+
+        # The new pairs go first: if a stopped run is never completed, the next one offers them again.
+        self._written_once(self.new_pairs_path(run_id), lambda: pairs_to("insert"))
+        self._written_once(f"{folder}/applied", apply)
+        return plan
+
+    def _actions(self, fresh: DataFrame) -> DataFrame:
         stored = self.pairs.read().withColumnRenamed("weight", "old_weight")
         both = stored.join(fresh.select(*PAIR, F.col("weight").alias("new_weight")), PAIR, "full")
         action = (
@@ -144,15 +178,7 @@ class CandidateStore:
             .when(F.col("old_weight") != F.col("new_weight"), "update")
             .otherwise("keep")
         )
-        plan, found = checkpoint_measured(
-            both.withColumn("merge_action", action), differing=F.count_if(F.col("merge_action") != "keep")
-        )
+        return both.withColumn("merge_action", action)
 
-        def pairs_to(*actions: str) -> DataFrame:
-            return plan.where(F.col("merge_action").isin(*actions)).select(*PAIR, F.col("new_weight").alias("weight"))
-
-        if found["differing"]:
-            # The new pairs go first: after a stop between the two writes they are offered again, not lost.
-            self.new_pairs.replace(pairs_to("insert"))
-            self.pairs.merge(pairs_to("insert", "update"), pairs_to("delete"))
-        return plan
+    def _written_once(self, path: str, step: Callable[[], DataFrame]) -> DataFrame:
+        return self.spark.read.parquet(path) if Output(self.spark, path).current() else write_table(step(), path)

@@ -20,7 +20,7 @@ from pairsieve.queries import inputs
 from pairsieve.queries import sql_parts as sql
 from pairsieve.session import checkpoint, scratch_folder
 from pairsieve.settings import STANDARD, UNFILTERED, WIDE
-from pairsieve.sources.stored_table import write_table
+from pairsieve.sources.outputs import write_table
 from pairsieve.sources.tables import fan_out, read_table
 
 _WIDE_RUN = (sql.LIVE_BLOCKS, sql.pruned(10))

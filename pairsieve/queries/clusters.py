@@ -16,7 +16,7 @@ from pairsieve.queries import inputs
 from pairsieve.queries import sql_parts as sql
 from pairsieve.session import scratch_folder
 from pairsieve.settings import WIDE
-from pairsieve.sources.stored_table import write_table
+from pairsieve.sources.outputs import write_table
 
 
 def candidate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsieve.functions import line_formats
-from pairsieve.operators import blocks, diagnostics, index, overlap, redundancy
+from pairsieve.operators import attributes, balancing, blocks, diagnostics, index, overlap, redundancy
 from pairsieve.plans import resolution
 from pairsieve.queries import inputs
 from pairsieve.queries import sql_parts as sql
 from pairsieve.session import checkpoint, scratch_folder
 from pairsieve.settings import STANDARD
+from pairsieve.sources.outputs import write_table
 
 _POSTING = ["block_id", "entity_id", "cardinality"]
 _SELECT_POSTINGS = "SELECT block_id, entity_id, cardinality FROM postings"
@@ -53,7 +54,7 @@ ATTACH_CARDINALITY_SQL = sql.statement(sql.LIVE_BLOCKS, sql.postings(), _SELECT_
 
 def filter_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the live postings that pass the standard filter."""
-    return blocks.filter_blocks(attach_cardinality(spark, data_dir), STANDARD.cardinality_below)
+    return blocks.kept_postings(inputs.live_blocks(spark, data_dir), STANDARD.max_block_size).select(_POSTING)
 
 
 FILTER_BLOCKS_SQL = sql.statement(sql.LIVE_BLOCKS, sql.postings(2), _SELECT_POSTINGS)
@@ -69,8 +70,8 @@ DROP_SINGLETON_BLOCKS_SQL = sql.statement(sql.LIVE_BLOCKS, sql.postings(), f"{_S
 
 def enrich_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regroup entity index files by block, singletons included, and list the blocks that each member carries."""
-    enriched = index.enrich_blocks(index.entity_index(index.index_postings(inputs.filed_index(spark, data_dir))))
-    members = enriched.select("block_id", F.inline("members"))
+    entities = index.entity_index(index.index_postings(inputs.filed_index(spark, data_dir)))
+    members = index.enriched_members(entities).select("block_id", "member.*")
     return members.select("block_id", "entity_id", line_formats.id_list(F.col("blocks.block_id")).alias("block_ids"))
 
 
@@ -213,3 +214,14 @@ TOKEN_BLOCKING_SQL = sql.statement(
     """SELECT *, dense_rank() OVER (ORDER BY token) AS block_id
        FROM (SELECT block_id AS token, entity_id, block_size FROM postings WHERE block_size > 1)""",
 )
+
+
+def align_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the differently named attributes of the sources that hold the same kind of values."""
+    groups = attributes.attribute_groups(inputs.profiles(spark, data_dir))
+    return write_table(groups, scratch_folder(spark, "attributes"))
+
+
+def balanced_work_packages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share all comparisons of the unfiltered live blocks out among 64 matchers, cutting blocks where needed."""
+    return write_table(balancing.work_packages(inputs.live_blocks(spark, data_dir)), scratch_folder(spark, "packages"))

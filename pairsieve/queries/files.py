@@ -68,7 +68,7 @@ READ_NEIGHBORS_SQL = sql.statement(sql.CHOICES, "SELECT node_id, neighbor_id, we
 def write_entity_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the filed blocks of up to ten members as entity index files, and read their items back."""
     output = scratch_folder(spark, "entity_index")
-    entities = metablocking.block_filtering(inputs.filed_blocks(spark, data_dir), WIDE, split_long_lists=True)
+    entities = metablocking.block_filtering(inputs.filed_blocks(spark, data_dir), WIDE)
     text_files.write_entity_index(entities, output)
     return text_files.read_entity_index(spark, output).select("entity_id", F.inline_outer("blocks"))
 

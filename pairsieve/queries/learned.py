@@ -14,7 +14,7 @@ from pairsieve.operators.pruning import retained_pairs
 from pairsieve.queries import inputs
 from pairsieve.session import scratch_folder
 from pairsieve.settings import WIDE
-from pairsieve.sources.stored_table import write_table
+from pairsieve.sources.outputs import write_table
 
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,7 @@ def upsert_candidate_store(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = parse_neighbors(read_table(spark, data_dir, "neighbor_lines"), quarantine_path(folder, "neighbors"))
     store = CandidateStore(spark, folder)
     store.store(retained_pairs(earlier))
-    return store.merge(retained_pairs(candidate_pairs(inputs.filed_blocks(spark, data_dir))))
+    return store.merge(retained_pairs(candidate_pairs(inputs.filed_blocks(spark, data_dir))), run_id="standard")
 
 
 UPSERT_CANDIDATE_STORE_SQL = sql.statement(

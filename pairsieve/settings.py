@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 
 STANDARD_BOUND = 3
@@ -75,16 +75,25 @@ class Settings:
         """These settings with a filter that keeps the blocks of up to ``size`` members."""
         return replace(self, cardinality_below=math.comb(size, 2) + 1)
 
+    def with_properties(self, properties: Mapping[str, str | None], names: Collection[str]) -> Settings:
+        """These settings with the named properties as they were typed. Nothing is trimmed or guessed."""
+        changes = {}
+        if FILTERING_PROPERTY in names:
+            typed = properties.get(FILTERING_PROPERTY)
+            if typed is None or typed.lower() not in ("true", "false"):
+                raise SettingsError(f"{FILTERING_PROPERTY} must be true or false, got {typed!r}")
+            changes["cardinality_below"] = STANDARD_BOUND if typed.lower() == "true" else None
+        if NEIGHBORS_PROPERTY in names:
+            typed = properties.get(NEIGHBORS_PROPERTY)
+            if typed is None or not re.fullmatch("[0-9]{1,9}", typed) or int(typed) == 0:
+                raise SettingsError(f"{NEIGHBORS_PROPERTY} must be a positive number of 1 to 9 digits, got {typed!r}")
+            changes["k"] = int(typed)
+        return replace(self, **changes)
+
     @classmethod
     def from_properties(cls, properties: Mapping[str, str | None]) -> Settings:
-        """Settings from a run's properties as they were typed. Nothing is trimmed or guessed."""
-        filtering = properties.get(FILTERING_PROPERTY)
-        if filtering is None or filtering.lower() not in ("true", "false"):
-            raise SettingsError(f"{FILTERING_PROPERTY} must be true or false, got {filtering!r}")
-        neighbors = properties.get(NEIGHBORS_PROPERTY)
-        if neighbors is None or not re.fullmatch("[0-9]{1,9}", neighbors) or int(neighbors) == 0:
-            raise SettingsError(f"{NEIGHBORS_PROPERTY} must be a positive number of 1 to 9 digits, got {neighbors!r}")
-        return cls(cardinality_below=STANDARD_BOUND if filtering.lower() == "true" else None, k=int(neighbors))
+        """The settings of a whole run, which needs both properties."""
+        return cls().with_properties(properties, (FILTERING_PROPERTY, NEIGHBORS_PROPERTY))
 
 
 STANDARD = Settings()

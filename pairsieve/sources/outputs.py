@@ -1,4 +1,4 @@
-"""Output folders that are replaced in one step and never seen half written."""
+"""Output folders that any tool can read, that are replaced as a whole and never seen half written."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.ml.util import MLWriter
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 FINISHED_MARKER = "_FINISHED"
 _VERSION_NAME = re.compile(r"v([0-9]{6,})(?:-(.+))?")
@@ -20,16 +20,67 @@ class Version:
     path: str
 
 
+@dataclass(frozen=True)
+class Versions:
+    """A folder of numbered versions on any Hadoop file system. It has one writer at a time.
+
+    Each write goes to a new subfolder and ends by setting a marker there, which holds the version's name.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def write(
+        self,
+        writer: DataFrameWriter | MLWriter,
+        label: str = "",
+        audit: Callable[[str], None] | None = None,
+        after: int = 0,
+    ) -> Version:
+        """Save through ``writer`` as the next version, whose number is above ``after`` too."""
+        number = max([after, *(version.number for version in self.started())]) + 1
+        name = f"v{number:06d}" + (f"-{label}" if label else "")
+        version = self.named(name)
+        writer.save(version.path)
+        if audit:
+            audit(version.path)
+        file_system, marker = _locate(self.spark, f"{version.path}/{FINISHED_MARKER}")
+        stream = file_system.create(marker, False)
+        stream.writeUTF(name)
+        stream.close()
+        return version
+
+    def named(self, name: str) -> Version:
+        number, label = _VERSION_NAME.fullmatch(name).groups("")
+        return Version(int(number), label, f"{self.folder}/{name}")
+
+    def started(self) -> list[Version]:
+        """All versions, finished or not, newest first."""
+        file_system, folder = _locate(self.spark, self.folder)
+        entries = file_system.listStatus(folder) if file_system.isDirectory(folder) else ()
+        names = filter(_VERSION_NAME.fullmatch, (entry.getPath().getName() for entry in entries))
+        return sorted(map(self.named, names), reverse=True)
+
+    def finished(self) -> Iterator[Version]:
+        """The finished versions, newest first."""
+        for version in self.started():
+            file_system, marker = _locate(self.spark, f"{version.path}/{FINISHED_MARKER}")
+            if file_system.exists(marker):
+                yield version
+
+
 @dataclass(frozen=True)
 class Output:
-    """A folder of numbered versions on any Hadoop file system; the newest finished one is its content.
+    """A folder that holds exactly the files of the last finished write, for any reader.
 
-    Each write goes to a new subfolder and ends by setting a marker there. A stopped write therefore leaves
-    the earlier content readable, and nothing is ever deleted. An output has one writer at a time.
+    A write goes to a new version in the ``side_folder``. Once it is finished, the earlier content moves there and
+    the new version takes its place, each by renaming one folder. So a stopped write leaves the earlier content, or
+    for an instant no folder, but never a part. Nothing is deleted, and a path that holds anything but an earlier
+    output is refused.
 
     Attributes:
         label: Added to the names of the versions written through this object.
-        audit: Called with a version's path before it is marked as finished; raising rejects the version.
+        audit: Called with a version's path before it counts as finished; raising rejects the version.
     """
 
     spark: SparkSession
@@ -37,52 +88,64 @@ class Output:
     label: str = ""
     audit: Callable[[str], None] | None = None
 
-    def publish(self, writer: DataFrameWriter | MLWriter) -> str:
-        """Save through ``writer`` as the next version and return its path."""
-        number = max((version.number for version in self.started()), default=0) + 1
-        path = f"{self.path}/v{number:06d}" + (f"-{self.label}" if self.label else "")
-        writer.save(path)
-        if self.audit:
-            self.audit(path)
-        file_system, marker = self._locate(f"{path}/{FINISHED_MARKER}")
-        file_system.create(marker, False).close()
-        return path
+    def publish(self, writer: DataFrameWriter | MLWriter) -> None:
+        """Save through ``writer`` as the new content."""
+        file_system, folder = _locate(self.spark, self.path)
+        current, is_taken = self.current(), file_system.exists(folder)
+        if is_taken and not current and len(file_system.listStatus(folder)):
+            raise FileExistsError(f"{self.path} holds files that are no earlier output; choose another path")
+        version = self._versions.write(writer, self.label, self.audit, after=current.number if current else 0)
+        if is_taken:
+            self._rename(self.path, current.path if current else f"{self._versions.folder}/before-{version.number}")
+        self._rename(version.path, self.path)
+
+    def current(self) -> Version | None:
+        """The version that the folder holds, if any. Its ``path`` is where it will be kept once it is replaced."""
+        file_system, marker = _locate(self.spark, f"{self.path}/{FINISHED_MARKER}")
+        if not file_system.exists(marker):
+            return None
+        stream = file_system.open(marker)
+        try:
+            return self._versions.named(stream.readUTF())
+        finally:
+            stream.close()
 
     def started(self) -> list[Version]:
-        """All versions, finished or not, newest first."""
-        file_system, folder = self._locate(self.path)
-        if not file_system.isDirectory(folder):
-            return []
-        _, pattern = self._locate(f"{self.path}/v[0-9]*")
-        names = (_VERSION_NAME.fullmatch(entry.getPath().getName()) for entry in file_system.globStatus(pattern))
-        versions = (Version(int(name[1]), name[2] or "", f"{self.path}/{name[0]}") for name in names if name)
-        return sorted(versions, reverse=True)
+        """The current version and all replaced or unfinished ones, newest first."""
+        return sorted(filter(None, [self.current(), *self._versions.started()]), reverse=True)
 
-    def finished(self) -> Iterator[Version]:
-        """The finished versions, newest first."""
-        for version in self.started():
-            file_system, marker = self._locate(f"{version.path}/{FINISHED_MARKER}")
-            if file_system.exists(marker):
-                yield version
+    @property
+    def _versions(self) -> Versions:
+        return Versions(self.spark, side_folder(self.path))
+
+    def _rename(self, old: str, new: str) -> None:
+        (file_system, source), (_, target) = _locate(self.spark, old), _locate(self.spark, new)
+        if file_system.exists(target) or not file_system.rename(source, target):
+            raise OSError(f"cannot rename {old} to {new}")
 
-    def latest(self) -> Version | None:
-        """The newest finished version, if there is one."""
-        return next(self.finished(), None)
 
-    def _locate(self, path: str):
-        location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+def side_folder(path: str) -> str:
+    """Where an output keeps its other versions and rejected input: ``out/index`` has ``out/_index.side``."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}_{name}.side"
 
 
 def as_output(spark: SparkSession, target: str | Output) -> Output:
     return target if isinstance(target, Output) else Output(spark, target)
 
 
-def current_files(spark: SparkSession, path: str) -> str:
-    """The path to read: an output's newest finished version, or any other file, folder or glob as it is."""
-    output = Output(spark, path)
-    if latest := output.latest():
-        return latest.path
-    if output.started():
-        raise FileNotFoundError(f"{path} holds no finished version")
-    return path
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet table at ``path`` with ``rows``, and return them as stored."""
+    Output(rows.sparkSession, path).publish(rows.write.format("parquet"))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def remove_version(spark: SparkSession, version: Version) -> None:
+    """Delete a version that ``Versions.write`` returned."""
+    file_system, folder = _locate(spark, version.path)
+    file_system.delete(folder, True)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

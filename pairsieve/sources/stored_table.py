@@ -1,4 +1,4 @@
-"""Parquet tables that can be replaced or merged into."""
+"""Parquet tables that take merges by key. ``outputs.write_table`` hands their rows to other tools."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pairsieve.sources.outputs import Output, Version
+from pairsieve.settings import require_positive
+from pairsieve.sources.outputs import Version, Versions, remove_version
 
 SNAPSHOT = "snapshot"
 MERGE = "merge"
@@ -17,25 +18,39 @@ MERGES_PER_SNAPSHOT = 8
 
 
 class StoredTable:
-    """A snapshot plus the merges made since, kept as versions of one output.
+    """A snapshot plus the merges made since, kept as numbered versions.
 
     A merge writes only the keys that it changes and replaces all their rows, so repeating it changes
-    nothing. After a few merges the table is written as a new snapshot, which keeps reading cheap.
+    nothing. After a few merges the table is written as a new snapshot, which keeps reading cheap. A snapshot
+    is sorted by key, so a reader that wants a few keys skips most of its files.
+
+    Versions older than the last ``keep_snapshots`` snapshots are deleted, but only those that this very object
+    wrote. ``None`` keeps all.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), keep_snapshots: int | None = 2):
+        if keep_snapshots is not None:
+            require_positive("keep_snapshots", keep_snapshots)
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self.keep_snapshots = keep_snapshots
+        self._versions = Versions(spark, path)
+        self._written: list[Version] = []
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
-        return Output(self.spark, self.path).latest() is not None
+        return any(self._versions.finished())
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        Output(self.spark, self.path, SNAPSHOT).publish(rows.write.format("parquet"))
+        laid_out = rows.orderBy(*self.key) if self.key else rows
+        self._written.append(self._versions.write(laid_out.write.format("parquet"), SNAPSHOT))
         self._schema = rows.schema
+        if self.keep_snapshots:
+            oldest_kept = [version for version in self._written if version.label == SNAPSHOT][-self.keep_snapshots :][0]
+            while self._written[0] < oldest_kept:
+                remove_version(self.spark, self._written.pop(0))
 
     def merge(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
         """Make ``rows`` the rows of their keys, and remove the other keys that ``delete`` names."""
@@ -48,13 +63,13 @@ class StoredTable:
         if delete is not None:
             removals = delete.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        Output(self.spark, self.path, MERGE).publish(changes.write.format("parquet"))
+        self._written.append(self._versions.write(changes.write.format("parquet"), MERGE))
         _, merges = self._versions_in_use()
         if len(merges) >= MERGES_PER_SNAPSHOT:
             self.replace(self.read())
 
     def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not affect the returned DataFrame."""
+        """The rows as they are now. Later writes do not affect them for as long as their snapshot is kept."""
         snapshot, merges = self._versions_in_use()
         self._schema = self._schema or self.spark.read.parquet(snapshot.path).schema
         stored = self.spark.read.schema(self._schema).parquet(snapshot.path)
@@ -73,15 +88,8 @@ class StoredTable:
 
     def _versions_in_use(self) -> tuple[Version, list[Version]]:
         merges = []
-        for version in Output(self.spark, self.path).finished():
+        for version in self._versions.finished():
             if version.label == SNAPSHOT:
                 return version, merges
             merges.append(version)
         raise FileNotFoundError(f"{self.path} holds no finished table")
-
-
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``rows``, and return them as stored."""
-    table = StoredTable(rows.sparkSession, path)
-    table.replace(rows)
-    return table.read()

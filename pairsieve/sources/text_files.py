@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from pairsieve.functions import line_formats
 from pairsieve.functions.line_formats import LineFormat
-from pairsieve.sources.outputs import Output, as_output, current_files
-from pairsieve.sources.stored_table import StoredTable
+from pairsieve.sources.outputs import Output, as_output, write_table
 from pairsieve.sources.tables import BYTES_PER_BATCH
 
 # The five lines of a report file, in order, with the type of each number.
@@ -30,8 +29,8 @@ def _named_lines(text: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, line_text`` for every line of a file, a folder or an output."""
-    return _named_lines(spark.read.text(current_files(spark, path)))
+    """``file_name, line_text`` for every line of a file, a folder or a glob."""
+    return _named_lines(spark.read.text(path))
 
 
 def stream_lines(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
@@ -53,7 +52,7 @@ def well_formed_rows(lines: DataFrame, line_format: LineFormat) -> DataFrame:
 def parse_lines(lines: DataFrame, line_format: LineFormat, quarantine: str | None = None) -> DataFrame:
     """Like ``well_formed_rows``, but a malformed line is quarantined or else fails the read."""
     if quarantine is not None:
-        StoredTable(lines.sparkSession, quarantine).replace(malformed_lines(lines, line_format))
+        write_table(malformed_lines(lines, line_format), quarantine)
         return well_formed_rows(lines, line_format)
     line = F.col("line_text")
     place = F.concat_ws(", line ", *(name for name in ("file_name", "line_id") if name in lines.columns))
@@ -96,11 +95,13 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     for place, (name, kind) in enumerate(REPORT_LINES.items()):
         text = F.nullif(lines[place], F.lit("NaN"))
         numbers.append((text.cast("decimal(20,0)") if kind == "bigint" else text).cast(kind).alias(name))
-    return spark.read.text(current_files(spark, path), wholetext=True).select(numbers)
+    return spark.read.text(path, wholetext=True).select(numbers)
 
 
 def _write_lines(lines: DataFrame, target: str | Output) -> str:
-    return as_output(lines.sparkSession, target).publish(lines.toDF("value").write.format("text"))
+    output = as_output(lines.sparkSession, target)
+    output.publish(lines.toDF("value").write.format("text"))
+    return output.path
 
 
 def write_blocks(blocks: DataFrame, target: str | Output) -> None:

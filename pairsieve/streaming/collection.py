@@ -17,6 +17,8 @@ from pairsieve.settings import STANDARD, Settings
 from pairsieve.sources.stored_table import StoredTable
 from pairsieve.streaming.job import StreamJob, open_table
 
+_BY_ENTITY = ["entity_id", "block_id"]
+
 
 def track_entity_index(initial: DataFrame, changes: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
     """Keep each entity's ``block_ids`` current. An entity that leaves its last block is deleted.
@@ -44,17 +46,23 @@ def track_entity_index(initial: DataFrame, changes: DataFrame, folder: str, inte
 def track_neighbors(
     initial: DataFrame, changes: DataFrame, folder: str, settings: Settings = STANDARD, interval: str | None = None
 ) -> StreamJob:
-    """Keep every entity's best neighbors current, ranking again only around the blocks that a batch changes."""
+    """Keep every entity's best neighbors current, ranking again only around the blocks that a batch changes.
+
+    The memberships are stored sorted by block and again by entity, so a small batch reads little of either.
+    """
     spark = initial.sparkSession
     blocks = BlockStore(spark, f"{folder}/memberships")
+    by_entity = StoredTable(spark, f"{folder}/memberships_by_entity", _BY_ENTITY)
     neighbors = NeighborStore(spark, f"{folder}/neighbors", settings)
     if not neighbors.table.exists():
         blocks.store(initial)
+        by_entity.replace(blocks.members().select(ASSIGNMENT))
         neighbors.store(blocks.members().select(ASSIGNMENT))
 
     def merge(batch: DataFrame) -> None:
         decided = blocks.merge(batch)
-        neighbors.refresh(blocks.members().select(ASSIGNMENT), decided)
+        by_entity.merge(decided.where("is_member").select(ASSIGNMENT), delete=decided.where("NOT is_member"))
+        neighbors.refresh(blocks.members().select(ASSIGNMENT), decided, by_entity.read())
 
     return StreamJob(neighbors.table, folder, interval).for_each_batch(changes, merge)
 
@@ -63,25 +71,33 @@ def track_overlap_index(initial: DataFrame, changes: DataFrame, folder: str, int
     """Keep the overlap index at the end of each day with a change, restating past days for late changes.
 
     The stream's state holds the deciding change per block, entity and day. A batch replays the days of the
-    entities that it touches, and the report adds up what each entity gains and loses per day.
+    entities that it touches, and adds to the daily totals what their gains and losses have changed by. The
+    totals are summed from all stored gains only when the job starts.
     """
     spark = initial.sparkSession
     schema = "change_day date, num_entities bigint, assignments bigint, overlap_index double"
     report = open_table(spark, f"{folder}/report", ["change_day"], schema)
-    history = StoredTable(spark, f"{folder}/history", [*ASSIGNMENT, "change_day"])
-    gains = StoredTable(spark, f"{folder}/daily_gains", ["entity_id"])
-    start = StoredTable(spark, f"{folder}/start")
+    history = StoredTable(spark, f"{folder}/history", [*_BY_ENTITY, "change_day"])
+    schema = "entity_id bigint, change_day date, blocks_gained bigint, arrived int"
+    gains = open_table(spark, f"{folder}/daily_gains", ["entity_id"], schema)
+    members, start = StoredTable(spark, f"{folder}/initial", _BY_ENTITY), StoredTable(spark, f"{folder}/start")
     if not start.exists():
-        start.replace(input_overlap(initial))
-    at_start = start.read().first()
+        members.replace(initial)
+        start.replace(input_overlap(members.read()))
+    at_start, totals = start.read().first(), _daily_totals(gains.read())
 
     def merge(decided: DataFrame) -> None:
+        nonlocal totals
         decided = checkpoint(decided.select(*ASSIGNMENT, "change_day", "is_member"))
         history.merge(decided)
         touched = KeySet(decided.select("entity_id"))
-        own_start = touched.select_from(initial, "entity_id", "block_id")
-        gains.merge(_daily_gains(own_start, touched.select_from(history.read(), "entity_id", "block_id")))
-        report.replace(_daily_report(gains.read(), at_start))
+        own_start, own_history = (touched.select_from(t.read(), "entity_id", "block_id") for t in (members, history))
+        new = checkpoint(_daily_gains(own_start, own_history))
+        old = touched.select_from(gains.read(), "entity_id", "change_day")
+        taken_back = old.selectExpr("change_day", "-blocks_gained", "-arrived")
+        totals = _daily_totals(totals.union(new.drop("entity_id")).union(taken_back))
+        gains.merge(new)
+        report.replace(_daily_report(totals, at_start))
 
     daily = latest_changes(valid_changes(changes), F.col("changed_at").cast("date").alias("change_day"))
     return StreamJob(report, folder, interval).for_each_batch(daily, merge)
@@ -104,10 +120,14 @@ def _daily_gains(initial: DataFrame, history: DataFrame) -> DataFrame:
     return counted.select("entity_id", "change_day", "blocks_gained", arrived.alias("arrived"))
 
 
-def _daily_report(gains: DataFrame, at_start: Row) -> DataFrame:
+def _daily_totals(gains: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("blocks_gained", "arrived"))
+    return checkpoint(gains.groupBy("change_day").agg(*sums))
+
+
+def _daily_report(days: DataFrame, at_start: Row) -> DataFrame:
     """The counts at the start plus all gains up to each day."""
-    days = gains.groupBy("change_day").agg(F.sum("blocks_gained").alias("blocks"), F.sum("arrived").alias("arrived"))
-    totals = with_running_totals(days, ["change_day"], blocks=F.col("blocks"), arrived=F.col("arrived")).select(
+    totals = with_running_totals(days, ["change_day"], blocks=F.col("blocks_gained"), arrived=F.col("arrived")).select(
         "change_day",
         (F.col("arrived") + at_start["num_entities"]).alias("num_entities"),
         (F.col("blocks") + at_start["input_assignments"]).alias("assignments"),

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from pairsieve.functions import weights
-from pairsieve.operators import clustering, comparisons, greedy, index, neighbor_search, redundancy, skew
+from pairsieve.operators import clustering, comparisons, greedy, neighbor_search, redundancy, skew
 from pairsieve.sources.tables import SCHEMAS, small_table
 from pairsieve.sources.text_files import read_lines
 
@@ -23,7 +23,6 @@ LOW_LIMITS = {
     comparisons: {"TILE_SIDE": 7},
     clustering: {"LINKS_PER_TASK": 20},
     greedy: {"FIRST_RANGE_EDGES": 10},
-    index: {"LONG_LIST": 12, "PART_LENGTH": 4},
     neighbor_search: {"FEW_SEEKERS": 8, "FEW_PAIRS": 0, "FEW_PAIRS_PER_POSTING": 0},
     redundancy: {"PAIRED_BLOCK_SIZE": 6, "LONGEST_SIGNATURE": 2},
 }

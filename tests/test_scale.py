@@ -11,12 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairsieve import STANDARD, WIDE, candidate_pairs
-from pairsieve.operators import index, ordering, skew
+from pairsieve.operators import ordering, pruning, skew
 from pairsieve.operators.blocks import attach_cardinality, with_block_size
 from pairsieve.operators.comparisons import block_comparisons, shared_blocks
-from pairsieve.operators.weighting import blocking_graph
-from pairsieve.queries import candidates, inputs
-from pairsieve.sources.tables import fan_out
+from pairsieve.operators.weighting import arcs_weights
+from pairsieve.queries import candidates, collection, inputs
+from pairsieve.sources.tables import fan_out, small_table
 from tests.helpers import assignments_of, rows, spark_settings
 
 AS_ON_A_CLUSTER = {
@@ -61,9 +61,24 @@ def test_oversized_blocks_are_cut_short_before_the_shuffle(spark, empty_dir, cap
     assert re.search(r"WindowGroupLimit \[block_id.* 11, Partial", plan)
 
 
-def test_weights_need_python_only_to_be_ordered(spark, empty_dir, capsys):
-    edges = blocking_graph(inputs.live_blocks(spark, empty_dir), None)
-    assert "Python" not in plan_of(edges.select("weight"), capsys)
+def test_the_weighted_graph_needs_no_python(spark, empty_dir, capsys):
+    edges = arcs_weights(block_comparisons(attach_cardinality(inputs.live_blocks(spark, empty_dir))))
+    assert "Python" not in plan_of(edges, capsys)
+
+
+def test_only_near_ties_are_compared_in_python(spark, monkeypatch):
+    compared, exact = [], pruning.with_exact_weight
+    monkeypatch.setattr(pruning, "with_exact_weight", lambda edges: compared.extend(rows(edges)) or exact(edges))
+    terms = [(1, 8, 17), (2, 8, 17), (2, 8, 10**18), (3, 8, 19), (1, 9, 19), (2, 9, 17), (3, 9, 17)]
+    edges = arcs_weights(small_table(spark, terms, "entity_a bigint, entity_b bigint, cardinality bigint"))
+    found = pruning.top_k_neighbors(pruning.orient_edges(edges, "lower"), 1)
+    assert rows(found, "node_id", "neighbor_id") == [(8, 2), (9, 2)]
+    assert [edge[:2] for edge in compared] == [(8, 1), (8, 2)]
+
+
+def test_filtering_needs_no_join_and_enriching_no_gathered_block(spark, empty_dir, capsys):
+    assert "Join" not in plan_of(collection.filter_blocks(spark, empty_dir), capsys)
+    assert "keys=[block_id" not in plan_of(collection.enrich_blocks(spark, empty_dir), capsys)
 
 
 def test_only_a_scan_of_few_files_is_spread(spark, tmp_path, capsys):
@@ -93,6 +108,12 @@ def test_lookup_broadcasts_only_below_its_limit(spark, skewed, wide_shuffles, lo
     assert "SortMergeJoin" in plan_of(large.select_from(skewed, "block_id", "entity_id"), capsys)
 
 
+def test_lookup_of_few_but_long_rows_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
+    for key, is_broadcast in ("id", True), ("repeat('x', 600)", False), ("struct(sequence(id, 99))", False):
+        assert skew.Lookup(spark.range(2).selectExpr(f"{key} AS key")).is_broadcast == is_broadcast
+
+
 def test_pairs_of_one_block_come_from_many_tasks(spark, wide_shuffles):
     counts = task_rows(block_comparisons(with_block_size(assignments_of(spark, {1: range(2000)}))))
     assert sum(counts) == comb(2000, 2) and max(counts) < sum(counts) / 5
@@ -123,13 +144,3 @@ def test_positions_and_totals_run_across_ranges(skewed, wide_shuffles):
     firsts = {block: place for place, (block, _) in reversed(list(enumerate(ordered)))}
     found = ordering.with_position_in_group(skewed, "block_id", ["entity_id"], "place")
     assert rows(found) == [(*row, place - firsts[row[0]] + 1) for place, row in enumerate(ordered)]
-
-
-def test_split_lists_stay_short_and_lose_nothing(spark, low_limits):
-    blocks = {0: range(200), **{block: [0, block] for block in range(1, 200)}}
-    entities = index.entity_index(attach_cardinality(assignments_of(spark, blocks)), split_long_lists=True)
-    enriched = index.enrich_blocks(entities, split_long_lists=True).collect()
-    assert max(len(row.members) for row in enriched) <= 16
-    assert max(len(member.blocks) for row in enriched for member in row.members) <= 16
-    members = [(row.block_id, member.entity_id) for row in enriched for member in row.members]
-    assert sorted(members) == rows(assignments_of(spark, blocks))

@@ -1,13 +1,15 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from pairsieve.operators.skew import KeySet
 from pairsieve.sources import stored_table
-from pairsieve.sources.outputs import Output, current_files
 from pairsieve.sources.stored_table import StoredTable
 from pairsieve.sources.tables import small_table
-from tests.helpers import rows
+from tests.helpers import rows, spark_settings
 
 
 @pytest.fixture
@@ -34,7 +36,7 @@ def test_merges_are_folded_into_a_snapshot(spark, table, monkeypatch):
     monkeypatch.setattr(stored_table, "MERGES_PER_SNAPSHOT", 2)
     table.merge(values(spark, (1, "e")))
     table.merge(values(spark), delete=values(spark, (2, None)))
-    assert rows(spark.read.parquet(current_files(spark, table.path))) == [(1, "e"), (3, "d")]
+    assert rows(spark.read.parquet(f"{table.path}/v000004-snapshot")) == [(1, "e"), (3, "d")]
 
 
 @pytest.mark.parametrize("write", [StoredTable.merge, StoredTable.replace])
@@ -48,16 +50,21 @@ def test_failed_write_leaves_the_table_readable_and_can_be_repeated(spark, table
     assert rows(table.read()) == rows(fresh)
 
 
-def test_unfinished_output_is_never_read(spark, tmp_path):
-    (tmp_path / "v000001").mkdir()
-    (tmp_path / "v000001" / "part-0.txt").write_text("1 2")
-    assert Output(spark, str(tmp_path)).latest() is None
-    with pytest.raises(FileNotFoundError, match="no finished version"):
-        current_files(spark, str(tmp_path))
-
-
-def test_other_files_in_an_output_folder_are_left_alone(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep")
-    for _ in range(2):
-        stored_table.write_table(values(spark, (1, "a")), str(tmp_path))
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["notes.txt", "v000001-snapshot", "v000002-snapshot"]
+def test_only_own_versions_expire(spark, table):
+    later = StoredTable(spark, table.path, ["id"], keep_snapshots=2)
+    for value in "xyz":
+        later.replace(values(spark, (1, value)))
+        later.merge(values(spark, (2, value)))
+    assert [int(path.name[1:7]) for path in sorted(Path(table.path).iterdir())] == [1, 4, 5, 6, 7]
+    assert rows(table.read()) == [(1, "z"), (2, "z")]
+
+
+def test_a_few_keys_read_only_part_of_the_files(spark, table):
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "10"}):
+        table.replace(spark.range(1000).selectExpr("id * 37 % 1000 AS id", "'a' AS value"))
+        table.merge(values(spark, (501, "b")))
+        table.merge(values(spark, (7, "c")))
+        wanted = KeySet(spark.range(500, 502)).select_from(table.read(), "id", "value")
+        assert sorted(wanted.collect()) == [(500, "a"), (501, "b")]
+    scans = wanted._jdf.queryExecution().executedPlan().collectLeaves()
+    assert sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size())) < 300

@@ -7,8 +7,8 @@ from pyspark.errors import AnalysisException, PySparkException
 
 from pairsieve.functions import line_formats
 from pairsieve.plans import exchange
+from pairsieve.plans.file_stages import quarantine_path
 from pairsieve.sources import text_files
-from pairsieve.sources.stored_table import StoredTable
 from pairsieve.sources.tables import SCHEMAS, small_table
 from tests.helpers import assignments_of, lines_at, rows
 
@@ -44,7 +44,7 @@ def test_good_lines_come_back_exactly_and_bad_ones_are_quarantined(spark, tmp_pa
     source.write_bytes("\r\n".join(["", *BAD_LINES[kind], "  ", *GOOD_LINES[kind]]).encode())
     write(read(spark, str(source), str(tmp_path / "bad")).repartition(3), str(tmp_path / "out"))
     assert lines_at(spark, tmp_path / "out") == sorted(GOOD_LINES[kind])
-    quarantined = rows(StoredTable(spark, str(tmp_path / "bad")).read())
+    quarantined = rows(spark.read.parquet(str(tmp_path / "bad")))
     assert quarantined == [(f"file:{source}", line) for line in sorted(BAD_LINES[kind])]
 
 
@@ -72,7 +72,7 @@ def test_rejected_file_is_recorded_and_cannot_be_read_strictly(spark, tmp_path):
     lines = small_table(spark, archived, SCHEMAS["block_lines"])
     verdicts = exchange.validate_block_lines(lines, str(tmp_path))
     assert rows(verdicts) == [("bad", 2, 0, 1, 4, 0, False), ("good", 2, 1, 0, None, 1, True)]
-    assert rows(StoredTable(spark, str(tmp_path)).read()) == [archived[3]]
+    assert rows(spark.read.parquet(str(tmp_path))) == [archived[3]]
     assert text_files.parse_lines(lines.where("file_name = 'good'"), line_formats.BLOCKS).count() == 1
     with pytest.raises(PySparkException, match="bad, line 4"):
         text_files.parse_lines(lines.where("file_name = 'bad'"), line_formats.BLOCKS).count()
@@ -82,8 +82,8 @@ def test_loading_again_leaves_the_same_table(spark, tmp_path):
     lines = small_table(spark, [(5, "a", "1 2,3"), (4, "b", "01 3"), (6, "b", "1 9,x")], SCHEMAS["block_lines"])
     for _ in range(2):
         exchange.load_block_lines(lines, str(tmp_path))
-        assert rows(StoredTable(spark, str(tmp_path)).read()) == [(1, 2, 5), (1, 3, 4)]
-        assert rows(StoredTable(spark, f"{tmp_path}/quarantine/blocks").read()) == [(6, "b", "1 9,x")]
+        assert rows(spark.read.parquet(str(tmp_path))) == [(1, 2, 5), (1, 3, 4)]
+        assert rows(spark.read.parquet(quarantine_path(str(tmp_path), "blocks"))) == [(6, "b", "1 9,x")]
 
 
 def test_export_cuts_long_blocks_and_replaces_the_earlier_files(spark, tmp_path):

@@ -72,13 +72,40 @@ def test_stored_clusters_follow_merges_and_splits(spark, tmp_path):
     assert rows(store.refresh(assignments_of(spark, later), decided(spark, joins))) == [(4, 4, 0), (5, 4, 0)]
 
 
-def test_candidate_store_hands_on_only_the_new_pairs(spark, tmp_path):
-    schema = "entity_a bigint, entity_b bigint, weight double"
-    store = CandidateStore(spark, str(tmp_path))
-    store.store(small_table(spark, [(1, 2, 1.0), (1, 3, 1.0), (1, 4, 0.0)], schema))
-    fresh = small_table(spark, [(1, 2, 1.0), (1, 3, 2.0), (1, 5, 1.0)], schema)
-    actions = rows(store.merge(fresh), "entity_b", "merge_action")
+def weighted_pairs(spark, *pairs):
+    return small_table(spark, pairs, "entity_a bigint, entity_b bigint, weight double")
+
+
+def test_candidate_store_hands_each_run_only_its_new_pairs(spark, tmp_path):
+    store, stored = CandidateStore(spark, str(tmp_path)), weighted_pairs(spark, (1, 2, 1.0), (1, 3, 1.0), (1, 4, 0.0))
+    store.store(stored)
+    store.merge(stored, "unchanged first")
+    fresh = weighted_pairs(spark, (1, 2, 1.0), (1, 3, 2.0), (1, 5, 1.0))
+    actions = rows(store.merge(fresh, "changed"), "entity_b", "merge_action")
     assert actions == [(2, "keep"), (3, "update"), (4, "delete"), (5, "insert")]
-    assert set(rows(store.merge(fresh), "merge_action")) == {("keep",)}
-    assert rows(store.pairs.read()) == rows(fresh)
-    assert rows(store.new_pairs.read()) == [(1, 5, 1.0)]
+    assert set(rows(store.merge(fresh, "unchanged later"), "merge_action")) == {("keep",)}
+
+    files = set(tmp_path.rglob("*"))
+    store.merge(stored, "unchanged first")
+    assert rows(store.merge(fresh, "changed"), "entity_b", "merge_action") == actions
+    assert set(tmp_path.rglob("*")) == files and rows(store.pairs.read()) == rows(fresh)
+    for run_id, added in {"unchanged first": [], "changed": [(1, 5, 1.0)], "unchanged later": []}.items():
+        assert rows(spark.read.parquet(store.new_pairs_path(run_id))) == added
+
+
+@pytest.mark.parametrize("merges_first", [False, True])
+def test_stopped_candidate_merge_is_completed_by_a_replay(spark, tmp_path, merges_first):
+    store, fresh = CandidateStore(spark, str(tmp_path)), weighted_pairs(spark, (1, 5, 1.0))
+    store.store(weighted_pairs(spark, (1, 2, 1.0)))
+    merge = store.pairs.merge
+
+    def stop(*changes):
+        if merges_first:
+            merge(*changes)
+        raise KeyboardInterrupt
+
+    store.pairs.merge = stop
+    with pytest.raises(KeyboardInterrupt):
+        store.merge(fresh, "nightly")
+    CandidateStore(spark, str(tmp_path)).merge(fresh, "nightly")
+    assert rows(store.pairs.read()) == rows(spark.read.parquet(store.new_pairs_path("nightly"))) == rows(fresh)
