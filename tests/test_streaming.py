@@ -11,22 +11,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pairsieve.functions.line_formats import counted_id_list
-from pairsieve.queries import inputs, streams
+from pairsieve.queries import inputs
 from pairsieve.sources.tables import stream_table
 from pairsieve.sources.text_files import stream_lines
 from pairsieve.streaming import blocks, collection
 from pairsieve.streaming.job import StreamJob
-from tests.helpers import assert_matches_sql, rows, tuples_of
+from tests import expected
+from tests.helpers import assert_same_rows, rows, tuples_of
 from tests.made_up_tables import write_rows
+from tests.plain_tables import PlainTables
 
 # Per stream: its input table, its job, whether that starts from the stored blocks, and its expected result.
 STREAMS = {
-    "cardinalities": ("memberships", blocks.track_cardinalities, False, streams.STREAM_BLOCK_CARDINALITIES_SQL),
-    "filtering": ("block_lines", blocks.filter_arriving_blocks, False, streams.STREAM_BLOCK_FILTERING_SQL),
-    "floods": ("membership_changes", blocks.alert_on_floods, False, streams.STREAM_BLOCK_FLOODS_SQL),
-    "index": ("membership_changes", collection.track_entity_index, True, streams.STREAM_ENTITY_INDEX_SQL),
-    "neighbors": ("membership_changes", collection.track_neighbors, True, streams.STREAM_CANDIDATE_PAIRS_SQL),
-    "overlap": ("membership_changes", collection.track_overlap_index, True, streams.STREAM_OVERLAP_INDEX_SQL),
+    "cardinalities": ("memberships", blocks.track_cardinalities, False, expected.stream_block_cardinalities),
+    "filtering": ("block_lines", blocks.filter_arriving_blocks, False, expected.stream_block_filtering),
+    "floods": ("membership_changes", blocks.alert_on_floods, False, expected.stream_block_floods),
+    "index": ("membership_changes", collection.track_entity_index, True, expected.stream_entity_index),
+    "neighbors": ("membership_changes", collection.track_neighbors, True, expected.stream_candidate_pairs),
+    "overlap": ("membership_changes", collection.track_overlap_index, True, expected.stream_overlap_index),
 }
 
 
@@ -80,7 +82,7 @@ def test_final_table_is_exact(results, awkward_dir, name):
     table = results[name].result()
     if name == "index":
         table = table.select("entity_id", *counted_id_list("block_ids", "block_count"))
-    assert_matches_sql(table.toArrow(), awkward_dir, STREAMS[name][3])
+    assert_same_rows(rows(table), STREAMS[name][3](PlainTables(awkward_dir)))
 
 
 @pytest.mark.parametrize(("name", "id_column", "rejected"), [("filtering", "line_id", 11), ("index", "change_id", 7)])
