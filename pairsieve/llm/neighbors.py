@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from pairsieve.llm.routing import Router, balanced_partition, train_router
@@ -32,6 +32,8 @@ TILE_QUERIES = 4096
 VECTORS_PER_STEP = 256
 PAIRS_PER_STEP = 8192
 
+_FOUND = "query_id bigint, vec_id bigint, score double, partition bigint"
+
 
 class PartitionIndex:
     """An index of every usable row of ``embeddings``, which has ``vec_id`` and ``embedding``.
@@ -65,15 +67,15 @@ class PartitionIndex:
         self._length, _ = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         rows, row_count = self._vectors(embeddings)
 
-        def sample(bound: int, purpose: str) -> tuple[DataFrame, int]:
+        def sample(bound: int, purpose: str) -> pa.Table:
             draw = F.xxhash64(F.lit(f"{purpose} {seed}"), "vec_id")
-            return checkpoint_counted(bounded_sample(rows, row_count, bound, draw))
+            return bounded_sample(rows, row_count, bound, draw).toArrow().sort_by("vec_id")
 
-        self._router = _learn_router(*sample(sample_size, "fit"), row_count, self._length, seed)
+        self._router = _learn_router(rows.sparkSession, sample(sample_size, "fit"), row_count, self._length, seed)
         self.partitions = len(self._router.offsets)
         self._rows = checkpoint(_routed(rows, self._router, probes=1))
         self._sizes = _partition_sizes(self._rows, self.partitions)
-        self.probes, self.recall = self._calibrate(*sample(calibration, "calibrate"), target_recall)
+        self.probes, self.recall = self._calibrate(sample(calibration, "calibrate"), target_recall)
 
     def search(self, queries: DataFrame) -> DataFrame:
         """``query_id, rank, vec_id, score`` of the ``k`` nearest rows found for each usable row of ``queries``.
@@ -82,20 +84,21 @@ class PartitionIndex:
         It visits more partitions if that is needed to have ``k`` candidates, so only a smaller index gives fewer.
         """
         visits = checkpoint(_routed(self._vectors(queries)[0], self._router, self.probes, self._sizes, self.k + 1))
-        return _nearest(visits, _partition_sizes(visits, self.partitions), self._rows, self._sizes, self.k).drop("home")
+        found = _best_in_tiles(visits, _partition_sizes(visits, self.partitions), self._rows, self._sizes, self.k)
+        return _best_per_query(found, self.k).select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
     def _vectors(self, embeddings: DataFrame) -> tuple[DataFrame, int]:
         rows = packed(_usable(embeddings).where(F.size("embedding") == self._length), key=F.col("vec_id"))
         return checkpoint_counted(unpacked(once_each(rows, rows)))
 
-    def _calibrate(self, queries: DataFrame, query_count: int, target_recall: float) -> tuple[int, float]:
+    def _calibrate(self, queries: pa.Table, target_recall: float) -> tuple[int, float]:
         """A true neighbor is found once a query visits its partition, so one brute force rates every probe count."""
-        truth = _brute_force(queries, query_count, self._rows, int(self._sizes.sum()), self.k).toArrow()
+        truth = _brute_force(queries, self._rows, self.k).toArrow()
         if not len(truth):
             return 1, 1.0
-        ids, units = _collected(queries, self._length)
-        visit_numbers = np.argsort(self._router.ranking(units), axis=1)
-        needed = visit_numbers[np.searchsorted(ids, truth["query_id"].to_numpy()), truth["home"].to_numpy()]
+        visit_numbers = np.argsort(self._router.ranking(_units(_matrix(queries["embedding"], self._length))), axis=1)
+        asker = np.searchsorted(queries["vec_id"].to_numpy(), truth["query_id"].to_numpy())
+        needed = visit_numbers[asker, truth["partition"].to_numpy()]
         recalls = np.bincount(needed).cumsum() / len(needed)
         last = int(np.searchsorted(recalls, target_recall))
         return last + 1, float(recalls[last])
@@ -107,15 +110,12 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return usable.select(F.col("vec_id").cast("bigint"), "embedding")
 
 
-def _learn_router(sample: DataFrame, sample_count: int, row_count: int, length: int, seed: int) -> Router:
+def _learn_router(spark: SparkSession, sample: pa.Table, row_count: int, length: int, seed: int) -> Router:
     """Aim at as many partitions as each has rows, as far as the sample can teach them."""
-    levels = int(math.log2(max(min(math.isqrt(row_count), sample_count // SAMPLE_ROWS_PER_PARTITION), 1)))
+    levels = int(math.log2(max(min(math.isqrt(row_count), len(sample) // SAMPLE_ROWS_PER_PARTITION), 1)))
     if not levels:
         return Router(np.zeros((length, 1)), np.zeros(1))
-    ids, units = _collected(sample, length)
-    edges = _brute_force(sample, sample_count, sample.withColumn("partition", F.lit(0)), sample_count, GRAPH_DEGREE)
-    edges = edges.toArrow().sort_by([("query_id", "ascending"), ("rank", "ascending")])
-    neighbors = np.searchsorted(ids, edges["vec_id"].to_numpy()).reshape(len(ids), -1)
+    neighbors, units = _neighbor_graph(spark, sample), _units(_matrix(sample["embedding"], length))
     random = np.random.default_rng(seed)
     parts = balanced_partition(neighbors, levels, random)
     return train_router(units, np.column_stack([parts, parts[neighbors]]), 2**levels, random)
@@ -144,34 +144,50 @@ def _partition_sizes(rows: DataFrame, partitions: int) -> np.ndarray:
     return np.array([counts.get(partition, 0) for partition in range(partitions)])
 
 
-def _brute_force(queries: DataFrame, query_count: int, rows: DataFrame, row_count: int, k: int) -> DataFrame:
-    return _nearest(queries.withColumn("partition", F.lit(0)), np.array([query_count]), rows, np.array([row_count]), k)
+def _neighbor_graph(spark: SparkSession, sample: pa.Table) -> np.ndarray:
+    """For each row of a sample in id order, the places of its nearest others. Every task takes some of the rows."""
+    stored = sample.append_column("partition", pa.repeat(0, len(sample)))
 
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _best_in_tile(pa.table(batch), stored, GRAPH_DEGREE).to_batches()
 
-def _nearest(
-    queries: DataFrame, query_counts: np.ndarray, rows: DataFrame, row_counts: np.ndarray, k: int
-) -> DataFrame:
-    """Each query's best rows among those of the partitions that it visits, with the ``home`` partition of each.
+    edges = spark.createDataFrame(sample).mapInArrow(link, _FOUND).toArrow()
+    ends = edges.sort_by([("query_id", "ascending"), ("vec_id", "ascending")])["vec_id"].to_numpy()
+    return np.searchsorted(sample["vec_id"].to_numpy(), ends).reshape(len(sample), GRAPH_DEGREE)
 
-    The counts are per partition; with a single count, all rows are taken as one partition.
-    """
-    partition = F.pmod("partition", F.lit(len(row_counts))).cast("int")
+
+def _brute_force(queries: pa.Table, rows: DataFrame, k: int) -> DataFrame:
+    """The exact neighbors of a bounded sample of queries, which travels to the rows."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), TILE_ROWS):
+                yield from _best_in_tile(queries, pa.table(batch.slice(first, TILE_ROWS)), k).to_batches()
+
+    return _best_per_query(rows.mapInArrow(scan, _FOUND), k)
+
+
+def _best_per_query(found: DataFrame, k: int) -> DataFrame:
+    return first_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+
+
+def _best_in_tiles(
+    visits: DataFrame, visit_counts: np.ndarray, rows: DataFrame, row_counts: np.ndarray, k: int
+) -> DataFrame:
+    """Cut each partition into tiles, its visitors down and its rows across, as far as their counts call for it."""
 
     def pieces(counts: np.ndarray, limit: int) -> Column:
-        return F.expr(f"array({', '.join(map(str, np.maximum(-(-counts // limit), 1)))})")[partition]
+        return F.expr(f"array({', '.join(map(str, np.maximum(-(-counts // limit), 1)))})")[F.col("partition")]
 
-    def tiles(side: DataFrame, own: str, own_count: Column, other: str, other_count: Column) -> DataFrame:
-        placed = side.withColumns({"group": partition, own: F.pmod(F.hash("vec_id"), own_count)})
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), other_count - 1)))
+    def tiles(side: DataFrame, own: str, own_count: Column, other: str, other_count: Column) -> GroupedData:
+        placed = side.withColumn(own, F.pmod(F.hash("vec_id"), own_count))
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), other_count - 1)))
+        return copied.groupBy("partition", "down", "across")
 
-    across, down = pieces(row_counts, TILE_ROWS), pieces(query_counts, TILE_QUERIES)
-    asked = queries.select("partition", "vec_id", F.col("embedding").alias("query"))
-    sides = tiles(asked, "down", down, "across", across), tiles(rows, "across", across, "down", down)
-    left, right = (side.toDF(*side.columns).groupBy("group", "down", "across") for side in sides)
-    schema = "query_id bigint, vec_id bigint, score double, home bigint"
-    best = left.cogroup(right).applyInArrow(lambda asked, stored: _best_in_tile(asked, stored, k), schema)
-    ranked = first_per_group(best, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return ranked.select("query_id", F.col("rank").cast("int"), "vec_id", "score", "home")
+    across, down = pieces(row_counts, TILE_ROWS), pieces(visit_counts, TILE_QUERIES)
+    paired = tiles(visits, "down", down, "across", across).cogroup(tiles(rows, "across", across, "down", down))
+    return paired.applyInArrow(lambda asked, stored: _best_in_tile(asked, stored, k), _FOUND)
 
 
 def _best_in_tile(asked: pa.Table, stored: pa.Table, k: int) -> pa.Table:
@@ -179,8 +195,8 @@ def _best_in_tile(asked: pa.Table, stored: pa.Table, k: int) -> pa.Table:
     query_ids, ids = asked["vec_id"].to_numpy(), stored["vec_id"].to_numpy()
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(asked) and len(stored):
-        length = len(asked["query"][0])
-        queries, vectors = _matrix(asked["query"], length), _matrix(stored["embedding"], length)
+        length = len(asked["embedding"][0])
+        queries, vectors = _matrix(asked["embedding"], length), _matrix(stored["embedding"], length)
         units, cut = _units(vectors), max(len(stored) - k, 0)
         for first in range(0, len(asked), VECTORS_PER_STEP):
             step = slice(first, first + VECTORS_PER_STEP)
@@ -193,8 +209,8 @@ def _best_in_tile(asked: pa.Table, stored: pa.Table, k: int) -> pa.Table:
             best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
             found.append((query[best] + first, row[best], score[best]))
     query, row, score = map(np.concatenate, zip(*found))
-    home = stored["partition"].to_numpy().astype(np.int64)[row]
-    return pa.table({"query_id": query_ids[query], "vec_id": ids[row], "score": score, "home": home})
+    partitions = stored["partition"].to_numpy()
+    return pa.table({"query_id": query_ids[query], "vec_id": ids[row], "score": score, "partition": partitions[row]})
 
 
 def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -210,9 +226,3 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
 
 def _units(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _collected(sample: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending ids of a bounded sample, and its vectors at unit length."""
-    table = sample.toArrow().sort_by("vec_id")
-    return table["vec_id"].to_numpy(), _units(_matrix(table["embedding"], length))
