@@ -51,7 +51,7 @@ class UrlRule:
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], max_context: int = 5, block_above: float = 0.5) -> DataFrame:
-    """Add these columns for the ``url`` of every row, replacing any of the same name:
+    """Add these columns to every row of ``pages``, which has ``page_id`` and ``url``, replacing any of their names:
 
     host, path    what follows the first ``://``, up to ``?`` or ``#`` and parted at the first ``/``; A-Z is
                   lower-cased in the host
@@ -66,10 +66,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], max_context: int = 5,
     """
     host, path = (F.regexp_extract(text_of("url"), _HOST_AND_PATH, part) for part in (1, 2))
     url, host = _ascii_lower(text_of("url")), _ascii_lower(host)
-    rule = _longest_rule(rules, host, path)
-    rows = packed(pages, url=url, url_key=F.unhex(F.md5(url)), host=host, path=path, rule=rule)
+    rule, url_key = _longest_rule(rules, host, path), F.unhex(F.md5(url))
+    rows = packed(pages, page_id=F.col("page_id"), url=url, url_key=url_key, host=host, path=path, rule=rule)
     urls = rows.groupBy("url_key", "url").agg(F.max("rule.verdict").alias("label"))
-    judged = Lookup(_block_chances(urls, max_context)).join(rows, "url_key", "url", "left")
+    judged = Lookup(_block_chances(urls, max_context)).join(rows, "url_key", "page_id", "left")
 
     by_model = F.when(F.col("block_chance") > block_above, BLOCK).otherwise(ALLOW)
     return unpacked(
