@@ -16,9 +16,11 @@ import os
 import re
 from collections.abc import Sequence
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,11 +31,16 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 LEAF_BYTES = 32 * 2**10
 FIRST_WINDOW = 64
-CACHED_WORDS = 500_000
 
-# Unicode's white space. A byte-level tokenizer always splits where it follows anything else.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACED_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# How a byte-level tokenizer splits a text before it merges bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# Characters outside the ranges that all Unicode versions in use class alike: Latin, Greek, Cyrillic, punctuation,
+# currency signs, kana, the common Han and Hangul, and emoji.
+_UNSETTLED = re.compile(
+    r"[^\x00-\u052f\u1e00-\u1eff\u2000-\u206f\u20a0-\u20cf\u3000-\u30ff\u4e00-\u9fa5\uac00-\ud7a3"
+    r"\U0001f300-\U0001faff]"
+)
 
 
 class Vocabulary:
@@ -50,25 +57,22 @@ class Vocabulary:
         if not _is_plain_byte_level(parts):
             raise ValueError(f"{path} is not a byte-level BPE that splits at white space and leaves the text as it is")
         self._first_window = max([FIRST_WINDOW, *(4 * len(token["content"]) for token in parts["added_tokens"])])
+        self._special_ids = {token["content"]: token["id"] for token in parts["added_tokens"]}
+        self._token_bytes = _bytes_by_id(parts)
+        self._quick: tiktoken.Encoding | None = None
         self._tokenizer: Tokenizer | None = None
-        self._token_bytes: np.ndarray | None = None
-        self._known_words: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        """The ids of a text in one piece. Each distinct word goes through the tokenizer only once."""
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-            # Spark already runs a task on every core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        if len(self._known_words) > CACHED_WORDS:
-            self._known_words.clear()
-        words = _SPACED_WORD.findall(text)
-        new_words = list(set(words).difference(self._known_words))
-        for word, encoding in zip(new_words, self._tokenizer.encode_batch_fast(new_words, add_special_tokens=False)):
-            self._known_words[word] = np.array(encoding.ids, ID_TYPE).tobytes()
-        return b"".join(map(self._known_words.__getitem__, words))
+        """The ids of a text in one piece.
+
+        tiktoken applies the same merges several times faster. The file's own library takes the texts on which the
+        two might split differently, and those so long that a single word could take tiktoken quadratic time.
+        """
+        if len(text) <= LEAF_BYTES and (text.isascii() or not _UNSETTLED.search(text)):
+            self._quick = self._quick or self._load_quick()
+            return self._quick.encode_to_numpy(text, allowed_special="all").astype(ID_TYPE).tobytes()
+        self._tokenizer = self._tokenizer or self._load_tokenizer()
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
 
     def decode(self, ids: bytes | None) -> str | None:
         """The text of packed ids. Unknown ids are skipped, and broken UTF-8 becomes replacement characters."""
@@ -99,10 +103,19 @@ class Vocabulary:
         return np.concatenate([left[:start], window, right[stop:]]) if left_agrees and right_agrees else None
 
     def _spell(self, ids: np.ndarray) -> bytes:
-        if self._token_bytes is None:
-            self._token_bytes = _bytes_by_id(json.loads(self._definition))
         return b"".join(self._token_bytes.take(ids, mode="clip").tolist())
 
+    def _load_quick(self) -> tiktoken.Encoding:
+        special = set(self._special_ids.values())
+        ranks = {token: id_ for id_, token in enumerate(self._token_bytes) if token and id_ not in special}
+        return tiktoken.Encoding("file", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self._special_ids)
+
+    def _load_tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
     """``doc_id, n_tokens, token_ids`` for every row of ``docs``, exactly as the tokenizer encodes the whole text.
@@ -165,9 +178,15 @@ def _is_plain_byte_level(parts: dict) -> bool:
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in parts["added_tokens"]
         )
+        and _ids_follow_merges(model)
     )
 
 
+def _ids_follow_merges(model: dict) -> bool:
+    ids = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
+    return all(earlier < later for earlier, later in pairwise(ids))
+
+
 def _bytes_by_id(parts: dict) -> np.ndarray:
     """The bytes of each token, and an empty entry at the end that stands for unknown ids."""
     # A byte-level vocabulary writes a visible Latin-1 byte as itself and numbers the other bytes from U+0100.
