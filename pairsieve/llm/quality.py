@@ -12,10 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairsieve.llm.rows import WORD, packed, text_of, unpacked, with_text
+from pairsieve.llm.rows import packed, text_of, unpacked, with_text
 
+# In the JVM this is a run of anything but ASCII white space.
+WORD = r"\S+"
 SYMBOL = r"[#*$%&|<>]"
-NOISE = SYMBOL + r"+|[!?]{2,}|[-=_~^]{3,}"
+# Symbols, rulers and shouting. A lone !, ? or hyphen is ordinary punctuation.
+NOISE = r"[#*$%&|<>=_~^!?-](?:[#*$%&|<>=_~^!?-]+|(?<![!?-]))"
 SENTENCE_END = r"[.!?…。！？।؟]|[:;]\s*$"
 MENU_SEPARATOR = r"[|›•·]|\s[>»/]\s"
 
@@ -100,20 +103,19 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 
 def failed_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
     """The first of ``LINE_RULES`` that a line fails, or null. A blank line passes."""
-    length = F.length(line)
+    return F.when(line.rlike(WORD), _let(F.length(line), lambda length: _first_failure(line, length, rules)))
+
+
+def _first_failure(line: Column, length: Column, rules: QualityRules) -> Column:
     separators = F.regexp_count(line, F.lit(MENU_SEPARATOR))
     is_short = length <= rules.notice_length
     is_menu = (separators >= 2) & (length <= rules.menu_item_length * (separators.cast("bigint") + 1))
     is_label = is_short & line.rlike(rf"(?iU)^\W*(?:{'|'.join(NAVIGATION_LABELS)})\W*$")
     is_notice = is_short & line.rlike(rf"(?i)\b(?:{'|'.join(BOILERPLATE_PHRASES)})\b")
-    is_unfinished = ~F.right(line, F.lit(rules.sentence_end_reach)).rlike(SENTENCE_END)
-    is_noisy = length - F.length(F.regexp_replace(line, NOISE, "")) > rules.max_noise_share * length
-    return (
-        F.when(~line.rlike(WORD), None)
-        .when(is_menu | is_label, "navigation")
-        .when(is_notice, "boilerplate")
-        .when(is_unfinished | is_noisy, "punctuation")
-    )
+    is_unfinished = ~line.endswith(".") & ~F.right(line, F.lit(rules.sentence_end_reach)).rlike(SENTENCE_END)
+    noise = F.octet_length(line) - F.octet_length(F.regexp_replace(line, NOISE, ""))
+    is_unsound = is_unfinished | (noise > rules.max_noise_share * length)
+    return F.when(is_menu | is_label, "navigation").when(is_notice, "boilerplate").when(is_unsound, "punctuation")
 
 
 def _assessed(docs: DataFrame, rules: QualityRules) -> DataFrame:
@@ -146,10 +148,7 @@ def _count(items: Column) -> Column:
 
 def _word_figures(words: Column, rules: QualityRules) -> Column:
     width = rules.window_words
-    windows = F.transform(
-        F.sequence(F.lit(0), F.size(words) - width),
-        lambda start: F.concat_ws(" ", *(F.get(words, start + place) for place in range(width))),
-    )
+    windows = _window_hashes(words, width)
     repeated = F.when(F.size(words) > width, _let(windows, lambda found: _words_in_repeats(found, width))).otherwise(0)
     return F.struct(
         _count(words).alias("n_words"),
@@ -158,6 +157,23 @@ def _word_figures(words: Column, rules: QualityRules) -> Column:
     )
 
 
+def _window_hashes(words: Column, width: int) -> Column:
+    """A 64-bit hash stands for each window. Hashing two shorter windows at a time, eight words take three steps."""
+
+    def widened(hashes: Column, step: int) -> Column:
+        return _let(hashes, lambda own: F.zip_with(own, F.slice(own, step + 1, F.size(own)), _hash_of_both))
+
+    hashes, covered = words, 1
+    while covered < width:
+        step = min(covered, width - covered)
+        hashes, covered = widened(hashes, step), covered + step
+    return F.slice(hashes, 1, F.size(words) - width + 1)
+
+
+def _hash_of_both(left: Column, right: Column) -> Column:
+    return F.xxhash64(left, right)
+
+
 def _words_in_repeats(windows: Column, width: int) -> Column:
     """Sorting puts equal windows side by side. Each then covers the words up to the next such window."""
 

@@ -1,4 +1,4 @@
-"""What the corpus operators share: words, row keys, samples and a way to run Python on each row.
+"""What the corpus operators share: texts, row keys, samples and a way to run Python on each row.
 
 An operator first packs the caller's columns into one struct. Its working columns then cannot clash with them,
 whatever they are called.
@@ -16,9 +16,6 @@ from pyspark.sql.types import DataType
 
 from pairsieve.operators.skew import Lookup, first_per_group
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
-
 # Results are far larger as Python objects than in Arrow, so only this many rows' results are held at once.
 ROWS_PER_CONVERSION = 128
 
