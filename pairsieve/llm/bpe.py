@@ -140,8 +140,8 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int =
     leaves = leaves.groupBy(*leaves.columns).agg(F.count("*").alias("copies")).withColumn("ids", encode("leaf"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"]
     trees = leaves.groupBy("doc_id", "digest", "copies").agg(in_order.alias("leaves"))
-    long = trees.withColumn("token_ids", row_udf(vocabulary.concatenate, "binary")("leaves"))
-    long = long.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(short.columns)
+    trees = trees.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    long = trees.select("doc_id", row_udf(vocabulary.concatenate, "binary")("leaves"))
 
     n_tokens = (F.length("token_ids") / ID_TYPE.itemsize).cast("bigint")
     return short.union(long).select("doc_id", n_tokens.alias("n_tokens"), "token_ids")

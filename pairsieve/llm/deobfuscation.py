@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairsieve.llm.rows import ROWS_PER_CONVERSION, text_of
+from pairsieve.llm.rows import ROWS_PER_CONVERSION, limit_text_batches, text_of
 
 SYMBOLS = 32
 ORDER = 4
@@ -135,6 +135,7 @@ class Deobfuscator:
 
 def count_character_grams(docs: DataFrame) -> np.ndarray:
     """How often each symbol follows each context in the words of all texts. Each task sends one table of counts."""
+    limit_text_batches(docs.sparkSession)
     grams = docs.select(text_of()).mapInArrow(_count_in_task, "gram bigint, count bigint")
     totals = grams.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(CONTEXTS * SYMBOLS, np.int64)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -19,6 +19,10 @@ from pairsieve.operators.skew import Lookup, first_per_group
 # Results are far larger as Python objects than in Arrow, so only this many rows' results are held at once.
 ROWS_PER_CONVERSION = 128
 
+# A batch of texts and its results are held several times over, outside the heap. Spark's own limit is made for numbers.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
+
 
 def text_of(name: str = "text") -> Column:
     """A text column in which null is empty and bytes that are not UTF-8 are replacement characters."""
@@ -68,8 +72,15 @@ def bounded_sample(rows: DataFrame, row_count: int, bound: int, draw: Column) ->
     return rows.where(F.pmod(draw, F.lit(max(row_count, 1))) < 2 * bound).orderBy(draw).limit(bound)
 
 
+def limit_text_batches(spark: SparkSession) -> None:
+    """Make the session send Python at most ``BATCH_BYTES`` at a time, unless it sets a limit of its own."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def row_udf(function: Callable, return_type: str) -> Callable[..., Column]:
     """An Arrow-batched UDF that calls ``function`` with the values of each row."""
+    limit_text_batches(SparkSession.active())
     spark_type = DataType.fromDDL(return_type)
     arrow_type = to_arrow_type(spark_type)
 
