@@ -102,11 +102,16 @@ class TranscriptModel:
         """The role and text of each turn, without its marker and the white space around it."""
         texts = _split_lines(transcript)
         lines = list(_marked_lines(texts))
-        states = self.likeliest_states(list(_features_of(lines)))
-        openers = [(line, ROLES[state // 2]) for line, state in zip(lines, states) if state % 2 == 0]
-        ends = [line.number for line, _ in openers[1:]] + [len(texts)]
-        bodies = ("\n".join(texts[line.number : end])[line.marker_length :] for (line, _), end in zip(openers, ends))
-        return [(role, _TURN_END.sub("", body.strip()).strip()) for (_, role), body in zip(openers, bodies)]
+        observed, openers = list(_features_of(lines)), []
+        for line, features, state in zip(lines, observed, self.likeliest_states(observed)):
+            if state % 2 == 0:
+                openers.append((ROLES[state // 2], line.number))
+                has_markers, speaker, _ = np.unravel_index(features.layout, _LAYOUTS)
+                if has_markers or speaker == SYSTEM_SPEAKER:
+                    texts[line.number] = texts[line.number][line.marker_length :]
+        ends = [start for _, start in openers[1:]] + [len(texts)]
+        bodies = ((role, "\n".join(texts[start:end]).strip()) for (role, start), end in zip(openers, ends))
+        return [(role, _TURN_END.sub("", body).strip()) for role, body in bodies]
 
     def likeliest_states(self, observed: Sequence[Features]) -> list[int]:
         """Viterbi decoding. The first line always opens a turn, and of equally likely states the first wins."""
