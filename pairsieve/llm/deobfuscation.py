@@ -94,7 +94,8 @@ class Deobfuscator:
         is_letter, before_letter = this >= _LETTER, following >= _LETTER
         is_mixed = (is_letter != before_letter) & (this != _SPACE) & (following >= _RARE_MARK)
         doubled = np.flatnonzero(is_letter & repeats[:-1])
-        stretched = doubled[repeats[doubled + 1] | self._seldom_doubled[codes[doubled]]]
+        goes_on = (repeats[doubled + 1] | repeats[doubled + 2]) & (kinds[doubled + 2] >= _LETTER)
+        stretched = doubled[goes_on | self._seldom_doubled[codes[doubled]]]
 
         starts, ends = np.flatnonzero(np.diff(kinds == _SPACE)).reshape(-1, 2).T + 1
         single = np.flatnonzero((ends - starts == 1)[:-1] & (kinds[starts[1:] + 1] < _NUMERAL))
