@@ -101,7 +101,9 @@ def _fill_with_weightless(neighbors: DataFrame, postings: DataFrame, k: int, nei
         hot=hot_keys(leaders.where("rank = 1"), "block_id", "block_size"),
     )
     weightless = offered.where(_may_rank(neighborhood)).select(*LINK, F.lit(0).alias("weight_units"))
-    return top_k_neighbors(weights.with_weight(_heaviest_per_link(neighbors, weightless)), k)
+    # Only integer arithmetic has such blocks, and its weights are whole numbers.
+    known = neighbors.withColumn("weight_units", F.col("weight").cast("bigint") * weights.UNIT)
+    return top_k_neighbors(weights.with_weight(_heaviest_per_link(known, weightless)), k)
 
 
 def _heaviest_per_link(known: DataFrame, added: DataFrame) -> DataFrame:
