@@ -1,6 +1,6 @@
 """Undoing leetspeak, spacing and repetition with a noisy channel.
 
-A writer means one text and a channel turns it into another: ``idiot`` becomes ``1d10t``, ``i.d.i.o.t`` or
+A writer means one text and a channel turns it into another: ``idiot`` becomes ``1d10t``, ``i.d.i.o.t``, ``id iot`` or
 ``idiooot``. Each run of equal characters in the written text can be read in a few ways, each at a cost, which makes a
 lattice. Viterbi decoding finds the path whose channel costs and cost under a character language model are least.
 
@@ -35,14 +35,16 @@ LOOK_ALIKES = {
     "а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "ѕ": "s", "і": "i",
 }
 
-# What the channel charges, in nats: for a look-alike; for a separator inside a word, which is nearly free where
-# most letters have one; and for a letter that is doubled, or stretched to three or more.
+# What the channel charges, in nats: for a look-alike; for a mark or a space inside a word, which is nearly free
+# where most letters have one; and for a letter that is doubled, or stretched to three or more.
 SUBSTITUTION_COST = 3.0
 SEPARATOR_COST = 4.0
+SPACE_COST = 7.0
 SPACED_OUT_COST = 0.1
 DOUBLING_COST = 6.0
 STRETCHING_COST = 1.0
 # The model sees all separators alike, so the channel charges for these, which are seldom meant as one.
+# A pair of them is charged twice, and a longer run, which is usually an ornament, once.
 RARE_MARKS = "$+@|€"
 RARE_MARK_COST = 6.0
 
@@ -52,6 +54,7 @@ USUAL_DOUBLING = 0.003
 CHARACTERS_PER_COUNT = 2**20
 CACHED_TOKENS = 500_000
 
+_AROUND = np.arange(1 - ORDER, ORDER)[:, np.newaxis]
 _SINGLE_LETTERS = re.compile(r"[^\W_](?:[\W_]{1,3}[^\W_]){2}")
 
 # What each character of the basic plane is. A digit or a rare mark is suspect on either side of a letter.
@@ -69,7 +72,8 @@ class Deobfuscator:
         self._costs = _smoothed_costs(counts)
         pairs = counts.reshape(-1, SYMBOLS, SYMBOLS).sum(axis=0)
         is_seldom = pairs.diagonal() <= USUAL_DOUBLING * pairs.sum(axis=1)
-        self._seldom_doubled = is_seldom[[_symbol_of(chr(code)) for code in range(len(_KINDS))]]
+        self._symbols = np.array([_symbol_of(chr(code)) for code in range(len(_KINDS))], np.int32)
+        self._seldom_doubled = is_seldom[self._symbols]
         self._readings: dict[tuple[str, bool], list[tuple[str, list[int], float]]] = {}
         self._decoded: dict[str, str] = {}
 
@@ -88,7 +92,7 @@ class Deobfuscator:
         return "".join([*pieces, text[done:-2]])
 
     def _suspect_tokens(self, codes: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Where a padded text mixes letters with other signs, repeats them unusually, or spells out three or more."""
+        """Where a padded text mixes letters with other signs, repeats them unusually, or seems to part a word."""
         kinds = _KINDS.take(codes, mode="clip")
         this, following, repeats = kinds[:-2], kinds[1:-1], codes[:-1] == codes[1:]
         is_letter, before_letter = this >= _LETTER, following >= _LETTER
@@ -100,13 +104,31 @@ class Deobfuscator:
         starts, ends = np.flatnonzero(np.diff(kinds == _SPACE)).reshape(-1, 2).T + 1
         single = np.flatnonzero((ends - starts == 1)[:-1] & (kinds[starts[1:] + 1] < _NUMERAL))
         spelled = single[:-1][np.diff(single) == 1]
-        odd = np.concatenate([np.flatnonzero(is_mixed | (this == _FOREIGN_LETTER)), stretched, starts[spelled]])
-        if len(spelled):
-            joined = np.append(spelled, spelled + 1)
+        parted = np.flatnonzero(self._savings_of_joining(codes, ends[:-1]) > SPACE_COST)
+        joined = np.concatenate([spelled, spelled + 1, parted])
+        odd = np.concatenate([np.flatnonzero(is_mixed | (this == _FOREIGN_LETTER)), stretched, starts[joined]])
+        if len(joined):
             starts, ends = np.delete(starts, joined + 1), np.delete(ends, joined)
         tokens = sorted(set(np.searchsorted(ends, odd).tolist()))
         return zip(starts[tokens].tolist(), ends[tokens].tolist())
 
+    def _savings_of_joining(self, codes: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+        """How much less the model charges without the character at each gap; 0 unless it is a space between letters."""
+
+        def read(states: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            total = 0
+            for symbols in rows:
+                grams = states * SYMBOLS + symbols
+                states, total = (grams & CONTEXTS - 1) * (symbols != BOUNDARY), total + self._costs.take(grams)
+            return states, total
+
+        around = codes.take(gaps + _AROUND, mode="clip")
+        symbols = self._symbols.take(around, mode="clip")
+        contexts, _ = read(BOUNDARY, symbols[: ORDER - 1])
+        (_, apart), (_, together) = read(contexts, symbols[ORDER - 1 :]), read(contexts, symbols[ORDER:])
+        before, _, after = _KINDS.take(around[ORDER - 2 : ORDER + 1], mode="clip") >= _LETTER
+        return (apart - together) * (before & after & (around[ORDER - 1] == ord(" ")))
+
     def _viterbi(self, token: str) -> str:
         """A state is the last three symbols of the current word. A path is a linked list of what was read."""
         costs, is_spaced_out = memoryview(self._costs), bool(_SINGLE_LETTERS.search(token))
@@ -207,10 +229,11 @@ def _smoothed_costs(counts: np.ndarray) -> np.ndarray:
 def _readings_of(run: str, is_spaced_out: bool) -> list[tuple[str, list[int], float]]:
     """What a run of equal characters may have been: the text, its symbols and the channel's cost."""
     character = run[0]
-    mark_cost = RARE_MARK_COST * (character in RARE_MARKS)
+    mark_cost = RARE_MARK_COST * (character in RARE_MARKS) * (2 if len(run) == 2 else 1)
     readings = [(run, mark_cost)]
     if not character.isalnum():
-        readings.append(("", mark_cost + (SPACED_OUT_COST if is_spaced_out else SEPARATOR_COST)))
+        lone_cost = SPACE_COST if character.isspace() else SEPARATOR_COST
+        readings.append(("", mark_cost + (SPACED_OUT_COST if is_spaced_out else lone_cost)))
     letters = [(letter, SUBSTITUTION_COST) for letter in LOOK_ALIKES.get(character, "")]
     if len(run) <= 2:
         readings += [(letter * len(run), cost) for letter, cost in letters]

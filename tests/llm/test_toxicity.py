@@ -43,6 +43,8 @@ def model(spark):
         ("l0$3r!", "loser!"),
         ("m o r o n", "moron"),
         ("i.d.i.o.t", "idiot"),
+        ("id iot", "idiot"),
+        ("st up id", "stupid"),
         ("s-t-u-p-1-d", "stupid"),
         ("stuuuupiiid", "stupid"),
         ("mmoorroonn", "moron"),
@@ -68,6 +70,21 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, token):
     assert model.deobfuscator.restore(token) == "".join(text for text, _, _ in min(product(*lattice), key=cost_of))
 
 
+def test_savings_of_joining_match_reading_the_whole_text_both_ways(model):
+    def cost_of(text):
+        return model.deobfuscator._costs[deobfuscation._grams_in(f"   {text}")].sum(dtype=float)
+
+    text = f" a id iot o u {' '.join(words_of(prose(1, 9).lower()))[:-1]} mor on  "
+    gaps = [place for place in range(1, len(text) - 2) if text[place] == " "]
+    savings = model.deobfuscator._savings_of_joining(deobfuscation._code_points(text), np.array(gaps))
+    assert savings == pytest.approx([cost_of(text) - cost_of(text[:gap] + text[gap + 1 :]) for gap in gaps], abs=1e-3)
+
+
+def test_ordinary_words_and_line_breaks_stay_apart(model):
+    text = f"{prose(77, 5000).lower()} id\niot"
+    assert list(filter(str.isspace, model.deobfuscator.restore(text))) == list(filter(str.isspace, text))
+
+
 def test_character_counts_match_brute_force(odd_docs, monkeypatch):
     monkeypatch.setattr(deobfuscation, "CHARACTERS_PER_COUNT", 10_007)
     expected = Counter()
