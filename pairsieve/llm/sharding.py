@@ -6,11 +6,16 @@ the intervals where a splitter is still too far from its goal. The documents are
 
 Every shard is cut into several ranges, so that a few shards do not mean a few tasks. The histogram also tells the
 rows below each splitter, from which a range numbers its rows without knowing the others.
+
+No splitter can fall inside one key. Where a single key is too heavy for that, its rows alone are first numbered and
+spread over the unused keys that follow it, which keeps the order, and the splitters are sought again.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +24,9 @@ from pyspark.sql import functions as F
 
 from pairsieve.functions.weights import whole_quotient
 from pairsieve.llm.rows import document_key, packed, text_of, unpacked
-from pairsieve.session import checkpoint_measured
+from pairsieve.operators.ordering import with_position
+from pairsieve.session import checkpoint, checkpoint_measured
+from pairsieve.sources.tables import small_table
 
 FEWEST_RANGES = 32
 RANGE_BYTES = 2**30
@@ -28,6 +35,14 @@ PROBES_PER_INTERVAL = 32
 ID_BITS = 24
 
 
+class _HeavyKey(NamedTuple):
+    """A key in the way of a splitter, with its number of rows and the distance to the next key in use."""
+
+    key: int
+    rows: int
+    room: int
+
+
 def shuffled_order(seed: int = 0) -> Column:
     """A pseudorandom sort key. Equal texts lie together, and the id fills the low bits so that they can be parted."""
     low_bits = 2**ID_BITS - 1
@@ -40,8 +55,9 @@ def shard_documents(docs: DataFrame, shards: int, key: Column | None = None, tol
 
     Adds ``size``, the UTF-8 bytes of the text plus 1, ``shard`` from 0, and ``slot``, the gapless place in the
     shard from 0. They replace columns of the same name. A boundary misses its goal by at most ``tolerance`` times
-    a shard's size, or half the largest document, or half the bytes that share one key. Under the default key,
-    equal texts are parted only where that is needed for this, and rows equal in id and text never.
+    a shard's size, or half the largest document. Equal texts, equal keys and repeated rows are parted only where
+    that is needed for this. A key is cut into no more pieces than its distance to the next, so consecutive keys stay
+    whole, and a boundary may then miss by half a piece.
 
     A null text has size 1 and a null key counts as 0. Equal keys are ordered by id and text, so the result does not
     depend on row order. Shards may be empty if there are very few documents; an empty table gives no rows.
@@ -56,7 +72,11 @@ def shard_documents(docs: DataFrame, shards: int, key: Column | None = None, tol
     per_shard = math.ceil(max(FEWEST_RANGES, total / RANGE_BYTES) / shards)
     goals = np.arange(1, shards * per_shard) / per_shard * total / shards
     slack = min(tolerance, RANGE_TOLERANCE / per_shard) * total / shards
-    splitters, rows_below = _find_splitters(sizes, goals if total else goals[:0], slack, measured["largest"])
+    splitters, rows_below, heavy = _find_splitters(sizes, goals if total else goals[:0], slack, measured["largest"])
+    if heavy:
+        rows = _spread_over_unused_keys(rows, heavy)
+        sizes = checkpoint(rows.select("key", "size"))
+        splitters, rows_below, _ = _find_splitters(sizes, goals, slack, measured["largest"])
     first_slots = rows_below - rows_below[np.arange(len(rows_below)) // per_shard * per_shard]
 
     @F.arrow_udf("range int, first_slot bigint")
@@ -76,9 +96,26 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _find_splitters(sizes: DataFrame, goals: np.ndarray, slack: float, largest: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first key of each range but the first, and the rows below each range. Empty last ranges are left out."""
-    splitters, rows_below = np.zeros((2, len(goals)), np.int64)
+def _spread_over_unused_keys(rows: DataFrame, heavy: list[_HeavyKey]) -> DataFrame:
+    """Number the rows of each heavy key in sorted ranges, and add to the key as much of the number as has room."""
+    earlier = accumulate((one.rows for one in heavy), initial=0)
+    shares = [(one.key, before, -(-one.rows // one.room)) for one, before in zip(heavy, earlier)]
+    keys = F.broadcast(small_table(rows.sparkSession, shares, "key bigint, earlier bigint, rows_per_key bigint"))
+    # Row numbers only part repeated rows, which are interchangeable. The checkpoint fixes them.
+    crowded = checkpoint(rows.join(keys, "key").withColumn("row_no", F.monotonically_increasing_id()))
+    numbered = with_position(crowded, ["key", "tie", "row_no"], "position")
+    spread = numbered.withColumn("key", F.expr("key + (position - earlier - 1) DIV rows_per_key"))
+    return rows.join(keys, "key", "left_anti").unionByName(spread.select(rows.columns))
+
+
+def _find_splitters(
+    sizes: DataFrame, goals: np.ndarray, slack: float, largest: int
+) -> tuple[np.ndarray, np.ndarray, list[_HeavyKey]]:
+    """The first key of each range but the first, the rows below each range, and at most one heavy key per goal.
+
+    Empty last ranges are left out.
+    """
+    (splitters, rows_below), heavy = np.zeros((2, len(goals)), np.int64), set()
     waiting, probes, row_count = np.arange(len(goals)), _probes_between(-(2**63), 2**63 - 1), 0
     while len(waiting):
         lowest, highest, byte_counts, row_counts = _histogram(sizes, probes)
@@ -89,12 +126,17 @@ def _find_splitters(sizes: DataFrame, goals: np.ndarray, slack: float, largest:
         splitters[waiting], rows_below[waiting] = lowest.take(nearest, mode="clip"), rows_before[nearest]
 
         is_small_group = (lowest >> ID_BITS == highest >> ID_BITS) & (byte_counts <= largest)
-        is_open = (abs(bytes_before[nearest] - goal) > slack) & ((lowest < highest) & ~is_small_group)[holder]
+        misses = (abs(bytes_before[nearest] - goal) > slack) & ~is_small_group[holder]
+        is_open = misses & (lowest < highest)[holder]
+        for place in holder[misses & ~is_open]:
+            key, following = [*lowest[place : place + 2].tolist(), 2**63][:2]
+            if following - key > 1:
+                heavy.add(_HeavyKey(key, int(row_counts[place]), following - key))
         waiting, holders = waiting[is_open], np.unique(holder[is_open])
         inner = (_probes_between(int(lowest[place]), int(highest[place])) for place in holders)
         probes = np.unique(np.concatenate([lowest[holders], lowest.take(holders + 1, mode="clip"), *inner]))
     has_rows = rows_below < row_count
-    return np.sort(splitters[has_rows]), np.append(0, np.sort(rows_below[has_rows]))
+    return np.sort(splitters[has_rows]), np.append(0, np.sort(rows_below[has_rows])), sorted(heavy)
 
 
 def _probes_between(lowest: int, highest: int) -> np.ndarray:
