@@ -192,6 +192,7 @@ def _best_in_tiles(
 
 def _best_in_tile(asked: pa.Table, stored: pa.Table, k: int) -> pa.Table:
     """A matrix product shortlists the rows, with room for its rounding, and the shortlist is scored exactly."""
+    stored = _first_copies(stored, k + 1)
     query_ids, ids = asked["vec_id"].to_numpy(), stored["vec_id"].to_numpy()
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(asked) and len(stored):
@@ -213,6 +214,16 @@ def _best_in_tile(asked: pa.Table, stored: pa.Table, k: int) -> pa.Table:
     return pa.table({"query_id": query_ids[query], "vec_id": ids[row], "score": score, "partition": partitions[row]})
 
 
+def _first_copies(stored: pa.Table, count: int) -> pa.Table:
+    """The ``count`` smallest ids of each distinct vector. Copies tie, so the later ones rank behind all of these."""
+    if len(stored) <= count:
+        return stored
+    values = pc.list_flatten(stored["embedding"]).to_numpy()
+    _, vector = np.unique(values.view(f"V{values.nbytes // len(stored)}"), return_inverse=True)
+    order = np.lexsort((stored["vec_id"].to_numpy(), vector))
+    return stored.take(order[np.arange(len(order)) - np.searchsorted(vector[order], vector[order]) < count])
+
+
 def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Row by row in a fixed order of addition, so that equal vectors get equal scores wherever they lie."""
     return (left * right).sum(axis=1) / (np.sqrt((left * left).sum(axis=1)) * np.sqrt((right * right).sum(axis=1)))

@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pairsieve.llm import neighbors
@@ -69,3 +70,14 @@ def test_unusable_rows_take_no_part(spark):
 def test_empty_table(spark):
     table = embeddings(spark, [])
     assert PartitionIndex(table).search(table).isEmpty()
+
+
+def test_copies_of_a_vector_are_not_scored_pair_by_pair(monkeypatch):
+    scored, cosines = [], neighbors._cosines
+    monkeypatch.setattr(neighbors, "_cosines", lambda left, right: scored.append(len(left)) or cosines(left, right))
+    ids = np.random.default_rng(0).permutation(1000)
+    tile = pa.table({"vec_id": ids, "embedding": [[1.0, float(n % 2)] for n in ids], "partition": ids * 0})
+    found = neighbors._best_in_tile(tile, tile, 3)
+    expected = [[other for other in range(n % 2, 8, 2) if other != n][:3] for n in ids]
+    assert found["vec_id"].to_numpy().reshape(-1, 3).tolist() == expected
+    assert sum(scored) <= 4 * len(ids)
