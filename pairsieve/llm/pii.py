@@ -1,10 +1,10 @@
 """Personal data by bootstrapped contextual extraction.
 
-Strict rules find the seeds: well-formed emails, ip addresses, card numbers and phone numbers. The words around
-them are patterns, such as ``call me on _``. Patterns and identifiers form a bipartite graph over the whole corpus,
-which is scored in turns, after Agichtein and Gravano's Snowball: a pattern is as good as the identifiers that it
-holds, and an unproven identifier as good as its best pattern. What one turn discovers supports new patterns in the
-next. This finds what the rules cannot, such as national phone numbers and spelled-out addresses.
+Strict rules find the seeds: well-formed emails, ip addresses, card numbers and phone numbers. A caller may list more.
+The words around them are patterns, such as ``call me on _``. Patterns and identifiers form a bipartite graph over the
+whole corpus, which is scored in turns, after Agichtein and Gravano's Snowball: a pattern is as good as the identifiers
+that it holds, and an unproven identifier as good as its best pattern. What one turn discovers supports new patterns in
+the next. This finds what the rules cannot, such as national phone numbers and spelled-out addresses.
 
 The graph has an edge per distinct pattern and identifier, so copies of a document add no evidence. It holds
 hashes of the identifiers, not their values.
@@ -41,34 +41,40 @@ class Bootstrap:
     turns: int = 4
 
 
-def find_identifiers(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
+def find_identifiers(docs: DataFrame, settings: Bootstrap = Bootstrap(), listed: DataFrame | None = None) -> DataFrame:
     """Add ``spans`` to every row of ``docs``, replacing a column of that name.
 
     A span is a struct of ``kind, start, end, is_seed, confidence``. Places count code points and the end is
     exclusive. Spans are ordered by kind, as in ``KINDS``, and then start. Every match of the strict rules is there,
     with confidence 1. Null and empty texts have no spans, repeated rows have equal spans, ids may be null or
     repeated, and an empty table gives no rows.
+
+    ``listed`` may hold any number of further seeds as ``kind, value``, such as the national phone numbers of a customer
+    table. They count where a text spells them alike, ignoring case, and in a shape that the kind can have. Their spans
+    have confidence 1, but ``is_seed`` marks only the rules' matches. Rows with a null or another kind are ignored.
     """
-    return unpacked(_with_spans(docs, settings), spans=F.coalesce("spans", F.array()))
+    return unpacked(_with_spans(docs, settings, listed), spans=F.coalesce("spans", F.array()))
 
 
-def redact_identifiers(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
+def redact_identifiers(
+    docs: DataFrame, settings: Bootstrap = Bootstrap(), listed: DataFrame | None = None
+) -> DataFrame:
     """Every row and column of ``docs``, with a tag such as ``[PHONE]`` in place of what ``find_identifiers`` finds.
 
     Texts without a span, null ones included, stay as they are.
     """
     has_spans, text = F.col("spans").isNotNull(), F.col("row.text")
     with_tags = row_udf(redacted, "string")(F.when(has_spans, text_of("row.text")), "spans")
-    return with_text(_with_spans(docs, settings), F.coalesce(with_tags, text))
+    return with_text(_with_spans(docs, settings, listed), F.coalesce(with_tags, text))
 
 
-def _with_spans(docs: DataFrame, settings: Bootstrap) -> DataFrame:
+def _with_spans(docs: DataFrame, settings: Bootstrap, listed: DataFrame | None) -> DataFrame:
     found = docs.select(document_key().alias("key"), row_udf(mentions_in, _MENTIONS)(text_of()).alias("mentions"))
     # An inner generator would put a filter on the list below it, and with that a second search of every text.
     found = found.select("key", F.inline_outer("mentions")).where("kind IS NOT NULL")
     mentions = checkpoint(found.withColumn("identifier", F.xxhash64("value")).drop("value"))
 
-    known = _known_identifiers(mentions, settings)
+    known = _known_identifiers(mentions, _seeds(mentions, listed), settings)
     is_known = F.col("is_seed") | (F.col("kind") == F.col("known_kind"))
     spans = known.join(mentions.drop("patterns"), "identifier", "key").where(is_known)
     span = F.struct("kind", "start", "end", "is_seed", "confidence").alias("span")
@@ -77,9 +83,17 @@ def _with_spans(docs: DataFrame, settings: Bootstrap) -> DataFrame:
     return per_document.join(packed(docs, key=document_key()), "key", "key", "left")
 
 
-def _known_identifiers(mentions: DataFrame, settings: Bootstrap) -> Lookup:
+def _seeds(mentions: DataFrame, listed: DataFrame | None) -> DataFrame:
+    """``identifier, known_kind`` of what the rules prove and what is listed. Where they differ, the rules win."""
+    seeds = mentions.where("is_seed").select("identifier", "kind", F.col("kind").alias("proven_kind"))
+    if listed is not None:
+        usable = listed.where(F.col("kind").isin(*KINDS) & F.col("value").isNotNull())
+        seeds = seeds.union(usable.select(F.xxhash64(F.lower(text_of("value"))), "kind", F.lit(None)))
+    return seeds.groupBy("identifier").agg(F.coalesce(F.min("proven_kind"), F.min("kind")).alias("known_kind"))
+
+
+def _known_identifiers(mentions: DataFrame, seeds: DataFrame, settings: Bootstrap) -> Lookup:
     """``identifier, known_kind, confidence`` of the seeds and of all that patterns discover from them."""
-    seeds = mentions.where("is_seed").groupBy("identifier").agg(F.min("kind").alias("known_kind"))
     known = Lookup(seeds.withColumn("confidence", F.lit(1.0)))
     graph = _pattern_graph(mentions, settings.min_support)
     for _ in range(settings.turns):

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pairsieve.llm import queries
 from pairsieve.llm.mentions import mentions_in, proven_spans, redacted
 from pairsieve.llm.pii import Bootstrap, find_identifiers, redact_identifiers
+from pairsieve.sources.tables import small_table
 from tests.helpers import in_order, rows
 from tests.llm.made_up import ODD_DOCUMENTS, assert_clashes_survive, documents
 
@@ -82,6 +83,16 @@ def test_patterns_discover_unseen_identifiers_turn_by_turn(spark, low_limits):
     assert found(Bootstrap(turns=1)) == wanted | {"Hotline: 555-0199": []}
 
 
+def test_listed_seeds_teach_patterns_where_the_rules_prove_none(spark):
+    numbers = [f"020 7946 01{n:02}" for n in range(8)]
+    odd = [("phone", None), (None, "2024-0001-77"), ("order", "2024-0001-77"), ("card", "KIM@example.org")]
+    listed = small_table(spark, [("phone", number) for number in numbers * 2] + odd, "kind string, value string")
+    wanted = {f"Hotline: {number}": "Hotline: [PHONE]" for number in [*numbers, "555-0199"]}
+    wanted["Order 2024-0001-77 went to kim@example.org"] = "Order 2024-0001-77 went to [EMAIL]"
+    result = redact_identifiers(documents(spark, enumerate(wanted)), listed=listed)
+    assert rows(result, "doc_id", "text") == list(enumerate(wanted.values()))
+
+
 def test_digests_of_odd_rows(spark, odd_docs, tmp_path):
     odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
     expected = []
