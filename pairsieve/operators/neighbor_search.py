@@ -200,14 +200,10 @@ def _groups_with_seekers(members: DataFrame) -> DataFrame:
 
 def _seekers_to_members(members: DataFrame) -> DataFrame:
     """Link the few seekers of each group to all its members."""
-    links = (F.col("group_size") * F.col("seekers")).alias("count")
-    return salted_join(
-        members.select("group", F.col("entity_id").alias("neighbor_id")),
-        members.where("seeks").select("group", F.col("entity_id").alias("node_id")),
-        "group",
-        "neighbor_id",
-        hot=hot_keys(members.where("seeks").select("group", links).distinct(), "group"),
-    ).select(LINK)
+    links = (F.col("group_size") * F.col("seekers")).alias("links")
+    seekers = members.where("seeks").groupBy("group", links).agg(F.collect_list("entity_id").alias("seeker_ids"))
+    offered = Lookup(seekers, "links").join(members.select("group", "entity_id"), "group", "entity_id", load="links")
+    return offered.select(F.explode("seeker_ids"), "entity_id").toDF(*LINK)
 
 
 def _all_links(members: DataFrame) -> DataFrame:
@@ -220,15 +216,14 @@ def _with_leaders(members: DataFrame, large: DataFrame, hot_entities: DataFrame,
     """Add each group's ``leaders`` and the large blocks that hold all of them, its own blocks included."""
     leaders = first_per_group(members.select("group", "group_size", "entity_id"), ["group"], ["entity_id"], k + 1)
     held = salted_join(large, leaders, "entity_id", "block_id", hot=hot_entities)
-    guides = checkpoint(
+    guides = (
         held.groupBy("group", "group_size", "block_id")
         .agg(F.sort_array(F.collect_list("entity_id")).alias("leaders"))
         .where(F.size("leaders") == k + 1)
         .groupBy("group", "group_size", "leaders")
         .agg(F.collect_list("block_id").alias("leader_blocks"))
     )
-    hot = hot_keys(guides, "group", "group_size")
-    return salted_join(members, guides.drop("group_size"), "group", "entity_id", hot=hot)
+    return Lookup(guides, "group_size").join(members.drop("group_size"), "group", "entity_id", load="group_size")
 
 
 def _split_groups(guided: DataFrame, large: DataFrame, hot_entities: DataFrame) -> DataFrame:
