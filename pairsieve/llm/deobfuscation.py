@@ -48,9 +48,6 @@ STRETCHING_COST = 1.0
 RARE_MARKS = "$+@|€"
 RARE_MARK_COST = 6.0
 
-# A doubled letter alone is no cause for suspicion if the corpus doubles that letter at least this often.
-USUAL_DOUBLING = 0.003
-
 CHARACTERS_PER_COUNT = 2**20
 CACHED_TOKENS = 500_000
 
@@ -70,10 +67,7 @@ class Deobfuscator:
 
     def __init__(self, counts: np.ndarray):
         self._costs = _smoothed_costs(counts)
-        pairs = counts.reshape(-1, SYMBOLS, SYMBOLS).sum(axis=0)
-        is_seldom = pairs.diagonal() <= USUAL_DOUBLING * pairs.sum(axis=1)
         self._symbols = np.array([_symbol_of(chr(code)) for code in range(len(_KINDS))], np.int32)
-        self._seldom_doubled = is_seldom[self._symbols]
         self._readings: dict[tuple[str, bool], list[tuple[str, list[int], float]]] = {}
         self._decoded: dict[str, str] = {}
 
@@ -92,21 +86,19 @@ class Deobfuscator:
         return "".join([*pieces, text[done:-2]])
 
     def _suspect_tokens(self, codes: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Where a padded text mixes letters with other signs, repeats them unusually, or seems to part a word."""
+        """Where a padded text mixes letters with other signs, repeats a letter, or seems to part a word."""
         kinds = _KINDS.take(codes, mode="clip")
         this, following, repeats = kinds[:-2], kinds[1:-1], codes[:-1] == codes[1:]
         is_letter, before_letter = this >= _LETTER, following >= _LETTER
         is_mixed = (is_letter != before_letter) & (this != _SPACE) & (following >= _RARE_MARK)
         doubled = np.flatnonzero(is_letter & repeats[:-1])
-        goes_on = (repeats[doubled + 1] | repeats[doubled + 2]) & (kinds[doubled + 2] >= _LETTER)
-        stretched = doubled[goes_on | self._seldom_doubled[codes[doubled]]]
 
         starts, ends = np.flatnonzero(np.diff(kinds == _SPACE)).reshape(-1, 2).T + 1
         single = np.flatnonzero((ends - starts == 1)[:-1] & (kinds[starts[1:] + 1] < _NUMERAL))
         spelled = single[:-1][np.diff(single) == 1]
         parted = np.flatnonzero(self._savings_of_joining(codes, ends[:-1]) > SPACE_COST)
         joined = np.concatenate([spelled, spelled + 1, parted])
-        odd = np.concatenate([np.flatnonzero(is_mixed | (this == _FOREIGN_LETTER)), stretched, starts[joined]])
+        odd = np.concatenate([np.flatnonzero(is_mixed | (this == _FOREIGN_LETTER)), doubled, starts[joined]])
         if len(joined):
             starts, ends = np.delete(starts, joined + 1), np.delete(ends, joined)
         tokens = sorted(set(np.searchsorted(ends, odd).tolist()))

@@ -57,6 +57,15 @@ def test_spellings_are_restored(model, written, meant):
     assert model.deobfuscator.restore(f"bato {written} dorni") == f"bato {meant} dorni"
 
 
+def test_letters_that_the_corpus_often_doubles_are_restored_too(spark):
+    ordinary = "vacuum skiing moon less bitter sleep"
+    corpus = documents(spark, enumerate([f"{ordinary} {' '.join(INSULTS)}"] * 200))
+    restore = deobfuscation.Deobfuscator(deobfuscation.count_character_grams(corpus)).restore
+    assert restore(f"stuupid idiiot mooron {ordinary}") == f"stupid idiot moron {ordinary}"
+    meant = {word[: place + 1] + word[place:]: word for word in INSULTS for place in range(len(word))}
+    assert {written: restore(written) for written in meant} == meant
+
+
 @pytest.mark.parametrize("token", ["1d10t", "b4t0!!", "$$a11", "t.o.m.1", "nniii|"])
 def test_viterbi_finds_the_cheapest_of_all_paths(model, token):
     def cost_of(path):
