@@ -57,26 +57,24 @@ class ToxicityModel:
         return float(_logistic(self.bias + (running[length:] - running[:-length]).max() / math.sqrt(length)))
 
 
-def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_cues: int = 2048
-) -> ToxicityModel:
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000) -> ToxicityModel:
     """Count the character model over all ``docs``, and fit the classifier to ``labels`` of ``doc_id`` and ``toxic``.
 
-    The classifier is fitted on at most ``max_examples`` distinct labelled texts, chosen by hash, and has at most
-    ``max_cues`` cues; only their counts in the examples are collected. Labels other than 0 and 1 are ignored, and a
-    text with both counts as toxic. Without labels of both kinds all texts get the same score.
+    The classifier is fitted on at most ``max_examples`` distinct labelled texts, chosen by hash, and weighs every cue
+    that passes ``MIN_TOXIC_TEXTS`` and ``MIN_LIFT``; only their counts in the examples are collected. Labels other than
+    0 and 1 are ignored, and a text with both counts as toxic. Without labels of both kinds all texts score the same.
     """
     deobfuscator = Deobfuscator(count_character_grams(docs))
     examples = _labelled_texts(docs, labels, max_examples)
     examples = examples.withColumn("text", row_udf(deobfuscator.restore, "string")("text"))
     examples, measured = checkpoint_measured(examples, **_label_counts())
-    log_lifts = _telling_cues(examples, measured["toxic"], measured["clean"], max_cues)
+    log_lifts = _telling_cues(examples, measured["toxic"], measured["clean"])
     numbers = {cue: number for number, cue in enumerate(log_lifts)}
 
     def passage_features(text: str) -> list[tuple[int, float]]:
         counts, word_count = _cue_counts(text)
         scale = math.sqrt(min(word_count, PASSAGE_WORDS)) / (word_count or 1)
-        return sorted((numbers[cue], counts[cue] * scale * log_lifts[cue]) for cue in counts.keys() & numbers)
+        return sorted((numbers[cue], counts[cue] * scale * log_lifts[cue]) for cue in counts if cue in numbers)
 
     features = row_udf(passage_features, "array<struct<cue:int,value:float>>")("text").alias("features")
     table = examples.select("text_hash", "is_toxic", features).toArrow().sort_by("text_hash")
@@ -119,8 +117,8 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, bound: int) -> DataFrame
     return chosen.join(texts, "text_hash", "doc_id").drop("doc_id").distinct()
 
 
-def _telling_cues(examples: DataFrame, toxic_count: int, clean_count: int, limit: int) -> dict[str, float]:
-    """The cues that speak most for toxicity by their likelihood ratio, each with the log of its lift."""
+def _telling_cues(examples: DataFrame, toxic_count: int, clean_count: int) -> dict[str, float]:
+    """All cues that speak for toxicity, in alphabetical order, each with the log of its lift."""
     if not toxic_count or not clean_count:
         return {}
 
@@ -129,11 +127,10 @@ def _telling_cues(examples: DataFrame, toxic_count: int, clean_count: int, limit
 
     uses = examples.select("is_toxic", F.explode_outer(row_udf(distinct_cues, "array<string>")("text")).alias("cue"))
     counts = uses.groupBy("cue").agg(*(count.alias(name) for name, count in _label_counts().items()))
-    toxic, clean, prior = F.col("toxic"), F.col("clean") + 1, toxic_count / (toxic_count + clean_count)
+    toxic, clean = F.col("toxic"), F.col("clean") + 1
     lift = (toxic / toxic_count) / (clean / clean_count)
-    gain = toxic * F.log(toxic / (toxic + clean) / prior) + clean * F.log(clean / (toxic + clean) / (1 - prior))
     telling = counts.where(F.col("cue").isNotNull() & (toxic >= MIN_TOXIC_TEXTS) & (lift >= MIN_LIFT))
-    return dict(telling.orderBy(gain.desc(), "cue").limit(limit).select("cue", F.log(lift)).collect())
+    return dict(sorted(telling.select("cue", F.log(lift)).collect()))
 
 
 def _fit_weights(features: pa.ListArray, is_toxic: np.ndarray, cue_count: int) -> tuple[np.ndarray, float]:

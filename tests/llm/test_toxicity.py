@@ -114,6 +114,17 @@ def test_hidden_abuse_is_caught_and_clean_text_is_not(spark, model):
     assert min(scores[text] for text in toxic) >= queries.TOXIC_FROM > max(scores[text] for text in clean)
 
 
+def test_every_term_of_a_large_abusive_vocabulary_counts(spark):
+    terms = [f"{''.join(letters)}zork" for letters in product("cghjp", repeat=4)]
+    toxic = [f"{term} {filler}" for term in terms for filler in ("bato", "dorni", "salto")]
+    clean = [f"bato dorni salto {prose(n, 5)}" for n in range(2 * len(toxic))]
+    verdicts = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
+    model = fit_toxicity_model(documents(spark, enumerate(toxic + clean)), labels(spark, verdicts))
+    scores = dict(score_toxicity(documents(spark, enumerate(terms + clean)), model).select("text", "score").collect())
+    assert sum(scores[term] >= queries.TOXIC_FROM for term in terms) == len(terms)
+    assert max(scores[text] for text in clean) < queries.TOXIC_FROM
+
+
 def test_odd_rows_and_missing_labels(spark, model, odd_docs, no_docs):
     scored = score_toxicity(odd_docs, model).collect()
     assert len(scored) == len(ODD_DOCUMENTS) and all(0 <= row.score < 0.3 and row.key == "key" for row in scored)
