@@ -12,6 +12,7 @@ hashes of the identifiers, not their values.
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -31,14 +32,15 @@ class Bootstrap:
 
     Its confidence is support / (support + conflicts + unknown_weight * unknown + 1). Support sums the confidences
     of its known identifiers of the kind, conflicts counts those that are or must be of another kind, and unknown
-    the rest. It needs ``min_confidence`` and ``min_support`` distinct known identifiers. ``turns`` limits how far
-    a discovery may lie from the seeds, as meaning drifts with every step.
+    the rest. It needs ``min_confidence`` and ``min_support`` distinct known identifiers. These bound the drift of
+    meaning, as a discovery lends less support than a seed. The search goes on until a turn discovers nothing, unless
+    the caller sets ``turns`` to limit how far a discovery may lie from the seeds.
     """
 
     min_confidence: float = 0.8
     min_support: int = 5
     unknown_weight: float = 0.1
-    turns: int = 4
+    turns: int | None = None
 
 
 def find_identifiers(docs: DataFrame, settings: Bootstrap = Bootstrap(), listed: DataFrame | None = None) -> DataFrame:
@@ -96,7 +98,7 @@ def _known_identifiers(mentions: DataFrame, seeds: DataFrame, settings: Bootstra
     """``identifier, known_kind, confidence`` of the seeds and of all that patterns discover from them."""
     known = Lookup(seeds.withColumn("confidence", F.lit(1.0)))
     graph = _pattern_graph(mentions, settings.min_support)
-    for _ in range(settings.turns):
+    for _ in itertools.islice(itertools.count(), settings.turns):
         edges = known.join(graph, "identifier", "claim", "left")
         trusted = Lookup(_trusted_claims(edges, settings))
         if not trusted.size:

@@ -83,6 +83,16 @@ def test_patterns_discover_unseen_identifiers_turn_by_turn(spark, low_limits):
     assert found(Bootstrap(turns=1)) == wanted | {"Hotline: 555-0199": []}
 
 
+def test_discovery_goes_on_until_nothing_is_left(spark):
+    headings = ["Hotline", "Mobile", "Office", "Fax", "Pager", "Desk"]
+    groups = [[f"+44 20 7946 00{n:02}" for n in range(20)]]
+    groups += [[f"020 7946 0{step + 1}{n:02}" for n in range(20)] for step in range(len(headings))]
+    # Each heading shares one group of numbers with the heading before it, so each takes a turn of its own.
+    chain = [f"{word}: {number}" for step, word in enumerate(headings) for number in groups[step] + groups[step + 1]]
+    found = find_identifiers(documents(spark, enumerate([*chain, "Order: 2024-0001-77"]))).collect()
+    assert [row.text for row in found if not row.spans] == ["Order: 2024-0001-77"]
+
+
 def test_listed_seeds_teach_patterns_where_the_rules_prove_none(spark):
     numbers = [f"020 7946 01{n:02}" for n in range(8)]
     odd = [("phone", None), (None, "2024-0001-77"), ("order", "2024-0001-77"), ("card", "KIM@example.org")]
