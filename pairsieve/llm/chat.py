@@ -98,12 +98,12 @@ class TranscriptModel:
         self._log_chances = np.log(counts / np.repeat(totals, np.diff(_COLUMN_STARTS), axis=1))
         self._log_chances[:, _FEATURE_STARTS.name] = 0
 
-    def turns_of(self, transcript: str) -> list[tuple[str, str]]:
+    def turns_of(self, transcript: str, first_role: str | None = None) -> list[tuple[str, str]]:
         """The role and text of each turn, without its marker and the white space around it."""
         texts = _split_lines(transcript)
         lines = list(_marked_lines(texts))
         observed, openers = list(_features_of(lines)), []
-        for line, features, state in zip(lines, observed, self.likeliest_states(observed)):
+        for line, features, state in zip(lines, observed, self.likeliest_states(observed, first_role)):
             if state % 2 == 0:
                 openers.append((ROLES[state // 2], line.number))
                 has_markers, speaker, _ = np.unravel_index(features.layout, _LAYOUTS)
@@ -113,11 +113,13 @@ class TranscriptModel:
         bodies = ((role, "\n".join(texts[start:end]).strip()) for (role, start), end in zip(openers, ends))
         return [(role, _TURN_END.sub("", body).strip()) for role, body in bodies]
 
-    def likeliest_states(self, observed: Sequence[Features]) -> list[int]:
-        """Viterbi decoding. The first line always opens a turn, and of equally likely states the first wins."""
+    def likeliest_states(self, observed: Sequence[Features], first_role: str | None = None) -> list[int]:
+        """Viterbi decoding. The first line opens a turn, of ``first_role`` if given. In a tie the first state wins."""
         if not observed:
             return []
         start, moves, emissions = self.log_chances(observed)
+        if first_role in ROLES:
+            start = np.where(np.arange(STATES) == 2 * ROLES.index(first_role), 0, -np.inf)
         best, came_from = start + emissions[0], np.zeros(emissions.shape, np.int8)
         for place in range(1, len(observed)):
             paths = best[:, None] + moves
@@ -148,15 +150,20 @@ def fit_transcript_model(examples: DataFrame) -> TranscriptModel:
     return TranscriptModel(counts)
 
 
-def format_chats(transcripts: DataFrame, model: TranscriptModel | None = None) -> DataFrame:
+def format_chats(
+    transcripts: DataFrame, model: TranscriptModel | None = None, first_role: Column | None = None
+) -> DataFrame:
     """Add ``turns``, structs of ``role`` and ``text``, and their rendering ``chat`` for each row's ``transcript``.
 
     They replace columns of these names. Every line with text ends up in a turn. A null or blank transcript has no
     turns and an empty rendering. Each row is parsed alone, in time proportional to its length, so repeated rows give
     equal results, other columns may hold anything and nothing is shuffled. An empty table gives no rows.
+
+    ``first_role`` tells who opens a transcript where that is known, as in one that continues another. Where it is null
+    or not in ``ROLES``, the model decides.
     """
     parse = row_udf((model or TranscriptModel()).turns_of, "array<struct<role:string,text:string>>")
-    parsed = packed(transcripts, turns=parse(text_of("transcript")))
+    parsed = packed(transcripts, turns=parse(text_of("transcript"), F.lit(first_role).cast("string")))
     return unpacked(parsed, turns=F.col("turns"), chat=rendered(F.col("turns")))
 
 

@@ -43,6 +43,11 @@ def test_markers_outweigh_the_usual_order():
     assert [role for role, _ in turns] == ["assistant", "user", "user", "assistant"]
 
 
+def test_a_known_first_role_is_followed():
+    turns = chat.TranscriptModel().turns_of("It is hot.\n\nHow hot?\n\nVery.", first_role="assistant")
+    assert [role for role, _ in turns] == ["assistant", "user", "assistant"]
+
+
 def test_a_heading_word_stays_where_speakers_are_not_marked():
     turns = chat.TranscriptModel().turns_of("Is it safe?\n\nWarning: it is hot.\n\nThanks.")
     assert "Warning: it is hot." in "".join(text for _, text in turns)
