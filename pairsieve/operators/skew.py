@@ -7,8 +7,10 @@ Salts are hashes of the data, and a task that is run again sends every row the s
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_LISTED_KEYS = 1000
+MAX_KEY_RANGES = 64
 
 
 def hot_keys(counts: DataFrame, key: str, row_count: str = "count") -> DataFrame:
@@ -109,19 +112,24 @@ class Lookup:
 
     Up to ``MAX_BROADCAST_ROWS`` and ``MAX_BROADCAST_BYTES`` it is broadcast, and the other side is not shuffled
     at all. Beyond that the join is salted. ``loads`` name columns that tell how many rows of some other table
-    have the key; a join that is given the right one as its ``load`` need not count those rows.
+    have the key; a join that is given the right one as its ``load`` need not count those rows. ``measured`` holds
+    the peak of each load, and any further ``aggregates`` over the table.
     """
 
-    def __init__(self, table: DataFrame, *loads: str):
-        peaks = {load: F.coalesce(F.max(load), F.lit(0)) for load in loads}
-        room = F.coalesce(F.sum(_bytes_of(F.struct(*table.columns), table.schema)), F.lit(0))
-        self.table, self._measured = checkpoint_measured(table, rows_stored=F.count("*"), bytes_stored=room, **peaks)
-        self.size = self._measured["rows_stored"]
-        self.is_broadcast = self.size <= MAX_BROADCAST_ROWS and self._measured["bytes_stored"] <= MAX_BROADCAST_BYTES
-        self._key = table.columns[0]
+    def __init__(self, table: DataFrame, *loads: str, **aggregates: Column):
+        self._key, self._has_ids = table.columns[0], table.schema[0].dataType == LongType()
+        aggregates |= {load: F.coalesce(F.max(load), F.lit(0)) for load in loads}
+        aggregates["bytes_stored"] = F.coalesce(F.sum(_bytes_of(F.struct(*table.columns), table.schema)), F.lit(0))
+        if self._has_ids:
+            # These are rows of the first partition, which is usually all there is to a small table.
+            table = table.withColumn("_is_early", F.monotonically_increasing_id() < MAX_LISTED_KEYS)
+            aggregates["early_keys"] = F.collect_list(F.when(F.col("_is_early"), F.col(self._key)))
+        stored, self.measured = checkpoint_measured(table, rows_stored=F.count("*"), **aggregates)
+        self.table, self.size = stored.drop("_is_early"), self.measured["rows_stored"]
+        self.is_broadcast = self.size <= MAX_BROADCAST_ROWS and self.measured["bytes_stored"] <= MAX_BROADCAST_BYTES
 
     def has_hot_keys(self, load: str) -> bool:
-        return self._measured[load] > ROWS_PER_SLICE
+        return self.measured[load] > ROWS_PER_SLICE
 
     def hot(self, load: str) -> DataFrame:
         """The ``hot_keys`` by one of the loads. Where there are none, the optimizer is told so."""
@@ -143,6 +151,21 @@ class Lookup:
             pairs = pairs.join(F.broadcast(_for_end(self.table, end)), f"entity_{end}", how)
         return pairs
 
+    def select_from(self, rows: DataFrame, key: str, spread_by: str) -> DataFrame:
+        """The rows whose ``key`` is in the table. A few ids become a filter, by which a scan skips sorted files."""
+        if not self.is_broadcast:
+            return salted_join(rows, self.table.select(self._key).distinct().toDF(key), key, spread_by, "left_semi")
+        if self._has_ids and self.size <= MAX_LISTED_KEYS:
+            return rows.where(_is_among(key, self._listed))
+        return self.join(rows, key, spread_by, "left_semi")
+
+    @cached_property
+    def _listed(self) -> list[int]:
+        keys = self.measured["early_keys"]
+        if len(keys) < self.size:
+            keys = [value for [value] in self.table.select(self._key).dropna().collect()]
+        return sorted(set(keys))
+
 
 class KeySet(Lookup):
     """The distinct values of a one-column DataFrame, for filtering much larger tables."""
@@ -150,15 +173,19 @@ class KeySet(Lookup):
     def __init__(self, keys: DataFrame):
         super().__init__(keys.distinct())
 
-    def select_from(self, rows: DataFrame, key: str, spread_by: str) -> DataFrame:
-        """The rows whose ``key`` is in the set. A few ids become a filter, by which a scan skips sorted files."""
-        if self.is_broadcast and self.size <= MAX_LISTED_KEYS and self.table.schema[0].dataType == LongType():
-            return rows.where(f"{key} IN ({self._listed})")
-        return self.join(rows, key, spread_by, "left_semi")
 
-    @cached_property
-    def _listed(self) -> str:
-        return ", ".join(f"{value}L" for [value] in self.table.dropna().collect()) or "NULL"
+def _is_among(key: str, ids: Sequence[int]) -> str:
+    """A filter for ascending ids.
+
+    Parquet holds only the ends of a long list against the statistics of its files and pages. So the ids are also
+    stated as ranges, which leave out the widest gaps between them.
+    """
+    if not ids:
+        return "false"
+    cuts = heapq.nlargest(MAX_KEY_RANGES - 1, range(1, len(ids)), key=lambda place: ids[place] - ids[place - 1])
+    stretches = pairwise([0, *sorted(cuts), len(ids)])
+    ranges = " OR ".join(f"{key} >= {ids[first]}L AND {key} <= {ids[stop - 1]}L" for first, stop in stretches)
+    return f"{key} IN ({', '.join(f'{value}L' for value in ids)}) AND ({ranges})"
 
 
 def with_size_above(rows: DataFrame, key: str, spread_by: str, name: str, limit: int) -> DataFrame:
