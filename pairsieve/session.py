@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,13 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def side_by_side(spark: SparkSession, work: Callable, arguments: Iterable[tuple], at_once: int) -> list:
+    """The result of ``work`` for each tuple of arguments, with the Spark jobs of several calls running at once."""
+    with ThreadPoolExecutor(at_once) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), *each) for each in arguments]
+    return [each.result() for each in started]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
@@ -71,3 +80,14 @@ def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint ``rows`` and count them in the same job."""
     stored, measured = checkpoint_measured(rows, rows_stored=F.count("*"))
     return stored, measured["rows_stored"]
+
+
+def scratch_table(rows: DataFrame, purpose: str, **options: str | int) -> DataFrame:
+    """Write ``rows`` as Parquet into the shared folder and read them back.
+
+    A loop that joins a table with itself needs this once per pass. A checkpoint keeps the optimizer's estimate of its
+    size, which every such join squares, until planning takes longer than the work. A written table has its true size.
+    """
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.options(**options).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
