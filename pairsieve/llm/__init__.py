@@ -1,16 +1,19 @@
 """Operators that prepare a text corpus for training language models.
 
-quality    removes bad lines and rejects documents that lose too much
-simhash    groups near duplicates and keeps one of each group
-pii        finds and redacts personal data
-toxicity   scores texts after undoing leetspeak, spacing and repetition
-urls       allows or blocks URLs by rules and by character models
-mixing     mixes sources to target weights in fixed-length blocks
-sharding   sorts documents into shards of equal bytes
-bpe        encodes and decodes texts with a byte-level vocabulary
-chat       recovers turns from raw transcripts and renders them alike
-neighbors  searches embeddings through learned partitions
-queries    applies each operator to its table in a data folder
+quality     removes bad lines and rejects documents that lose too much
+simhash     groups near duplicates by fingerprint and keeps one of each group
+minhash     groups near duplicates by the exact similarity of their shingle sets
+pii         finds and redacts personal data
+toxicity    scores texts after undoing leetspeak, spacing and repetition
+urls        allows or blocks URLs by rules and by character models
+divergence  measures how far sources differ in their use of words
+mixing      mixes sources to target weights in fixed-length blocks
+sharding    sorts documents into shards of equal bytes
+bpe         encodes and decodes texts with a byte-level vocabulary
+chat        recovers turns from raw transcripts and renders them alike
+repair      finds the faults in conversations and mends their order of roles
+neighbors   searches embeddings through learned partitions
+queries     applies each operator to its table in a data folder
 
 Nothing else in the library imports this package. Its task code travels with the tasks, so executors need only
 the libraries that it uses.

@@ -9,13 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsieve.llm.bpe import Vocabulary, decoded_text, encode_documents
+from pairsieve.llm.divergence import audit_sources
 from pairsieve.llm.mentions import KINDS
+from pairsieve.llm.minhash import minhash_groups
 from pairsieve.llm.mixing import Mixture
 from pairsieve.llm.neighbors import PartitionIndex
 from pairsieve.llm.pii import find_identifiers
 from pairsieve.llm.quality import LINE_RULES, assess_documents
 from pairsieve.llm.rows import text_of
 from pairsieve.llm.sharding import shard_documents
+from pairsieve.llm.shingles import MinHash
 from pairsieve.llm.simhash import near_duplicate_groups
 from pairsieve.llm.toxicity import fit_toxicity_model, score_toxicity
 from pairsieve.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls
@@ -127,3 +130,42 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint over 3-word shingles, and its group under links of at most 3 differing bits."""
     groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source, its distance from every other source and the fifty terms that most set it apart."""
+    return audit_sources(read_documents(spark, data_dir), min_documents=30, top_terms=50)
+
+
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS row_no, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents),
+uses AS (
+    SELECT row_no, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs),
+kept AS (SELECT lang, term, count(*) AS n FROM uses GROUP BY ALL HAVING count(DISTINCT row_no) >= 30),
+groups AS (SELECT DISTINCT lang, source FROM docs),
+counts AS (SELECT lang, source, term, count(*) AS n FROM uses GROUP BY ALL),
+shares AS (
+    SELECT lang, source, term, coalesce(counts.n, 0) AS own,
+           1 + 1000000000::HUGEINT * (own + 5) // sum(own + 5) OVER (PARTITION BY lang, source) AS share,
+           1 + 1000000000::HUGEINT * (kept.n + 5) // sum(kept.n + 5) OVER (PARTITION BY lang, source) AS usual
+    FROM groups JOIN kept USING (lang) LEFT JOIN counts USING (lang, source, term)),
+distances AS (
+    SELECT lang, a.source, b.source AS item, sum(abs(a.share - b.share)) AS distance
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL),
+pairs AS (SELECT lang, a.source, b.source AS item FROM groups a JOIN groups b USING (lang) WHERE a.source <> b.source),
+parts AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(distance, 0)::BIGINT AS value
+    FROM pairs LEFT JOIN distances USING (lang, source, item)
+    UNION ALL SELECT lang, source, 'term', term, (share - usual)::BIGINT FROM shares WHERE own > 0 AND share > usual)
+SELECT *, (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INTEGER AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 50"""
+
+
+def minhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a similarity of at least 0.8 between sets of 2-word shingles, and who is kept."""
+    groups = minhash_groups(read_documents(spark, data_dir), MinHash(shingle_words=2, min_percent=80))
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return groups.select("doc_id", "n_shingles", "component_id", kept, "component_size")

@@ -6,8 +6,10 @@ whatever they are called.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from pairsieve.operators.skew import Lookup, first_per_group
+from pairsieve.session import shuffle_width
 
 # Results are far larger as Python objects than in Arrow, so only this many rows' results are held at once.
 ROWS_PER_CONVERSION = 128
@@ -93,3 +96,26 @@ def row_udf(function: Callable, return_type: str) -> Callable[..., Column]:
 
     apply.__name__ = getattr(function, "func", function).__name__
     return F.arrow_udf(apply, spark_type)
+
+
+def map_tiles(rows: DataFrame, function: Callable[[pa.Table], dict[str, np.ndarray]], schema: str) -> DataFrame:
+    """Call ``function`` with the rows of each ``tile``, a number. Tiles must be bounded, and may be tiny and many."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished, last = [], None
+        for batch in filter(len, batches):
+            tiles, results = batch["tile"].to_numpy(), []
+            for first, stop in pairwise([0, *np.flatnonzero(tiles[1:] != tiles[:-1]) + 1, len(tiles)]):
+                if unfinished and tiles[first] != last:
+                    results.append(function(pa.Table.from_batches(unfinished)))
+                    unfinished = []
+                unfinished.append(batch.slice(first, stop - first))
+                last = tiles[first]
+            if results:
+                yield pa.record_batch({name: np.concatenate([one[name] for one in results]) for name in results[0]})
+        if unfinished:
+            yield pa.record_batch(function(pa.Table.from_batches(unfinished)))
+
+    # A stated partition count keeps Spark from merging partitions that are small only until they are paired.
+    tiled = rows.repartition(shuffle_width(rows.sparkSession), "tile").sortWithinPartitions("tile")
+    return tiled.mapInArrow(apply, schema)
