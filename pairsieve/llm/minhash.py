@@ -27,7 +27,7 @@ from pairsieve.session import checkpoint
 BLOCK_TEXTS = 1024
 BLOCK_BYTES = 4 * 2**20
 
-# Turns within blocks go on while each leaves at most this share of the unconnected nodes in crowded buckets.
+# Turns within blocks go on while each leaves at most this share of the components in crowded buckets.
 USEFUL_TURN = 0.75
 
 
@@ -90,7 +90,7 @@ def _linked_stars(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataF
     is_crowded = F.col("outsiders") > BLOCK_TEXTS
     for turn in count():
         labelled = _with_labels(members, stars)
-        buckets = Lookup(_open_buckets(labelled, turn), "size", crowd=F.sum(F.when(is_crowded, F.col("outsiders"))))
+        buckets = Lookup(_open_buckets(labelled, turn), "size", crowd=F.sum(F.when(is_crowded, F.col("components"))))
         if not buckets.size:
             break
         crowd = buckets.measured["crowd"] or 0
@@ -118,11 +118,12 @@ def _shared_buckets(nodes: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _open_buckets(labelled: DataFrame, turn: int) -> DataFrame:
-    """The buckets that span components: their ``size``, the ``outsiders`` to their ``main`` one, and a ``leader``."""
+    """The buckets that span ``components``: their ``size``, the ``outsiders`` to the ``main`` one, a ``leader``."""
     parts = labelled.groupBy("bucket", "label").agg(
         F.count("*").alias("size"), F.min(F.xxhash64(F.lit(turn), "node")).alias("leader")
     )
     buckets = parts.groupBy("bucket").agg(
+        F.count("*").alias("components"),
         F.sum("size").alias("size"),
         (F.sum("size") - F.max("size")).alias("outsiders"),
         F.max_by("label", "size").alias("main"),
