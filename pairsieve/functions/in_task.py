@@ -1,4 +1,4 @@
-"""The only Python that runs inside tasks: three helpers for what Spark has no expression for.
+"""The only Python that runs inside tasks: a few helpers for what Spark has no expression for.
 
 They travel with the task, so executors do not need this package installed.
 """
@@ -6,9 +6,11 @@ They travel with the task, so executors do not need this package installed.
 from __future__ import annotations
 
 import sys
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping
 from fractions import Fraction
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -33,40 +35,97 @@ def sortable_fraction(value: Fraction) -> bytes:
     return b"".join(term if place % 2 else bytes(255 - byte for byte in term) for place, term in enumerate(terms))
 
 
-def exact_sums(denominator_lists: pa.Array, numerator: int) -> pa.Array:
-    """Sum numerator/d over each comma-separated list of d, as a whole part and a sortable remainder."""
-    encoded = denominator_lists.dictionary_encode()
+def exact_sums(fraction_lists: pa.Array, factor: int) -> pa.Array:
+    """``factor`` times the sum of each list such as ``1/17 2/190``, as a whole part and a sortable remainder."""
+    encoded = fraction_lists.dictionary_encode()
     wholes, rests = [], []
     for text in encoded.dictionary.to_pylist():
-        repeats = Counter(text.split(",") if text else ())
-        whole, rest = divmod(sum((Fraction(numerator * n, int(d)) for d, n in repeats.items()), Fraction()), 1)
+        whole, rest = divmod(factor * sum(map(Fraction, text.split()), Fraction()), 1)
         wholes.append(whole)
         rests.append(sortable_fraction(rest))
     sums = pa.StructArray.from_arrays([pa.array(wholes, pa.int64()), pa.array(rests, pa.binary())], ["whole", "rest"])
     return sums.take(encoded.indices)
 
 
-def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each end of a task's links the smallest id and the size of its component."""
-    parents: dict[int, int] = {}
+class _DisjointSets:
+    def __init__(self) -> None:
+        self.parents: dict[int, int] = {}
 
-    def root_of(node: int) -> int:
+    def root_of(self, node: int) -> int:
+        """The smallest node of the set."""
+        parents = self.parents
         while parents.setdefault(node, node) != node:
             parents[node] = parents[parents[node]]
             node = parents[node]
         return node
 
+    def join(self, links: pa.RecordBatch) -> list[bool]:
+        """Join the ends of each link, and tell which links found them apart."""
+        were_apart = []
+        for a, b in zip(links["entity_a"].to_pylist(), links["entity_b"].to_pylist()):
+            low, high = sorted((self.root_of(a), self.root_of(b)))
+            self.parents[high] = low
+            were_apart.append(low != high)
+        return were_apart
+
+
+def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each end of a task's links the smallest id and the size of its component."""
+    sets = _DisjointSets()
     for batch in batches:
-        for a, b in zip(batch["entity_a"].to_pylist(), batch["entity_b"].to_pylist()):
-            low, high = sorted((root_of(a), root_of(b)))
-            parents[high] = low
-    nodes = list(parents)
-    roots = [root_of(node) for node in nodes]
+        sets.join(batch)
+    nodes = list(sets.parents)
+    roots = [sets.root_of(node) for node in nodes]
     sizes = Counter(roots)
     columns = {"entity_id": nodes, "cluster_id": roots, "cluster_size": [sizes[root] for root in roots]}
     yield pa.record_batch({name: pa.array(values, pa.int64()) for name, values in columns.items()})
 
 
+def spanning_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass on those of a task's links that close no cycle."""
+    sets = _DisjointSets()
+    for batch in batches:
+        yield batch.filter(pa.array(sets.join(batch), pa.bool_()))
+
+
+def find_bridges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bridges among rows of ``cluster_id, entity_a, entity_b`` that are sorted by cluster."""
+
+    def bridges() -> Iterator[tuple[int, int, int]]:
+        links = (link for batch in batches for link in zip(*(column.to_pylist() for column in batch.columns)))
+        for root, own in groupby(links, itemgetter(0)):
+            neighbors = defaultdict(list)
+            for _, a, b in own:
+                neighbors[a].append(b)
+                neighbors[b].append(a)
+            yield from _bridges_from(root, neighbors)
+
+    found = bridges()
+    while some := list(islice(found, 10_000)):
+        yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*some)], ["parent", "child", "below"])
+
+
+def _bridges_from(root: int, neighbors: Mapping[int, list[int]]) -> Iterator[tuple[int, int, int]]:
+    """Search depth first. The link to a child is a bridge if nothing below it reaches a node seen before the child."""
+    seen_at, earliest = {root: 0}, {root: 0}
+    path = [(None, root, iter(neighbors[root]))]
+    while path:
+        parent, node, untried = path[-1]
+        for other in untried:
+            if other not in seen_at:
+                seen_at[other] = earliest[other] = len(seen_at)
+                path.append((node, other, iter(neighbors[other])))
+                break
+            if other != parent:
+                earliest[node] = min(earliest[node], seen_at[other])
+        else:
+            path.pop()
+            if path:
+                earliest[parent] = min(earliest[parent], earliest[node])
+                if earliest[node] == seen_at[node]:
+                    yield parent, node, len(seen_at) - seen_at[node]
+
+
 def accept_in_order(batches: Iterator[pa.RecordBatch], claims_both: bool) -> Iterator[pa.RecordBatch]:
     """Pass on the edges of a sorted range that a greedy scan accepts whatever the earlier ranges decide.
 

@@ -8,7 +8,8 @@ weight_units  the whole number of 1/UNIT steps in it, which is all of it when on
 weight_rest   only where larger blocks count: bytes that sort as the remaining fraction of a step does
 
 Where larger blocks count, the last two need Python and are derived only for edges that must be compared. Until
-then an edge carries the ``TERMS`` of its sum instead: the units of its small blocks, and the other cardinalities.
+then an edge carries the ``TERMS`` of its sum instead: the units of its small blocks, and each other ``cardinality``
+in descending order with the number of ``blocks`` that have it.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ LARGEST_NARROW_SIZE = 2**32
 SMALL_BLOCK_SIZE = 16
 UNIT = math.lcm(*(math.comb(size, 2) for size in range(2, SMALL_BLOCK_SIZE + 1)))
 
-TERMS = ["small_units", "large_cardinalities"]
+TERMS = ["small_units", "large_terms"]
 
 
 def whole_quotient(dividend: Column, divisor: Column) -> Column:
@@ -81,15 +82,31 @@ def with_weight(edges: DataFrame) -> DataFrame:
     return edges.withColumn("weight", F.col("weight_units") / UNIT)
 
 
+def large_term(cardinality: Column, blocks: Column) -> Column:
+    """One entry of ``large_terms``."""
+    return F.struct(cardinality.alias("cardinality"), blocks.cast("bigint").alias("blocks"))
+
+
+def large_terms_of(cardinalities: Column) -> Column:
+    """The ``large_terms`` of a short list that has the cardinality of each shared block."""
+
+    def counted(cardinality: Column) -> Column:
+        return large_term(cardinality, F.size(cardinalities) - F.size(F.array_remove(cardinalities, cardinality)))
+
+    return F.transform(F.sort_array(F.array_distinct(cardinalities), asc=False), counted)
+
+
 def weight_from_terms(edges: DataFrame) -> DataFrame:
     """Derive ``weight`` from the ``TERMS``. They are added in a fixed order, so equal terms give equal doubles."""
-    edges = edges.withColumn("large_cardinalities", F.sort_array("large_cardinalities", asc=False))
-    added = F.aggregate("large_cardinalities", F.lit(0.0), lambda total, term: total + 1 / term.cast("double"))
-    return edges.withColumn("weight", F.col("small_units") / UNIT + added)
+
+    def plus(total: Column, term: Column) -> Column:
+        return total + term["blocks"] / term["cardinality"].cast("double")
+
+    return edges.withColumn("weight", F.col("small_units") / UNIT + F.aggregate("large_terms", F.lit(0.0), plus))
 
 
-def exact_units(cardinalities: Column) -> Column:
-    """The sum of 1/c over an array, as ``whole`` units and a sortable ``rest``.
+def exact_units(large_terms: Column) -> Column:
+    """The sum of ``large_terms``, as ``whole`` units and a sortable ``rest``.
 
     The common denominator outgrows every SQL type, so this runs in Python.
     """
@@ -98,4 +115,5 @@ def exact_units(cardinalities: Column) -> Column:
     def in_units(lists: pa.Array) -> pa.Array:
         return exact_sums(lists, UNIT)
 
-    return in_units(F.array_join(cardinalities.cast("array<string>"), ","))
+    fractions = F.transform(large_terms, lambda term: F.concat_ws("/", term["blocks"], term["cardinality"]))
+    return in_units(F.array_join(fractions, " "))

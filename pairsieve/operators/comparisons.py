@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsieve.functions.pairs import PAIR, each_end, ordered_pair
-from pairsieve.operators.skew import Lookup, hot_keys, salt_sides, salted_join
+from pairsieve.operators.skew import Lookup, first_per_group, hot_keys, salt_sides, salted_join
 from pairsieve.session import checkpoint, shuffle_width
 
 TILE_SIDE = 256
 
+# The most blocks that a member takes along into a tile.
+CARRIED_BLOCKS = 64
+
 
 def member_pairs(blocks: DataFrame) -> DataFrame:
     """The comparisons of blocks whose ``entity_ids`` are known to be few; each row is paired where it is."""
@@ -26,39 +29,88 @@ def block_comparisons(postings: DataFrame) -> DataFrame:
     No task holds more of a block than that, and the pairs of a large block come from all tasks alike.
     """
     block_columns = [name for name in postings.columns if name != "entity_id"]
+    pairs = _each_pair(_block_tiles(postings, block_columns, F.col("entity_id"))).where("low != high OR left < right")
+    return pairs.select(*block_columns, *ordered_pair("left", "right"))
+
+
+def _block_tiles(postings: DataFrame, block_columns: list[str], member: Column) -> DataFrame:
+    """A row per tile: its block, its strips ``low`` and ``high``, and their members as ``lefts`` and ``rights``."""
     strips = F.ceil(F.col("block_size") / TILE_SIDE)
     placed = (
         postings.where(F.col("block_size") >= 2)
-        .withColumn("strip", F.pmod(F.xxhash64("entity_id"), strips))
+        .select(*block_columns, member.alias("member"), F.pmod(F.xxhash64("entity_id"), strips).alias("strip"))
         .withColumn("facing", F.explode(F.sequence(F.lit(0).cast("bigint"), strips - 1)))
         .withColumns({"low": F.least("strip", "facing"), "high": F.greatest("strip", "facing")})
     )
     # A stated partition count keeps Spark from merging partitions that are small only until they are paired.
-    tiles = (
+    return (
         placed.repartition(shuffle_width(postings.sparkSession), "block_id", "low", "high")
         .groupBy(*block_columns, "low", "high")
         .agg(
-            F.collect_list(F.when(F.col("strip") == F.col("low"), F.col("entity_id"))).alias("lefts"),
-            F.collect_list(F.when(F.col("strip") == F.col("high"), F.col("entity_id"))).alias("rights"),
+            F.collect_list(F.when(F.col("strip") == F.col("low"), F.col("member"))).alias("lefts"),
+            F.collect_list(F.when(F.col("strip") == F.col("high"), F.col("member"))).alias("rights"),
         )
     )
-    return (
-        tiles.withColumn("left_id", F.explode("lefts"))
-        .withColumn("right_id", F.explode("rights"))
-        .where("low != high OR left_id < right_id")
-        .select(*block_columns, *ordered_pair("left_id", "right_id"))
-    )
 
 
-def least_common_block(comparisons: DataFrame) -> DataFrame:
-    """Each pair with the smallest ``block_id`` that it shares."""
-    return comparisons.groupBy(PAIR).agg(F.min("block_id").alias("block_id"))
+def _each_pair(tiles: DataFrame) -> DataFrame:
+    return tiles.withColumn("left", F.explode("lefts")).withColumn("right", F.explode("rights"))
+
 
+def facing_pairs(members: DataFrame, key: str, left: tuple[Column, str], right: tuple[Column, str]) -> DataFrame:
+    """``left, right`` for each pair between two sides of the members with one ``key``, from tiles of bounded size.
+
+    A side is the value that a member has on it, null if it is not on it, and a column that bounds the side's size.
+    """
 
-def non_redundant_comparisons(comparisons: DataFrame) -> DataFrame:
-    """Each pair's comparison in its least common block, with all its columns."""
-    carried = [name for name in comparisons.columns if name not in PAIR]
-    return comparisons.groupBy(PAIR).agg(*(F.min_by(name, "block_id").alias(name) for name in carried))
+    def tiles_of(value: Column, own_size: str, other_size: str, is_left: bool) -> DataFrame:
+        own = F.pmod(F.xxhash64("entity_id"), F.ceil(F.col(own_size) / TILE_SIDE))
+        other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col(other_size) / TILE_SIDE) - 1))
+        names = ("left", "down", "across") if is_left else ("right", "across", "down")
+        return members.where(value.isNotNull()).select(key, value, own, other).toDF(key, *names)
+
+    placed = tiles_of(*left, right[1], True).unionByName(tiles_of(*right, left[1], False), allowMissingColumns=True)
+    tile = [key, "down", "across"]
+    tiles = placed.repartition(shuffle_width(members.sparkSession), *tile).groupBy(tile)
+    sides = tiles.agg(F.collect_list("left").alias("lefts"), F.collect_list("right").alias("rights"))
+    return _each_pair(sides).select("left", "right")
+
+
+def least_common_block(postings: DataFrame) -> DataFrame:
+    """Each pair with the smallest ``block_id`` that it shares. The postings need their ``block_size``."""
+    return non_redundant_comparisons(postings.select("block_id", "entity_id", "block_size")).select(*PAIR, "block_id")
+
+
+def non_redundant_comparisons(postings: DataFrame) -> DataFrame:
+    """Each pair's comparison in its least common block, with that block's columns, without shuffling the pairs.
+
+    Every member takes its earlier blocks along into its tiles, and a pair is kept where these have none in common.
+    Only an entity's first ``CARRIED_BLOCKS`` travel. In the later blocks of such a hub, the pairs that pass the test
+    share none of the carried blocks, and only these meet by pair to find their least.
+    """
+    block_columns = [name for name in postings.columns if name != "entity_id"]
+    postings = checkpoint(postings.where(F.col("block_size") >= 2))
+    first = first_per_group(postings.select("entity_id", "block_id"), ["entity_id"], ["block_id"], CARRIED_BLOCKS)
+    carried = first.groupBy("entity_id").agg(F.sort_array(F.collect_list("block_id")).alias("carried"))
+    carried = Lookup(carried, longest=F.max(F.size("carried")))
+
+    place = F.array_position("carried", F.col("block_id")).cast("int")
+    earlier = F.when(place > 0, F.slice("carried", 1, F.greatest(place - 1, F.lit(0)))).otherwise(F.col("carried"))
+    member = F.struct(F.col("entity_id").alias("id"), earlier.alias("earlier"), (place > 0).alias("is_complete"))
+    tiles = _block_tiles(carried.join(postings, "entity_id", "block_id"), block_columns, member)
+
+    def first_meetings(some_tiles: DataFrame, condition: Column) -> DataFrame:
+        is_first = F.expr("(low != high OR left.id < right.id) AND NOT arrays_overlap(left.earlier, right.earlier)")
+        pairs = _each_pair(some_tiles).where(condition & is_first)
+        return pairs.select(*ordered_pair("left.id", "right.id"), *block_columns)
+
+    is_certain = F.expr("left.is_complete AND right.is_complete")
+    certain = first_meetings(tiles, is_certain)
+    if carried.measured["longest"] != CARRIED_BLOCKS:
+        return certain
+    with_hubs = tiles.where("array_contains(lefts.is_complete, false) OR array_contains(rights.is_complete, false)")
+    least = (F.min_by(name, "block_id").alias(name) for name in block_columns)
+    return certain.union(first_meetings(with_hubs, ~is_certain).groupBy(PAIR).agg(*least))
 
 
 def common_blocks(comparisons: DataFrame) -> DataFrame:

@@ -1,43 +1,36 @@
 """Every entity's exact top neighbors, without listing the pairs of large blocks.
 
-Small blocks are paired directly, which tells most entities a weight that their k-th neighbor reaches. Large
-blocks add little weight, so only a few entities can gain a neighbor from large blocks alone. These *seek* in
-the blocks where that is possible, and each such block starts as a *group*:
+Small blocks are paired directly, which tells most entities a weight that their k-th neighbor reaches. Large blocks
+add little weight, so only a few entities can gain a neighbor from large blocks alone. Each entity carries the list of
+its large blocks, and ``group_search`` finds those few neighbors from the lists. The pairs found are then weighted in
+full, again from the lists, and ranked.
 
-* In a group with few seekers, each seeker tries every member.
-* In a crowded group the seekers try only its *leaders*, the k + 1 smallest ids. Ties go to the smaller id,
-  so another member can beat a leader only through a further block that the leader lacks. The group is split
-  by those blocks, and the parts are searched in the same way.
+A *hub* is in more large blocks than a list holds, and lists only the largest. In its others it is paired with the
+members whom that can concern, and its weights are looked up by joins. So no row grows with a hub.
 
-The pairs found are then weighted in full and ranked. Where the blocks imply only a few pairs per posting
-anyway, listing those is cheaper than any search, and that is done instead.
+Where the blocks imply only a few pairs per posting anyway, listing those is cheaper than any search.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsieve.functions import weights
 from pairsieve.functions.pairs import LINK, PAIR
-from pairsieve.operators.comparisons import block_comparisons, member_pairs, shared_blocks
+from pairsieve.operators.comparisons import block_comparisons, facing_pairs, member_pairs, shared_blocks
+from pairsieve.operators.group_search import LEEWAY, may_rank, search_groups
 from pairsieve.operators.pruning import orient_edges, top_k_neighbors
-from pairsieve.operators.skew import KeySet, Lookup, first_per_group, hot_keys, salted_join
-from pairsieve.operators.weighting import arcs_weights, sum_whole_units
-from pairsieve.session import checkpoint, checkpoint_counted, checkpoint_measured
+from pairsieve.operators.skew import Lookup, first_per_group, hot_keys, salted_join
+from pairsieve.operators.weighting import arcs_weights, gather_large_terms, sum_whole_units
+from pairsieve.session import checkpoint, checkpoint_measured
 from pairsieve.settings import require_choice, require_positive
 
-# A group with more seekers than this is crowded.
-FEW_SEEKERS = 32
-
 # Up to the larger of these numbers, pairs are listed instead of searched.
 FEW_PAIRS = 2_000_000
 FEW_PAIRS_PER_POSTING = 8
 
-# Bounds are doubles. They are loosened by this factor, far beyond their error, so they never cut a true neighbor.
-_LEEWAY = 1 + 1e-6
+LISTED_BLOCKS = 128
 
 
 def strongest_neighbors(
@@ -73,7 +66,7 @@ def strongest_neighbors(
         directed = orient_edges(edges.select(*PAIR, *weights.TERMS, "weight"), neighborhood)
     else:
         small_edges = checkpoint(_small_block_edges(weighty.where(is_small)).select(*PAIR, "weight_units"))
-        large = checkpoint(weighty.where(~is_small).select("block_id", "entity_id", size, cardinality))
+        large = weighty.where(~is_small).select("block_id", "entity_id", size, cardinality)
         directed = _with_large_blocks(small_edges, large, k, neighborhood)
     neighbors = top_k_neighbors(directed, k)
     if found["weightless"]:
@@ -87,7 +80,7 @@ def _small_block_edges(postings: DataFrame) -> DataFrame:
 
 
 def _may_rank(neighborhood: str) -> Column:
-    return F.expr("neighbor_id < node_id" if neighborhood == "lower" else "neighbor_id != node_id")
+    return may_rank(F.col("node_id"), F.col("neighbor_id"), neighborhood)
 
 
 def _fill_with_weightless(neighbors: DataFrame, postings: DataFrame, k: int, neighborhood: str) -> DataFrame:
@@ -114,134 +107,84 @@ def _heaviest_per_link(known: DataFrame, added: DataFrame) -> DataFrame:
 def _with_large_blocks(small_edges: DataFrame, large: DataFrame, k: int, neighborhood: str) -> DataFrame:
     """Directed edges that include every node's top ``k``, these with their whole weight."""
     directed = orient_edges(small_edges, neighborhood)
-    bounds = Lookup(_weight_bounds(directed, large, k, neighborhood), "large_count")
-    bounded = bounds.join(directed, "node_id", "neighbor_id", "left")
-    best_case = (F.col("weight_units") / weights.UNIT + F.col("large_total")) * _LEEWAY
-    contenders = bounded.where(F.col("to_reach").isNull() | (best_case >= F.col("to_reach")))
+    entities = Lookup(_entity_profiles(directed, large, k, neighborhood), "large_count")
+    has_hubs = entities.measured["large_count"] > LISTED_BLOCKS
 
-    found = _search(_starting_groups(large, bounds), large, bounds.hot("large_count"), k).where(_may_rank(neighborhood))
-    links = _heaviest_per_link(contenders, found.withColumn("weight_units", F.lit(0)))
-    return _add_large_weights(checkpoint(links), large)
+    bounded = entities.join(directed, "node_id", "neighbor_id", "left")
+    best_case = (F.col("weight_units") / weights.UNIT + F.col("large_total")) * LEEWAY
+    contenders = bounded.where(F.col("to_reach").isNull() | (best_case >= F.col("to_reach")))
+    found = search_groups(entities.table, k, neighborhood, FEW_PAIRS)
+    if has_hubs:
+        found = found.union(_links_of_hubs(large, entities))
+    found = found.where(_may_rank(neighborhood)).withColumn("weight_units", F.lit(0))
+    links = checkpoint(_heaviest_per_link(contenders, found).toDF(*PAIR, "small_units"))
+    summed = _with_large_terms(links, entities, large if has_hubs else None)
+    return weights.weight_from_terms(summed).withColumnsRenamed(dict(zip(PAIR, LINK)))
 
 
-def _weight_bounds(directed: DataFrame, large: DataFrame, k: int, neighborhood: str) -> DataFrame:
-    """Per entity, a weight that its k-th neighbor is sure ``to_reach``, and what its large blocks can add."""
+def _entity_profiles(directed: DataFrame, large: DataFrame, k: int, neighborhood: str) -> DataFrame:
+    """Per entity, a weight that its k-th neighbor is sure ``to_reach``, and its large ``blocks`` and what they add."""
     block_weight = 1 / F.col("cardinality").cast("double")
     fills_all_ranks = (F.col("block_size") > k) & F.lit(neighborhood == "full")
     sure = F.when(fills_all_ranks, block_weight).alias("sure")
     from_large = large.select("entity_id", block_weight.alias("adds"), sure)
     kth = top_k_neighbors(directed, k).where(F.col("rank") == k)
     from_small = kth.select(F.col("node_id").alias("entity_id"), (F.col("weight_units") / weights.UNIT).alias("sure"))
-    return (
+    bounds = (
         from_large.unionByName(from_small, allowMissingColumns=True)
         .groupBy("entity_id")
         .agg(
             F.coalesce(F.max("sure"), F.lit(0.0)).alias("to_reach"),
             F.coalesce(F.sum("adds"), F.lit(0.0)).alias("large_total"),
-            F.max("adds").alias("large_best"),
             F.count("adds").alias("large_count"),
         )
     )
+    lightest_first = [F.desc("cardinality"), F.desc("block_id")]
+    listed = first_per_group(large.drop("block_size"), ["entity_id"], lightest_first, LISTED_BLOCKS)
+    lists = listed.groupBy("entity_id").agg(F.sort_array(F.collect_list(_block())).alias("blocks"))
+    return bounds.join(lists.hint("merge"), "entity_id", "left")
 
 
-def _starting_groups(large: DataFrame, bounds: Lookup) -> DataFrame:
-    """Large blocks as groups. A pair is sought in its heaviest shared block, so only lighter ones add to it."""
-    block_weight = 1 / F.col("cardinality").cast("double")
-    heavier = F.when(F.col("large_best") > block_weight, F.col("large_best")).otherwise(0.0)
-    best_case = F.least(F.col("large_total") * _LEEWAY - heavier, F.col("large_count") * block_weight * _LEEWAY)
-    return bounds.join(large, "entity_id", "block_id", load="large_count").select(
-        F.array("block_id").alias("group"),
-        F.col("cardinality").alias("least_cardinality"),
-        "entity_id",
-        (best_case >= F.col("to_reach")).alias("seeks"),
-    )
+def _block() -> Column:
+    return F.struct("cardinality", "block_id")
 
 
-def _search(members: DataFrame, large: DataFrame, hot_entities: DataFrame, k: int) -> DataFrame:
-    """Links from each seeker to the members of its groups that can be among its top ``k``.
+def _links_of_hubs(large: DataFrame, entities: Lookup) -> DataFrame:
+    """In each block that a hub does not list, link it to all members if it seeks there, and all seekers to it.
 
-    Blocks that overlap in very many ways can make splitting costlier than pairing. So the crowded blocks of each
-    cardinality have their own pairs as a budget for the rows that splitting them takes. Only those that overdraw
-    it have their pairs listed instead; a stop-word block beside them has a budget of its own, and is searched on.
+    Hubs list their lightest blocks. So a pair that shares an unlisted block also has its heaviest one unlisted.
     """
-    is_crowded = F.col("seekers") > max(FEW_SEEKERS, k + 1)
-    found, quiet, budgets, overdrawn, rows_spent = [], [], None, None, 0
-    while True:
-        members, member_count = checkpoint_counted(members)
-        if budgets is not None:
-            budgets = budgets.union(members.select("least_cardinality", F.lit(-1.0)))
-            rows_spent += member_count
-        if rows_spent > FEW_PAIRS:
-            balances = budgets.groupBy("least_cardinality").agg(F.sum("amount").alias("balance"))
-            overdrawn = KeySet(balances.where("balance < 0").select("least_cardinality"))
-            if overdrawn.size:
-                members = overdrawn.join(members, "least_cardinality", "entity_id", "left_anti")
-        members, level = checkpoint_measured(_groups_with_seekers(members), crowded=F.count_if(is_crowded))
-        quiet.append(members.where(~is_crowded))
-        if not level["crowded"]:
-            break
-        crowded = members.where(is_crowded)
-        if budgets is None:
-            crowded_blocks, budgets = crowded, crowded.selectExpr("least_cardinality", "group_size / 2 AS amount")
-        guided = checkpoint(_with_leaders(crowded, large, hot_entities, k))
-        found.append(guided.where("seeks").select("entity_id", F.explode("leaders")).toDF(*LINK))
-        members = _split_groups(guided, large, hot_entities)
-    if overdrawn and overdrawn.size:
-        found.append(_all_links(overdrawn.select_from(crowded_blocks, "least_cardinality", "entity_id")))
-    found.append(_seekers_to_members(reduce(DataFrame.unionByName, quiet)))
-    return reduce(DataFrame.unionByName, found)
-
-
-def _groups_with_seekers(members: DataFrame) -> DataFrame:
-    """The members of the groups in which anyone seeks, with ``group_size`` and the number of ``seekers``."""
-    groups = members.groupBy("group").agg(F.count("*").alias("group_size"), F.count_if("seeks").alias("seekers"))
-    return Lookup(groups.where("seekers > 0"), "group_size").join(members, "group", "entity_id", load="group_size")
-
-
-def _seekers_to_members(members: DataFrame) -> DataFrame:
-    """Link the few seekers of each group to all its members."""
-    links = (F.col("group_size") * F.col("seekers")).alias("links")
-    seekers = members.where("seeks").groupBy("group", links).agg(F.collect_list("entity_id").alias("seeker_ids"))
-    offered = Lookup(seekers, "links").join(members.select("group", "entity_id"), "group", "entity_id", load="links")
-    return offered.select(F.explode("seeker_ids"), "entity_id").toDF(*LINK)
-
-
-def _all_links(members: DataFrame) -> DataFrame:
-    """Link all members of each group, in tiles."""
-    postings = members.select("group", "group_size", "entity_id").toDF("block_id", "block_size", "entity_id")
-    return orient_edges(block_comparisons(postings).select(PAIR))
-
-
-def _with_leaders(members: DataFrame, large: DataFrame, hot_entities: DataFrame, k: int) -> DataFrame:
-    """Add each group's ``leaders`` and the large blocks that hold all of them, its own blocks included."""
-    leaders = first_per_group(members.select("group", "group_size", "entity_id"), ["group"], ["entity_id"], k + 1)
-    held = salted_join(large, leaders, "entity_id", "block_id", hot=hot_entities)
-    guides = (
-        held.groupBy("group", "group_size", "block_id")
-        .agg(F.sort_array(F.collect_list("entity_id")).alias("leaders"))
-        .where(F.size("leaders") == k + 1)
-        .groupBy("group", "group_size", "leaders")
-        .agg(F.collect_list("block_id").alias("leader_blocks"))
-    )
-    return Lookup(guides, "group_size").join(members.drop("group_size"), "group", "entity_id", load="group_size")
-
-
-def _split_groups(guided: DataFrame, large: DataFrame, hot_entities: DataFrame) -> DataFrame:
-    """Intersect each group with every block that is no heavier than its first and lacks one of its leaders."""
-    extended = salted_join(large, guided, "entity_id", "block_id", hot=hot_entities).where(
-        "cardinality >= least_cardinality AND NOT array_contains(leader_blocks, block_id)"
-    )
-    group = F.sort_array(F.concat("group", F.array("block_id"))).alias("group")
-    return extended.groupBy(group, "least_cardinality", "entity_id").agg(F.max("seeks").alias("seeks"))
-
-
-def _add_large_weights(links: DataFrame, large: DataFrame) -> DataFrame:
-    """Complete the weight of each link with the large blocks that its ends share."""
-    shared = shared_blocks(links.select(LINK).toDF(*PAIR), large.select("block_id", "entity_id", "cardinality"))
-    terms = shared.select(*PAIR, "cardinality").toDF(*LINK, "cardinality")
-    summed = (
-        links.unionByName(terms, allowMissingColumns=True)
-        .groupBy(LINK)
-        .agg(F.max("weight_units").alias("small_units"), F.collect_list("cardinality").alias("large_cardinalities"))
+    best_case = F.least("large_total", F.col("large_count") / F.col("cardinality").cast("double")) * LEEWAY
+    members = entities.join(large, "entity_id", "block_id", load="large_count").select(
+        "block_id",
+        "entity_id",
+        "block_size",
+        (best_case >= F.col("to_reach")).alias("seeks"),
+        (_block() < F.get("blocks", 0)).alias("is_unlisted"),
     )
-    return weights.weight_from_terms(summed)
+    members = checkpoint(members)
+    counts = F.count_if("seeks").alias("seekers"), F.count_if("is_unlisted").alias("hubs")
+    blocks = members.groupBy("block_id", "block_size").agg(*counts).where("seekers > 0 AND hubs > 0")
+    members = Lookup(blocks, "block_size").join(members.drop("block_size"), "block_id", "entity_id", load="block_size")
+
+    def those(condition: str, count: str) -> tuple[Column, str]:
+        return F.when(F.expr(condition), F.col("entity_id")), count
+
+    from_hubs = facing_pairs(members, "block_id", those("seeks AND is_unlisted", "hubs"), those("true", "block_size"))
+    to_hubs = facing_pairs(members, "block_id", those("seeks", "seekers"), those("is_unlisted", "hubs"))
+    return from_hubs.union(to_hubs).toDF(*LINK)
+
+
+def _with_large_terms(links: DataFrame, entities: Lookup, hub_postings: DataFrame | None) -> DataFrame:
+    """Add the terms of the large blocks that the ends of each link share: from their lists, or for a hub by joins."""
+    links = entities.attach_to_ends(links, "left")
+    in_both = F.coalesce(F.array_intersect("blocks_a", "blocks_b")["cardinality"], F.array())
+    has_hub = F.coalesce(F.greatest("large_count_a", "large_count_b") > LISTED_BLOCKS, F.lit(False))
+    listed = links.where(~has_hub).select(*PAIR, "small_units", in_both.alias("cardinalities"))
+    listed = listed.select(*PAIR, "small_units", weights.large_terms_of(F.col("cardinalities")).alias("large_terms"))
+    if hub_postings is None:
+        return listed
+    of_hubs = checkpoint(links.where(has_hub).select(*PAIR, "small_units"))
+    terms = gather_large_terms(shared_blocks(of_hubs.select(PAIR), hub_postings.drop("block_size")))
+    looked_up = of_hubs.join(terms, PAIR, "left").withColumn("large_terms", F.coalesce("large_terms", F.array()))
+    return listed.unionByName(looked_up)

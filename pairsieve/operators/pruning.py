@@ -45,7 +45,7 @@ def _ranked_by_doubles(directed: DataFrame, k: int) -> DataFrame:
     """
     in_order = Window.partitionBy("node_id").orderBy(F.desc("weight"), "neighbor_id")
     whole_node = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    at_most = F.col("weight") * (1 + (F.max(F.size("large_cardinalities")).over(whole_node) + 4) * 2.0**-50)
+    at_most = F.col("weight") * (1 + (F.max(F.size("large_terms")).over(whole_node) + 4) * 2.0**-50)
     terms = F.struct(*TERMS)
     is_close = (F.lag("weight").over(in_order) <= at_most) & (F.lag(terms).over(in_order) != terms)
     ranked = first_per_group(directed, ["node_id", *TERMS], ["neighbor_id"], k).select(

@@ -12,7 +12,7 @@ from pairsieve.functions.pairs import PAIR, ordered_pair
 from pairsieve.functions.tokens import jaccard
 from pairsieve.functions.weights import cardinality_of
 from pairsieve.operators.blocks import ASSIGNMENT, block_cardinalities, with_block_size
-from pairsieve.operators.comparisons import block_comparisons, least_common_block, shared_blocks
+from pairsieve.operators.comparisons import least_common_block, shared_blocks
 from pairsieve.operators.skew import first_per_group, hot_keys, salted_join, with_group_size
 from pairsieve.session import checkpoint, checkpoint_measured
 
@@ -30,7 +30,7 @@ def block_redundancy(assignments: DataFrame) -> DataFrame:
     is_large = F.col("block_size") > PAIRED_BLOCK_SIZE
     comparable = with_block_size(assignments).where("block_size >= 2")
     postings, found = checkpoint_measured(comparable, large=F.count_if(is_large))
-    listed = least_common_block(block_comparisons(postings.where(~is_large)))
+    listed = least_common_block(postings.where(~is_large))
     if found["large"]:
         credits = _credits_with_large_blocks(checkpoint(listed), postings.where(is_large).select(ASSIGNMENT))
     else:
@@ -61,7 +61,7 @@ def _own_pairs_by_signature(large: DataFrame) -> DataFrame:
     within = classes.select(F.col("signature")[0].alias("block_id"), cardinality_of(F.col("n")).alias("pairs"))
     members = salted_join(large, classes.select("entity_id", "n"), "entity_id", "block_id")
     members = checkpoint(members.select("block_id", F.struct("entity_id", "n").alias("entity_id")))
-    across = least_common_block(block_comparisons(with_block_size(members)))
+    across = least_common_block(with_block_size(members))
     return within.union(across.select("block_id", F.col("entity_a.n") * F.col("entity_b.n")))
 
 

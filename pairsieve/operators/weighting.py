@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsieve.functions import weights
@@ -11,8 +11,8 @@ from pairsieve.functions.tokens import jaccard
 from pairsieve.operators.blocks import kept_postings, small_blocks
 from pairsieve.operators.comparisons import TILE_SIDE, block_comparisons, member_pairs
 from pairsieve.operators.ordering import with_position
-from pairsieve.operators.skew import Lookup
-from pairsieve.session import checkpoint, checkpoint_counted
+from pairsieve.operators.skew import KeySet, Lookup
+from pairsieve.session import checkpoint, checkpoint_counted, checkpoint_measured
 from pairsieve.settings import require_choice
 
 
@@ -27,33 +27,72 @@ def arcs_weights(comparisons: DataFrame, arithmetic: str = "real") -> DataFrame:
 
     ``shared_count`` counts those blocks. Real arithmetic also gives ``integer_weight``, the weight that
     integer arithmetic would give, and the terms from which ``with_exact_weight`` derives an exact order.
+
+    The pairs are summed by an aggregate of fixed width. The count, the sum and the extremes of a pair's large
+    cardinalities tell them all if they are equal or at most three. Only the rare other pairs gather a list, in a second
+    pass that lists the comparisons again but moves none of the rest.
     """
     require_choice("arithmetic", arithmetic)
     if arithmetic == "integer":
         return sum_whole_units(comparisons, arithmetic)
+    sums, found = checkpoint_measured(fixed_width_sums(comparisons), mixed=F.count_if("is_mixed"))
+    known = [*PAIR, "small_units", "shared_count", "integer_weight"]
+    edges = sums.where("NOT is_mixed").select(*known, _terms_from_sums().alias("large_terms"))
+    if found["mixed"]:
+        mixed, pair = sums.where("is_mixed").select(known), F.xxhash64(*PAIR).alias("pair")
+        large = comparisons.where(~weights.is_whole_units(F.col("cardinality"))).select(*PAIR, "cardinality", pair)
+        terms = gather_large_terms(KeySet(mixed.select(pair)).join(large, "pair", "cardinality", "left_semi"))
+        edges = edges.union(checkpoint(mixed.join(terms, PAIR)))
+    return weights.weight_from_terms(edges)
+
+
+def fixed_width_sums(comparisons: DataFrame) -> DataFrame:
+    """Per pair, the units of its small blocks and a summary of the others, which ``is_mixed`` if it hides some."""
     cardinality = F.col("cardinality")
     is_whole = weights.is_whole_units(cardinality)
-    edges = comparisons.groupBy(PAIR).agg(
+    large = F.when(~is_whole, cardinality)
+    sums = comparisons.groupBy(PAIR).agg(
         F.sum(F.when(is_whole, weights.block_units(cardinality)).otherwise(0)).alias("small_units"),
-        F.collect_list(F.when(~is_whole, cardinality)).alias("large_cardinalities"),
         F.count("*").alias("shared_count"),
         F.count_if(cardinality == 1).alias("integer_weight"),
+        F.count(large).alias("large_count"),
+        F.min(large).alias("least"),
+        F.max(large).alias("greatest"),
+        F.try_sum(large).alias("total"),
     )
-    return weights.weight_from_terms(edges)
+    return sums.withColumn("is_mixed", F.expr("NOT least <=> greatest AND (large_count > 3 OR total IS NULL)"))
+
+
+def _terms_from_sums() -> Column:
+    count, least, greatest, total = map(F.col, ("large_count", "least", "greatest", "total"))
+    first, middle, last = (weights.large_term(one, F.lit(1)) for one in (greatest, total - greatest - least, least))
+    return (
+        F.when(least == greatest, F.array(weights.large_term(least, count)))
+        .when(count == 2, F.array(first, last))
+        .when(count == 3, F.array(first, middle, last))
+        .otherwise(F.array())
+    )
+
+
+def gather_large_terms(comparisons: DataFrame) -> DataFrame:
+    """Each pair's ``large_terms``. Equal cardinalities are counted first, so even two hubs have a short list."""
+    counted = comparisons.groupBy(*PAIR, "cardinality").count()
+    terms = F.collect_list(weights.large_term(F.col("cardinality"), F.col("count")))
+    return counted.groupBy(PAIR).agg(F.sort_array(terms, asc=False).alias("large_terms"))
 
 
 def with_exact_weight(edges: DataFrame) -> DataFrame:
     """Replace the terms of each weight, if the edges carry them, by the columns that order it exactly.
 
-    No edge goes to Python, only each distinct list of large cardinalities.
+    No edge goes to Python, only each distinct list of large terms. The edges are read twice, so they should be stored,
+    as those of ``arcs_weights`` are.
     """
-    if "large_cardinalities" not in edges.columns:
+    if "large_terms" not in edges.columns:
         return edges
-    edges = checkpoint(edges)
-    lists = edges.groupBy("large_cardinalities").agg(F.count("*").alias("list_uses"))
-    sums = Lookup(lists.withColumn("exact", weights.exact_units(F.col("large_cardinalities"))), "list_uses")
+    lists = edges.groupBy("large_terms").agg(F.count("*").alias("list_uses"))
+    sums = Lookup(lists.withColumn("exact", weights.exact_units(F.col("large_terms"))), "list_uses")
     exact = {"weight_units": F.col("small_units") + F.col("exact.whole"), "weight_rest": F.col("exact.rest")}
-    summed = sums.join(edges, "large_cardinalities", edges.columns[1], load="list_uses")
+    summed = sums.join(edges, "large_terms", edges.columns[1], load="list_uses")
     return summed.withColumns(exact).drop(*weights.TERMS, "list_uses", "exact")
 
 

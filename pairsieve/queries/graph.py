@@ -47,7 +47,7 @@ COMMON_BLOCKS_SQL = sql.statement(
 
 def least_common_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every pair that shares a block the smallest id among those blocks."""
-    return comparisons.least_common_block(block_comparisons(spark, data_dir))
+    return comparisons.least_common_block(with_block_size(inputs.filed_blocks(spark, data_dir)))
 
 
 LEAST_COMMON_BLOCK_SQL = sql.statement(
@@ -58,7 +58,7 @@ LEAST_COMMON_BLOCK_SQL = sql.statement(
 def non_redundant_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each pair of the enriched blocks only once, in its least common block."""
     postings = with_block_size(enriched_assignments(inputs.filed_enriched_blocks(spark, data_dir)))
-    return comparisons.non_redundant_comparisons(comparisons.block_comparisons(postings))
+    return comparisons.non_redundant_comparisons(postings)
 
 
 NON_REDUNDANT_COMPARISONS_SQL = sql.statement(

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -13,17 +14,18 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from pairsieve.functions import weights
-from pairsieve.operators import clustering, comparisons, greedy, neighbor_search, redundancy, skew
+from pairsieve.operators import clustering, comparisons, greedy, group_search, neighbor_search, redundancy, skew
 from pairsieve.sources.tables import SCHEMAS, small_table
 from pairsieve.sources.text_files import read_lines
 
 LOW_LIMITS = {
     weights: {"LARGEST_NARROW_SIZE": 50},
     skew: {"ROWS_PER_SLICE": 10, "MAX_BROADCAST_ROWS": 5},
-    comparisons: {"TILE_SIDE": 7},
+    comparisons: {"TILE_SIDE": 7, "CARRIED_BLOCKS": 4},
     clustering: {"LINKS_PER_TASK": 20},
     greedy: {"FIRST_RANGE_EDGES": 10},
-    neighbor_search: {"FEW_SEEKERS": 8, "FEW_PAIRS": 0, "FEW_PAIRS_PER_POSTING": 0},
+    group_search: {"FEW_SEEKERS": 2},
+    neighbor_search: {"FEW_PAIRS": 0, "FEW_PAIRS_PER_POSTING": 0, "LISTED_BLOCKS": 3},
     redundancy: {"PAIRED_BLOCK_SIZE": 6, "LONGEST_SIGNATURE": 2},
 }
 
@@ -68,6 +70,21 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order(tuple(row) for row in frame.select(*(columns or ["*"])).collect())
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """The rows that the scans of ``frame`` read to compute it, before any filter."""
+    with spark_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        frame = frame.select("*")
+        frame.collect()
+    scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
 def lines_at(spark: SparkSession, path: Path | str) -> list[str]:
     return sorted(row.line_text for row in read_lines(spark, str(path)).collect())
 

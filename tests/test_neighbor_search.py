@@ -2,16 +2,16 @@ from __future__ import annotations
 
 import random
 import threading
-from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from fractions import Fraction
 from math import comb
 
 import pytest
+from pyspark.sql import functions as F
 
 from pairsieve import UNFILTERED, candidate_pairs
-from pairsieve.operators import neighbor_search
+from pairsieve.operators import group_search, neighbor_search
 from pairsieve.sources.tables import small_table
 from tests import brute_force
 from tests.helpers import assert_same_rows, numbered, rows
@@ -24,6 +24,21 @@ def overlapping(seed: int, entities: int, sizes: list[int]) -> dict[int, set[int
     return numbered(*(chance.sample(range(entities), size) for size in sizes))
 
 
+def with_hubs(blocks: dict[int, set[int]]) -> dict[int, set[int]]:
+    """Entities 0, 150 and 299 join nine in ten blocks."""
+    return {n: ids | {hub for hub in (0, 150, 299) if (n + hub // 7) % 10} for n, ids in blocks.items()}
+
+
+@dataclass
+class Course:
+    """How a search went: the rows at each level, and the largest group whose splitting was given up."""
+
+    is_bounded: bool
+    levels: list[int] = field(default_factory=list)
+    largest_paired: int = 0
+    has_hubs: bool = False
+
+
 @dataclass(frozen=True)
 class Case:
     blocks: dict[int, set[int]]
@@ -51,9 +66,12 @@ CASES = {
     "two neighbors": Case(overlapping(1, 160, MIXED_SIZES)),
     "one smaller neighbor": Case(overlapping(2, 160, MIXED_SIZES), 1, "lower"),
     "many neighbors": Case(overlapping(3, 160, MIXED_SIZES), 25),
-    "tangled": Case(overlapping(4, 40, [28] * 14)),
-    "tangled beside a stop word": Case({**overlapping(4, 40, [28] * 14), 99: set(range(400))}),
+    "tangled": Case(overlapping(4, 600, [100, 130, 160, 200, 250, 300])),
+    "densely tangled": Case(overlapping(4, 40, [28] * 14)),
+    "densely tangled beside a stop word": Case({**overlapping(4, 40, [28] * 14), 99: set(range(400))}),
     "copies": Case(numbered(*[range(50)] * 30)),
+    "hubs": Case(with_hubs(overlapping(6, 300, [2, 3, *[17] * 45, 100, 200, 290]))),
+    "hubs with smaller neighbors": Case(with_hubs(overlapping(7, 300, [*[17] * 45, 250])), 3, "lower"),
     "stale": Case(STALE_BLOCKS, 3, stated=STALE),
     "stale in compatibility mode": Case(STALE_BLOCKS, 3, "lower", "integer", STALE),
 }
@@ -67,29 +85,42 @@ def search_stop_words(spark):
 
 @pytest.fixture(scope="module")
 def searches(spark):
-    """Runs all searches side by side. Each gives its rows, and how often it split groups or paired them in full."""
+    """Runs all searches side by side. Each gives its rows and its ``Course``."""
     current = threading.local()
+    after_leaders, can_reach = group_search._after_leaders, group_search._can_reach
+    overdrawn_groups, links_of_hubs = group_search._SplitBudget.overdrawn_groups, neighbor_search._links_of_hubs
 
-    def counted(name, function):
-        def call(*arguments):
-            current.calls[name] += 1
-            if name == "paired":
-                current.calls["largest paired"] = max(rows(arguments[0], "group_size"))[0]
-            return function(*arguments)
+    def count_level(members, *rest):
+        current.course.levels.append(members.count())
+        return after_leaders(members, *rest)
 
-        return call
+    def note_paired(budget):
+        for groups in overdrawn_groups(budget):
+            [current.course.largest_paired] = max(rows(groups, "group_size"))
+        return overdrawn_groups(budget)
 
-    def run(search):
-        current.calls = Counter()
-        return rows(search(spark)), current.calls
+    def note_hubs(*arguments):
+        current.course.has_hubs = True
+        return links_of_hubs(*arguments)
 
-    wanted = {"stop words": search_stop_words, **{name: case.search for name, case in CASES.items()}}
+    def bound_if_wanted(*blocks):
+        return can_reach(*blocks) if current.course.is_bounded else F.lit(True)
+
+    def run(name, search):
+        current.course = Course(is_bounded=name != "tangled without the bound")
+        return rows(search(spark)), current.course
+
+    wanted = {name: case.search for name, case in CASES.items()}
+    wanted |= {"stop words": search_stop_words, "tangled without the bound": wanted["tangled"]}
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(wanted)) as pool:
-        for name, value in {"FEW_PAIRS": 0, "FEW_PAIRS_PER_POSTING": 0, "FEW_SEEKERS": 12}.items():
+        for name, value in {"FEW_PAIRS": 0, "FEW_PAIRS_PER_POSTING": 0, "LISTED_BLOCKS": 32}.items():
             patch.setattr(neighbor_search, name, value)
-        patch.setattr(neighbor_search, "_split_groups", counted("split", neighbor_search._split_groups))
-        patch.setattr(neighbor_search, "_all_links", counted("paired", neighbor_search._all_links))
-        return {name: pool.submit(run, search) for name, search in wanted.items()}
+        patch.setattr(neighbor_search, "_links_of_hubs", note_hubs)
+        patch.setattr(group_search, "FEW_SEEKERS", 8)
+        patch.setattr(group_search, "_after_leaders", count_level)
+        patch.setattr(group_search, "_can_reach", bound_if_wanted)
+        patch.setattr(group_search._SplitBudget, "overdrawn_groups", note_paired)
+        return {name: pool.submit(run, name, search) for name, search in wanted.items()}
 
 
 @pytest.mark.parametrize("name", CASES)
@@ -98,25 +129,30 @@ def test_search_finds_the_exact_neighbors(searches, name):
     assert_same_rows(found, CASES[name].expected())
 
 
-@pytest.mark.parametrize("name", ["two neighbors", "one smaller neighbor", "many neighbors", "stop words"])
+@pytest.mark.parametrize("name", ["two neighbors", "one smaller neighbor", "many neighbors", "tangled", "stop words"])
 def test_crowded_blocks_are_split_and_never_paired(searches, name):
-    _, calls = searches[name].result()
-    assert calls["split"] >= 2 and not calls["paired"]
+    _, course = searches[name].result()
+    assert len(course.levels) >= 2 and not course.largest_paired
+
+
+def test_the_tightening_bound_leaves_fewer_rows_at_every_later_level(searches):
+    (found, course), (found_without, without) = (searches[f"tangled{x}"].result() for x in ("", " without the bound"))
+    assert found == found_without and len(course.levels) <= len(without.levels)
+    assert all(bounded < unbounded for bounded, unbounded in zip(course.levels[1:], without.levels[1:]))
+    assert sum(course.levels[2:]) < sum(without.levels[2:]) * 0.8
 
 
-def test_tangled_blocks_are_paired_when_splitting_costs_more(searches):
-    _, calls = searches["tangled"].result()
-    assert calls["paired"] == 1
+def test_tangled_blocks_are_paired_when_splitting_costs_more_but_no_stop_word_block_with_them(searches):
+    for name in ("densely tangled", "densely tangled beside a stop word"):
+        assert searches[name].result()[1].largest_paired == 28
 
 
-def test_a_stop_word_block_is_not_paired_with_the_tangled_ones(searches):
-    _, calls = searches["tangled beside a stop word"].result()
-    assert calls["largest paired"] == 28
+def test_copies_in_many_equal_blocks_need_no_split(searches):
+    assert len(searches["copies"].result()[1].levels) == 1
 
 
-def test_copies_in_many_equal_blocks_need_no_deep_search(searches):
-    _, calls = searches["copies"].result()
-    assert calls == {"split": 1}
+def test_only_hubs_are_looked_up_by_joins(searches):
+    assert [name for name in CASES if searches[name].result()[1].has_hubs] == ["hubs", "hubs with smaller neighbors"]
 
 
 def test_stop_word_blocks_with_too_many_pairs_to_list(searches):

@@ -17,7 +17,7 @@ from pairsieve.operators.comparisons import block_comparisons, shared_blocks
 from pairsieve.operators.weighting import arcs_weights
 from pairsieve.queries import candidates, collection, inputs
 from pairsieve.sources.tables import fan_out, small_table
-from tests.helpers import assignments_of, rows, spark_settings
+from tests.helpers import assignments_of, plan_of, rows, spark_settings
 
 AS_ON_A_CLUSTER = {
     "spark.sql.shuffle.partitions": "16",
@@ -38,32 +38,27 @@ def skewed(spark):
     return spark.range(9000).selectExpr("if(id % 3 = 0, 0, id div 2 + 1) AS block_id", "id AS entity_id")
 
 
-def plan_of(frame, capsys) -> str:
-    frame.explain()
-    return capsys.readouterr().out
-
-
 def task_rows(frame) -> list[int]:
     return [count for _, count in rows(frame.groupBy(F.spark_partition_id()).count())]
 
 
 @pytest.mark.parametrize("settings", [STANDARD, WIDE])
-def test_filtered_run_is_one_scan_and_four_shuffles(spark, empty_dir, capsys, settings):
-    plan = plan_of(candidate_pairs(inputs.live_blocks(spark, empty_dir), settings), capsys)
+def test_filtered_run_is_one_scan_and_four_shuffles(spark, empty_dir, settings):
+    plan = plan_of(candidate_pairs(inputs.live_blocks(spark, empty_dir), settings))
     assert plan.count("FileScan") == 1 and plan.count("Exchange") == 4
     assert "PushedFilters: [IsNotNull(block_id), IsNotNull(entity_id)]" in plan
     assert re.search(r"WindowGroupLimit \[node_id.*Partial", plan)
     assert not re.search("Join|Cartesian|Python|SinglePartition", plan)
 
 
-def test_oversized_blocks_are_cut_short_before_the_shuffle(spark, empty_dir, capsys):
-    plan = plan_of(candidates.document_candidates(spark, empty_dir), capsys)
+def test_oversized_blocks_are_cut_short_before_the_shuffle(spark, empty_dir):
+    plan = plan_of(candidates.document_candidates(spark, empty_dir))
     assert re.search(r"WindowGroupLimit \[block_id.* 11, Partial", plan)
 
 
-def test_the_weighted_graph_needs_no_python(spark, empty_dir, capsys):
+def test_the_weighted_graph_needs_no_python(spark, empty_dir):
     edges = arcs_weights(block_comparisons(attach_cardinality(inputs.live_blocks(spark, empty_dir))))
-    assert "Python" not in plan_of(edges, capsys)
+    assert "Python" not in plan_of(edges)
 
 
 def test_only_near_ties_are_compared_in_python(spark, monkeypatch):
@@ -76,15 +71,15 @@ def test_only_near_ties_are_compared_in_python(spark, monkeypatch):
     assert [edge[:2] for edge in compared] == [(8, 1), (8, 2)]
 
 
-def test_filtering_needs_no_join_and_enriching_no_gathered_block(spark, empty_dir, capsys):
-    assert "Join" not in plan_of(collection.filter_blocks(spark, empty_dir), capsys)
-    assert "keys=[block_id" not in plan_of(collection.enrich_blocks(spark, empty_dir), capsys)
+def test_filtering_needs_no_join_and_enriching_no_gathered_block(spark, empty_dir):
+    assert "Join" not in plan_of(collection.filter_blocks(spark, empty_dir))
+    assert "keys=[block_id" not in plan_of(collection.enrich_blocks(spark, empty_dir))
 
 
-def test_only_a_scan_of_few_files_is_spread(spark, tmp_path, capsys):
+def test_only_a_scan_of_few_files_is_spread(spark, tmp_path):
     for files in (1, 2 * spark.sparkContext.defaultParallelism):
         spark.range(1000, numPartitions=files).write.parquet(f"{tmp_path}/{files}")
-        plan = plan_of(fan_out(spark.read.parquet(f"{tmp_path}/{files}"), "id"), capsys)
+        plan = plan_of(fan_out(spark.read.parquet(f"{tmp_path}/{files}"), "id"))
         assert ("Exchange" in plan) == (files < spark.sparkContext.defaultParallelism)
 
 
@@ -102,10 +97,10 @@ def test_salting_changes_no_join(spark, skewed, low_limits, how):
     assert rows(salted) == rows(skewed.join(table, "block_id", how))
 
 
-def test_lookup_broadcasts_only_below_its_limit(spark, skewed, wide_shuffles, low_limits, capsys):
+def test_lookup_broadcasts_only_below_its_limit(spark, skewed, wide_shuffles, low_limits):
     small, large = (skew.KeySet(spark.range(skew.MAX_BROADCAST_ROWS + extra)) for extra in (0, 1))
-    assert "SortMergeJoin" not in plan_of(small.select_from(skewed, "block_id", "entity_id"), capsys)
-    assert "SortMergeJoin" in plan_of(large.select_from(skewed, "block_id", "entity_id"), capsys)
+    assert "SortMergeJoin" not in plan_of(small.select_from(skewed, "block_id", "entity_id"))
+    assert "SortMergeJoin" in plan_of(large.select_from(skewed, "block_id", "entity_id"))
 
 
 def test_lookup_of_few_but_long_rows_is_not_broadcast(spark, monkeypatch):

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import re
+from collections import Counter
 from fractions import Fraction
 from math import comb
 
@@ -10,10 +12,10 @@ from pyspark.sql import functions as F
 from pairsieve.functions import weights
 from pairsieve.functions.in_task import sortable_fraction
 from pairsieve.operators.pruning import mean_weight_pruning
-from pairsieve.operators.weighting import arcs_weights, blocking_graph, edges_by_weight
+from pairsieve.operators.weighting import arcs_weights, blocking_graph, edges_by_weight, fixed_width_sums
 from pairsieve.sources.tables import small_table
 from tests import brute_force
-from tests.helpers import assert_same_rows, assignments_of, numbered, rows
+from tests.helpers import assert_same_rows, assignments_of, numbered, plan_of, rows
 
 PROPER_FRACTIONS = strategies.fractions(0, 1, max_denominator=10**60).filter(lambda value: value < 1)
 
@@ -39,6 +41,21 @@ def test_edges_sort_by_exact_sums_where_doubles_cannot(spark):
     )
 
 
+def test_only_pairs_with_many_different_large_blocks_gather_a_list(spark):
+    vast = 2**62
+    fixed = [[1, 3], [17], [17, 19], [23, 17, 19, 6], [19] * 500]
+    mixed = [[17, 19, 23, 29], [17] * 500 + [19], [vast, vast + 1, vast + 2]]
+    terms = [(0, edge, cardinality) for edge, shared in enumerate(fixed + mixed) for cardinality in shared]
+    comparisons = small_table(spark, terms, "entity_a bigint, entity_b bigint, cardinality bigint")
+    sums = fixed_width_sums(comparisons)
+    assert re.findall(r"\w*Aggregate", plan_of(sums)) == ["HashAggregate"] * 2
+    assert rows(sums, "entity_b", "is_mixed") == list(enumerate([False] * len(fixed) + [True] * len(mixed)))
+
+    large = [Counter(cardinality for cardinality in shared if weights.UNIT % cardinality) for shared in fixed + mixed]
+    expected = [(edge, sorted(counts.items(), reverse=True)) for edge, counts in enumerate(large)]
+    assert rows(arcs_weights(comparisons), "entity_b", "large_terms") == expected
+
+
 def test_cardinalities_of_huge_blocks(spark):
     fitting, beyond = [0, 1, 2, 3, 46_342, 2**32 - 1, 2**32], [10**12 + 1, 10**14]
     narrow = small_table(spark, zip(fitting), "n bigint").select(weights.cardinality_of(F.col("n")))
