@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.ml.util import MLWriter
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from pairsieve.sources import folders
+
 FINISHED_MARKER = "_FINISHED"
+# What tells a reader that a folder is complete: this library's own marker, and Spark's, which other tools look for.
+_MARKERS = (FINISHED_MARKER, "_SUCCESS")
+_PARKED = "parked-"
 _VERSION_NAME = re.compile(r"v([0-9]{6,})(?:-(.+))?")
 
 
@@ -44,10 +50,7 @@ class Versions:
         writer.save(version.path)
         if audit:
             audit(version.path)
-        file_system, marker = _locate(self.spark, f"{version.path}/{FINISHED_MARKER}")
-        stream = file_system.create(marker, False)
-        stream.writeUTF(name)
-        stream.close()
+        folders.write_note(self.spark, f"{version.path}/{FINISHED_MARKER}", name)
         return version
 
     def named(self, name: str) -> Version:
@@ -56,17 +59,19 @@ class Versions:
 
     def started(self) -> list[Version]:
         """All versions, finished or not, newest first."""
-        file_system, folder = _locate(self.spark, self.folder)
-        entries = file_system.listStatus(folder) if file_system.isDirectory(folder) else ()
-        names = filter(_VERSION_NAME.fullmatch, (entry.getPath().getName() for entry in entries))
+        names = filter(_VERSION_NAME.fullmatch, folders.names_in(self.spark, self.folder))
         return sorted(map(self.named, names), reverse=True)
 
+    def is_finished(self, version: Version) -> bool:
+        return folders.exists(self.spark, f"{version.path}/{FINISHED_MARKER}")
+
     def finished(self) -> Iterator[Version]:
         """The finished versions, newest first."""
-        for version in self.started():
-            file_system, marker = _locate(self.spark, f"{version.path}/{FINISHED_MARKER}")
-            if file_system.exists(marker):
-                yield version
+        return filter(self.is_finished, self.started())
+
+    def remove(self, version: Version) -> None:
+        """Delete a version that ``write`` returned."""
+        folders.remove(self.spark, version.path)
 
 
 @dataclass(frozen=True)
@@ -74,9 +79,12 @@ class Output:
     """A folder that holds exactly the files of the last finished write, for any reader.
 
     A write goes to a new version in the ``side_folder``. Once it is finished, the earlier content moves there and
-    the new version takes its place, each by renaming one folder. So a stopped write leaves the earlier content, or
-    for an instant no folder, but never a part. Nothing is deleted, and a path that holds anything but an earlier
-    output is refused.
+    the new version takes its place. Nothing is deleted, and a path with anything but an earlier output is refused.
+
+    Where renaming is atomic, a stopped write leaves the earlier content or for an instant no folder, but never a part.
+    Where it is a copy, as on object stores, a part can show, but never with a marker: the markers are parked in the
+    side folder while the files move, and arrive last. Parked markers also tell that a part is this output's own. Then
+    the library's readers refuse it, and the next write sets it aside.
 
     Attributes:
         label: Added to the names of the versions written through this object.
@@ -90,25 +98,28 @@ class Output:
 
     def publish(self, writer: DataFrameWriter | MLWriter) -> None:
         """Save through ``writer`` as the new content."""
-        file_system, folder = _locate(self.spark, self.path)
-        current, is_taken = self.current(), file_system.exists(folder)
-        if is_taken and not current and len(file_system.listStatus(folder)):
+        spark, side, current = self.spark, self._versions.folder, self.current()
+        left_parked = self._parked_markers()
+        if not current and not left_parked and folders.names_in(spark, self.path):
             raise FileExistsError(f"{self.path} holds files that are no earlier output; choose another path")
         version = self._versions.write(writer, self.label, self.audit, after=current.number if current else 0)
-        if is_taken:
-            self._rename(self.path, current.path if current else f"{self._versions.folder}/before-{version.number}")
-        self._rename(version.path, self.path)
+        if folders.exists(spark, self.path):
+            is_free = current and not folders.exists(spark, current.path)
+            self._move(self.path, current.path if is_free else f"{side}/set-aside-{uuid.uuid4().hex}")
+        self._move(version.path, self.path)
+        for name in left_parked:
+            folders.rename(spark, f"{side}/{name}", f"{side}/set-aside-{name}")
 
     def current(self) -> Version | None:
         """The version that the folder holds, if any. Its ``path`` is where it will be kept once it is replaced."""
-        file_system, marker = _locate(self.spark, f"{self.path}/{FINISHED_MARKER}")
-        if not file_system.exists(marker):
+        marker = f"{self.path}/{FINISHED_MARKER}"
+        if not folders.exists(self.spark, marker):
             return None
-        stream = file_system.open(marker)
-        try:
-            return self._versions.named(stream.readUTF())
-        finally:
-            stream.close()
+        return self._versions.named(folders.read_note(self.spark, marker))
+
+    def is_changing(self) -> bool:
+        """Whether a write is moving files in or out, or was stopped while it did."""
+        return bool(self._parked_markers()) and not self.current()
 
     def started(self) -> list[Version]:
         """The current version and all replaced or unfinished ones, newest first."""
@@ -118,10 +129,23 @@ class Output:
     def _versions(self) -> Versions:
         return Versions(self.spark, side_folder(self.path))
 
-    def _rename(self, old: str, new: str) -> None:
-        (file_system, source), (_, target) = _locate(self.spark, old), _locate(self.spark, new)
-        if file_system.exists(target) or not file_system.rename(source, target):
-            raise OSError(f"cannot rename {old} to {new}")
+    def _parked_markers(self) -> list[str]:
+        return [name for name in folders.names_in(self.spark, self._versions.folder) if name.startswith(_PARKED)]
+
+    def _move(self, old: str, new: str) -> None:
+        spark, parked = self.spark, f"{self._versions.folder}/{_PARKED}{uuid.uuid4().hex}"
+        markers = [marker for marker in _MARKERS if folders.exists(spark, f"{old}/{marker}")]
+        for marker in markers:
+            folders.rename(spark, f"{old}/{marker}", f"{parked}{marker}")
+        folders.rename(spark, old, new)
+        for marker in reversed(markers):
+            folders.rename(spark, f"{parked}{marker}", f"{new}/{marker}")
+
+
+def require_settled(spark: SparkSession, path: str) -> None:
+    """Fail if ``path`` is an output that may hold only a part of its files."""
+    if Output(spark, path).is_changing():
+        raise OSError(f"{path} is being replaced, or that was stopped midway; write it again")
 
 
 def side_folder(path: str) -> str:
@@ -134,18 +158,8 @@ def as_output(spark: SparkSession, target: str | Output) -> Output:
     return target if isinstance(target, Output) else Output(spark, target)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``rows``, and return them as stored."""
-    Output(rows.sparkSession, path).publish(rows.write.format("parquet"))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def remove_version(spark: SparkSession, version: Version) -> None:
-    """Delete a version that ``Versions.write`` returned."""
-    file_system, folder = _locate(spark, version.path)
-    file_system.delete(folder, True)
-
-
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def write_table(rows: DataFrame, target: str | Output) -> DataFrame:
+    """Replace the Parquet table at ``target`` with ``rows``, and return them as stored."""
+    output = as_output(rows.sparkSession, target)
+    output.publish(rows.write.format("parquet"))
+    return rows.sparkSession.read.schema(rows.schema).parquet(output.path)

@@ -43,6 +43,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch:
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def listing_digest(spark: SparkSession, path: str) -> str:
+    """A hash that changes with the name, size or modification time of any file of a path. No file is read."""
+    files = spark.read.format("binaryFile").load(path)
+    return f"{(files.selectExpr('bit_xor(xxhash64(path, length, modificationTime))').first()[0] or 0) % 2**64:016x}"
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few computed rows as a DataFrame. Going through Arrow, it needs no Python worker to be read."""
     fields = StructType.fromDDL(schema)

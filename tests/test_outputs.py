@@ -1,9 +1,15 @@
 from __future__ import annotations
 
+import shutil
+from itertools import count
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from pairsieve.sources.outputs import Output, side_folder, write_table
+from pairsieve.sources import folders
+from pairsieve.sources.outputs import FINISHED_MARKER, Output, side_folder, write_table
+from pairsieve.sources.text_files import read_lines
 from tests.helpers import rows
 
 
@@ -28,7 +34,7 @@ def test_a_stopped_write_is_never_seen(spark, tmp_path):
 
 
 def test_a_stop_between_the_two_renames_is_mended_by_writing_again(spark, tmp_path):
-    path, rename = str(tmp_path / "table"), Output._rename
+    path, rename = str(tmp_path / "table"), Output._move
 
     def stop_before_moving_in(output, old, new):
         if new == path:
@@ -37,12 +43,77 @@ def test_a_stop_between_the_two_renames_is_mended_by_writing_again(spark, tmp_pa
 
     write_table(spark.range(1), path)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Output, "_rename", stop_before_moving_in)
+        patch.setattr(Output, "_move", stop_before_moving_in)
         write_table(spark.range(2), path)
     assert Output(spark, path).current() is None
     assert rows(write_table(spark.range(2), path)) == [(0,), (1,)]
 
 
+class PlainWriter:
+    """Saves two part files and Spark's marker without running a job."""
+
+    def __init__(self, content: str):
+        self.files = {f"part-{n}-{content}": content for n in range(2)}
+
+    def save(self, path: str) -> None:
+        Path(path).mkdir(parents=True)
+        for name, content in {**self.files, "_SUCCESS": ""}.items():
+            Path(path, name).write_text(content)
+
+
+def renaming_by_copy(steps_left: int):
+    """Renames as an object store does, file by file and markers first, and stops after so many copies and deletions."""
+
+    def step() -> None:
+        nonlocal steps_left
+        steps_left -= 1
+        if steps_left < 0:
+            raise ConnectionError
+
+    def rename(_, old: str, new: str) -> None:
+        files = sorted(Path(old).iterdir()) if Path(old).is_dir() else [Path(old)]
+        for file in files:
+            step()
+            target = Path(new) / file.relative_to(old)
+            target.parent.mkdir(exist_ok=True)
+            shutil.copy(file, target)
+        for file in reversed(files):
+            step()
+            file.unlink()
+        if Path(old).is_dir():
+            Path(old).rmdir()
+
+    return rename
+
+
+def test_a_part_never_reads_as_finished_where_renaming_is_a_copy(spark, tmp_path):
+    old, new, mended = map(PlainWriter, ("old", "new", "mended"))
+    parts_seen = 0
+
+    def content(path: Path) -> dict[str, str]:
+        return {file.name: file.read_text() for file in path.glob("part-*")}
+
+    for steps in count():
+        path = tmp_path / str(steps)
+        output = Output(spark, str(path))
+        output.publish(old)
+        try:
+            with pytest.MonkeyPatch.context() as patch:
+                patch.setattr(folders, "rename", renaming_by_copy(steps))
+                output.publish(new)
+            break
+        except ConnectionError:
+            if output.current() or (path / "_SUCCESS").exists():
+                assert content(path) in (old.files, new.files)
+            elif content(path):
+                parts_seen += len(content(path)) == 1
+                with pytest.raises(OSError, match="stopped midway"):
+                    read_lines(spark, str(path))
+        output.publish(mended)
+        assert content(path) == mended.files and (path / FINISHED_MARKER).exists() and not output.is_changing()
+    assert content(path) == new.files and parts_seen == 2
+
+
 @pytest.mark.parametrize("target", ["", "notes.txt"])
 def test_other_files_are_left_alone(spark, tmp_path, target):
     (tmp_path / "notes.txt").write_text("keep")
