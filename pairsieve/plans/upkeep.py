@@ -36,7 +36,7 @@ class BlockStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, ASSIGNMENT)
+        self.table = StoredTable(spark, path, ASSIGNMENT, exported_if="is_member")
         self.quarantine = StoredTable(spark, f"{path}/quarantine/changes", ["change_id"])
 
     def store(self, assignments: DataFrame) -> None:

@@ -1,7 +1,9 @@
-"""Parquet tables that take merges by key. ``outputs.write_table`` hands their rows to other tools."""
+"""Parquet tables that take merges by key, and their export for other tools."""
 
 from __future__ import annotations
 
+import json
+import time
 from collections.abc import Sequence
 from functools import reduce
 
@@ -10,47 +12,78 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pairsieve.settings import require_positive
-from pairsieve.sources.outputs import Version, Versions, remove_version
+from pairsieve.sources import folders
+from pairsieve.sources.outputs import Version, Versions, write_table
 
 SNAPSHOT = "snapshot"
 MERGE = "merge"
-MERGES_PER_SNAPSHOT = 8
+# A merge that stands for all earlier ones from the version whose number follows.
+FOLD = "fold-from-"
+DESCRIPTION = "_TABLE"
+
+# Fewer merges than this are left as they are.
+FOLDED_AT_ONCE = 4
+# A new snapshot is due once the merges have this share of the bytes of the last one, and are not tiny.
+SNAPSHOT_SHARE = 0.25
+TINY_BYTES = 2**20
 
 
 class StoredTable:
     """A snapshot plus the merges made since, kept as numbered versions.
 
-    A merge writes only the keys that it changes and replaces all their rows, so repeating it changes
-    nothing. After a few merges the table is written as a new snapshot, which keeps reading cheap. A snapshot
-    is sorted by key, so a reader that wants a few keys skips most of its files.
+    A merge writes only the keys that it changes and replaces all their rows, so repeating it changes nothing. Merges
+    of similar size are folded into one, which keeps their number logarithmic, and the snapshot is written anew only
+    when they reach a share of its size. So upkeep costs in proportion to what is merged, not to the table. Snapshots
+    and folds are sorted by key, and a reader that wants a few keys skips most of their files.
+
+    Only versions that this very object wrote are ever deleted: those before its last ``keep_snapshots`` snapshots,
+    and merges that were folded over ``keep_folded_seconds`` ago. ``keep_snapshots=None`` keeps all.
 
-    Versions older than the last ``keep_snapshots`` snapshots are deleted, but only those that this very object
-    wrote. ``None`` keeps all.
+    ``exported_if`` may name a boolean column. Rows where it is false are the table's own bookkeeping.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), keep_snapshots: int | None = 2):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        keep_snapshots: int | None = 2,
+        keep_folded_seconds: float = 6 * 3600,
+        exported_if: str | None = None,
+    ):
         if keep_snapshots is not None:
             require_positive("keep_snapshots", keep_snapshots)
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.keep_snapshots = keep_snapshots
+        self.keep_folded_seconds = keep_folded_seconds
+        self.exported_if = exported_if
         self._versions = Versions(spark, path)
         self._written: list[Version] = []
+        self._folded_at: dict[Version, float] = {}
         self._schema: StructType | None = None
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> StoredTable:
+        """The table that some job maintains at ``path``, as its snapshot describes it."""
+        snapshot, _ = cls(spark, path)._versions_in_use()
+        return cls(spark, path, **json.loads(folders.read_note(spark, f"{snapshot.path}/{DESCRIPTION}")))
+
     def exists(self) -> bool:
         return any(self._versions.finished())
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
+        description = json.dumps({"key": self.key, "exported_if": self.exported_if})
+
+        def describe(folder: str) -> None:
+            folders.write_note(self.spark, f"{folder}/{DESCRIPTION}", description)
+
         laid_out = rows.orderBy(*self.key) if self.key else rows
-        self._written.append(self._versions.write(laid_out.write.format("parquet"), SNAPSHOT))
+        self._written.append(self._versions.write(laid_out.write.format("parquet"), SNAPSHOT, describe))
         self._schema = rows.schema
-        if self.keep_snapshots:
-            oldest_kept = [version for version in self._written if version.label == SNAPSHOT][-self.keep_snapshots :][0]
-            while self._written[0] < oldest_kept:
-                remove_version(self.spark, self._written.pop(0))
+        self._expire()
 
     def merge(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
         """Make ``rows`` the rows of their keys, and remove the other keys that ``delete`` names."""
@@ -64,32 +97,91 @@ class StoredTable:
             removals = delete.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._written.append(self._versions.write(changes.write.format("parquet"), MERGE))
-        _, merges = self._versions_in_use()
-        if len(merges) >= MERGES_PER_SNAPSHOT:
-            self.replace(self.read())
+        while self._compact():
+            self._expire()
 
     def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not affect them for as long as their snapshot is kept."""
+        """The rows as they are now. Later writes do not affect them for as long as their versions are kept."""
         snapshot, merges = self._versions_in_use()
-        self._schema = self._schema or self.spark.read.parquet(snapshot.path).schema
-        stored = self.spark.read.schema(self._schema).parquet(snapshot.path)
+        stored = self.spark.read.schema(self._schema_of(snapshot)).parquet(snapshot.path)
         if not merges:
             return stored
+        changes = self._changes(snapshot, merges)
+        untouched = stored.join(changes, self.key, "left_anti")
+        return self._newest(changes, merges).where(~F.col("_deleted")).select(stored.columns).unionByName(untouched)
+
+    def _compact(self) -> bool:
+        """Write a snapshot or a fold if one is due, and tell whether one was."""
+        snapshot, merges = self._versions_in_use()
+        if len(merges) < FOLDED_AT_ONCE:
+            return False
+        snapshot_bytes, *sizes = (folders.size_of(self.spark, version.path) for version in (snapshot, *merges))
+        if sum(sizes) >= max(SNAPSHOT_SHARE * snapshot_bytes, TINY_BYTES):
+            self.replace(self.read())
+            return True
+        alike = merges[: similar_run(sizes)]
+        if len(alike) < FOLDED_AT_ONCE:
+            return False
+        folded = self._newest(self._changes(snapshot, alike), alike).orderBy(*self.key)
+        self._written.append(self._versions.write(folded.write.format("parquet"), f"{FOLD}{_first_number(alike[-1])}"))
+        self._folded_at |= dict.fromkeys(set(alike) & set(self._written), time.monotonic())
+        return True
+
+    def _changes(self, snapshot: Version, merges: list[Version]) -> DataFrame:
         if not self.key:
-            raise ValueError(f"reading {self.path} needs the key that it was merged on")
-        reader = self.spark.read.schema(StructType(list(self._schema)).add("_deleted", "boolean"))
+            raise ValueError(f"reading {self.path} needs the key that it was merged on; use StoredTable.open")
+        reader = self.spark.read.schema(StructType(list(self._schema_of(snapshot))).add("_deleted", "boolean"))
         parts = (reader.parquet(merge.path).withColumn("_version", F.lit(merge.number)) for merge in merges)
-        changes = newest = reduce(DataFrame.union, parts)
+        return reduce(DataFrame.union, parts)
+
+    def _newest(self, changes: DataFrame, merges: list[Version]) -> DataFrame:
         if len(merges) > 1:
             last_version = F.max("_version").over(Window.partitionBy(*self.key))
-            newest = changes.withColumn("_last", last_version).where("_version = _last")
-        untouched = stored.join(changes, self.key, "left_anti")
-        return newest.where(~F.col("_deleted")).select(stored.columns).unionByName(untouched)
+            changes = changes.withColumn("_last", last_version).where("_version = _last")
+        return changes.drop("_version", "_last")
+
+    def _schema_of(self, snapshot: Version) -> StructType:
+        self._schema = self._schema or self.spark.read.parquet(snapshot.path).schema
+        return self._schema
 
     def _versions_in_use(self) -> tuple[Version, list[Version]]:
+        """The last snapshot, and the merges since then that no fold stands for, newest first."""
         merges = []
-        for version in self._versions.finished():
+        for version in self._versions.started():
+            if merges and version.number >= _first_number(merges[-1]) or not self._versions.is_finished(version):
+                continue
             if version.label == SNAPSHOT:
                 return version, merges
             merges.append(version)
         raise FileNotFoundError(f"{self.path} holds no finished table")
+
+    def _expire(self) -> None:
+        if self.keep_snapshots is None:
+            return
+        kept_snapshots = [version for version in self._written if version.label == SNAPSHOT][-self.keep_snapshots :]
+        oldest_kept = kept_snapshots[0].number if len(kept_snapshots) == self.keep_snapshots else 0
+        now = time.monotonic()
+        for version in list(self._written):
+            if version.number < oldest_kept or now - self._folded_at.get(version, now) > self.keep_folded_seconds:
+                self._versions.remove(version)
+                self._written.remove(version)
+                self._folded_at.pop(version, None)
+
+
+def similar_run(sizes: Sequence[int]) -> int:
+    """How many of the newest merges to fold: up to the first that is over twice as large as all newer ones together."""
+    return next((place for place in range(1, len(sizes)) if sizes[place] > 2 * sum(sizes[:place])), len(sizes))
+
+
+def _first_number(merge: Version) -> int:
+    return int(merge.label.removeprefix(FOLD)) if merge.label.startswith(FOLD) else merge.number
+
+
+def export_table(spark: SparkSession, table_path: str, output_path: str) -> None:
+    """Publish the present rows of any maintained table as plain Parquet, in place of the export before.
+
+    The table is only read, so its job can go on meanwhile. An export that is stopped never counts as finished.
+    """
+    table = StoredTable.open(spark, table_path)
+    rows, flag = table.read(), table.exported_if
+    write_table(rows.where(F.col(flag)).drop(flag) if flag else rows, output_path)

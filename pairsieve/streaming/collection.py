@@ -97,7 +97,7 @@ def track_overlap_index(initial: DataFrame, changes: DataFrame, folder: str, int
         taken_back = old.selectExpr("change_day", "-blocks_gained", "-arrived")
         totals = _daily_totals(totals.union(new.drop("entity_id")).union(taken_back))
         gains.merge(new)
-        report.replace(_daily_report(totals, at_start))
+        report.merge(_daily_report(totals, at_start))
 
     daily = latest_changes(valid_changes(changes), F.col("changed_at").cast("date").alias("change_day"))
     return StreamJob(report, folder, interval).for_each_batch(daily, merge)

@@ -1,15 +1,19 @@
 from __future__ import annotations
 
+import math
+import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from pairsieve.cli import main
 from pairsieve.operators.skew import KeySet
 from pairsieve.sources import stored_table
 from pairsieve.sources.stored_table import StoredTable
 from pairsieve.sources.tables import small_table
-from tests.helpers import rows, spark_settings
+from tests.helpers import rows, rows_scanned, spark_settings, tuples_of
 
 
 @pytest.fixture
@@ -32,11 +36,63 @@ def test_merges_replace_and_delete_whole_keys(spark, table):
     assert rows(earlier) == [(1, "a"), (1, "b"), (2, "c"), (3, "d")]
 
 
-def test_merges_are_folded_into_a_snapshot(spark, table, monkeypatch):
-    monkeypatch.setattr(stored_table, "MERGES_PER_SNAPSHOT", 2)
+def versions(table) -> list[str]:
+    return [path.name.lstrip("v0") for path in sorted(Path(table.path).iterdir())]
+
+
+def test_small_merges_are_folded_into_each_other_and_keep_their_deletions(spark, table, monkeypatch):
+    monkeypatch.setattr(stored_table, "FOLDED_AT_ONCE", 2)
+    table.merge(values(spark, (1, "e"), (4, "f")), delete=values(spark, (3, None)))
+    earlier = table.read()
+    table.merge(values(spark), delete=values(spark, (2, None), (4, None)))
+    StoredTable(spark, table.path, ["id"]).merge(values(spark, (3, "g")))
+    assert versions(table) == ["1-snapshot", "2-merge", "3-merge", "4-fold-from-2", "5-merge", "6-fold-from-2"]
+    assert {name.split("/")[-2] for name in table.read().inputFiles()} == {"v000001-snapshot", "v000006-fold-from-2"}
+    assert rows(table.read()) == [(1, "e"), (3, "g")]
+    assert rows(earlier) == [(1, "e"), (2, "c"), (4, "f")]
+
+
+def test_a_snapshot_is_written_once_the_merges_reach_a_share_of_it(spark, table, monkeypatch):
+    def noise(first, stop, seed):
+        return spark.range(first, stop, numPartitions=1).selectExpr("id", f"sha2(string(id * {seed}), 256) AS value")
+
+    monkeypatch.setattr(stored_table, "FOLDED_AT_ONCE", 2)
+    monkeypatch.setattr(stored_table, "TINY_BYTES", 0)
+    table.replace(noise(0, 2000, 1))
+    for first, stop in (0, 400), (400, 420), (420, 600):
+        table.merge(noise(first, stop, 7))
+    assert versions(table) == ["2-snapshot", "3-merge", "4-merge", "5-merge", "6-snapshot"]
+    assert rows(table.read()) == rows(noise(0, 600, 7).union(noise(600, 2000, 1)))
+
+
+def test_folding_keeps_few_merges_and_rewrites_each_byte_seldom():
+    chance, sizes, merged, rewritten = random.Random(0), [], 0, 0
+    for _ in range(20_000):
+        sizes.insert(0, round(10 ** chance.uniform(0, 3)))
+        merged += sizes[0]
+        while (count := stored_table.similar_run(sizes)) >= stored_table.FOLDED_AT_ONCE:
+            sizes[:count] = [sum(sizes[:count])]
+            rewritten += sizes[0]
+        assert len(sizes) <= 3 + math.log2(merged)
+    assert rewritten <= merged * math.log2(20_000)
+
+
+def test_own_folded_merges_expire_after_their_time(spark, table, monkeypatch):
+    monkeypatch.setattr(stored_table, "FOLDED_AT_ONCE", 2)
     table.merge(values(spark, (1, "e")))
-    table.merge(values(spark), delete=values(spark, (2, None)))
-    assert rows(spark.read.parquet(f"{table.path}/v000004-snapshot")) == [(1, "e"), (3, "d")]
+    StoredTable(spark, table.path, ["id"], keep_folded_seconds=0).merge(values(spark, (2, "f")))
+    assert versions(table) == ["1-snapshot", "2-merge", "4-fold-from-2"]
+    assert rows(table.read()) == [(1, "e"), (2, "f"), (3, "d")]
+
+
+def test_one_command_exports_the_present_rows_as_plain_parquet(spark, table, tmp_path):
+    export = str(tmp_path / "export")
+    main(["export", table.path, export])
+    table.merge(values(spark, (1, "e")), delete=values(spark, (2, None)))
+    before = sorted(Path(table.path).rglob("*"))
+    main(["export", table.path, export])
+    assert sorted(tuples_of(pq.read_table(export))) == rows(spark.read.parquet(export)) == [(1, "e"), (3, "d")]
+    assert sorted(Path(table.path).rglob("*")) == before
 
 
 @pytest.mark.parametrize("write", [StoredTable.merge, StoredTable.replace])
@@ -64,7 +120,8 @@ def test_a_few_keys_read_only_part_of_the_files(spark, table):
         table.replace(spark.range(1000).selectExpr("id * 37 % 1000 AS id", "'a' AS value"))
         table.merge(values(spark, (501, "b")))
         table.merge(values(spark, (7, "c")))
-        wanted = KeySet(spark.range(500, 502)).select_from(table.read(), "id", "value")
-        assert sorted(wanted.collect()) == [(500, "a"), (501, "b")]
-    scans = wanted._jdf.queryExecution().executedPlan().collectLeaves()
-    assert sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size())) < 300
+    scattered = [*range(6), 500, 501, *range(994, 1000)]
+    wanted = KeySet(small_table(spark, zip(scattered), "id bigint")).select_from(table.read(), "id", "value")
+    assert rows(wanted) == [(key, "b" if key == 501 else "a") for key in scattered]
+    assert rows_scanned(wanted) < 450
+    assert rows_scanned(KeySet(spark.range(500, 502)).select_from(table.read(), "id", "value")) < 300

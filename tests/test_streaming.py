@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -17,8 +18,8 @@ from pairsieve.sources.text_files import stream_lines
 from pairsieve.streaming import blocks, collection
 from pairsieve.streaming.job import StreamJob
 from tests import expected
-from tests.helpers import assert_same_rows, rows, tuples_of
-from tests.made_up_tables import write_rows
+from tests.helpers import assert_same_rows, rows, spark_settings, tuples_of
+from tests.made_up_tables import FIRST_CHANGE, write_rows
 from tests.plain_tables import PlainTables
 
 # Per stream: its input table, its job, whether that starts from the stored blocks, and its expected result.
@@ -110,3 +111,20 @@ def test_running_filter_withdraws_a_block_that_outgrows_the_bound(spark, tmp_pat
         assert deliver("b.txt", "1 3\n2 5,4\n") == [(2, 4, 1), (2, 5, 1)]
     finally:
         job.stop()
+
+
+def test_twenty_one_row_batches_rewrite_no_snapshot(spark, tmp_path):
+    for n in range(20):
+        change = (n, n % 7, n % 10, ("add", "remove")[n % 3 == 0], FIRST_CHANGE, FIRST_CHANGE)
+        write_rows(tmp_path / "membership_changes.parquet" / f"{n}.parquet", "membership_changes", [change])
+    write_rows(tmp_path / "memberships.parquet", "memberships", [(n % 7, n % 100) for n in range(300)])
+    changes = stream_table(spark, str(tmp_path), "membership_changes", bytes_per_batch=1)
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        job = collection.track_entity_index(inputs.live_blocks(spark, str(tmp_path)), changes, str(tmp_path / "job"))
+        index = job.result()
+
+    members = {(n % 100, n % 7): True for n in range(300)} | {(n % 10, n % 7): n % 3 > 0 for n in range(20)}
+    assert rows(index.selectExpr("entity_id", "explode(block_ids)")) == sorted(filter(members.get, members))
+    written = Counter(path.name.split("-")[1] for path in (tmp_path / "job" / "index").iterdir())
+    assert (written["snapshot"], written["merge"]) == (1, 20)
+    assert len({name.split("/")[-2] for name in index.inputFiles()}) <= 4
