@@ -29,6 +29,7 @@ class LineFormat:
     """What a well-formed line looks like, and the typed columns that it holds."""
 
     name: str
+    table_name: str
     pattern: str
     parse: Callable[[Column], list[Column]]
 
@@ -88,10 +89,12 @@ def _parse_neighbors(line: Column) -> list[Column]:
     ]
 
 
-BLOCKS = LineFormat("block", rf"{_NUMBER} {_NUMBER}(?:,{_NUMBER})*+ *+", _parse_block)
-ENTITY_INDEX = LineFormat("entity index", _RECORD, _parse_record)
-ENRICHED_BLOCKS = LineFormat("enriched block", rf"\({_NUMBER},{_RECORD}(?:\|\|{_RECORD})*+\)", _parse_enriched)
-NEIGHBORS = LineFormat("neighbor", rf"\(\({_NUMBER},{_CHOICE}(?:,{_CHOICE})*+\)", _parse_neighbors)
+BLOCKS = LineFormat("block", "blocks", rf"{_NUMBER} {_NUMBER}(?:,{_NUMBER})*+ *+", _parse_block)
+ENTITY_INDEX = LineFormat("entity index", "entity_index", _RECORD, _parse_record)
+ENRICHED_BLOCKS = LineFormat(
+    "enriched block", "enriched_blocks", rf"\({_NUMBER},{_RECORD}(?:\|\|{_RECORD})*+\)", _parse_enriched
+)
+NEIGHBORS = LineFormat("neighbor", "neighbors", rf"\(\({_NUMBER},{_CHOICE}(?:,{_CHOICE})*+\)", _parse_neighbors)
 
 
 def _in_parentheses(first: Column, second: Column) -> Column:

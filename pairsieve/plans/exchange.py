@@ -11,24 +11,26 @@ from pairsieve.operators.blocks import ASSIGNMENT, member_runs
 from pairsieve.operators.index import block_members, index_postings
 from pairsieve.operators.ordering import with_position
 from pairsieve.operators.pruning import retained_pairs
-from pairsieve.plans.file_stages import quarantine_path
+from pairsieve.plans.file_stages import screened
 from pairsieve.session import checkpoint
 from pairsieve.sources import text_files
-from pairsieve.sources.outputs import write_table
+from pairsieve.sources.outputs import Output, write_table
+from pairsieve.sources.screening import rejected_lines
 
 MEMBERS_PER_LINE = 1000
 
 
 def load_block_lines(lines: DataFrame, table_path: str) -> DataFrame:
     """Store numbered block lines as an assignments table that keeps the first line to name each row."""
-    blocks = text_files.parse_lines(lines, line_formats.BLOCKS, quarantine_path(table_path, "blocks"))
-    named = blocks.select("line_id", "block_id", F.explode_outer("entity_ids").alias("entity_id"))
-    return write_table(named.groupBy(ASSIGNMENT).agg(F.min("line_id").alias("first_line_id")), table_path)
+    with screened(lines.sparkSession, table_path) as (screen, output):
+        blocks = text_files.parse_lines(lines, line_formats.BLOCKS, screen)
+        named = blocks.select("line_id", "block_id", F.explode_outer("entity_ids").alias("entity_id"))
+        return write_table(named.groupBy(ASSIGNMENT).agg(F.min("line_id").alias("first_line_id")), output)
 
 
 def validate_block_lines(lines: DataFrame, quarantine: str) -> DataFrame:
     """One verdict per block file, which a single malformed line rejects. Those lines are stored."""
-    write_table(text_files.malformed_lines(lines, line_formats.BLOCKS), quarantine)
+    write_table(rejected_lines(lines, line_formats.BLOCKS), quarantine)
     line = F.col("line_text")
     _, members = line_formats.BLOCKS.parse(line)
     kind = (
@@ -52,20 +54,21 @@ def validate_block_lines(lines: DataFrame, quarantine: str) -> DataFrame:
 
 def load_entity_index(spark: SparkSession, input_path: str, table_path: str) -> DataFrame:
     """Store entity index files as a postings table."""
-    index = text_files.read_entity_index(spark, input_path, quarantine_path(table_path, "entity_index"))
-    return write_table(index_postings(index), table_path)
+    with screened(spark, table_path) as (screen, output):
+        return write_table(index_postings(text_files.read_entity_index(spark, input_path, screen)), output)
 
 
 def load_neighbor_lines(lines: DataFrame, table_path: str) -> DataFrame:
     """Store numbered neighbor lines as a table with one row per choice; nothing is merged or reordered."""
-    choices = text_files.parse_neighbors(lines, quarantine_path(table_path, "neighbors"))
-    return write_table(choices.select("line_id", "rank", "node_id", "neighbor_id", "weight"), table_path)
+    with screened(lines.sparkSession, table_path) as (screen, output):
+        choices = text_files.parse_neighbors(lines, screen)
+        return write_table(choices.select("line_id", "rank", "node_id", "neighbor_id", "weight"), output)
 
 
 def export_block_members(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Reduce enriched block files to plain block files that stage 1 can read again."""
-    enriched = text_files.read_enriched_blocks(spark, input_path, quarantine_path(output_path, "enriched_blocks"))
-    text_files.write_blocks(block_members(enriched), output_path)
+    with screened(spark, output_path) as (screen, output):
+        text_files.write_blocks(block_members(text_files.read_enriched_blocks(spark, input_path, screen)), output)
 
 
 def export_blocks(assignments: DataFrame, output_path: str, members_per_line: int = MEMBERS_PER_LINE) -> DataFrame:
@@ -75,7 +78,7 @@ def export_blocks(assignments: DataFrame, output_path: str, members_per_line: in
     return runs
 
 
-def export_pruned_blocks(neighbors: DataFrame, output_path: str) -> None:
+def export_pruned_blocks(neighbors: DataFrame, output: str | Output) -> None:
     """Write every retained pair as a block of two, numbered from 1 in pair order."""
     numbered = with_position(retained_pairs(neighbors).select(PAIR), PAIR, "block_id")
-    text_files.write_blocks(numbered.withColumn("entity_ids", F.array(*PAIR)), output_path)
+    text_files.write_blocks(numbered.withColumn("entity_ids", F.array(*PAIR)), output)

@@ -1,11 +1,14 @@
 """The four stages as jobs from text files to text files.
 
 An input path is a file, a folder, a glob or an earlier stage's output. Malformed input lines go to a table
-in the output's side folder; with ``strict`` they fail the stage instead.
+in the output's side folder, with their file and line number; with ``strict`` the first fails the stage instead.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 from pairsieve.operators.blocks import block_assignments
@@ -14,35 +17,46 @@ from pairsieve.operators.overlap import overlap_report
 from pairsieve.plans import metablocking
 from pairsieve.settings import STANDARD, Settings
 from pairsieve.sources import text_files
-from pairsieve.sources.outputs import Output, side_folder
+from pairsieve.sources.outputs import Output, as_output, side_folder
+from pairsieve.sources.screening import LineScreen
+
+
+def quarantine_folder(output_path: str) -> str:
+    """Where a job that writes ``output_path`` keeps its rejected lines, in a table for each format."""
+    return f"{side_folder(output_path)}/quarantine"
 
 
-def quarantine_path(output: str | Output, input_name: str, strict: bool = False) -> str | None:
-    """Where a job that writes ``output`` keeps the rejected rows of one input; nowhere if it is strict."""
-    folder = side_folder(output.path if isinstance(output, Output) else output)
-    return None if strict else f"{folder}/quarantine/{input_name}"
+@contextmanager
+def screened(spark: SparkSession, target: str | Output, strict: bool = False) -> Iterator[tuple[LineScreen, Output]]:
+    """The screen for a job's inputs, and its output, which is not finished before the quarantine is."""
+    output = as_output(spark, target)
+    with LineScreen(None if strict else quarantine_folder(output.path)) as screen:
+        yield screen, screen.before_finishing(output)
 
 
 def filter_stage(
     spark: SparkSession, input_path: str, output: str | Output, settings: Settings = STANDARD, strict: bool = False
 ) -> None:
     """Stage 1: block files to entity index files. ``settings.cardinality_below=None`` turns filtering off."""
-    blocks = text_files.read_blocks(spark, input_path, quarantine_path(output, "blocks", strict))
-    text_files.write_entity_index(metablocking.block_filtering(block_assignments(blocks), settings), output)
+    with screened(spark, output, strict) as (screen, output):
+        assignments = block_assignments(text_files.read_blocks(spark, input_path, screen))
+        text_files.write_entity_index(metablocking.block_filtering(assignments, settings), output)
 
 
 def preprocess_stage(spark: SparkSession, input_path: str, output: str | Output, strict: bool = False) -> None:
     """Stage 2: entity index files to enriched block files. An entity's lines are merged first."""
-    lines = text_files.read_entity_index(spark, input_path, quarantine_path(output, "entity_index", strict))
-    text_files.write_enriched_blocks(metablocking.comparison_preprocessing(entity_index(index_postings(lines))), output)
+    with screened(spark, output, strict) as (screen, output):
+        index = entity_index(index_postings(text_files.read_entity_index(spark, input_path, screen)))
+        text_files.write_enriched_blocks(metablocking.comparison_preprocessing(index), output)
 
 
 def prune_stage(
     spark: SparkSession, input_path: str, output: str | Output, settings: Settings = STANDARD, strict: bool = False
 ) -> None:
     """Stage 3: enriched block files to neighbor files with ``settings.k`` neighbors per node."""
-    enriched = text_files.read_enriched_blocks(spark, input_path, quarantine_path(output, "enriched_blocks", strict))
-    text_files.write_neighbors(metablocking.node_pruning(enriched, settings), output)
+    with screened(spark, output, strict) as (screen, output):
+        enriched = text_files.read_enriched_blocks(spark, input_path, screen)
+        text_files.write_neighbors(metablocking.node_pruning(enriched, settings), output)
 
 
 def report_stage(
@@ -54,6 +68,7 @@ def report_stage(
     strict: bool = False,
 ) -> None:
     """Stage 4: block files and neighbor files to the five-line overlap report."""
-    blocks = text_files.read_blocks(spark, blocks_path, quarantine_path(output, "blocks", strict))
-    neighbors = text_files.read_neighbors(spark, neighbors_path, quarantine_path(output, "neighbors", strict))
-    text_files.write_report(overlap_report(block_assignments(blocks), neighbors, settings.denominator), output)
+    with screened(spark, output, strict) as (screen, output):
+        assignments = block_assignments(text_files.read_blocks(spark, blocks_path, screen))
+        neighbors = text_files.read_neighbors(spark, neighbors_path, screen)
+        text_files.write_report(overlap_report(assignments, neighbors, settings.denominator), output)

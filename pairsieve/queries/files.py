@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsieve.functions import line_formats
 from pairsieve.operators import index
 from pairsieve.plans import exchange, metablocking
-from pairsieve.plans.file_stages import quarantine_path
+from pairsieve.plans.file_stages import screened
 from pairsieve.queries import inputs
 from pairsieve.queries import sql_parts as sql
 from pairsieve.session import scratch_folder
 from pairsieve.settings import WIDE
 from pairsieve.sources import text_files
+from pairsieve.sources.outputs import write_table
 from pairsieve.sources.tables import read_table
 
 
@@ -27,10 +30,15 @@ def _carried_items(enriched: DataFrame) -> DataFrame:
     return members.select("block_id", "entity_id", F.inline("blocks").alias("listed_block_id", "cardinality"))
 
 
+def _loaded(spark: SparkSession, data_dir: str, archive: str, read: Callable[..., DataFrame]) -> DataFrame:
+    files = inputs.text_folder(spark, data_dir, archive)
+    with screened(spark, scratch_folder(spark, "parsed")) as (screen, output):
+        return write_table(read(spark, files, screen), output)
+
+
 def read_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read block files: one row for each member that a well-formed line names, repeats included."""
-    files = inputs.text_folder(spark, data_dir, "block_lines")
-    blocks = text_files.read_blocks(spark, files, scratch_folder(spark, "quarantine"))
+    blocks = _loaded(spark, data_dir, "block_lines", text_files.read_blocks)
     return blocks.select("block_id", F.explode_outer("entity_ids").alias("entity_id"))
 
 
@@ -39,8 +47,7 @@ READ_BLOCKS_SQL = sql.statement(sql.FILED_BLOCKS, "SELECT block_id, entity_id FR
 
 def read_entity_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read entity index files: one row for each item on a well-formed line, repeats included."""
-    files = inputs.text_folder(spark, data_dir, "index_lines")
-    lines = text_files.read_entity_index(spark, files, scratch_folder(spark, "quarantine"))
+    lines = _loaded(spark, data_dir, "index_lines", text_files.read_entity_index)
     return lines.select("entity_id", F.inline_outer("blocks"))
 
 
@@ -49,8 +56,7 @@ READ_ENTITY_INDEX_SQL = sql.statement(sql.INDEX_ITEMS, "FROM items")
 
 def read_enriched_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read enriched block files: one row for each item that a member of a block carries."""
-    files = inputs.text_folder(spark, data_dir, "enriched_lines")
-    return _carried_items(text_files.read_enriched_blocks(spark, files, scratch_folder(spark, "quarantine")))
+    return _carried_items(_loaded(spark, data_dir, "enriched_lines", text_files.read_enriched_blocks))
 
 
 READ_ENRICHED_BLOCKS_SQL = sql.statement(sql.ENRICHED_ITEMS, "FROM items")
@@ -58,8 +64,7 @@ READ_ENRICHED_BLOCKS_SQL = sql.statement(sql.ENRICHED_ITEMS, "FROM items")
 
 def read_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read neighbor files: one row for each choice, ranked by its place on the line."""
-    files = inputs.text_folder(spark, data_dir, "neighbor_lines")
-    return text_files.read_neighbors(spark, files, scratch_folder(spark, "quarantine"))
+    return _loaded(spark, data_dir, "neighbor_lines", text_files.read_neighbors)
 
 
 READ_NEIGHBORS_SQL = sql.statement(sql.CHOICES, "SELECT node_id, neighbor_id, weight, rank FROM choices")
@@ -195,10 +200,10 @@ EXPORT_BLOCK_FILES_SQL = sql.statement(
 
 def export_pruned_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn neighbor files into block files with one block of two for each retained pair."""
-    output = scratch_folder(spark, "blocks")
     files = inputs.text_folder(spark, data_dir, "neighbor_lines")
-    exchange.export_pruned_blocks(text_files.read_neighbors(spark, files, quarantine_path(output, "neighbors")), output)
-    written = _written_blocks(spark, output)
+    with screened(spark, scratch_folder(spark, "blocks")) as (screen, output):
+        exchange.export_pruned_blocks(text_files.read_neighbors(spark, files, screen), output)
+    written = _written_blocks(spark, output.path)
     return written.selectExpr("entity_ids[0] AS entity_a", "entity_ids[1] AS entity_b", "block_id", "block_line")
 
 

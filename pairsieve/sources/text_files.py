@@ -1,7 +1,7 @@
 """Readers and writers for the text files that the stages exchange.
 
-Readers skip blank lines. Given a ``quarantine`` path they store the malformed lines there as a table and go
-on; without one they fail at a malformed line and name it. Read and write errors always propagate.
+Readers skip blank lines. A ``LineScreen`` can quarantine the malformed ones; without it a read fails at the first
+and names it. Read and write errors always propagate.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from pairsieve.functions import line_formats
 from pairsieve.functions.line_formats import LineFormat
-from pairsieve.sources.outputs import Output, as_output, write_table
+from pairsieve.sources.outputs import Output, as_output, require_settled
+from pairsieve.sources.screening import LineScreen
 from pairsieve.sources.tables import BYTES_PER_BATCH
 
 # The five lines of a report file, in order, with the type of each number.
@@ -25,67 +26,57 @@ REPORT_LINES = {
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
-    return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text"))
+    lines = text.select("_metadata.file_path", "_metadata.file_block_start", "value")
+    return lines.toDF("file_name", "split_start", "line_text")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, line_text`` for every line of a file, a folder or a glob."""
+    """``file_name, line_text`` for every line of a file, a folder or a glob, and the byte at its ``split_start``."""
+    require_settled(spark, path)
     return _named_lines(spark.read.text(path))
 
 
 def stream_lines(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-    """``file_name, line_text`` for the files that arrive in a folder."""
+    """The lines of the files that arrive in a folder."""
     return _named_lines(spark.readStream.option("maxBytesPerTrigger", bytes_per_batch).text(folder))
 
 
-def malformed_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
-    """The lines that are neither well-formed nor blank."""
-    return lines.where(line_format.is_malformed(F.col("line_text")))
-
-
 def well_formed_rows(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     """The well-formed lines with their typed columns added."""
     line = F.col("line_text")
     return lines.where(line_format.is_well_formed(line)).select("*", *line_format.parse(line))
 
 
-def parse_lines(lines: DataFrame, line_format: LineFormat, quarantine: str | None = None) -> DataFrame:
-    """Like ``well_formed_rows``, but a malformed line is quarantined or else fails the read."""
-    if quarantine is not None:
-        write_table(malformed_lines(lines, line_format), quarantine)
-        return well_formed_rows(lines, line_format)
-    line = F.col("line_text")
-    place = F.concat_ws(", line ", *(name for name in ("file_name", "line_id") if name in lines.columns))
-    failure = F.raise_error(F.concat(F.lit(f"malformed {line_format.name} line in "), place, F.lit(": "), line))
-    keep = F.when(line_format.is_well_formed(line), True).when(line_formats.is_blank(line), False).otherwise(failure)
-    return lines.where(keep).select("*", *line_format.parse(line))
+def parse_lines(lines: DataFrame, line_format: LineFormat, screen: LineScreen | None = None) -> DataFrame:
+    """Like ``well_formed_rows``, but the ``screen`` deals with malformed lines. By default they fail the read."""
+    return (screen or LineScreen()).passed(lines, line_format).select("*", *line_format.parse(F.col("line_text")))
 
 
-def read_blocks(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+def read_blocks(spark: SparkSession, path: str, screen: LineScreen | None = None) -> DataFrame:
     """Block files as blocks, one row per line."""
-    return parse_lines(read_lines(spark, path), line_formats.BLOCKS, quarantine).select("block_id", "entity_ids")
+    return parse_lines(read_lines(spark, path), line_formats.BLOCKS, screen).select("block_id", "entity_ids")
 
 
-def read_entity_index(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+def read_entity_index(spark: SparkSession, path: str, screen: LineScreen | None = None) -> DataFrame:
     """Entity index files as an entity index, one row per line."""
-    return parse_lines(read_lines(spark, path), line_formats.ENTITY_INDEX, quarantine).select("entity_id", "blocks")
+    return parse_lines(read_lines(spark, path), line_formats.ENTITY_INDEX, screen).select("entity_id", "blocks")
 
 
-def read_enriched_blocks(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+def read_enriched_blocks(spark: SparkSession, path: str, screen: LineScreen | None = None) -> DataFrame:
     """Enriched block files as enriched blocks, one row per line."""
-    return parse_lines(read_lines(spark, path), line_formats.ENRICHED_BLOCKS, quarantine).select("block_id", "members")
+    return parse_lines(read_lines(spark, path), line_formats.ENRICHED_BLOCKS, screen).select("block_id", "members")
 
 
-def parse_neighbors(lines: DataFrame, quarantine: str | None = None) -> DataFrame:
+def parse_neighbors(lines: DataFrame, screen: LineScreen | None = None) -> DataFrame:
     """One row per choice on neighbor lines, beside the line's own columns; its place on the line is its rank."""
-    parsed = parse_lines(lines, line_formats.NEIGHBORS, quarantine)
+    parsed = parse_lines(lines, line_formats.NEIGHBORS, screen)
     choices = parsed.select(*lines.columns, "node_id", F.posexplode_outer("choices").alias("place", "choice"))
     return choices.select(*lines.columns, "node_id", "choice.*", (F.col("place") + 1).cast("bigint").alias("rank"))
 
 
-def read_neighbors(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+def read_neighbors(spark: SparkSession, path: str, screen: LineScreen | None = None) -> DataFrame:
     """Neighbor files as neighbors."""
-    return parse_neighbors(read_lines(spark, path), quarantine).select("node_id", "neighbor_id", "weight", "rank")
+    return parse_neighbors(read_lines(spark, path), screen).select("node_id", "neighbor_id", "weight", "rank")
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:

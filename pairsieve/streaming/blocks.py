@@ -15,7 +15,8 @@ from pairsieve.operators.blocks import ASSIGNMENT, block_assignments, block_card
 from pairsieve.operators.changes import valid_changes
 from pairsieve.session import checkpoint
 from pairsieve.settings import STANDARD_BOUND
-from pairsieve.sources.text_files import malformed_lines, well_formed_rows
+from pairsieve.sources.screening import malformed_lines
+from pairsieve.sources.text_files import well_formed_rows
 from pairsieve.streaming.job import StreamJob, open_table
 
 FLOOD_ENTITIES = 10

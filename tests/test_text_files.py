@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import gzip
+
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from pairsieve.functions import line_formats
-from pairsieve.plans import exchange
-from pairsieve.plans.file_stages import quarantine_path
-from pairsieve.sources import text_files
+from pairsieve.plans import exchange, file_stages
+from pairsieve.plans.file_stages import quarantine_folder
+from pairsieve.sources import screening, text_files
+from pairsieve.sources.screening import LineScreen, MalformedLineError
 from pairsieve.sources.tables import SCHEMAS, small_table
-from tests.helpers import assignments_of, lines_at, rows
+from tests.helpers import assignments_of, lines_at, rows, spark_settings
 
 FORMATS = {
     "blocks": (text_files.read_blocks, text_files.write_blocks),
@@ -42,18 +45,74 @@ def test_good_lines_come_back_exactly_and_bad_ones_are_quarantined(spark, tmp_pa
     read, write = FORMATS[kind]
     source = tmp_path / "in.txt"
     source.write_bytes("\r\n".join(["", *BAD_LINES[kind], "  ", *GOOD_LINES[kind]]).encode())
-    write(read(spark, str(source), str(tmp_path / "bad")).repartition(3), str(tmp_path / "out"))
+    with LineScreen(str(tmp_path / "bad")) as screen:
+        write(read(spark, str(source), screen).repartition(3), str(tmp_path / "out"))
     assert lines_at(spark, tmp_path / "out") == sorted(GOOD_LINES[kind])
-    quarantined = rows(spark.read.parquet(str(tmp_path / "bad")))
-    assert quarantined == [(f"file:{source}", line) for line in sorted(BAD_LINES[kind])]
+    [table] = (tmp_path / "bad").glob("[!_]*")
+    assert rows(spark.read.parquet(str(table))) == [(n, f"file:{source}", x) for n, x in enumerate(BAD_LINES[kind], 2)]
 
 
 def test_strict_read_names_the_file_and_the_line(spark, tmp_path):
     (tmp_path / "in.txt").write_text("1 1,2\n\n7 a,b\n")
-    with pytest.raises(PySparkException, match="malformed block line in .*in.txt: 7 a,b"):
+    with pytest.raises(PySparkException, match="malformed block line in .*in.txt after byte 0: 7 a,b"):
         text_files.read_blocks(spark, str(tmp_path)).count()
 
 
+def block_file(line_count: int, *bad: int) -> str:
+    return "\n".join(f"bad {n}" if n in bad else f"{n} {n},7" if n % 9 else "" for n in range(1, line_count + 1))
+
+
+def bytes_read(spark) -> int:
+    return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+
+
+@pytest.fixture
+def small_splits(spark):
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"}):
+        yield
+
+
+def test_lines_are_numbered_across_the_splits_of_their_file(spark, tmp_path, small_splits, monkeypatch):
+    monkeypatch.setattr(screening, "REJECTED_LINES_PER_TASK", 2)
+    files = {"long.txt": (600, 1, 170, 171, 400, 600), "clean.txt": (50,), "short.txt": (5, 4), "zipped.gz": (900, 899)}
+    (tmp_path / "in").mkdir()
+    for name, shape in files.items():
+        content = block_file(*shape).encode()
+        (tmp_path / "in" / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    file_stages.filter_stage(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    expected = [(n, f"file:{tmp_path}/in/{name}", f"bad {n}") for name, (_, *bad) in files.items() for n in bad]
+    assert rows(spark.read.parquet(f"{quarantine_folder(f'{tmp_path}/out')}/blocks")) == sorted(expected)
+
+
+def test_a_strict_stage_tells_the_line_number(spark, tmp_path, small_splits):
+    (tmp_path / "my blocks.txt").write_text(block_file(600, 487))
+    with pytest.raises(MalformedLineError, match="malformed block line in .*blocks.txt, line 487: bad 487"):
+        file_stages.filter_stage(spark, f"{tmp_path}/my blocks.txt", f"{tmp_path}/out", strict=True)
+
+
+def test_only_files_with_a_malformed_line_are_read_twice(spark, tmp_path):
+    clean = {"blocks": f"1 2,3{' ' * 1000}\n" * 500, "neighbors": f"((2,(3,0.{'5' * 1000})))\n" * 500}
+    for name, content in clean.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "clean.txt").write_text(content)
+    for last_line, rejected in ("x", [(2, "x")]), ("4 5", []):
+        (tmp_path / "blocks" / "other.txt").write_text(f"1 2\n{last_line}")
+        before = bytes_read(spark)
+        file_stages.report_stage(spark, f"{tmp_path}/blocks", f"{tmp_path}/neighbors", f"{tmp_path}/out")
+        assert 1 <= (bytes_read(spark) - before) / len("".join(clean.values())) < 1.1
+        quarantined = spark.read.parquet(f"{quarantine_folder(f'{tmp_path}/out')}/blocks")
+        assert rows(quarantined, "line_id", "line_text") == rejected
+
+
+@pytest.mark.parametrize("is_read", [False, True])
+def test_lines_are_quarantined_although_the_work_has_nothing_to_count(spark, tmp_path, is_read):
+    (tmp_path / "in.txt").write_text("x\n")
+    with LineScreen(f"{tmp_path}/bad") as screen:
+        blocks = text_files.read_blocks(spark, f"{tmp_path}/in.txt", screen).distinct()
+        assert not is_read or blocks.collect() == []
+    assert rows(spark.read.parquet(f"{tmp_path}/bad/blocks"), "line_id", "line_text") == [(1, "x")]
+
+
 def test_missing_input_fails(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         text_files.read_blocks(spark, str(tmp_path / "absent"))
@@ -83,7 +142,7 @@ def test_loading_again_leaves_the_same_table(spark, tmp_path):
     for _ in range(2):
         exchange.load_block_lines(lines, str(tmp_path))
         assert rows(spark.read.parquet(str(tmp_path))) == [(1, 2, 5), (1, 3, 4)]
-        assert rows(spark.read.parquet(quarantine_path(str(tmp_path), "blocks"))) == [(6, "b", "1 9,x")]
+        assert rows(spark.read.parquet(f"{quarantine_folder(str(tmp_path))}/blocks")) == [(6, "b", "1 9,x")]
 
 
 def test_export_cuts_long_blocks_and_replaces_the_earlier_files(spark, tmp_path):
