@@ -10,59 +10,123 @@ from pyspark.sql import functions as F
 
 from pairsieve.functions.pairs import PAIR
 from pairsieve.functions.weights import SMALL_BLOCK_SIZE, block_units, cardinality_of, weighs_at_least
-from pairsieve.operators.blocks import ASSIGNMENT, small_blocks
-from pairsieve.operators.clustering import clusters_from_labels, connected_components, with_singletons
+from pairsieve.operators.blocks import ASSIGNMENT
+from pairsieve.operators.clustering import connected_components, with_singletons
 from pairsieve.operators.comparisons import member_pairs
-from pairsieve.operators.skew import KeySet, Lookup, first_per_group
+from pairsieve.operators.skew import Lookup
 from pairsieve.operators.weighting import blocking_graph
-from pairsieve.session import checkpoint
+from pairsieve.session import checkpoint, scratch_folder
+
+# Parquet skips by pages, so this is about the number of rows that are read to find one key.
+ROWS_PER_PAGE = 1000
+# Fewer changes than this are sorted by one task.
+FEW_CHANGES = 100_000
 
 
 def merge_and_reweigh(assignments: DataFrame, max_block_size: int, min_weight: int | Fraction) -> DataFrame:
     """Merge entities linked by heavy edges, let each group stand for its entities, and repeat to the end.
 
-    Merging pools the blocks of a group and shrinks those that held several of its entities, so further edges
-    can become heavy. The memberships and the graph are stored once, and only the map from absorbed entities to
-    their groups changes. Since a weight is a sum over blocks, each pass only adds the changes from the blocks of
-    the groups just absorbed. Returns every entity's final cluster.
+    Merging pools the blocks of a group and shrinks those that held several of its entities, so further edges can
+    become heavy. The collection and its graph are stored once, and a pass only appends what it changes. It looks up
+    the blocks of the merging groups, their sizes, the members of those that are small enough to count, and the earlier
+    weights of the pairs that gain. A stop-word block is only ever a size. Returns every entity's final cluster.
     """
     if max_block_size > SMALL_BLOCK_SIZE:
         raise ValueError(f"exact weight changes need blocks with at most {SMALL_BLOCK_SIZE} members")
     members = checkpoint(assignments.select(ASSIGNMENT))
-    edges = checkpoint(blocking_graph(members, max_block_size).select(*PAIR, "weight_units"))
-    terms = [edges.select(F.struct(*PAIR).alias("pair"), "weight_units")]
-    moved = members.limit(0).selectExpr("entity_id", "entity_id AS group_id")
+    ledger = _Ledger(members.withColumn("amount", F.lit(1)), blocking_graph(members, max_block_size))
+    edges, merges = ledger.weights(), []
     while True:
-        merged = connected_components(edges.where(weighs_at_least(min_weight)))
-        absorbed = Lookup(merged.where("entity_id != cluster_id").select("entity_id", "cluster_id"))
-        if not absorbed.size:
-            labels = moved.union(moved.select("group_id", "group_id")).toDF("entity_id", "label").distinct()
-            return with_singletons(clusters_from_labels(labels), members)
-        before = moved.union(absorbed.table.select("entity_id", "entity_id")).toDF("entity_id", "group_before")
-        followed = absorbed.join(before, "group_before", "entity_id", "left")
-        groups = Lookup(followed.selectExpr("entity_id", "group_before", "coalesce(cluster_id, group_before) group_id"))
-        moved = groups.table.drop("group_before")
-
-        changes = Lookup(_weight_changes(members, groups, max_block_size))
-        terms.append(changes.table)
-        of_changed_pairs = changes.join(reduce(DataFrame.union, terms), "pair", "weight_units", "left_semi")
-        edges = of_changed_pairs.select("pair.*", "weight_units").groupBy(PAIR).agg(F.sum("weight_units"))
-        edges = edges.toDF(*PAIR, "weight_units")
-
-
-def _weight_changes(members: DataFrame, groups: Lookup, max_block_size: int) -> DataFrame:
-    """Per pair of groups, what the regrouped blocks add to its weight now, less what they added before."""
-    just_moved = groups.join(members, "entity_id", "block_id").where("group_id != group_before")
-    touched = KeySet(just_moved.select("block_id")).select_from(members, "block_id", "entity_id")
-    or_itself = {name: F.coalesce(name, "entity_id") for name in ("group_before", "group_id")}
-    touched = groups.join(touched, "entity_id", "block_id", "left").withColumns(or_itself)
-    # Entities that still name their group all differ, so one more of them than the limit proves a block too large.
-    names_group = F.col("entity_id") == F.col("group_id")
-    leading = first_per_group(touched.where(names_group), ["block_id"], ["entity_id"], max_block_size + 1)
-    deciding = leading.drop("rank").unionByName(touched.where(~names_group))
-    versions = deciding.selectExpr("block_id", "stack(2, -1, group_before, 1, group_id) AS (sign, entity_id)")
-    blocks = small_blocks(versions.distinct(), max_block_size, ["block_id", "sign"])
-    units = F.col("sign") * block_units(cardinality_of(F.col("block_size")))
-    pairs = member_pairs(blocks.withColumn("block_size", F.size("entity_ids"))).groupBy(PAIR)
-    changed = pairs.agg(F.sum(units).alias("weight_units")).where("weight_units != 0")
-    return changed.select(F.struct(*PAIR).alias("pair"), "weight_units")
+        merging = Lookup(connected_components(edges.where(weighs_at_least(min_weight))).drop("cluster_size"))
+        merges.append(merging.table.where("entity_id != cluster_id").toDF(*PAIR))
+        if not merging.size:
+            return with_singletons(connected_components(reduce(DataFrame.union, merges)), members)
+        moves = Lookup(_moves(ledger, merging))
+        sizes = ledger.sizes(moves).union(moves.table.drop("entity_id")).groupBy("block_id").sum("amount")
+        counting = Lookup(sizes.toDF("block_id", "size").where(F.col("size").between(2, max_block_size)))
+        gains = Lookup(_gains(ledger, counting, moves.table, max_block_size))
+        edges = _summed_with_earlier(gains, ledger)
+        ledger.append(moves.table, gains.table, is_small=moves.size + gains.size < FEW_CHANGES)
+
+
+class _Ledger:
+    """Signed changes to the memberships and the weights, which add up to their present state.
+
+    Each change is filed under every key that it is looked up by. A part is sorted by kind and key, so a lookup of few
+    keys skips nearly all its files and pages.
+    """
+
+    _BLOCKS, _SIZES, _MEMBERS, _WEIGHTS = range(4)
+
+    def __init__(self, members: DataFrame, edges: DataFrame):
+        self._folder, self._parts = scratch_folder(members.sparkSession, "ledger"), []
+        self.append(members, edges, is_small=False)
+
+    def append(self, moves: DataFrame, gains: DataFrame, is_small: bool) -> None:
+        """File the ``amount`` by which memberships change, and the ``weight_units`` that pairs gain."""
+        moves = moves.coalesce(1) if is_small else moves
+        kinds = {
+            self._BLOCKS: moves.where("amount > 0").select(ASSIGNMENT),
+            self._SIZES: moves.groupBy("block_id").agg(F.sum("amount").alias("amount")).where("amount != 0"),
+            self._MEMBERS: moves.withColumnRenamed("entity_id", "other_id"),
+            self._WEIGHTS: gains.select(*PAIR, "weight_units").toDF("entity_id", "other_id", "amount"),
+        }
+        labelled = (rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
+        entries = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), labelled)
+        order = ["kind", "entity_id", "block_id"]
+        entries = entries.coalesce(1).sortWithinPartitions(order) if is_small else entries.orderBy(order)
+        self._parts.append(f"{self._folder}/{len(self._parts)}")
+        entries.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(self._parts[-1])
+        self._entries = entries.sparkSession.read.schema(entries.schema).parquet(*self._parts)
+
+    def blocks(self, groups: Lookup) -> DataFrame:
+        """The assignments of groups that have not been absorbed before. Such a group has never left a block."""
+        return groups.select_from(self._of_kind(self._BLOCKS, *ASSIGNMENT), "entity_id", "block_id")
+
+    def sizes(self, blocks: Lookup) -> DataFrame:
+        return blocks.select_from(self._of_kind(self._SIZES, "block_id", "amount"), "block_id", "amount")
+
+    def members(self, blocks: Lookup) -> DataFrame:
+        members = self._of_kind(self._MEMBERS, "block_id", "other_id AS entity_id", "amount")
+        return blocks.select_from(members, "block_id", "entity_id")
+
+    def weights(self, first_ends: Lookup | None = None) -> DataFrame:
+        terms = self._of_kind(self._WEIGHTS, "entity_id AS entity_a", "other_id AS entity_b", "amount AS weight_units")
+        return first_ends.select_from(terms, "entity_a", "entity_b") if first_ends else terms
+
+    def _of_kind(self, kind: int, *columns: str) -> DataFrame:
+        return self._entries.where(F.col("kind") == kind).selectExpr(*columns)
+
+
+def _moves(ledger: _Ledger, merging: Lookup) -> DataFrame:
+    """``block_id, entity_id, amount``: absorbed groups leave their blocks, and their cluster enters unless it is in."""
+    held = merging.join(ledger.blocks(merging), "entity_id", "block_id")
+    states = held.selectExpr("block_id", "stack(2, entity_id, 1, 0, cluster_id, 0, 1) AS (entity_id, was_in, is_in)")
+    return states.groupBy(ASSIGNMENT).agg((F.max("is_in") - F.max("was_in")).alias("amount")).where("amount != 0")
+
+
+def _gains(ledger: _Ledger, counting: Lookup, moves: DataFrame, max_block_size: int) -> DataFrame:
+    """Per counting block and pair of its groups, what it adds to their weight now, less what it added before.
+
+    Blocks only shrink, so no pair loses. The pairs of absorbed groups are never looked at again.
+    """
+    before = ledger.members(counting).selectExpr(*ASSIGNMENT, "amount AS earlier", "amount")
+    history = before.union(counting.select_from(moves, *ASSIGNMENT).selectExpr(*ASSIGNMENT, "0", "amount"))
+    states = history.groupBy(ASSIGNMENT).agg(F.expr("sum(earlier) > 0 AS was_in"), F.expr("sum(amount) > 0 AS is_in"))
+    blocks = states.groupBy("block_id").agg(
+        F.collect_list(F.when(F.col("is_in"), F.struct("entity_id", "was_in"))).alias("entity_ids"),
+        F.count_if("is_in").alias("size"),
+        F.count_if("was_in").alias("earlier_size"),
+    )
+    now, earlier = (block_units(cardinality_of(F.col(name))) for name in ("size", "earlier_size"))
+    counted_before = F.expr(f"entity_a.was_in AND entity_b.was_in AND earlier_size <= {max_block_size}")
+    gain = now - F.when(counted_before, earlier).otherwise(0)
+    gains = member_pairs(blocks).select("entity_a.entity_id", "entity_b.entity_id", gain).toDF(*PAIR, "weight_units")
+    return gains.where("weight_units > 0")
+
+
+def _summed_with_earlier(gains: Lookup, ledger: _Ledger) -> DataFrame:
+    """The whole weight of each pair that gains."""
+    terms = ledger.weights(gains).selectExpr("*", "false AS gains").union(gains.table.selectExpr("*", "true"))
+    summed = terms.groupBy(PAIR).agg(F.sum("weight_units").alias("weight_units"), F.bool_or("gains").alias("gains"))
+    return summed.where("gains")
