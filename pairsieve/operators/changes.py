@@ -14,7 +14,8 @@ from pairsieve.operators.weighting import blocking_graph, weigh_bounded
 from pairsieve.session import checkpoint
 
 
-def _is_valid() -> Column:
+def is_valid_change() -> Column:
+    """Whether a row of a change log is a complete add or remove."""
     is_complete = F.expr("block_id IS NOT NULL AND entity_id IS NOT NULL AND changed_at IS NOT NULL")
     return is_complete & F.col("change_kind").isNotNull() & F.col("change_kind").isin("add", "remove")
 
@@ -22,12 +23,12 @@ def _is_valid() -> Column:
 def valid_changes(changes: DataFrame) -> DataFrame:
     """The complete adds and removes, with ``is_member`` telling which of the two."""
     is_member = (F.col("change_kind") == "add").alias("is_member")
-    return changes.where(_is_valid()).select(*ASSIGNMENT, "changed_at", "change_id", is_member)
+    return changes.where(is_valid_change()).select(*ASSIGNMENT, "changed_at", "change_id", is_member)
 
 
 def invalid_changes(changes: DataFrame) -> DataFrame:
     """The rows that ``valid_changes`` leaves out, as they came."""
-    return changes.where(~_is_valid())
+    return changes.where(~is_valid_change())
 
 
 def latest_changes(changes: DataFrame, *also_by: str | Column) -> DataFrame:

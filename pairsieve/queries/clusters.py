@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairsieve.functions.pairs import PAIR
 from pairsieve.functions.weights import weighs_at_least
-from pairsieve.operators import evaluation, greedy, merging
+from pairsieve.operators import bridges, evaluation, greedy, merging
 from pairsieve.operators.clustering import connected_components, with_singletons
 from pairsieve.operators.labels import confirmed_clusters
 from pairsieve.operators.profiles import merge_profiles
@@ -102,3 +102,8 @@ def center_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_and_reweigh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge entities whose edge weighs at least 2, put them back into their blocks and reweigh until none merge."""
     return merging.merge_and_reweigh(inputs.live_blocks(spark, data_dir), WIDE.max_block_size, min_weight=2)
+
+
+def cluster_weak_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each edge of weight 2 or more that alone holds its cluster together, and the two parts that it joins."""
+    return bridges.weak_links(inputs.wide_graph(spark, data_dir).where(weighs_at_least(2)).select(*PAIR, "weight"))

@@ -1,19 +1,24 @@
-"""Bringing stored tables up to date with a batch of changes."""
+"""Bringing stored tables up to date with batches of changes, exporting them and keeping their history."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pairsieve.operators.changes import apply_changes, newcomer_neighbors
+from pairsieve.operators.blocks import block_cardinalities
+from pairsieve.operators.changes import apply_changes, is_valid_change, newcomer_neighbors
 from pairsieve.operators.pruning import retained_pairs
-from pairsieve.plans.file_stages import quarantine_path
+from pairsieve.plans.file_stages import quarantine_folder
+from pairsieve.plans.history import write_history
 from pairsieve.plans.metablocking import NEIGHBOR_COLUMNS, candidate_pairs
 from pairsieve.plans.upkeep import BlockStore, CandidateStore, ClusterStore, NeighborStore
 from pairsieve.queries import inputs
 from pairsieve.queries import sql_parts as sql
 from pairsieve.session import checkpoint, scratch_folder
 from pairsieve.settings import WIDE
-from pairsieve.sources.tables import read_table
+from pairsieve.sources.screening import LineScreen
+from pairsieve.sources.stored_table import export_table
+from pairsieve.sources.tables import read_table, small_table
 from pairsieve.sources.text_files import parse_neighbors
 
 
@@ -28,6 +33,63 @@ def apply_membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 APPLY_MEMBERSHIP_CHANGES_SQL = sql.statement(sql.CHANGED_BLOCKS, "FROM changed")
 
 
+def export_maintained_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each week's changes into the stored collection, export it as plain Parquet and count what readers find."""
+    folder, changes = scratch_folder(spark, "memberships"), read_table(spark, data_dir, "membership_changes")
+    store = BlockStore(spark, f"{folder}/table")
+    store.store(inputs.live_blocks(spark, data_dir))
+    week, weeks = F.trunc(F.col("received_at").cast("date"), "week"), []
+    for [week_start] in sorted(changes.where(is_valid_change()).select(week).distinct().collect()):
+        store.merge(changes.where(week == week_start))
+        export_table(spark, store.table.path, f"{folder}/export")
+        exported = spark.read.parquet(f"{folder}/export")
+        entities = exported.select(F.count_distinct("entity_id")).scalar()
+        totals = block_cardinalities(exported).agg(F.sum("block_size"), F.count("*"), entities, F.sum("cardinality"))
+        weeks.append((week_start, *(total or 0 for total in totals.first())))
+    schema = "week_start date, assignments bigint, num_blocks bigint, num_entities bigint, comparisons bigint"
+    return small_table(spark, weeks, schema)
+
+
+EXPORT_MAINTAINED_TABLE_SQL = sql.statement(
+    sql.CHANGED_BLOCKS,
+    "received AS (SELECT *, date_trunc('week', received_at)::DATE AS week FROM valid_changes)",
+    """known AS (
+        SELECT block_id, entity_id, changed_at, change_id, change_kind, week FROM received
+        UNION ALL SELECT block_id, entity_id, '-infinity'::TIMESTAMP, 0, 'add', '-infinity'::DATE FROM assignments)""",
+    """states AS (
+        SELECT week_start, block_id, entity_id, arg_max(change_kind, (changed_at, change_id)) = 'add' AS is_member
+        FROM (SELECT DISTINCT week AS week_start FROM received) JOIN known ON week <= week_start GROUP BY ALL)""",
+    "sized AS (SELECT *, count(*) FILTER (is_member) OVER (PARTITION BY week_start, block_id) AS size FROM states)",
+    """SELECT week_start, count(*) FILTER (is_member) AS assignments,
+              count(DISTINCT block_id) FILTER (is_member) AS num_blocks,
+              count(DISTINCT entity_id) FILTER (is_member) AS num_entities,
+              (coalesce(sum(size - 1) FILTER (is_member), 0) // 2)::BIGINT AS comparisons
+       FROM sized GROUP BY week_start""",
+)
+
+
+def membership_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every period of every membership, so that the input of a run at any past moment can be rebuilt."""
+    changes = read_table(spark, data_dir, "membership_changes")
+    return write_history(inputs.live_blocks(spark, data_dir), changes, scratch_folder(spark, "history"))
+
+
+MEMBERSHIP_HISTORY_SQL = sql.statement(
+    sql.CHANGED_BLOCKS,
+    """timeline AS (
+        SELECT block_id, entity_id, changed_at, arg_max(change_kind, change_id) = 'add' AS is_member
+        FROM valid_changes GROUP BY ALL
+        UNION ALL SELECT block_id, entity_id, NULL, true FROM assignments)""",
+    """flips AS (
+        FROM timeline WINDOW in_time AS (PARTITION BY block_id, entity_id ORDER BY changed_at NULLS FIRST)
+        QUALIFY is_member <> lag(is_member, 1, false) OVER in_time)""",
+    """SELECT block_id, entity_id, count(*) FILTER (is_member) OVER in_time AS period_no,
+              changed_at AS valid_from, lead(changed_at) OVER in_time AS valid_to
+       FROM flips WINDOW in_time AS (PARTITION BY block_id, entity_id ORDER BY changed_at NULLS FIRST)
+       QUALIFY is_member""",
+)
+
+
 def _store_and_refresh(store: NeighborStore | ClusterStore, spark: SparkSession, data_dir: str) -> DataFrame:
     before = checkpoint(inputs.live_blocks(spark, data_dir))
     decided = checkpoint(inputs.deciding_changes(spark, data_dir))
@@ -74,9 +136,9 @@ CLUSTER_CHANGES_SQL = sql.statement(
 def upsert_candidate_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a fresh standard run into the pairs of an earlier one, so that only new pairs go to the matcher."""
     folder = scratch_folder(spark, "candidates")
-    earlier = parse_neighbors(read_table(spark, data_dir, "neighbor_lines"), quarantine_path(folder, "neighbors"))
     store = CandidateStore(spark, folder)
-    store.store(retained_pairs(earlier))
+    with LineScreen(quarantine_folder(folder)) as screen:
+        store.store(retained_pairs(parse_neighbors(read_table(spark, data_dir, "neighbor_lines"), screen)))
     return store.merge(retained_pairs(candidate_pairs(inputs.filed_blocks(spark, data_dir))), run_id="standard")
 
 

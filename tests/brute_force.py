@@ -66,6 +66,18 @@ def components(pairs: Iterable[Pair]) -> dict[int, int]:
     return {entity: min(group) for entity, group in groups.items()}
 
 
+def bridges(pairs: Iterable[Pair]) -> list[tuple]:
+    """Each pair without which its ends fall apart, with its cluster and the entities left with each end."""
+    pairs, found = sorted(pairs), []
+    cluster_of = components(pairs)
+    for a, b in pairs:
+        without = components([(a, a), (b, b), *(p for p in pairs if cluster_of[p[0]] == cluster_of[a] and p != (a, b))])
+        if without[a] != without[b]:
+            sizes = Counter(without.values())
+            found.append((a, b, cluster_of[a], sizes[without[a]], sizes[without[b]]))
+    return found
+
+
 def with_sizes(cluster_of: Mapping[int, int]) -> list[tuple]:
     sizes = Counter(cluster_of.values())
     return sorted((entity, cluster, sizes[cluster]) for entity, cluster in cluster_of.items())

@@ -11,7 +11,10 @@ from tests.made_up_tables import write_awkward_tables, write_empty_tables
 
 # On inputs this small, generating and compiling code takes far longer than interpreting the plans.
 FAST_START = {
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:ParallelGCThreads=3 -XX:+UseTransparentHugePages -Xmn512m "
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
     "spark.driver.memory": "6g",
     "spark.buffer.pageSize": "1m",
     "spark.sql.codegen.factoryMode": "NO_CODEGEN",

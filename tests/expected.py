@@ -6,6 +6,7 @@ Each public function has the name of a job and takes ``PlainTables``.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from datetime import timedelta
 from fractions import Fraction
 from itertools import accumulate, combinations, permutations
 from math import comb, log
@@ -600,3 +601,39 @@ def merged_profiles(t):
     votes = Counter((cluster_of.get(one, one), name, value) for one, name, value in t.attributes if name and value)
     offers = grouped((key[:2], (-count, key[2])) for key, count in votes.items())
     return [(*key, min(own)[1], -min(own)[0]) for key, own in offers.items()]
+
+
+def cluster_weak_links(t):
+    links = {pair: float(weight) for pair, weight in t.edges.items() if weight >= 2}
+    return [(a, b, links[a, b], *rest) for a, b, *rest in brute_force.bridges(links) if sum(rest[1:]) >= 3]
+
+
+def _logged_changes(t):
+    complete = (row for row in t.table("membership_changes") if None not in row.values())
+    valid = (row for row in complete if row["change_kind"] in ("add", "remove"))
+    return sorted(valid, key=lambda row: (row["changed_at"], row["change_id"]))
+
+
+def export_maintained_table(t):
+    def week_of(change):
+        return change["received_at"].date() - timedelta(change["received_at"].weekday())
+
+    changes = _logged_changes(t)
+    for week in set(map(week_of, changes)):
+        decided = {(c["block_id"], c["entity_id"]): c["change_kind"] for c in changes if week_of(c) <= week}
+        blocks = grouped(member for member in [*t.raw_rows, *decided] if decided.get(member) != "remove")
+        sizes = [len(members) for members in blocks.values()]
+        yield week, sum(sizes), len(blocks), len(brute_force.entities(blocks)), sum(comb(size, 2) for size in sizes)
+
+
+def membership_history(t):
+    periods = {member: [[None, None]] for member in t.raw_rows}
+    counting = {((c["block_id"], c["entity_id"]), c["changed_at"]): c["change_kind"] for c in _logged_changes(t)}
+    for (member, moment), kind in counting.items():
+        own = periods.setdefault(member, [])
+        is_member = own and own[-1][1] is None
+        if kind == "add" and not is_member:
+            own.append([moment, None])
+        elif kind == "remove" and is_member:
+            own[-1][1] = moment
+    return [(*member, number, *period) for member, own in periods.items() for number, period in enumerate(own, 1)]

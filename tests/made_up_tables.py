@@ -102,7 +102,7 @@ def change_rows(chance: random.Random, blocks: dict[int, set[int]]) -> list[tupl
     changes += [(1, 1, kind, FIRST_CHANGE + timedelta(days=9)) for kind in ("touch", "", "ADD", None)]
     changes += [(None, 1, "add", FIRST_CHANGE), (1, None, "add", FIRST_CHANGE), (1, 1, "add", None)]
     change_ids = chance.sample(range(1000), len(changes))
-    rows = [(change_id, *change, FIRST_CHANGE) for change_id, change in zip(change_ids, changes)]
+    rows = [(id_, *change, FIRST_CHANGE + timedelta(days=id_ % 2)) for id_, change in zip(change_ids, changes)]
     return rows + chance.sample(rows, 15)
 
 
