@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,13 +36,13 @@ _STEPS_SCHEMA = (
 
 
 def learn_blocking_rules(
-    profiles: DataFrame, labelled: DataFrame, max_block_size: int, max_rules: int = 8, min_gain: float = 0.01
+    profiles: DataFrame, labelled: DataFrame, max_block_size: int, min_gain: float = 0.01
 ) -> DataFrame:
     """Choose rules, each an attribute and a key form, that cover most true pairs with few comparisons.
 
     A rule covers a pair if one of its blocks within the size limit holds both ends. This is a greedy weighted
     set cover: each step takes the rule with the most newly covered pairs per comparison, among those that add
-    at least ``min_gain`` to the recall. One row per step; held-out verdicts only measure the result.
+    at least ``min_gain`` to the recall, until none does. One row per step; held-out verdicts only measure the result.
     """
     matches, known = checkpoint_measured(
         labelled.where("verdict").select(*PAIR, is_held_out().alias("held_out")),
@@ -54,7 +55,7 @@ def learn_blocking_rules(
     uncovered = checkpoint(_coverage(blocks.where("size(entity_ids) >= 2"), matches))
 
     steps, spent, covered, covered_held_out = [], 0, 0, 0
-    for step in range(1, max_rules + 1):
+    for step in count(1):
         best = _rules_by_merit(uncovered, max(1.0, min_gain * known["training"])).first()
         if best is None:
             break
