@@ -2,7 +2,8 @@
 
 A writer means one text and a channel turns it into another: ``idiot`` becomes ``1d10t``, ``i.d.i.o.t``, ``id iot`` or
 ``idiooot``. Each run of equal characters in the written text can be read in a few ways, each at a cost, which makes a
-lattice. Viterbi decoding finds the path whose channel costs and cost under a character language model are least.
+lattice over the whole text. Viterbi decoding (see ``lattice``) finds the path whose channel costs and cost under a
+character language model are least. Nothing is passed over beforehand, so the disguises combine freely.
 
 The model is counted over the whole corpus. It folds characters into 32 symbols and looks three back, so it has
 32**4 entries however large the corpus is. Letters outside the Latin script share one symbol.
@@ -10,23 +11,21 @@ The model is counted over the whole corpus. It folds characters into 32 symbols
 
 from __future__ import annotations
 
-import re
-import string
 import unicodedata
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Iterator, Sequence
+from functools import cached_property
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairsieve.llm import lattice
+from pairsieve.llm.lattice import BOUNDARY, CONTEXTS, NOTHING, ORDER, SYMBOLS
 from pairsieve.llm.rows import ROWS_PER_CONVERSION, limit_text_batches, text_of
 
-SYMBOLS = 32
-ORDER = 4
-CONTEXTS = SYMBOLS ** (ORDER - 1)
-BOUNDARY, DIGIT, OTHER_LETTER = 0, 27, 28
+DIGIT, OTHER_LETTER = 27, 28
 
 # The letters that a character may stand for: leetspeak, then Cyrillic letters that look like Latin ones.
 LOOK_ALIKES = {
@@ -35,8 +34,8 @@ LOOK_ALIKES = {
     "а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "ѕ": "s", "і": "i",
 }
 
-# What the channel charges, in nats: for a look-alike; for a mark or a space inside a word, which is nearly free
-# where most letters have one; and for a letter that is doubled, or stretched to three or more.
+# What the channel charges, in nats: for a look-alike; for a mark or a space inside a word, which is nearly free in a
+# row of three or more single characters; and for a letter that is doubled, or stretched to three or more.
 SUBSTITUTION_COST = 3.0
 SEPARATOR_COST = 4.0
 SPACE_COST = 7.0
@@ -48,18 +47,26 @@ STRETCHING_COST = 1.0
 RARE_MARKS = "$+@|€"
 RARE_MARK_COST = 6.0
 
+# The channel never puts these into a word.
+LINE_BREAKS = "\n\r"
+# The most separators between two characters of a word that is spaced out.
+WIDEST_SPACING = 3
+
+# Numbers are ordinary text even where the corpus has none. The model takes this share of all words to be like these.
+NUMBER_SHARE = 0.01
+SAMPLE_NUMBERS = ("1", "12", "123", "1234")
+
 CHARACTERS_PER_COUNT = 2**20
-CACHED_TOKENS = 500_000
 
-_AROUND = np.arange(1 - ORDER, ORDER)[:, np.newaxis]
-_SINGLE_LETTERS = re.compile(r"[^\W_](?:[\W_]{1,3}[^\W_]){2}")
+# Tables cover the basic plane. Characters beyond it count as marks.
+_IS_LETTER = np.array([chr(code).isalpha() for code in range(2**16)])
+_IS_ALPHANUMERIC = np.array([chr(code).isalnum() for code in range(2**16)])
 
-# What each character of the basic plane is. A digit or a rare mark is suspect on either side of a letter.
-_SPACE, _MARK, _RARE_MARK, _NUMERAL, _LETTER, _FOREIGN_LETTER = range(6)
-_KINDS = np.array([_LETTER if c.isalpha() else _SPACE if c.isspace() else _MARK for c in map(chr, range(2**16))], "u1")
-_KINDS[[ord(character) for character in string.digits]] = _NUMERAL
-_KINDS[[ord(character) for character in RARE_MARKS]] = _RARE_MARK
-_KINDS[[ord(character) for character in LOOK_ALIKES if character.isalpha()]] = _FOREIGN_LETTER
+# One character for each kind that the channel treats alike: fixed, letter, space, mark, and each look-alike.
+_KIND_SAMPLES = "\nx ." + "".join(LOOK_ALIKES)
+_FIXED, _LETTER, _SPACE, _MARK = range(4)
+# Longer runs have the readings of this length.
+_LONG_RUN = 3
 
 
 class Deobfuscator:
@@ -67,85 +74,52 @@ class Deobfuscator:
 
     def __init__(self, counts: np.ndarray):
         self._costs = _smoothed_costs(counts)
-        self._symbols = np.array([_symbol_of(chr(code)) for code in range(len(_KINDS))], np.int32)
-        self._readings: dict[tuple[str, bool], list[tuple[str, list[int], float]]] = {}
-        self._decoded: dict[str, str] = {}
+        self._symbols = np.array([_symbol_of(chr(code)) for code in range(len(_IS_LETTER))], np.uint8)
+        self._kinds = np.array([_kind_of(chr(code)) for code in range(len(_IS_LETTER))], np.uint8)
+        shapes = product(_KIND_SAMPLES, range(1, _LONG_RUN + 1), (False, True))
+        listed = [_tabled_readings(character * length, is_spaced_out) for character, length, is_spaced_out in shapes]
+        self._reading_counts = np.array([len(readings) for readings in listed])
+        self._letters, *columns = np.concatenate(listed).T.copy()
+        self._readings = lattice.Readings(*columns)
 
     def restore(self, text: str) -> str:
-        """The lower-cased text with every suspect token replaced by its likeliest reading."""
-        if len(self._decoded) > CACHED_TOKENS:
-            self._decoded.clear()
-            self._readings.clear()
-        text, pieces, done = f" {unicodedata.normalize('NFKC', text).lower()}  ", [], 1
-        for start, end in self._suspect_tokens(_code_points(text)):
-            token = text[start:end]
-            if token not in self._decoded:
-                self._decoded[token] = self._viterbi(token)
-            pieces += text[done:start], self._decoded[token]
-            done = end
-        return "".join([*pieces, text[done:-2]])
-
-    def _suspect_tokens(self, codes: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Where a padded text mixes letters with other signs, repeats a letter, or seems to part a word."""
-        kinds = _KINDS.take(codes, mode="clip")
-        this, following, repeats = kinds[:-2], kinds[1:-1], codes[:-1] == codes[1:]
-        is_letter, before_letter = this >= _LETTER, following >= _LETTER
-        is_mixed = (is_letter != before_letter) & (this != _SPACE) & (following >= _RARE_MARK)
-        doubled = np.flatnonzero(is_letter & repeats[:-1])
-
-        starts, ends = np.flatnonzero(np.diff(kinds == _SPACE)).reshape(-1, 2).T + 1
-        single = np.flatnonzero((ends - starts == 1)[:-1] & (kinds[starts[1:] + 1] < _NUMERAL))
-        spelled = single[:-1][np.diff(single) == 1]
-        parted = np.flatnonzero(self._savings_of_joining(codes, ends[:-1]) > SPACE_COST)
-        joined = np.concatenate([spelled, spelled + 1, parted])
-        odd = np.concatenate([np.flatnonzero(is_mixed | (this == _FOREIGN_LETTER)), doubled, starts[joined]])
-        if len(joined):
-            starts, ends = np.delete(starts, joined + 1), np.delete(ends, joined)
-        tokens = sorted(set(np.searchsorted(ends, odd).tolist()))
-        return zip(starts[tokens].tolist(), ends[tokens].tolist())
-
-    def _savings_of_joining(self, codes: np.ndarray, gaps: np.ndarray) -> np.ndarray:
-        """How much less the model charges without the character at each gap; 0 unless it is a space between letters."""
-
-        def read(states: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            total = 0
-            for symbols in rows:
-                grams = states * SYMBOLS + symbols
-                states, total = (grams & CONTEXTS - 1) * (symbols != BOUNDARY), total + self._costs.take(grams)
-            return states, total
-
-        around = codes.take(gaps + _AROUND, mode="clip")
-        symbols = self._symbols.take(around, mode="clip")
-        contexts, _ = read(BOUNDARY, symbols[: ORDER - 1])
-        (_, apart), (_, together) = read(contexts, symbols[ORDER - 1 :]), read(contexts, symbols[ORDER:])
-        before, _, after = _KINDS.take(around[ORDER - 2 : ORDER + 1], mode="clip") >= _LETTER
-        return (apart - together) * (before & after & (around[ORDER - 1] == ord(" ")))
-
-    def _viterbi(self, token: str) -> str:
-        """A state is the last three symbols of the current word. A path is a linked list of what was read."""
-        costs, is_spaced_out = memoryview(self._costs), bool(_SINGLE_LETTERS.search(token))
-        best = {BOUNDARY: (0.0, None)}
-        for _, characters in groupby(token):
-            run = "".join(characters), is_spaced_out
-            if run not in self._readings:
-                self._readings[run] = _readings_of(*run)
-            earlier, best = best, {}
-            for reading, symbols, channel_cost in self._readings[run]:
-                for state, (cost, path) in earlier.items():
-                    cost += channel_cost
-                    for symbol in symbols:
-                        gram = state * SYMBOLS + symbol
-                        cost += costs[gram]
-                        state = symbol and gram % CONTEXTS
-                    if state not in best or cost < best[state][0]:
-                        best[state] = cost, (path, reading)
-
-        _, path = best[min(best, key=lambda state: best[state][0] + costs[state * SYMBOLS + BOUNDARY])]
-        readings = []
-        while path:
-            path, reading = path
-            readings.append(reading)
-        return "".join(reversed(readings))
+        """The likeliest reading of the lower-cased text. Ties are broken by a fixed order, so reruns agree."""
+        return self.restore_all([text])[0]
+
+    def restore_all(self, texts: Sequence[str]) -> list[str]:
+        """``restore`` for each text. Texts are decoded together, which is faster and changes no result."""
+        padding = "\n" * ORDER
+        texts = [padding + unicodedata.normalize("NFKC", text).lower() for text in texts]
+        codes = _code_points("".join([*texts, padding])).copy()
+        choices = self._choices(codes)
+        chosen = lattice.cheapest_readings(self._symbols.take(codes, mode="clip"), choices, self._readings, self._steps)
+
+        edited = np.flatnonzero(chosen != choices.first_reading)
+        starts, ends = choices.start[edited], choices.end[edited]
+        letters, times = self._letters[chosen[edited]], self._readings.times[chosen[edited]]
+        for place in range(_LONG_RUN - 1):
+            is_replaced = (letters > 0) & (place < times)
+            codes[starts[is_replaced] + place] = letters[is_replaced]
+        cut = ends - starts - times
+        dropped = np.arange(cut.sum()) + np.repeat(ends - cut.cumsum(), cut)
+        restored = np.delete(codes, dropped).tobytes().decode("utf-32-le")
+        bounds = np.cumsum([0, *map(len, texts)])
+        return [restored[start + ORDER : end] for start, end in pairwise(bounds - np.searchsorted(dropped, bounds))]
+
+    @cached_property
+    def _steps(self) -> np.ndarray:
+        return lattice.path_steps(self._costs)
+
+    def _choices(self, codes: np.ndarray) -> lattice.Choices:
+        """Every run of a padded text that has more than one reading."""
+        kinds, differs = self._kinds.take(codes[1:-1], mode="clip"), codes[1:] != codes[:-1]
+        opens, closes = differs[:-1], differs[1:]
+        has_choice = (kinds > _LETTER) | (kinds == _LETTER) & ~(opens & closes)
+        starts, ends = np.flatnonzero(has_choice & opens) + 1, np.flatnonzero(has_choice & closes) + 2
+        lengths = np.minimum(ends - starts, _LONG_RUN)
+        shapes = (kinds[starts - 1].astype(np.int64) * _LONG_RUN + lengths - 1) * 2 + _spaced_out(codes)[starts]
+        first_readings = self._reading_counts.cumsum() - self._reading_counts
+        return lattice.Choices(starts, ends, first_readings[shapes], self._reading_counts[shapes])
 
 
 def count_character_grams(docs: DataFrame) -> np.ndarray:
@@ -161,7 +135,7 @@ def count_character_grams(docs: DataFrame) -> np.ndarray:
 def letters_only(text: str) -> tuple[str, np.ndarray]:
     """The text between two spaces, with a space for all but letters, and the place before each of its words."""
     codes = _code_points(f" {text} ")
-    is_letter = _KINDS.take(codes, mode="clip") >= _LETTER
+    is_letter = _IS_LETTER.take(codes, mode="clip")
     return np.where(is_letter, codes, codes[0]).tobytes().decode("utf-32-le"), np.flatnonzero(np.diff(is_letter))[::2]
 
 
@@ -176,6 +150,26 @@ def _symbol_of(character: str) -> int:
     return OTHER_LETTER if character.isalpha() else DIGIT if character.isdigit() else BOUNDARY
 
 
+def _kind_of(character: str) -> int:
+    if character in LOOK_ALIKES:
+        return _KIND_SAMPLES.index(character)
+    if character.isalpha():
+        return _LETTER
+    return _FIXED if character.isalnum() or character in LINE_BREAKS else _SPACE if character.isspace() else _MARK
+
+
+def _spaced_out(codes: np.ndarray) -> np.ndarray:
+    """Which characters of a padded text are in like gaps between three or more single letters or digits."""
+    starts, ends = np.flatnonzero(np.diff(_IS_ALPHANUMERIC.take(codes, mode="clip"))).reshape(-1, 2).T + 1
+    is_single, widths = ends - starts == 1, starts[1:] - ends[:-1]
+    links = np.flatnonzero(is_single[:-1] & is_single[1:] & (widths <= WIDEST_SPACING))
+    firsts = links[:-1][(np.diff(links) == 1) & (np.diff(codes[ends[links]]) == 0)]
+    gaps, marked = np.append(firsts, firsts + 1), np.zeros(len(codes), bool)
+    for place in range(WIDEST_SPACING):
+        marked[ends[gaps[place < widths[gaps]]] + place] = True
+    return marked
+
+
 def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(CONTEXTS * SYMBOLS, np.int64)
     for batch in batches:
@@ -207,6 +201,8 @@ def _smoothed_costs(counts: np.ndarray) -> np.ndarray:
     """The negative log of each gram's probability, with Witten-Bell interpolation down to a uniform choice."""
     counts = counts.astype(np.float64)
     counts[BOUNDARY] = 0
+    number_grams = _grams_in(" " * (ORDER - 1) + " ".join([*SAMPLE_NUMBERS, ""]))
+    np.add.at(counts, number_grams, NUMBER_SHARE * counts[:SYMBOLS].sum() / len(SAMPLE_NUMBERS))
     probabilities = np.full(SYMBOLS, 1 / SYMBOLS)
     for length in range(1, ORDER + 1):
         seen = counts.reshape(-1, *[SYMBOLS] * length).sum(axis=0)
@@ -219,11 +215,11 @@ def _smoothed_costs(counts: np.ndarray) -> np.ndarray:
 
 
 def _readings_of(run: str, is_spaced_out: bool) -> list[tuple[str, list[int], float]]:
-    """What a run of equal characters may have been: the text, its symbols and the channel's cost."""
+    """What a run of equal characters may have been, first itself: the text, its symbols and the channel's cost."""
     character = run[0]
     mark_cost = RARE_MARK_COST * (character in RARE_MARKS) * (2 if len(run) == 2 else 1)
     readings = [(run, mark_cost)]
-    if not character.isalnum():
+    if not character.isalnum() and character not in LINE_BREAKS:
         lone_cost = SPACE_COST if character.isspace() else SEPARATOR_COST
         readings.append(("", mark_cost + (SPACED_OUT_COST if is_spaced_out else lone_cost)))
     letters = [(letter, SUBSTITUTION_COST) for letter in LOOK_ALIKES.get(character, "")]
@@ -235,3 +231,12 @@ def _readings_of(run: str, is_spaced_out: bool) -> list[tuple[str, list[int], fl
         elif len(run) > 2:
             readings += [(letter, cost + STRETCHING_COST), (letter * 2, cost + STRETCHING_COST)]
     return [(reading, list(map(_symbol_of, reading)), cost) for reading, cost in readings]
+
+
+def _tabled_readings(run: str, is_spaced_out: bool) -> list[tuple[int, int, int, int]]:
+    """For each reading, the letter that it puts in place of the character, or 0, and the fields of ``Readings``."""
+    tabled = []
+    for text, symbols, cost in _readings_of(run, is_spaced_out):
+        letter, symbol = (0, NOTHING) if not text else (0, -1) if text[0] == run[0] else (ord(text[0]), symbols[0])
+        tabled.append((letter, symbol, -1 if text == run else len(text), int(lattice.in_units(cost))))
+    return tabled

@@ -83,6 +83,16 @@ def limit_text_batches(spark: SparkSession) -> None:
 
 def row_udf(function: Callable, return_type: str) -> Callable[..., Column]:
     """An Arrow-batched UDF that calls ``function`` with the values of each row."""
+
+    def each_row(*columns: list) -> list:
+        return list(map(function, *columns))
+
+    each_row.__name__ = getattr(function, "func", function).__name__
+    return list_udf(each_row, return_type)
+
+
+def list_udf(function: Callable[..., list], return_type: str) -> Callable[..., Column]:
+    """An Arrow-batched UDF that calls ``function`` with a list per column, for some rows at a time."""
     limit_text_batches(SparkSession.active())
     spark_type = DataType.fromDDL(return_type)
     arrow_type = to_arrow_type(spark_type)
@@ -91,10 +101,10 @@ def row_udf(function: Callable, return_type: str) -> Callable[..., Column]:
         parts = [pa.array([], arrow_type)]
         for first in range(0, len(columns[0]), ROWS_PER_CONVERSION):
             values = (column.slice(first, ROWS_PER_CONVERSION).to_pylist() for column in columns)
-            parts.append(pa.array(list(map(function, *values)), arrow_type))
+            parts.append(pa.array(function(*values), arrow_type))
         return pa.concat_arrays(parts)
 
-    apply.__name__ = getattr(function, "func", function).__name__
+    apply.__name__ = function.__name__
     return F.arrow_udf(apply, spark_type)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsieve.llm.deobfuscation import Deobfuscator, count_character_grams, letters_only
-from pairsieve.llm.rows import bounded_sample, packed, row_udf, text_of, unpacked
+from pairsieve.llm.rows import bounded_sample, list_udf, packed, row_udf, text_of, unpacked
 from pairsieve.operators.skew import Lookup
 from pairsieve.session import checkpoint_counted, checkpoint_measured
 
@@ -66,7 +66,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = 3
     """
     deobfuscator = Deobfuscator(count_character_grams(docs))
     examples = _labelled_texts(docs, labels, max_examples)
-    examples = examples.withColumn("text", row_udf(deobfuscator.restore, "string")("text"))
+    examples = examples.withColumn("text", list_udf(deobfuscator.restore_all, "string")("text"))
     examples, measured = checkpoint_measured(examples, **_label_counts())
     log_lifts = _telling_cues(examples, measured["toxic"], measured["clean"])
     numbers = {cue: number for number, cue in enumerate(log_lifts)}
@@ -86,10 +86,11 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = 3
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``restored_text`` and ``score``, from 0 to 1, to every row, replacing columns of these names.
 
-    Only the whole text decides the score. A null text counts as empty and gets the lowest score, repeated rows get
-    equal scores, and an empty table gives no rows. Nothing is shuffled.
+    Only the whole text decides the score, however long it is. Readings of equal cost are chosen by a fixed order. A
+    null text counts as empty and gets the lowest score, repeated rows get equal scores, and an empty table gives no
+    rows. Nothing is shuffled.
     """
-    rows = packed(docs, restored=row_udf(model.deobfuscator.restore, "string")(text_of()))
+    rows = packed(docs, restored=list_udf(model.deobfuscator.restore_all, "string")(text_of()))
     return unpacked(rows, restored_text=F.col("restored"), score=row_udf(model.score, "double")("restored"))
 
 

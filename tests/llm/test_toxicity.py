@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import groupby, product
 
 import numpy as np
 import pytest
+from hypothesis import given, settings, strategies
 
-from pairsieve.llm import deobfuscation, queries
+from pairsieve.llm import deobfuscation, lattice, queries
 from pairsieve.llm.toxicity import fit_toxicity_model, score_toxicity
 from pairsieve.sources.tables import small_table
 from tests.llm.made_up import ODD_DOCUMENTS, documents, prose, words_of
@@ -17,8 +19,8 @@ from tests.llm.made_up import ODD_DOCUMENTS, documents, prose, words_of
 INSULTS = ["idiot", "moron", "stupid", "loser"]
 
 
-def labels(spark, given):
-    return small_table(spark, given, "doc_id bigint, toxic int")
+def labels(spark, verdicts):
+    return small_table(spark, verdicts, "doc_id bigint, toxic int")
 
 
 def text_with(seed, insults, word_count=60):
@@ -44,6 +46,9 @@ def model(spark):
         ("m o r o n", "moron"),
         ("i.d.i.o.t", "idiot"),
         ("id iot", "idiot"),
+        ("id  iot", "idiot"),
+        ("m0 ron", "moron"),
+        ("stup 1d", "stupid"),
         ("st up id", "stupid"),
         ("s-t-u-p-1-d", "stupid"),
         ("stuuuupiiid", "stupid"),
@@ -79,14 +84,49 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, token):
     assert model.deobfuscator.restore(token) == "".join(text for text, _, _ in min(product(*lattice), key=cost_of))
 
 
-def test_savings_of_joining_match_reading_the_whole_text_both_ways(model):
-    def cost_of(text):
-        return model.deobfuscator._costs[deobfuscation._grams_in(f"   {text}")].sum(dtype=float)
-
-    text = f" a id iot o u {' '.join(words_of(prose(1, 9).lower()))[:-1]} mor on  "
-    gaps = [place for place in range(1, len(text) - 2) if text[place] == " "]
-    savings = model.deobfuscator._savings_of_joining(deobfuscation._code_points(text), np.array(gaps))
-    assert savings == pytest.approx([cost_of(text) - cost_of(text[:gap] + text[gap + 1 :]) for gap in gaps], abs=1e-3)
+def cheapest_texts(deobfuscator, text):
+    """All readings of least cost, by textbook Viterbi over one lattice for the whole text."""
+    three_singles = r"(?<![^\W_])(?=([^\W_]([\W_])[\W_]{0,2}[^\W_]\2[\W_]{0,2}[^\W_])(?![^\W_]))"
+    cheap = {place for found in re.finditer(three_singles, text) for place in range(*found.span(1))}
+    best = {0: (0, {""})}
+    for run in re.finditer(r"(?s)(.)\1*", f"{text}\n"):
+        earlier, best = best, {}
+        for reading, symbols, channel_cost in deobfuscation._readings_of(run[0], run.start() in cheap):
+            for state, (cost, texts) in earlier.items():
+                cost += round(1000 * channel_cost)
+                for symbol in symbols:
+                    cost += round(1000 * float(deobfuscator._costs[state * 32 + symbol]))
+                    state = symbol and (state * 32 + symbol) % 32**3
+                if state not in best or cost < best[state][0]:
+                    best[state] = cost, set()
+                if cost == best[state][0]:
+                    best[state][1].update(so_far + reading for so_far in texts)
+    return {found[:-1] for found in best[0][1]}
+
+
+FRAGMENTS = [*INSULTS, *"id iot m0 ron stup 1d l0$ 3r bato ooooo".split(), *"aot1 05!$.-@\n\té漢", "  "]
+DISGUISED = strategies.lists(strategies.sampled_from(FRAGMENTS), max_size=25).map("".join)
+
+
+@settings(max_examples=300, deadline=None)
+@given(strategies.lists(DISGUISED, max_size=4))
+def test_whole_texts_get_their_cheapest_reading_alone_or_together(model, texts):
+    restored = model.deobfuscator.restore_all(texts)
+    assert all(found in cheapest_texts(model.deobfuscator, text) for found, text in zip(restored, texts, strict=True))
+    assert restored == list(map(model.deobfuscator.restore, texts))
+
+
+def test_a_long_text_is_decoded_alike_in_any_number_of_trellises(model, monkeypatch):
+    text = text_with(5, ["1d  10t", "m o r 0 n", "stuuup 1d"] * 5, 400).lower()
+    monkeypatch.setattr(lattice, "STRETCHES_PER_TRELLIS", 7)
+    assert model.deobfuscator.restore(text) in cheapest_texts(model.deobfuscator, text)
+
+
+def test_of_equally_cheap_readings_the_earlier_wins():
+    counts = np.bincount(deobfuscation._grams_in("   " + "aibcd albcd " * 50), minlength=32**4)
+    deobfuscator = deobfuscation.Deobfuscator(counts)
+    assert cheapest_texts(deobfuscator, "a1bcd") == {"aibcd", "albcd"}
+    assert deobfuscator.restore("a1bcd a1bcd") == "aibcd aibcd"
 
 
 def test_ordinary_words_and_line_breaks_stay_apart(model):
