@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pairsieve.llm.routing import Router, balanced_partition, train_router
 from pairsieve.llm.rows import bounded_sample, once_each, packed, unpacked
 from pairsieve.operators.skew import first_per_group
-from pairsieve.session import checkpoint, checkpoint_counted
+from pairsieve.session import checkpoint
 
 GRAPH_DEGREE = 10
 SAMPLE_ROWS_PER_PARTITION = 16
@@ -43,12 +44,14 @@ class PartitionIndex:
     sample_size    the most rows that the graph and the classifier are fitted on
     calibration    the most rows that are searched by brute force, against all rows, to measure recall
 
-    ``partitions``, ``probes`` and ``recall`` tell what was built, how much of it a query visits, and the recall
-    that was measured.
+    Vectors are compared with those of their own length. The most common length, and each with more rows than a tile
+    holds, gets partitions of its own. The few rows of any other length are searched exactly.
 
-    A row takes no part if its id is null, or its vector is null, zero, holds a null or non-finite component or is
-    not of the most common length. Of rows that share an id, the first in text order counts. Other columns are
-    ignored, and an empty index finds nothing.
+    ``partitions`` and ``probes`` tell what was built for the most common length and how much of it a query visits.
+    ``recall`` is the lowest that was measured for any length.
+
+    A row takes no part if its id is null, or its vector is null, zero or holds a null or non-finite component. Of rows
+    that share an id, the first in text order counts. Other columns are ignored, and an empty index finds nothing.
     """
 
     def __init__(
@@ -63,33 +66,70 @@ class PartitionIndex:
         if min(k, sample_size, calibration) < 1 or not 0 < target_recall <= 1:
             raise ValueError("k, sample_size and calibration must be positive, and target_recall in (0, 1]")
         self.k = k
-        lengths = _usable(embeddings).groupBy(F.size("embedding").alias("length")).count()
-        self._length, _ = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        rows, row_count = self._vectors(embeddings)
+        rows = _vectors(embeddings)
+        counts = rows.groupBy(F.size("embedding").alias("length")).count().collect()
+        counts = sorted(counts, key=lambda row: (-row[1], row[0])) or [(1, 0)]
+        self._learned = [
+            _LearnedPartitions(rows, length, row_count, k, target_recall, sample_size, calibration, seed)
+            for place, (length, row_count) in enumerate(counts)
+            if place == 0 or row_count > TILE_ROWS
+        ]
+        self._rare = dict(counts[len(self._learned) :])
+        self._rare_rows = self._by_rare_length(rows)
+        self.partitions, self.probes = self._learned[0].partitions, self._learned[0].probes
+        self.recall = min(learned.recall for learned in self._learned)
+
+    def search(self, queries: DataFrame) -> DataFrame:
+        """``query_id, rank, vec_id, score`` of the ``k`` nearest rows found for each usable row of ``queries``.
+
+        The score is the cosine in double precision. Ties go to the smaller id, and a query never finds its own id. It
+        visits more partitions if that is needed to have ``k`` candidates, so only fewer rows of its length give fewer.
+        """
+        queries = _vectors(queries)
+        found = [learned.candidates(queries) for learned in self._learned]
+        if self._rare:
+            visits, sizes = self._by_rare_length(queries), np.array(list(self._rare.values()))
+            found.append(_best_in_tiles(visits, _partition_sizes(visits, len(sizes)), self._rare_rows, sizes, self.k))
+        nearest = _best_per_query(reduce(DataFrame.union, found), self.k)
+        return nearest.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
+
+    def _by_rare_length(self, vectors: DataFrame) -> DataFrame:
+        place = F.expr(f"array_position(array({', '.join(map(str, self._rare))}), size(embedding))")
+        return vectors.withColumn("partition", place - 1).where("partition >= 0")
+
+
+class _LearnedPartitions:
+    """The index of the vectors of one length."""
+
+    def __init__(
+        self,
+        vectors: DataFrame,
+        length: int,
+        row_count: int,
+        k: int,
+        target_recall: float,
+        sample_size: int,
+        calibration: int,
+        seed: int,
+    ):
+        self.k, self._length = k, length
+        rows = vectors.where(F.size("embedding") == length)
 
         def sample(bound: int, purpose: str) -> pa.Table:
             draw = F.xxhash64(F.lit(f"{purpose} {seed}"), "vec_id")
             return bounded_sample(rows, row_count, bound, draw).toArrow().sort_by("vec_id")
 
-        self._router = _learn_router(rows.sparkSession, sample(sample_size, "fit"), row_count, self._length, seed)
+        self._router = _learn_router(rows.sparkSession, sample(sample_size, "fit"), row_count, length, seed)
         self.partitions = len(self._router.offsets)
         self._rows = checkpoint(_routed(rows, self._router, probes=1))
         self._sizes = _partition_sizes(self._rows, self.partitions)
         self.probes, self.recall = self._calibrate(sample(calibration, "calibrate"), target_recall)
 
-    def search(self, queries: DataFrame) -> DataFrame:
-        """``query_id, rank, vec_id, score`` of the ``k`` nearest rows found for each usable row of ``queries``.
-
-        The score is the cosine in double precision. Ties go to the smaller id, and a query never finds its own id.
-        It visits more partitions if that is needed to have ``k`` candidates, so only a smaller index gives fewer.
-        """
-        visits = checkpoint(_routed(self._vectors(queries)[0], self._router, self.probes, self._sizes, self.k + 1))
-        found = _best_in_tiles(visits, _partition_sizes(visits, self.partitions), self._rows, self._sizes, self.k)
-        return _best_per_query(found, self.k).select("query_id", F.col("rank").cast("int"), "vec_id", "score")
-
-    def _vectors(self, embeddings: DataFrame) -> tuple[DataFrame, int]:
-        rows = packed(_usable(embeddings).where(F.size("embedding") == self._length), key=F.col("vec_id"))
-        return checkpoint_counted(unpacked(once_each(rows, rows)))
+    def candidates(self, queries: DataFrame) -> DataFrame:
+        """The best rows of each tile that the queries of this length visit."""
+        own = queries.where(F.size("embedding") == self._length)
+        visits = checkpoint(_routed(own, self._router, self.probes, self._sizes, self.k + 1))
+        return _best_in_tiles(visits, _partition_sizes(visits, self.partitions), self._rows, self._sizes, self.k)
 
     def _calibrate(self, queries: pa.Table, target_recall: float) -> tuple[int, float]:
         """A true neighbor is found once a query visits its partition, so one brute force rates every probe count."""
@@ -104,10 +144,12 @@ class PartitionIndex:
         return last + 1, float(recalls[last])
 
 
-def _usable(embeddings: DataFrame) -> DataFrame:
+def _vectors(embeddings: DataFrame) -> DataFrame:
+    """The usable rows, each id once."""
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0))
-    return usable.select(F.col("vec_id").cast("bigint"), "embedding")
+    rows = packed(usable.select(F.col("vec_id").cast("bigint"), "embedding"), key=F.col("vec_id"))
+    return checkpoint(unpacked(once_each(rows, rows)))
 
 
 def _learn_router(spark: SparkSession, sample: pa.Table, row_count: int, length: int, seed: int) -> Router:

@@ -67,6 +67,21 @@ def test_unusable_rows_take_no_part(spark):
     assert_same_rows(found, [(q, other, s) for n in range(4) for q, _, other, s in nearest_by_brute_force(vectors, n)])
 
 
+@pytest.mark.parametrize("tile_rows", [50, neighbors.TILE_ROWS])
+def test_each_length_is_searched_among_its_own(spark, monkeypatch, tile_rows):
+    monkeypatch.setattr(neighbors, "TILE_ROWS", tile_rows)
+    kinds = {0: clustered(120, 8), 1000: clustered(81, 4), 2000: clustered(3, 2)}
+    table = embeddings(spark, [row for first, own in kinds.items() for row in enumerate(own.tolist(), first)])
+    truth = [
+        (first + query, rank, first + other)
+        for first, own in kinds.items()
+        for query in range(len(own))
+        for _, rank, other, _ in nearest_by_brute_force(own, query)
+    ]
+    found = rows(PartitionIndex(table, target_recall=1).search(table), "query_id", "rank", "vec_id")
+    assert found == truth
+
+
 def test_empty_table(spark):
     table = embeddings(spark, [])
     assert PartitionIndex(table).search(table).isEmpty()
