@@ -1,8 +1,8 @@
 """From raw documents to a tokenized training mix, in five stages.
 
 A stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return the
-columns that they were given, whatever these are called. Null texts count as empty, ids may be null or repeated,
-and an empty table passes through as an empty table; each operator's docstring has the details.
+columns that they were given, whatever these are called. Null texts count as empty, very long ones are processed whole,
+ids may be null or repeated, and an empty table passes through as one; each operator's docstring has the details.
 """
 
 from __future__ import annotations
@@ -10,13 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pairsieve.llm.bpe import Vocabulary, encode_documents
-from pairsieve.llm.mixing import Mixture
+from pairsieve.llm.mixing import Mixture, documents_in
 from pairsieve.llm.pii import redact_identifiers
 from pairsieve.llm.quality import clean_documents
 from pairsieve.llm.queries import SOURCE_WEIGHTS, with_token_digests
 from pairsieve.llm.simhash import drop_near_duplicates
 from pairsieve.session import scratch_folder
-from pairsieve.sources.tables import fan_out
+from pairsieve.sources.outputs import Output, write_table
+from pairsieve.sources.tables import fan_out, listing_digest
+
+PACKED_BLOCKS = "packed_blocks"
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,9 +37,14 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return redact_identifiers(fan_out(docs, "doc_id"))
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weight the sources 5, 2, 1 in turn. A document appears up to three times, in part, or not at all."""
-    return Mixture(fan_out(docs, "doc_id"), SOURCE_WEIGHTS).documents()
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str, blocks_path: str | None = None) -> DataFrame:
+    """Weight the sources 5, 2, 1 in turn, and store the packed blocks with their shard and slot at ``blocks_path``.
+
+    Returns the blocks' pieces in the drawn order. Each is one unbroken stretch of a document, which may so appear up to
+    three times, in parts, or not at all. The stored blocks tell where in its document a piece lies.
+    """
+    blocks = Mixture(fan_out(docs, "doc_id"), SOURCE_WEIGHTS).packed_blocks()
+    return documents_in(write_table(blocks, blocks_path or scratch_folder(spark, PACKED_BLOCKS)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,12 +66,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the table ``documents`` in ``sf_dir`` and return the last one's result.
 
     Each result is written as Parquet to a folder of the stage's name under ``output``, by default a new folder in
-    ``spark.checkpoint.dir``, and read back for the next stage.
+    ``spark.checkpoint.dir``, and read back for the next stage. The mix's blocks go to ``PACKED_BLOCKS`` beside them.
+    A stage that has finished on the same input files is not run again, so the same call resumes a stopped run.
     """
-    output = output or scratch_folder(spark, "corpus")
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    output, source = output or scratch_folder(spark, "corpus"), f"{sf_dir}/documents.parquet"
+    further_paths = {mix_sources: [f"{output}/{PACKED_BLOCKS}"]}
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{output}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
-    return docs
+        target = Output(spark, f"{output}/{name}", label=listing_digest(spark, source))
+        finished = target.current()
+        if not finished or finished.label != target.label:
+            write_table(stage(spark, spark.read.parquet(source), sf_dir, *further_paths.get(stage, ())), target)
+        source = target.path
+    return spark.read.parquet(source)

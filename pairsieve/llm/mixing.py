@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsieve.functions.weights import whole_quotient
+from pairsieve.llm.quality import WORD
 from pairsieve.llm.rows import document_key, once_each, packed, row_udf, text_of, with_text
 from pairsieve.llm.schedule import SLOT_SCHEMA, Schedule, capped_targets
 from pairsieve.operators.ordering import with_running_totals
@@ -41,8 +42,8 @@ class Mixture:
     seed          together with the content it decides the mix; row order and partitioning do not
 
     Every source gives exactly its target, rounded to a whole word. Null is a source like any other. Null and blank
-    texts have size 0 and are never taken. Each repeated row counts as a document, ids may be null or repeated,
-    and an empty table gives an empty mix.
+    texts have size 0 and are never taken, and a very long one just spans many blocks. Each repeated row counts as a
+    document, ids may be null or repeated, other columns may have any name, and an empty table gives an empty mix.
     """
 
     def __init__(
@@ -59,7 +60,7 @@ class Mixture:
             raise ValueError("max_epochs, block_words and shard_blocks must be positive, share and seed not negative")
         self._spark, self._block_words = docs.sparkSession, block_words
         self._docs = packed(docs, key=document_key(F.col("source").cast("string").alias("source")))
-        size = row_udf(_word_count, "bigint")(text_of("row.text").cast("binary"))
+        size = F.regexp_count(text_of("row.text"), F.lit(WORD)).cast("bigint")
         # Row numbers only part repeated rows, which are interchangeable. The checkpoint fixes them.
         row_no = F.monotonically_increasing_id()
         sizes = checkpoint(self._docs.select("key", size.alias("size"), row_no.alias("row_no")))
@@ -88,19 +89,36 @@ class Mixture:
     def documents(self) -> DataFrame:
         """The mix with the columns of ``docs``: a row for each epoch in which a document is taken, under its own id.
 
-        Where only some of a document's blocks are drawn, the row has just their text.
+        Where only some of a document's blocks are drawn, each unbroken stretch of them is a row of its own.
         """
-        readings = self._with_documents("epoch")
-        is_whole = F.aggregate("pieces.words", F.lit(0).cast("bigint"), lambda a, b: a + b) == F.col("size")
-        parts = _piece_texts(F.when(~is_whole, text_of("row.text")))
-        return with_text(readings, F.coalesce(F.array_join(parts, ""), "row.text"))
+        firsts, stops = F.col("pieces.first_word"), F.col("pieces.stop_word")
+        stretches = F.array_except(firsts, stops), F.array_except(stops, firsts)
+        readings = self._with_documents("epoch").select("row", F.explode_outer(_cut_texts(*stretches)).alias("text"))
+        return with_text(readings, F.coalesce("text", "row.text"))
+
+    def packed_blocks(self) -> DataFrame:
+        """The mix as ``shard, slot, source, n_words, pieces``. Each shard lies in one partition, in the drawn order.
+
+        A piece is an unbroken stretch of one document: its ``first_word`` from 0, its ``n_words``, whether it
+        ``is_whole``, and the ``document`` with the columns of ``docs`` and just that text.
+        """
+        texts = _cut_texts(F.col("pieces.first_word"), F.col("pieces.stop_word"))
+        cut = self._with_documents().withColumn("cut", texts)
+        zipped = F.arrays_zip("pieces", F.coalesce("cut", F.array()).alias("cut"))
+        pieces = cut.select("key", "row", F.inline_outer(zipped)).select("key.source", "row", "pieces.*", "cut")
+        document = F.col("row").withField("text", F.coalesce("cut", "row.text"))
+        if "n_chars" in pieces.schema["row"].dataType.names:
+            document = document.withField("n_chars", F.coalesce(F.length("cut"), "row.n_chars"))
+        words = (F.col("stop_word") - F.col("first_word")).alias("n_words")
+        piece = F.struct("offset", "first_word", words, F.isnull("cut").alias("is_whole"), document.alias("document"))
+        in_order = F.array_sort(F.collect_list("piece"), lambda a, b: F.signum(a["offset"] - b["offset"]).cast("int"))
+        slots = pieces.select("shard", "slot", "source", piece.alias("piece")).repartition("shard")
+        blocks = slots.groupBy("shard", "slot", "source").agg(F.sum("piece.n_words"), in_order)
+        return blocks.toDF("shard", "slot", "source", "n_words", "pieces").sortWithinPartitions("shard", "slot")
 
     def blocks(self) -> DataFrame:
         """The mix as ``shard, slot, source, n_words, text``. A line break parts the documents in a block."""
-        cut = self._with_documents().withColumn("text", _piece_texts(text_of("row.text")))
-        pieces = cut.select("key.source", F.inline(F.arrays_zip("pieces", "text"))).select("source", "pieces.*", "text")
-        text = F.array_join(F.sort_array(F.collect_list(F.struct("offset", "text")))["text"], "\n")
-        return pieces.groupBy("shard", "slot", "source").agg(F.sum("words").alias("n_words"), text.alias("text"))
+        return self.packed_blocks().withColumn("text", F.array_join("pieces.document.text", "\n")).drop("pieces")
 
     def _pieces(self) -> DataFrame:
         """What each slot takes of each document: ``words`` from its ``first_word``, put at ``offset`` in the block."""
@@ -119,12 +137,17 @@ class Mixture:
 
     def _with_documents(self, *also_by: str) -> DataFrame:
         """Each taken document's packed ``row`` beside the list of its ``pieces``."""
-        piece = F.struct("first_word", "words", "shard", "slot", "offset")
+        piece = F.struct("first_word", F.expr("first_word + words AS stop_word"), "shard", "slot", "offset")
         taken = self._pieces().groupBy("row_no", "key", "size", *also_by)
         taken = checkpoint(taken.agg(F.sort_array(F.collect_list(piece)).alias("pieces")))
         return salted_join(taken, once_each(self._docs, self._layout), "key", "row_no")
 
 
+def documents_in(packed_blocks: DataFrame) -> DataFrame:
+    """The pieces of ``Mixture.packed_blocks`` as documents, in the order of the blocks."""
+    return packed_blocks.select(F.inline("pieces.document"))
+
+
 def _sources_of(sizes: DataFrame) -> tuple[list[str | None], list[int]]:
     found = sizes.groupBy("key.source").agg(F.sum("size")).limit(MAX_SOURCES + 1).collect()
     if len(found) > MAX_SOURCES:
@@ -141,8 +164,10 @@ def _weights_of(names: list[str | None], weights: Mapping[str | None, float] | S
     return list(islice(cycle(weights), len(names)))
 
 
-def _piece_texts(text: Column) -> Column:
-    return row_udf(_cut_words, "array<string>")(text.cast("binary"), "pieces.first_word", "pieces.words")
+def _cut_texts(firsts: Column, stops: Column) -> Column:
+    """A row's text from each first word to its stop word. Null if none is cut; such a text never goes to Python."""
+    is_cut = (F.array_max(firsts) > 0) | (F.array_min(stops) < F.col("size"))
+    return row_udf(_cut_words, "array<string>")(F.when(is_cut, text_of("row.text")).cast("binary"), firsts, stops)
 
 
 def _word_starts(text: bytes) -> np.ndarray:
@@ -151,13 +176,9 @@ def _word_starts(text: bytes) -> np.ndarray:
     return np.flatnonzero(is_space[:-1] > is_space[1:])
 
 
-def _word_count(text: bytes) -> int:
-    return len(_word_starts(text))
-
-
-def _cut_words(text: bytes | None, firsts: list[int], counts: list[int]) -> list[bytes] | None:
+def _cut_words(text: bytes | None, firsts: list[int], stops: list[int]) -> list[bytes] | None:
     """Runs of words with the white space after them, so that consecutive runs join to the text as it was."""
     if text is None:
         return None
     cuts = np.concatenate([[0], _word_starts(text)[1:], [len(text)]])
-    return [text[cuts[first] : cuts[first + count]] for first, count in zip(firsts, counts)]
+    return [text[cuts[first] : cuts[stop]] for first, stop in zip(firsts, stops)]

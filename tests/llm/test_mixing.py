@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pairsieve.llm.mixing import Mixture
+from pairsieve.llm import mixing
+from pairsieve.llm.mixing import Mixture, documents_in
 from pairsieve.llm.schedule import Schedule, capped_targets, permuted
 from tests.helpers import in_order, rows
 from tests.llm.made_up import ODD_DOCUMENTS, assert_clashes_survive, documents, words_of
@@ -90,6 +91,29 @@ def test_blocks_and_documents_hold_the_words_that_are_taken(spark, low_limits):
     assert sorted(block.shard * 20 + block.slot for block in blocks) == list(range(len(blocks)))
 
 
+def test_no_row_joins_stretches_that_were_not_adjacent(spark):
+    docs = documents(spark, [(n, " ".join(map(str, range(200)))) for n in range(3)])
+    mixture = Mixture(docs, [1], share=0.5, block_words=8, shard_blocks=10)
+    stretches = {(row.doc_id, *map(int, words_of(row.text))) for row in mixture.documents().collect()}
+    assert len(stretches) > 6 and all(words == list(range(words[0], words[-1] + 1)) for _, *words in stretches)
+    assert not {(doc_id, words[0]) for doc_id, *words in stretches} & {(row[0], row[-1] + 1) for row in stretches}
+
+    packed = mixture.packed_blocks()
+    blocks = packed.collect()
+    for shard in range(4):
+        assert [block.slot for block in blocks if block.shard == shard] == list(range(8 if shard == 3 else 10))
+    pieces = [piece for block in blocks for piece in block.pieces]
+    for piece in pieces:
+        assert words_of(piece.document.text) == [str(piece.first_word + n) for n in range(piece.n_words)]
+        assert piece.document.n_chars == len(piece.document.text) and not piece.is_whole
+    assert documents_in(packed).collect() == [piece.document for piece in pieces]
+
+
+def test_sizes_are_counted_without_python(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "row_udf", None)
+    assert rows(Mixture(documents(spark, [(1, "a\x0bb\xa0c ")]), [1]).usage(), "size", "taken") == [(2, 2)]
+
+
 def test_empty_table(no_docs):
     mixture = Mixture(no_docs, (5, 2, 1))
     assert mixture.usage().isEmpty() and mixture.documents().isEmpty()

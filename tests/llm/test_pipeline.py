@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 
+import pytest
+
 import corpus_pipeline
 from tests.helpers import in_order, rows
 from tests.llm.made_up import ODD_DOCUMENTS, assert_clashes_survive, documents, prose, with_clashes, words_of
@@ -32,6 +34,35 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     digests = [(row.doc_id, hashlib.sha256(row.text.encode()).hexdigest()) for row in mixed]
     assert rows(encoded, "doc_id", "decoded_sha256") == in_order(digests)
 
+    blocks = spark.read.parquet(f"{tmp_path}/out/{corpus_pipeline.PACKED_BLOCKS}").orderBy("shard", "slot").collect()
+    assert [block.slot for block in blocks] == list(range(len(blocks)))
+    assert all(block.n_words == sum(piece.n_words for piece in block.pieces) <= 1024 for block in blocks)
+    assert [piece.document for block in blocks for piece in block.pieces] == mixed
+
+
+def test_a_stopped_run_resumes_and_new_input_starts_over(spark, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name):
+        def apply(spark, docs, sf_dir):
+            started.append(name)
+            if started == ["first", "second"]:
+                raise OSError("power cut")
+            return docs
+
+        return name, apply
+
+    def run():
+        return rows(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")), "doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    documents(spark, [(1, "a")]).write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(OSError, match="power cut"):
+        run()
+    assert run() == run() == [(1,)] and started == ["first", "second", "second"]
+    documents(spark, [(2, "b")]).write.mode("append").parquet(str(tmp_path / "documents.parquet"))
+    assert run() == [(1,), (2,)]
+
 
 def test_empty_table(spark, no_docs, tmp_path):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
