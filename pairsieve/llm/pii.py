@@ -48,8 +48,8 @@ def find_identifiers(docs: DataFrame, settings: Bootstrap = Bootstrap(), listed:
 
     A span is a struct of ``kind, start, end, is_seed, confidence``. Places count code points and the end is
     exclusive. Spans are ordered by kind, as in ``KINDS``, and then start. Every match of the strict rules is there,
-    with confidence 1. Null and empty texts have no spans, repeated rows have equal spans, ids may be null or
-    repeated, and an empty table gives no rows.
+    with confidence 1. Null and empty texts have no spans, a very long text is searched whole, repeated rows have equal
+    spans, ids may be null or repeated, and an empty table gives no rows.
 
     ``listed`` may hold any number of further seeds as ``kind, value``, such as the national phone numbers of a customer
     table. They count where a text spells them alike, ignoring case, and in a shape that the kind can have. Their spans

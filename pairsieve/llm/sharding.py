@@ -60,7 +60,8 @@ def shard_documents(docs: DataFrame, shards: int, key: Column | None = None, tol
     whole, and a boundary may then miss by half a piece.
 
     A null text has size 1 and a null key counts as 0. Equal keys are ordered by id and text, so the result does not
-    depend on row order. Shards may be empty if there are very few documents; an empty table gives no rows.
+    depend on row order. A very long text is never cut. Other columns stay as they are, whatever they are called. Shards
+    may be empty if there are very few documents; an empty table gives no rows.
     """
     if shards < 1:
         raise ValueError(f"shards must be at least 1, got {shards}")

@@ -41,8 +41,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Rows are linked if their fingerprints differ in at most ``max_distance`` bits, and ``component_id`` is the
     smallest id that links reach. No link is missed. Null texts and those without a word have the fingerprint 0
-    and are linked like any other. Repeated rows each get their row. Null ids are passed over in naming a
-    component, which is null only if all its ids are. Other columns are ignored; an empty table gives no rows.
+    and are linked like any other. Every shingle of a very long text counts. Repeated rows each get their row. Null
+    ids are passed over in naming a component, which is null only if all its ids are. Other columns are ignored; an
+    empty table gives no rows.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     return grouped.select("key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"), "component_size")
