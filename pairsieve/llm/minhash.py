@@ -97,8 +97,7 @@ def _linked_stars(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataF
         is_last = turn > 0 and not 0 < crowd <= USEFUL_TURN * earlier_crowd
         unsettled = buckets.join(labelled, "bucket", "node", load="size")
         if is_last:
-            unsettled = checkpoint(unsettled)
-            tiles = _bucket_tiles(unsettled).join(_dealt_into_blocks(unsettled, nodes, turn), "node")
+            tiles = _exhaustive_tiles(unsettled, nodes, turn)
         else:
             dealt = _dealt_into_blocks(unsettled.where(is_crowded) if turn else unsettled, nodes, turn)
             tiles = dealt.selectExpr("*", "block AS tile", "true AS asks", "true AS answers")
@@ -143,6 +142,19 @@ def _dealt_into_blocks(unsettled: DataFrame, nodes: DataFrame, turn: int) -> Dat
     return sized.select("node", "label", "signature", F.xxhash64("leader", hand).alias("block"))
 
 
+def _exhaustive_tiles(unsettled: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
+    """Tiles in which any two nodes meet that share a bucket but no component.
+
+    Buckets with one leader hold much the same nodes, so they are pooled. The outsiders of a large pool get blocks of
+    their own. Its main component then faces those few blocks, and not each of its own because an outsider is in it.
+    """
+    pooled = checkpoint(unsettled.select(F.col("leader").alias("bucket"), "node", "label").distinct())
+    pools = Lookup(_open_buckets(pooled, turn), "size").join(pooled, "bucket", "node", load="size")
+    stands_apart = (F.col("label") != F.col("main")) & (F.col("size") > BLOCK_TEXTS)
+    parted = pools.withColumn("leader", F.col("leader").bitwiseXOR(stands_apart.cast("bigint")))
+    return _bucket_tiles(pools).join(_dealt_into_blocks(parted, nodes, turn), "node")
+
+
 def _bucket_tiles(unsettled: DataFrame) -> DataFrame:
     """Cut each bucket into tiles, its outsiders down and all nodes across. Its main component never faces itself."""
     downs, acrosses = (F.ceil(F.col(name) / BLOCK_TEXTS) for name in ("outsiders", "size"))
