@@ -8,8 +8,9 @@ and are counted at once. Sources and terms are cut into tiles for that, so no ta
 
 from __future__ import annotations
 
-import string
-from functools import reduce
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairsieve.functions.weights import whole_quotient
-from pairsieve.llm.rows import text_of
+from pairsieve.llm.rows import limit_text_batches, text_of
 from pairsieve.operators.skew import Lookup, first_per_group, with_group_size
 from pairsieve.session import checkpoint, scratch_folder, shuffle_width, side_by_side
 from pairsieve.sources.tables import small_table
@@ -37,7 +38,13 @@ LANGUAGES_AT_ONCE = 4
 TILE_SOURCES = 64
 TILE_TERMS = 8192
 
-_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalpha())
+# What a task holds at most: terms whose documents it counts, and vector entries that it has not summed yet.
+REMEMBERED_TERMS = 1_000_000
+PENDING_ENTRIES = 4_000_000
+TERMS_PER_PARTIAL_SUM = 256
+
+# Lower-cases A-Z and turns every other ASCII byte into a space.
+_SPACING = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)).lower()
 _COUNTS = "lang_no int, group_no bigint, term int, count bigint"
 _VOCABULARY = "lang_no int, term int, item string"
 
@@ -99,21 +106,25 @@ def _term_counts(
     The texts are first stored by language, so that each vectorizer reads only its own however many there are.
     """
     spark, folder = docs.sparkSession, scratch_folder(docs.sparkSession, "terms")
-    spaced = F.translate("text", string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS))
+    limit_text_batches(spark)
     numbered = groups.join(docs, "group", "text", load="count").where("lang_no IS NOT NULL")
-    numbered.select("lang_no", "group_no", spaced.alias("text")).write.partitionBy("lang_no").parquet(folder)
+    texts = numbered.select("lang_no", "group_no", F.col("text").cast("binary"))
+    stored = "group_no bigint, text string, evidence string"
+    tokenized = texts.mapInArrow(partial(_tokenized, min_documents=min_documents), f"lang_no int, {stored}")
+    tokenized.write.partitionBy("lang_no").parquet(folder)
 
     def vectorize(lang_no: int) -> tuple[DataFrame, DataFrame]:
-        own = spark.read.schema("group_no bigint, text string").parquet(f"{folder}/lang_no={lang_no}")
-        own = own.select("group_no", F.array_remove(F.split("text", " "), "").alias("terms"))
+        own = spark.read.schema(stored).parquet(f"{folder}/lang_no={lang_no}")
+        evidence = own.where("evidence != ''").select(F.split("evidence", " ").alias("terms"))
         vectorizer = CountVectorizer(minDF=min_documents, vocabSize=LARGEST_INTEGER)
-        model = vectorizer.setInputCol("terms").setOutputCol("vector").fit(own)
+        model = vectorizer.setInputCol("terms").setOutputCol("vector").fit(evidence)
         terms = model.vocabulary
         if len(terms) > MAX_VOCABULARY:
             raise ValueError(f"a language keeps more than {MAX_VOCABULARY} terms; raise min_documents")
         named = spark.createDataFrame(pa.table({"term": np.arange(len(terms)), "item": pa.array(terms, pa.string())}))
         language = F.lit(lang_no).alias("lang_no")
-        return _sparse_sums(model.transform(own)).select(language, "*"), named.select(language, "*")
+        vectors = model.transform(own.withColumn("terms", F.split("text", " ")))
+        return _sparse_sums(vectors).select(language, "*"), named.select(language, "*")
 
     found = side_by_side(spark, vectorize, zip(range(language_count)), LANGUAGES_AT_ONCE)
     nothing = small_table(spark, [], _COUNTS), small_table(spark, [], _VOCABULARY)
@@ -121,12 +132,59 @@ def _term_counts(
     return counts, vocabulary
 
 
+def _tokenized(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iterator[pa.RecordBatch]:
+    """Each document's terms joined by spaces: all of them as ``text``, and as ``evidence`` those that fitting needs.
+
+    Fitting asks only whether ``min_documents`` hold a term. So a term is named once per document, and no longer once
+    this task alone has named it that often. The vocabulary is the same as from the whole texts.
+    """
+    named, proven = defaultdict(Counter), defaultdict(set)
+    for batch in batches:
+        texts, evidence = [], []
+        for lang_no, text in zip(batch["lang_no"].to_pylist(), batch["text"].to_pylist()):
+            terms, counts = text.translate(_SPACING).split(), named[lang_no]
+            unproven = set(terms) - proven[lang_no]
+            counts.update(unproven)
+            proven[lang_no].update([term for term in unproven if counts[term] >= min_documents])
+            texts.append(b" ".join(terms))
+            evidence.append(b" ".join(unproven))
+        if sum(map(len, named.values())) > REMEMBERED_TERMS:
+            named.clear()
+            proven.clear()
+        joined = (pa.array(column, pa.string()) for column in (texts, evidence))
+        yield pa.record_batch([*batch.columns[:2], *joined], [*batch.column_names, "evidence"])
+
+
 def _sparse_sums(vectors: DataFrame) -> DataFrame:
     """The entries of each group's summed ``vector``. Every task adds up its own first, so a huge group is spread."""
-    vectors = vectors.select("group_no", F.unwrap_udt("vector").alias("vector"))
-    entries = vectors.select("group_no", F.inline(F.arrays_zip("vector.indices", "vector.values")))
-    counted = entries.toDF("group_no", "term", "count").withColumn("count", F.col("count").cast("bigint"))
-    return counted.groupBy("group_no", "term").agg(F.sum("count").alias("count"))
+    sparse = vectors.select("group_no", F.unwrap_udt("vector").alias("vector"))
+    parts = sparse.mapInArrow(_partial_sums, "group_no bigint, part int, entries array<struct<term:int,count:bigint>>")
+    entries = parts.repartition("group_no", "part").select("group_no", "part", F.inline_outer("entries"))
+    return entries.groupBy("group_no", "part", "term").agg(F.sum("count").alias("count")).drop("part")
+
+
+def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pending = []
+    for batch in batches:
+        terms, counts = batch["vector"].field("indices"), batch["vector"].field("values")
+        groups = batch["group_no"].take(terms.value_parent_indices())
+        pending.append(pa.table({"group_no": groups, "term": terms.flatten(), "n": counts.flatten().cast(pa.int64())}))
+        if sum(map(len, pending)) > PENDING_ENTRIES:
+            yield _summed_entries(pending)
+            pending = []
+    if sum(map(len, pending)):
+        yield _summed_entries(pending)
+
+
+def _summed_entries(entries: list[pa.Table]) -> pa.RecordBatch:
+    sums = pa.concat_tables(entries).group_by(["group_no", "term"], use_threads=False).aggregate([("n", "sum")])
+    groups, terms, counts = (sums[name].to_numpy() for name in ("group_no", "term", "n_sum"))
+    parts = terms // TERMS_PER_PARTIAL_SUM
+    order = np.lexsort((parts, groups))
+    starts = np.flatnonzero(np.append(True, np.diff(groups[order]) | np.diff(parts[order])))
+    listed = pa.StructArray.from_arrays([terms[order], counts[order]], ["term", "count"])
+    lists = pa.ListArray.from_arrays(np.append(starts, len(order)).astype(np.int32), listed)
+    return pa.record_batch({"group_no": groups[order[starts]], "part": parts[order[starts]], "entries": lists})
 
 
 def _telling_terms(shares: DataFrame, vocabulary: DataFrame, sizes: DataFrame, top_terms: int) -> DataFrame:

@@ -50,6 +50,7 @@ def test_query_matches_its_sql(spark, data_dir):
 def test_odd_rows_in_many_tiles(spark, monkeypatch, low_limits):
     monkeypatch.setattr(divergence, "TILE_SOURCES", 3)
     monkeypatch.setattr(divergence, "TILE_TERMS", 16)
+    monkeypatch.setattr(divergence, "PENDING_ENTRIES", 50)
     docs = [("en", f"s{n % 9}", prose(n, 30)) for n in range(40)]
     docs += [(lang, source, text) for _, text, source in ODD_DOCUMENTS for lang in (None, "")]
     docs += [("tied", source, "Éa éA\0b_c\x7fz\N{GRINNING FACE} z￿") for source in "aab"]
