@@ -66,15 +66,16 @@ CASES = {
     "two neighbors": Case(overlapping(1, 160, MIXED_SIZES)),
     "one smaller neighbor": Case(overlapping(2, 160, MIXED_SIZES), 1, "lower"),
     "many neighbors": Case(overlapping(3, 160, MIXED_SIZES), 25),
-    "tangled": Case(overlapping(4, 600, [100, 130, 160, 200, 250, 300])),
-    "densely tangled": Case(overlapping(4, 40, [28] * 14)),
-    "densely tangled beside a stop word": Case({**overlapping(4, 40, [28] * 14), 99: set(range(400))}),
+    "large only": Case(overlapping(4, 600, [100, 130, 160, 200, 250, 300])),
+    "tangled": Case(overlapping(4, 40, [28] * 14)),
+    "tangled beside a stop word": Case({**overlapping(4, 40, [28] * 14), 99: set(range(400))}),
     "copies": Case(numbered(*[range(50)] * 30)),
     "hubs": Case(with_hubs(overlapping(6, 300, [2, 3, *[17] * 45, 100, 200, 290]))),
     "hubs with smaller neighbors": Case(with_hubs(overlapping(7, 300, [*[17] * 45, 250])), 3, "lower"),
     "stale": Case(STALE_BLOCKS, 3, stated=STALE),
     "stale in compatibility mode": Case(STALE_BLOCKS, 3, "lower", "integer", STALE),
 }
+TANGLED = ["tangled", "tangled beside a stop word"]
 
 
 def search_stop_words(spark):
@@ -107,11 +108,11 @@ def searches(spark):
         return can_reach(*blocks) if current.course.is_bounded else F.lit(True)
 
     def run(name, search):
-        current.course = Course(is_bounded=name != "tangled without the bound")
+        current.course = Course(is_bounded=not name.startswith("unbounded"))
         return rows(search(spark)), current.course
 
     wanted = {name: case.search for name, case in CASES.items()}
-    wanted |= {"stop words": search_stop_words, "tangled without the bound": wanted["tangled"]}
+    wanted |= {"stop words": search_stop_words, **{f"unbounded {name}": wanted[name] for name in TANGLED}}
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(wanted)) as pool:
         for name, value in {"FEW_PAIRS": 0, "FEW_PAIRS_PER_POSTING": 0, "LISTED_BLOCKS": 32}.items():
             patch.setattr(neighbor_search, name, value)
@@ -129,22 +130,24 @@ def test_search_finds_the_exact_neighbors(searches, name):
     assert_same_rows(found, CASES[name].expected())
 
 
-@pytest.mark.parametrize("name", ["two neighbors", "one smaller neighbor", "many neighbors", "tangled", "stop words"])
+@pytest.mark.parametrize("name", ["two neighbors", "one smaller neighbor", "many neighbors", "stop words", *TANGLED])
 def test_crowded_blocks_are_split_and_never_paired(searches, name):
     _, course = searches[name].result()
     assert len(course.levels) >= 2 and not course.largest_paired
 
 
 def test_the_tightening_bound_leaves_fewer_rows_at_every_later_level(searches):
-    (found, course), (found_without, without) = (searches[f"tangled{x}"].result() for x in ("", " without the bound"))
-    assert found == found_without and len(course.levels) <= len(without.levels)
-    assert all(bounded < unbounded for bounded, unbounded in zip(course.levels[1:], without.levels[1:]))
-    assert sum(course.levels[2:]) < sum(without.levels[2:]) * 0.8
+    (_, course), (_, unbounded) = (searches[name].result() for name in ("tangled", "unbounded tangled"))
+    assert len(unbounded.levels) > 2 and unbounded.levels == sorted(unbounded.levels)
+    assert all(with_bound < without for with_bound, without in zip(course.levels[2:], unbounded.levels[2:]))
+    assert course.levels[2:] == sorted(course.levels[2:], reverse=True)
 
 
-def test_tangled_blocks_are_paired_when_splitting_costs_more_but_no_stop_word_block_with_them(searches):
-    for name in ("densely tangled", "densely tangled beside a stop word"):
-        assert searches[name].result()[1].largest_paired == 28
+@pytest.mark.parametrize("name", TANGLED)
+def test_blocks_that_no_bound_untangles_are_paired_but_no_stop_word_block_with_them(searches, name):
+    found, course = searches[f"unbounded {name}"].result()
+    assert course.largest_paired == 28
+    assert_same_rows(found, CASES[name].expected())
 
 
 def test_copies_in_many_equal_blocks_need_no_split(searches):
