@@ -29,8 +29,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         between_labels = chosen.attach_to_ends(links, load="degree").where("label_a != label_b")
         links, link_count = checkpoint_counted(between_labels.select(ordered_pair("label_a", "label_b")).distinct())
 
-    schema = ", ".join(f"{name} bigint" for name in CLUSTER_COLUMNS)
-    components = checkpoint(links.coalesce(1).mapInArrow(label_components, schema))
+    components = checkpoint(components_in_one_task(links))
     if not contractions:
         return components
     labels = components.select("entity_id", F.col("cluster_id").alias("label"))
@@ -39,6 +38,12 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     return clusters_from_labels(labels)
 
 
+def components_in_one_task(pairs: DataFrame) -> DataFrame:
+    """``connected_components`` of pairs that are known to number at most ``LINKS_PER_TASK``, as a lazy plan."""
+    schema = ", ".join(f"{name} bigint" for name in CLUSTER_COLUMNS)
+    return pairs.select(PAIR).coalesce(1).mapInArrow(label_components, schema)
+
+
 def _choose_labels(links: DataFrame, seed: int) -> DataFrame:
     """Per node, the ``label`` that it takes in this pass and its ``degree``."""
     own, other = (F.xxhash64(F.lit(seed), name) for name in ("node_id", "neighbor_id"))

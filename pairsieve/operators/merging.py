@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from pairsieve.functions.pairs import PAIR
 from pairsieve.functions.weights import SMALL_BLOCK_SIZE, block_units, cardinality_of, weighs_at_least
+from pairsieve.operators import clustering
 from pairsieve.operators.blocks import ASSIGNMENT
-from pairsieve.operators.clustering import connected_components, with_singletons
 from pairsieve.operators.comparisons import member_pairs
 from pairsieve.operators.skew import Lookup
 from pairsieve.operators.weighting import blocking_graph
@@ -35,18 +35,20 @@ def merge_and_reweigh(assignments: DataFrame, max_block_size: int, min_weight: i
         raise ValueError(f"exact weight changes need blocks with at most {SMALL_BLOCK_SIZE} members")
     members = checkpoint(assignments.select(ASSIGNMENT))
     ledger = _Ledger(members.withColumn("amount", F.lit(1)), blocking_graph(members, max_block_size))
-    edges, merges = ledger.weights(), []
-    while True:
-        merging = Lookup(connected_components(edges.where(weighs_at_least(min_weight))).drop("cluster_size"))
-        merges.append(merging.table.where("entity_id != cluster_id").toDF(*PAIR))
-        if not merging.size:
-            return with_singletons(connected_components(reduce(DataFrame.union, merges)), members)
-        moves = Lookup(_moves(ledger, merging))
-        sizes = ledger.sizes(moves).union(moves.table.drop("entity_id")).groupBy("block_id").sum("amount")
-        counting = Lookup(sizes.toDF("block_id", "size").where(F.col("size").between(2, max_block_size)))
+    heavy = ledger.weights().where(weighs_at_least(min_weight))
+    merges = [Lookup(clustering.connected_components(heavy))]
+    while merges[-1].size:
+        moves = Lookup(_moves(ledger, merges[-1]))
+        counting = Lookup(_counting_blocks(ledger, moves, max_block_size), "entries")
         gains = Lookup(_gains(ledger, counting, moves.table, max_block_size))
-        edges = _summed_with_earlier(gains, ledger)
-        ledger.append(moves.table, gains.table, is_small=moves.size + gains.size < FEW_CHANGES)
+        heavy = _summed_with_earlier(gains, ledger).where(weighs_at_least(min_weight))
+        is_few = gains.size <= clustering.LINKS_PER_TASK
+        merges.append(Lookup((clustering.components_in_one_task if is_few else clustering.connected_components)(heavy)))
+        if merges[-1].size:
+            ledger.append(moves.table, gains.table, is_small=moves.size + gains.size < FEW_CHANGES)
+    absorbed = reduce(DataFrame.union, (merged.table for merged in merges)).where("entity_id != cluster_id")
+    clusters = clustering.connected_components(absorbed.select("cluster_id", "entity_id").toDF(*PAIR))
+    return clustering.with_singletons(clusters, members)
 
 
 class _Ledger:
@@ -105,6 +107,13 @@ def _moves(ledger: _Ledger, merging: Lookup) -> DataFrame:
     return states.groupBy(ASSIGNMENT).agg((F.max("is_in") - F.max("was_in")).alias("amount")).where("amount != 0")
 
 
+def _counting_blocks(ledger: _Ledger, moves: Lookup, max_block_size: int) -> DataFrame:
+    """The blocks that count after their ``moves``, each with about the number of ``entries`` that its members have."""
+    changes = ledger.sizes(moves).union(moves.table.drop("entity_id"))
+    blocks = changes.groupBy("block_id").agg(F.sum("amount").alias("size"), F.sum(F.abs("amount")).alias("entries"))
+    return blocks.where(F.col("size").between(2, max_block_size))
+
+
 def _gains(ledger: _Ledger, counting: Lookup, moves: DataFrame, max_block_size: int) -> DataFrame:
     """Per counting block and pair of its groups, what it adds to their weight now, less what it added before.
 
@@ -112,6 +121,8 @@ def _gains(ledger: _Ledger, counting: Lookup, moves: DataFrame, max_block_size:
     """
     before = ledger.members(counting).selectExpr(*ASSIGNMENT, "amount AS earlier", "amount")
     history = before.union(counting.select_from(moves, *ASSIGNMENT).selectExpr(*ASSIGNMENT, "0", "amount"))
+    if not counting.has_hot_keys("entries"):
+        history = history.repartition("block_id")
     states = history.groupBy(ASSIGNMENT).agg(F.expr("sum(earlier) > 0 AS was_in"), F.expr("sum(amount) > 0 AS is_in"))
     blocks = states.groupBy("block_id").agg(
         F.collect_list(F.when(F.col("is_in"), F.struct("entity_id", "was_in"))).alias("entity_ids"),

@@ -183,9 +183,10 @@ def _is_among(key: str, ids: Sequence[int]) -> str:
     if not ids:
         return "false"
     cuts = heapq.nlargest(MAX_KEY_RANGES - 1, range(1, len(ids)), key=lambda place: ids[place] - ids[place - 1])
-    stretches = pairwise([0, *sorted(cuts), len(ids)])
-    ranges = " OR ".join(f"{key} >= {ids[first]}L AND {key} <= {ids[stop - 1]}L" for first, stop in stretches)
-    return f"{key} IN ({', '.join(f'{value}L' for value in ids)}) AND ({ranges})"
+    ranges = ((ids[first], ids[stop - 1]) for first, stop in pairwise([0, *sorted(cuts), len(ids)]))
+    in_ranges = " OR ".join(f"{key} = {a}L" if a == b else f"{key} >= {a}L AND {key} <= {b}L" for a, b in ranges)
+    listed = ", ".join(f"{value}L" for value in ids)
+    return in_ranges if len(ids) <= MAX_KEY_RANGES else f"{key} IN ({listed}) AND ({in_ranges})"
 
 
 def with_size_above(rows: DataFrame, key: str, spread_by: str, name: str, limit: int) -> DataFrame:
