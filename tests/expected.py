@@ -11,7 +11,7 @@ from fractions import Fraction
 from itertools import accumulate, combinations, permutations
 from math import comb, log
 
-from tests.brute_force import components, edges, entities, neighbors, with_sizes
+from tests.brute_force import bridges, components, edges, entities, neighbors, with_sizes
 from tests.plain_tables import flattened, grouped, inverted, numbers, tokens
 
 
@@ -605,7 +605,7 @@ def merged_profiles(t):
 
 def cluster_weak_links(t):
     links = {pair: float(weight) for pair, weight in t.edges.items() if weight >= 2}
-    return [(a, b, links[a, b], *rest) for a, b, *rest in brute_force.bridges(links) if sum(rest[1:]) >= 3]
+    return [(a, b, links[a, b], *rest) for a, b, *rest in bridges(links) if sum(rest[1:]) >= 3]
 
 
 def _logged_changes(t):
@@ -623,7 +623,7 @@ def export_maintained_table(t):
         decided = {(c["block_id"], c["entity_id"]): c["change_kind"] for c in changes if week_of(c) <= week}
         blocks = grouped(member for member in [*t.raw_rows, *decided] if decided.get(member) != "remove")
         sizes = [len(members) for members in blocks.values()]
-        yield week, sum(sizes), len(blocks), len(brute_force.entities(blocks)), sum(comb(size, 2) for size in sizes)
+        yield week, sum(sizes), len(blocks), len(entities(blocks)), sum(comb(size, 2) for size in sizes)
 
 
 def membership_history(t):
