@@ -138,8 +138,10 @@ def test_crowded_blocks_are_split_and_never_paired(searches, name):
 
 def test_the_tightening_bound_leaves_fewer_rows_at_every_later_level(searches):
     (_, course), (_, unbounded) = (searches[name].result() for name in ("tangled", "unbounded tangled"))
-    assert len(unbounded.levels) > 2 and unbounded.levels == sorted(unbounded.levels)
-    assert all(with_bound < without for with_bound, without in zip(course.levels[2:], unbounded.levels[2:]))
+    # Without the bound the levels grow until splitting is given up, which leaves an empty last one.
+    *growing, given_up = unbounded.levels
+    assert len(growing) > 2 and growing == sorted(growing) and not given_up
+    assert all(with_bound < without / 2 for with_bound, without in zip(course.levels[2:], growing[2:]))
     assert course.levels[2:] == sorted(course.levels[2:], reverse=True)
 
 
