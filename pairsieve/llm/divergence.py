@@ -8,12 +8,13 @@ and are counted at once. Sources and terms are cut into tiles for that, so no ta
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ TILE_TERMS = 8192
 
 # What a task holds at most: terms whose documents it counts, and vector entries that it has not summed yet.
 REMEMBERED_TERMS = 1_000_000
-PENDING_ENTRIES = 4_000_000
+PENDING_ENTRIES = 2_000_000
 TERMS_PER_PARTIAL_SUM = 256
 
 # Lower-cases A-Z and turns every other ASCII byte into a space.
@@ -132,27 +133,44 @@ def _term_counts(
     return counts, vocabulary
 
 
-def _tokenized(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iterator[pa.RecordBatch]:
-    """Each document's terms joined by spaces: all of them as ``text``, and as ``evidence`` those that fitting needs.
+class _Evidence:
+    """What fitting needs of one task's documents in one language.
 
     Fitting asks only whether ``min_documents`` hold a term. So a term is named once per document, and no longer once
     this task alone has named it that often. The vocabulary is the same as from the whole texts.
     """
-    named, proven = defaultdict(Counter), defaultdict(set)
+
+    def __init__(self, min_documents: int):
+        self.known, self._holders, self._enough = pa.array([], pa.string()), np.zeros(0, np.int64), min_documents
+
+    def of(self, documents: pa.ListArray) -> pa.ListArray:
+        encoded = pa.concat_arrays([self.known, documents.flatten()]).dictionary_encode()
+        numbers = encoded.indices.to_numpy()[len(self.known) :].astype(np.int64)
+        uses = np.sort(numbers << 32 | documents.value_parent_indices().to_numpy())
+        uses = uses[np.diff(uses, prepend=-1) > 0]
+        term, document = uses >> 32, uses & 2**32 - 1
+
+        holders = np.bincount(term, minlength=len(encoded.dictionary))
+        self.known, self._holders = encoded.dictionary, np.pad(self._holders, (0, len(holders) - len(self.known)))
+        is_needed = np.arange(len(term)) + (self._holders + holders - holders.cumsum())[term] < self._enough
+        self._holders += holders
+        named = np.sort(document[is_needed] << 32 | term[is_needed])
+        starts = np.searchsorted(named >> 32, np.arange(len(documents) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(starts, self.known.take(named & 2**32 - 1))
+
+
+def _tokenized(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iterator[pa.RecordBatch]:
+    """Each document's terms joined by spaces: all of them as ``text``, and as ``evidence`` those that fitting needs."""
+    evidence = defaultdict(partial(_Evidence, min_documents))
     for batch in batches:
-        texts, evidence = [], []
-        for lang_no, text in zip(batch["lang_no"].to_pylist(), batch["text"].to_pylist()):
-            terms, counts = text.translate(_SPACING).split(), named[lang_no]
-            unproven = set(terms) - proven[lang_no]
-            counts.update(unproven)
-            proven[lang_no].update([term for term in unproven if counts[term] >= min_documents])
-            texts.append(b" ".join(terms))
-            evidence.append(b" ".join(unproven))
-        if sum(map(len, named.values())) > REMEMBERED_TERMS:
-            named.clear()
-            proven.clear()
-        joined = (pa.array(column, pa.string()) for column in (texts, evidence))
-        yield pa.record_batch([*batch.columns[:2], *joined], [*batch.column_names, "evidence"])
+        for lang_no in batch["lang_no"].unique().to_pylist():
+            own = batch.filter(pc.equal(batch["lang_no"], lang_no))
+            spaced = [text.translate(_SPACING).strip() for text in own["text"].to_pylist()]
+            terms = pc.ascii_split_whitespace(pa.array(spaced, pa.string()))
+            joined = (pc.binary_join(lists, " ") for lists in (terms, evidence[lang_no].of(terms)))
+            yield pa.record_batch([*own.columns[:2], *joined], [*own.column_names, "evidence"])
+        if sum(len(each.known) for each in evidence.values()) > REMEMBERED_TERMS:
+            evidence.clear()
 
 
 def _sparse_sums(vectors: DataFrame) -> DataFrame:
@@ -192,7 +210,8 @@ def _telling_terms(shares: DataFrame, vocabulary: DataFrame, sizes: DataFrame, t
     pooled = shares.groupBy(term).agg(F.sum("count").alias("count"))
     languages = pooled.groupBy("lang_no").agg(F.sum("count").alias("total")).join(sizes, "lang_no")
     usual = pooled.join(F.broadcast(languages), "lang_no").select(*term, _share(F.col("count")).alias("usual"))
-    compared = shares.join(usual.join(vocabulary, term), term)
+    named = Lookup(usual.join(vocabulary, term).select(F.struct(*term).alias("key"), "usual", "item"))
+    compared = named.join(shares.withColumn("key", F.struct(*term)), "key", "group_no")
     above = compared.where("share > usual").selectExpr("lang", "source", "item", "share - usual AS value")
     return first_per_group(above, ["lang", "source"], [F.desc("value"), "item"], top_terms)
 

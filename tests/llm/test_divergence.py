@@ -3,6 +3,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +61,15 @@ def test_odd_rows_in_many_tiles(spark, monkeypatch, low_limits):
     assert rows(found) == expected_audit(docs, 2, 7)
 
 
+def test_evidence_names_each_term_in_as_many_documents_as_fitting_can_tell_apart():
+    texts = [*(prose(n, 30).encode() for n in range(50)), b"", b"12"]
+    table = pa.table({"lang_no": [0, 1] * 26, "group_no": [0] * 52, "text": texts})
+    stored = pa.Table.from_batches(divergence._tokenized(table.to_batches(7), 3)).to_pylist()
+    holders = Counter((row["lang_no"], term) for row in stored for term in set(row["text"].split()))
+    named = Counter((row["lang_no"], term) for row in stored for term in row["evidence"].split())
+    assert named == {term: min(count, 3) for term, count in holders.items()} != holders
+
+
 def test_languages_too_small_to_keep_a_term_and_an_empty_table(spark, no_docs):
     docs = [("en", "a", "word"), ("en", "b", "word")]
     assert rows(audit_sources(small_table(spark, docs, SCHEMA))) == expected_audit(docs, 30, 50) != []
