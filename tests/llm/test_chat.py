@@ -63,6 +63,12 @@ def test_viterbi_finds_the_likeliest_of_all_paths():
         assert chances[tuple(model.likeliest_states(observed))] == pytest.approx(max(chances.values()))
 
 
+def test_the_first_state_wins_a_tie():
+    model = chat.TranscriptModel()
+    model._log_chances[:] = 0
+    assert model.likeliest_states([chat.Features(0, 0, 0, 0)] * 3) == [0, 0, 0]
+
+
 def test_examples_teach_who_is_who_in_held_out_transcripts(spark):
     def conversation(seed):
         turns = [(("assistant", "user")[n % 2], prose(10 * seed + n, 40)) for n in range(2 + seed % 4)]

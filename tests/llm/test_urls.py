@@ -84,3 +84,9 @@ def test_without_examples_only_rules_block(spark):
     judged = judge_urls(pages(spark, ["http://a.com/de/", "http://a.net/de/"]), URL_RULES)
     assert rows(judged, "page_id", "score", "verdict") == [(0, None, BLOCK), (1, None, ALLOW)]
     assert judge_urls(pages(spark, []), []).isEmpty()
+
+
+def test_the_first_of_equally_long_rules_wins(spark):
+    rules = [UrlRule(ALLOW, "a.org", "/x"), UrlRule(BLOCK, "org", "/xyz")]
+    for listed, winner in (rules, ("a.org/x", ALLOW)), (rules[::-1], ("org/xyz", BLOCK)):
+        assert rows(judge_urls(pages(spark, ["http://a.org/xyz"]), listed), "rule", "verdict") == [winner]
