@@ -8,19 +8,18 @@ and are counted at once. Sources and terms are cut into tiles for that, so no ta
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairsieve.functions.weights import whole_quotient
 from pairsieve.llm.rows import limit_text_batches, text_of
+from pairsieve.llm.terms import TOKENIZED, fitting_lists, tokenized
 from pairsieve.operators.skew import Lookup, first_per_group, with_group_size
 from pairsieve.session import checkpoint, scratch_folder, shuffle_width, side_by_side
 from pairsieve.sources.tables import small_table
@@ -28,6 +27,7 @@ from pairsieve.sources.tables import small_table
 # Shares are whole parts of this, after every count has been raised by ``SMOOTHING``.
 SCALE = 10**9
 SMOOTHING = 5
+_LARGEST_NARROW_COUNT = (2**63 - 1) // SCALE - SMOOTHING
 
 # ``CountVectorizer`` counts terms and documents in 32 bits.
 LARGEST_INTEGER = 2**31 - 1
@@ -39,14 +39,11 @@ LANGUAGES_AT_ONCE = 4
 TILE_SOURCES = 64
 TILE_TERMS = 8192
 
-# What a task holds at most: terms whose documents it counts, and vector entries that it has not summed yet.
-REMEMBERED_TERMS = 1_000_000
+# A task sums the vector entries that it holds once they are more than this.
 PENDING_ENTRIES = 2_000_000
 TERMS_PER_PARTIAL_SUM = 256
 
-# Lower-cases A-Z and turns every other ASCII byte into a space.
-_SPACING = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)).lower()
-_COUNTS = "lang_no int, group_no bigint, term int, count bigint"
+_COUNTS = "group_no bigint, term int, count bigint"
 _VOCABULARY = "lang_no int, term int, item string"
 
 
@@ -74,17 +71,20 @@ def audit_sources(docs: DataFrame, min_documents: int = 30, top_terms: int = 50)
     sizes = vocabulary.groupBy("lang_no").agg(F.count("*").alias("terms"))
     totals = counts.groupBy("group_no").agg(F.sum("count").alias("total"))
     groups = groups.table.join(F.broadcast(sizes), "lang_no", "left").join(totals, "group_no", "left")
-    groups = Lookup(groups.select("group_no", "group.*", "terms", "total").fillna(0), "terms")
+    sums = ["terms", "total"]
+    groups = Lookup(groups.select("group_no", "lang_no", "group.*", *sums).fillna(0, sums), "terms")
     shares = groups.join(counts, "group_no", "term", load="terms").withColumn("share", _share(F.col("count")))
 
     pairs = _pair_distances(shares, groups.table).withColumn("part", F.lit("pair"))
-    terms = _telling_terms(shares, vocabulary, sizes, top_terms).withColumn("part", F.lit("term"))
+    terms = _telling_terms(shares, vocabulary, groups, top_terms).withColumn("part", F.lit("term"))
     return pairs.unionByName(terms).select("lang", "source", "part", "item", "value", F.col("rank").cast("int"))
 
 
 def _share(count: Column) -> Column:
-    smoothed = (count + SMOOTHING).cast("decimal(19,0)") * SCALE
-    return 1 + whole_quotient(smoothed, F.greatest(F.col("total") + SMOOTHING * F.col("terms"), F.lit(1)))
+    """Decimals are slow, so they are used only where the product would overflow a bigint."""
+    smoothed, whole = count + SMOOTHING, F.greatest(F.col("total") + SMOOTHING * F.col("terms"), F.lit(1))
+    narrow, wide = (whole_quotient(smoothed.cast(kind) * SCALE, whole) for kind in ("bigint", "decimal(19,0)"))
+    return 1 + F.when(count <= _LARGEST_NARROW_COUNT, narrow).otherwise(wide)
 
 
 def _numbered_groups(docs: DataFrame, min_documents: int) -> tuple[Lookup, int]:
@@ -110,22 +110,19 @@ def _term_counts(
     limit_text_batches(spark)
     numbered = groups.join(docs, "group", "text", load="count").where("lang_no IS NOT NULL")
     texts = numbered.select("lang_no", "group_no", F.col("text").cast("binary"))
-    stored = "group_no bigint, text string, evidence string"
-    tokenized = texts.mapInArrow(partial(_tokenized, min_documents=min_documents), f"lang_no int, {stored}")
-    tokenized.write.partitionBy("lang_no").parquet(folder)
+    stored = texts.mapInArrow(partial(tokenized, pools=shuffle_width(spark)), f"lang_no int, {TOKENIZED}")
+    stored.write.option("parquet.enable.dictionary", False).partitionBy("lang_no").parquet(folder)
 
     def vectorize(lang_no: int) -> tuple[DataFrame, DataFrame]:
-        own = spark.read.schema(stored).parquet(f"{folder}/lang_no={lang_no}")
-        evidence = own.where("evidence != ''").select(F.split("evidence", " ").alias("terms"))
+        own = spark.read.schema(TOKENIZED).parquet(f"{folder}/lang_no={lang_no}")
         vectorizer = CountVectorizer(minDF=min_documents, vocabSize=LARGEST_INTEGER)
-        model = vectorizer.setInputCol("terms").setOutputCol("vector").fit(evidence)
+        model = vectorizer.setInputCol("terms").setOutputCol("vector").fit(fitting_lists(own, min_documents))
         terms = model.vocabulary
         if len(terms) > MAX_VOCABULARY:
             raise ValueError(f"a language keeps more than {MAX_VOCABULARY} terms; raise min_documents")
         named = spark.createDataFrame(pa.table({"term": np.arange(len(terms)), "item": pa.array(terms, pa.string())}))
-        language = F.lit(lang_no).alias("lang_no")
-        vectors = model.transform(own.withColumn("terms", F.split("text", " ")))
-        return _sparse_sums(vectors).select(language, "*"), named.select(language, "*")
+        vectors = model.transform(own.where("group_no IS NOT NULL").withColumn("terms", F.split("text", " ")))
+        return _sparse_sums(vectors), named.select(F.lit(lang_no), "*")
 
     found = side_by_side(spark, vectorize, zip(range(language_count)), LANGUAGES_AT_ONCE)
     nothing = small_table(spark, [], _COUNTS), small_table(spark, [], _VOCABULARY)
@@ -133,46 +130,6 @@ def _term_counts(
     return counts, vocabulary
 
 
-class _Evidence:
-    """What fitting needs of one task's documents in one language.
-
-    Fitting asks only whether ``min_documents`` hold a term. So a term is named once per document, and no longer once
-    this task alone has named it that often. The vocabulary is the same as from the whole texts.
-    """
-
-    def __init__(self, min_documents: int):
-        self.known, self._holders, self._enough = pa.array([], pa.string()), np.zeros(0, np.int64), min_documents
-
-    def of(self, documents: pa.ListArray) -> pa.ListArray:
-        encoded = pa.concat_arrays([self.known, documents.flatten()]).dictionary_encode()
-        numbers = encoded.indices.to_numpy()[len(self.known) :].astype(np.int64)
-        uses = np.sort(numbers << 32 | documents.value_parent_indices().to_numpy())
-        uses = uses[np.diff(uses, prepend=-1) > 0]
-        term, document = uses >> 32, uses & 2**32 - 1
-
-        holders = np.bincount(term, minlength=len(encoded.dictionary))
-        self.known, self._holders = encoded.dictionary, np.pad(self._holders, (0, len(holders) - len(self.known)))
-        is_needed = np.arange(len(term)) + (self._holders + holders - holders.cumsum())[term] < self._enough
-        self._holders += holders
-        named = np.sort(document[is_needed] << 32 | term[is_needed])
-        starts = np.searchsorted(named >> 32, np.arange(len(documents) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(starts, self.known.take(named & 2**32 - 1))
-
-
-def _tokenized(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iterator[pa.RecordBatch]:
-    """Each document's terms joined by spaces: all of them as ``text``, and as ``evidence`` those that fitting needs."""
-    evidence = defaultdict(partial(_Evidence, min_documents))
-    for batch in batches:
-        for lang_no in batch["lang_no"].unique().to_pylist():
-            own = batch.filter(pc.equal(batch["lang_no"], lang_no))
-            spaced = [text.translate(_SPACING).strip() for text in own["text"].to_pylist()]
-            terms = pc.ascii_split_whitespace(pa.array(spaced, pa.string()))
-            joined = (pc.binary_join(lists, " ") for lists in (terms, evidence[lang_no].of(terms)))
-            yield pa.record_batch([*own.columns[:2], *joined], [*own.column_names, "evidence"])
-        if sum(len(each.known) for each in evidence.values()) > REMEMBERED_TERMS:
-            evidence.clear()
-
-
 def _sparse_sums(vectors: DataFrame) -> DataFrame:
     """The entries of each group's summed ``vector``. Every task adds up its own first, so a huge group is spread."""
     sparse = vectors.select("group_no", F.unwrap_udt("vector").alias("vector"))
@@ -205,15 +162,20 @@ def _summed_entries(entries: list[pa.Table]) -> pa.RecordBatch:
     return pa.record_batch({"group_no": groups[order[starts]], "part": parts[order[starts]], "entries": lists})
 
 
-def _telling_terms(shares: DataFrame, vocabulary: DataFrame, sizes: DataFrame, top_terms: int) -> DataFrame:
+def _telling_terms(shares: DataFrame, vocabulary: DataFrame, groups: Lookup, top_terms: int) -> DataFrame:
     term = ["lang_no", "term"]
     pooled = shares.groupBy(term).agg(F.sum("count").alias("count"))
-    languages = pooled.groupBy("lang_no").agg(F.sum("count").alias("total")).join(sizes, "lang_no")
+    languages = groups.table.groupBy("lang_no", "terms").agg(F.sum("total").alias("total"))
     usual = pooled.join(F.broadcast(languages), "lang_no").select(*term, _share(F.col("count")).alias("usual"))
-    named = Lookup(usual.join(vocabulary, term).select(F.struct(*term).alias("key"), "usual", "item"))
-    compared = named.join(shares.withColumn("key", F.struct(*term)), "key", "group_no")
-    above = compared.where("share > usual").selectExpr("lang", "source", "item", "share - usual AS value")
-    return first_per_group(above, ["lang", "source"], [F.desc("value"), "item"], top_terms)
+    named = Lookup(usual.join(vocabulary, term).select(_term_key(), "usual", "item"))
+    compared = named.join(shares.select(_term_key(), "group_no", "share"), "key", "group_no")
+    above = compared.where("share > usual").selectExpr("group_no", "item", "share - usual AS value")
+    ranked = first_per_group(above, ["group_no"], [F.desc("value"), "item"], top_terms)
+    return groups.join(ranked, "group_no", "rank").select("lang", "source", "item", "value", "rank")
+
+
+def _term_key() -> Column:
+    return F.shiftleft(F.col("lang_no").cast("bigint"), 32).bitwiseOR(F.col("term")).alias("key")
 
 
 def _pair_distances(shares: DataFrame, groups: DataFrame) -> DataFrame:

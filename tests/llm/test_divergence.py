@@ -5,10 +5,12 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import functions as F
 
 from pairsieve.llm import divergence, queries
 from pairsieve.llm.divergence import audit_sources
+from pairsieve.llm.terms import _lists, fitting_lists, tokenized
 from pairsieve.sources.tables import small_table
 from tests.helpers import assert_matches_sql, rows
 from tests.llm.made_up import ODD_DOCUMENTS, prose, with_clashes
@@ -61,13 +63,34 @@ def test_odd_rows_in_many_tiles(spark, monkeypatch, low_limits):
     assert rows(found) == expected_audit(docs, 2, 7)
 
 
-def test_evidence_names_each_term_in_as_many_documents_as_fitting_can_tell_apart():
+@pytest.mark.parametrize("pending_terms", [40, 10**6])
+def test_evidence_names_each_term_in_as_many_documents_as_fitting_can_tell_apart(spark, monkeypatch, pending_terms):
+    monkeypatch.setattr("pairsieve.llm.terms.PENDING_TERMS", pending_terms)
     texts = [*(prose(n, 30).encode() for n in range(50)), b"", b"12"]
     table = pa.table({"lang_no": [0, 1] * 26, "group_no": [0] * 52, "text": texts})
-    stored = pa.Table.from_batches(divergence._tokenized(table.to_batches(7), 3)).to_pylist()
-    holders = Counter((row["lang_no"], term) for row in stored for term in set(row["text"].split()))
-    named = Counter((row["lang_no"], term) for row in stored for term in row["evidence"].split())
-    assert named == {term: min(count, 3) for term, count in holders.items()} != holders
+    tasks = (tokenized(table.slice(first, 20).to_batches(7), pools=5) for first in (0, 20, 40))
+    stored = spark.createDataFrame(pa.concat_tables(map(pa.Table.from_batches, tasks)))
+    vectorizer = CountVectorizer(minDF=3, inputCol="terms", outputCol="vector")
+    for lang_no in 0, 1:
+        own = stored.where(F.col("lang_no") == lang_no)
+        documents = own.where("text != ''").select(F.split("text", " ").alias("terms"))
+        evidence = fitting_lists(own, 3)
+        holders = Counter(term for [terms] in documents.collect() for term in set(terms))
+        named = Counter(term for [terms] in evidence.collect() for term in set(terms))
+        assert named == {term: min(count, 3) for term, count in holders.items()} != holders
+        assert sorted(vectorizer.fit(evidence).vocabulary) == sorted(vectorizer.fit(documents).vocabulary)
+
+
+def test_a_pool_beyond_one_task_s_memory_proves_the_same_terms(monkeypatch):
+    monkeypatch.setattr("pairsieve.llm.terms.PENDING_TERMS", 100)
+    texts = [prose(n, 30).encode() for n in range(60)] + [b""]
+    table = pa.table({"lang_no": [0] * 61, "group_no": [0] * 61, "text": texts})
+    stored = pa.Table.from_batches(tokenized(table.to_batches(7), pools=1))
+    lists = pa.Table.from_batches(_lists(stored.filter(stored["pool"].is_valid()).to_batches(1), 3))
+    named = Counter(term for terms in lists["terms"].to_pylist() for term in set(terms))
+    holders = Counter(term for text in texts for term in set(re.findall("[a-z]+", text.decode().lower())))
+    assert max(named.values()) > 3
+    assert {term: min(count, 3) for term, count in named.items()} == {t: min(n, 3) for t, n in holders.items()}
 
 
 def test_languages_too_small_to_keep_a_term_and_an_empty_table(spark, no_docs):
