@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +29,11 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    file_system, location = _locate(spark, path)
+    return datetime.fromtimestamp(file_system.getFileStatus(location).getModificationTime() / 1000, timezone.utc)
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Put a short text into a new file."""
     file_system, location = _locate(spark, path)

@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.ml.util import MLWriter
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -65,6 +66,9 @@ class Versions:
     def is_finished(self, version: Version) -> bool:
         return folders.exists(self.spark, f"{version.path}/{FINISHED_MARKER}")
 
+    def finished_at(self, version: Version) -> datetime:
+        return folders.modified_at(self.spark, f"{version.path}/{FINISHED_MARKER}")
+
     def finished(self) -> Iterator[Version]:
         """The finished versions, newest first."""
         return filter(self.is_finished, self.started())
@@ -151,7 +155,8 @@ def require_settled(spark: SparkSession, path: str) -> None:
 def side_folder(path: str) -> str:
     """Where an output keeps its other versions and rejected input: ``out/index`` has ``out/_index.side``."""
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return f"{parent}{slash}_{name}.side"
+    # Spark skips a folder that starts with an underscore only if its name has no equals sign.
+    return f"{parent}{slash}_{name.replace('=', '%3D')}.side"
 
 
 def as_output(spark: SparkSession, target: str | Output) -> Output:

@@ -15,7 +15,6 @@ from pairsieve.operators.blocks import ASSIGNMENT, block_assignments, block_card
 from pairsieve.operators.changes import valid_changes
 from pairsieve.session import checkpoint
 from pairsieve.settings import STANDARD_BOUND
-from pairsieve.sources.screening import malformed_lines
 from pairsieve.sources.text_files import well_formed_rows
 from pairsieve.streaming.job import StreamJob, open_table
 
@@ -36,7 +35,7 @@ def filter_arriving_blocks(lines: DataFrame, folder: str, interval: str | None =
     """Stage 1 over arriving block lines: keep the postings of the blocks that pass the standard filter.
 
     Such a block has at most two members, which are its smallest and largest. A block is withdrawn when
-    later lines make it too large.
+    later lines make it too large. Malformed lines are quarantined with their file and line number.
     """
     schema = "block_id bigint, entity_id bigint, cardinality bigint"
     table = open_table(lines.sparkSession, f"{folder}/postings", ["block_id"], schema)
@@ -52,8 +51,7 @@ def filter_arriving_blocks(lines: DataFrame, folder: str, interval: str | None =
         postings = grown.where(passes).select("block_id", F.explode("outermost").alias("entity_id"), "cardinality")
         table.merge(postings, delete=grown.where(~passes))
 
-    job = StreamJob(table, folder, interval).for_each_batch(blocks, merge)
-    return job.quarantine(malformed_lines(lines, line_formats.BLOCKS))
+    return StreamJob(table, folder, interval).for_each_batch(blocks, merge).quarantine_lines(lines, line_formats.BLOCKS)
 
 
 def alert_on_floods(

@@ -13,6 +13,10 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pairsieve.functions.line_formats import LineFormat
+from pairsieve.session import checkpoint_counted, shuffle_width
+from pairsieve.sources.outputs import Output, write_table
+from pairsieve.sources.screening import malformed_lines, rejected_lines
 from pairsieve.sources.stored_table import StoredTable
 from pairsieve.sources.tables import small_table
 
@@ -62,6 +66,26 @@ class StreamJob:
         writer = rejected.writeStream.format("parquet").option("path", f"{self.folder}/quarantine")
         return self._start(writer, "quarantine")
 
+    def quarantine_lines(self, lines: DataFrame, line_format: LineFormat) -> StreamJob:
+        """Keep each malformed one of a stream of ``lines`` exactly once, as ``line_id, file_name, line_text``.
+
+        Archived lines have their ids, and go to ``quarantine``. Those of text files get their line numbers in the batch
+        that brings the file. They go to their format's table in that folder, which has a partition per ``batch``.
+        """
+        if "line_id" in lines.columns:
+            return self.quarantine(malformed_lines(lines, line_format))
+
+        def keep(batch: DataFrame, batch_id: int) -> None:
+            output = Output(batch.sparkSession, f"{self.folder}/quarantine/{line_format.table_name}/batch={batch_id}")
+            if output.current():
+                return
+            rejected, count = checkpoint_counted(rejected_lines(batch, line_format, shuffle_width(batch.sparkSession)))
+            # The first batch is stored even if it is clean, so that the table can always be read.
+            if count or not batch_id:
+                write_table(rejected, output)
+
+        return self._start(lines.writeStream.foreachBatch(keep), "quarantine")
+
     def result(self) -> DataFrame:
         """Wait for the job to end and return its table. A failed query raises here."""
         try:

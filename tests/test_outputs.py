@@ -120,3 +120,9 @@ def test_other_files_are_left_alone(spark, tmp_path, target):
     with pytest.raises(FileExistsError, match="no earlier output"):
         write_table(spark.range(1), str(tmp_path / target))
     assert [path.read_text() for path in tmp_path.iterdir()] == ["keep"]
+
+
+def test_a_reader_of_partitions_does_not_see_their_replaced_versions(spark, tmp_path):
+    for day, first in (1, 0), (2, 5), (1, 8):
+        write_table(spark.range(first, first + 1), f"{tmp_path}/day={day}")
+    assert rows(spark.read.parquet(str(tmp_path))) == [(5, 2), (8, 1)]

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from pairsieve.functions.line_formats import counted_id_list
 from pairsieve.queries import inputs
+from pairsieve.sources.outputs import write_table
 from pairsieve.sources.tables import stream_table
 from pairsieve.sources.text_files import stream_lines
 from pairsieve.streaming import blocks, collection
@@ -113,6 +114,31 @@ def test_running_filter_withdraws_a_block_that_outgrows_the_bound(spark, tmp_pat
         job.stop()
 
 
+def test_rejected_lines_of_text_files_get_their_numbers_once_despite_a_replay(spark, tmp_path, monkeypatch):
+    def deliver_and_run(name: str, line_count: int, *bad: int) -> list[tuple]:
+        # The corrupted lines are made up for the test.
+        lines = (f"bad {n}" if n in bad else f"{n} {n},7" if n % 9 else "" for n in range(1, line_count + 1))
+        (inbox / name).write_text("\n".join(lines))
+        wanted.extend((n, f"file:{inbox}/{name}", f"bad {n}") for n in bad)
+        with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.shuffle.partitions": "2"}):
+            blocks.filter_arriving_blocks(stream_lines(spark, str(inbox)), str(tmp_path / "job")).result()
+        kept = rows(spark.read.parquet(str(table)), "line_id", "file_name", "line_text")
+        return [(n, file_name.replace("///", "/"), text) for n, file_name, text in kept]
+
+    def write_then_stop(rejected, output):
+        write_table(rejected, output)
+        raise OSError("power cut")
+
+    inbox, table, wanted = tmp_path / "inbox", tmp_path / "job" / "quarantine" / "blocks", []
+    inbox.mkdir()
+    assert deliver_and_run("clean.txt", 20) == []
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr("pairsieve.streaming.job.write_table", write_then_stop)
+        deliver_and_run("long.txt", 600, 1, 170, 171, 400, 600)
+    assert deliver_and_run("also clean.txt", 5) == sorted(wanted)
+    assert sorted(path.name for path in table.glob("batch=*")) == ["batch=0", "batch=1"]
+
+
 def test_twenty_one_row_batches_rewrite_no_snapshot(spark, tmp_path):
     for n in range(20):
         change = (n, n % 7, n % 10, ("add", "remove")[n % 3 == 0], FIRST_CHANGE, FIRST_CHANGE)
