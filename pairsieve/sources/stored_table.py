@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Sequence
+from datetime import datetime
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +30,14 @@ SNAPSHOT_SHARE = 0.25
 TINY_BYTES = 2**20
 
 
+class Superseded(NamedTuple):
+    """The folder of a version that has been out of use ``since`` some moment, and its bytes."""
+
+    path: str
+    size: int
+    since: datetime
+
+
 class StoredTable:
     """A snapshot plus the merges made since, kept as numbered versions.
 
@@ -37,7 +47,8 @@ class StoredTable:
     and folds are sorted by key, and a reader that wants a few keys skips most of their files.
 
     Only versions that this very object wrote are ever deleted: those before its last ``keep_snapshots`` snapshots,
-    and merges that were folded over ``keep_folded_seconds`` ago. ``keep_snapshots=None`` keeps all.
+    and merges that were folded over ``keep_folded_seconds`` ago. ``keep_snapshots=None`` keeps all. ``superseded``
+    lists what earlier runs have left.
 
     ``exported_if`` may name a boolean column. Rows where it is false are the table's own bookkeeping.
     """
@@ -110,6 +121,24 @@ class StoredTable:
         untouched = stored.join(changes, self.key, "left_anti")
         return self._newest(changes, merges).where(~F.col("_deleted")).select(stored.columns).unionByName(untouched)
 
+    def superseded(self) -> list[Superseded]:
+        """The versions that no new read needs, oldest first, whichever run wrote them. Nothing is deleted.
+
+        A job that is restarted leaves the versions of its earlier runs behind. Their owner can remove each of these
+        once all reads that began before its ``since`` have ended. A write that may still be going on is never listed.
+        """
+        found, waiting = [], []
+        for version in reversed(self._versions.started()):
+            is_finished = self._versions.is_finished(version)
+            if is_finished:
+                first = 0 if version.label == SNAPSHOT else _first_number(version)
+                since = self._versions.finished_at(version)
+                while waiting and (waiting[-1][0].number >= first or not waiting[-1][1]):
+                    earlier, _ = waiting.pop()
+                    found.append((earlier, Superseded(earlier.path, folders.size_of(self.spark, earlier.path), since)))
+            waiting.append((version, is_finished))
+        return [superseded for _, superseded in sorted(found)]
+
     def _compact(self) -> bool:
         """Write a snapshot or a fold if one is due, and tell whether one was."""
         snapshot, merges = self._versions_in_use()

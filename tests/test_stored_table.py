@@ -115,6 +115,33 @@ def test_only_own_versions_expire(spark, table):
     assert rows(table.read()) == [(1, "z"), (2, "z")]
 
 
+def test_what_restarts_leave_behind_is_listed_and_not_touched(spark, table, monkeypatch, capsys):
+    def restarted():
+        return StoredTable(spark, table.path, ["id"])
+
+    def superseded():
+        return [int(Path(version.path).name[1:7]) for version in restarted().superseded()]
+
+    monkeypatch.setattr(stored_table, "FOLDED_AT_ONCE", 2)
+    restarted().merge(values(spark, (1, "e")))
+    Path(table.path, "v000003-merge").mkdir()
+    assert superseded() == []
+    restarted().merge(values(spark, (2, "f")))
+    assert superseded() == [2, 3, 4]
+    restarted().replace(values(spark, (1, "g")))
+    restarted().merge(values(spark, (2, "h")))
+    Path(table.path, "v000008-snapshot").mkdir()
+    assert superseded() == [1, 2, 3, 4, 5]
+    assert {name.split("/")[-2] for name in table.read().inputFiles()} == {"v000006-snapshot", "v000007-merge"}
+
+    before = sorted(Path(table.path).rglob("*"))
+    main(["superseded", table.path])
+    snapshot, merge, *_ = listed = table.superseded()
+    assert snapshot.size > 0 and snapshot.since >= merge.since
+    assert [line.split("\t")[1:] for line in capsys.readouterr().out.splitlines()] == [[str(n), p] for p, n, _ in listed]
+    assert sorted(Path(table.path).rglob("*")) == before
+
+
 def test_a_few_keys_read_only_part_of_the_files(spark, table):
     with spark_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "10"}):
         table.replace(spark.range(1000).selectExpr("id * 37 % 1000 AS id", "'a' AS value"))
