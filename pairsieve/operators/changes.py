@@ -9,7 +9,7 @@ from pairsieve.functions.pairs import LINK, PAIR
 from pairsieve.functions.weights import cardinality_of
 from pairsieve.operators.blocks import ASSIGNMENT, small_blocks
 from pairsieve.operators.pruning import orient_edges, top_k_neighbors
-from pairsieve.operators.skew import KeySet, Lookup
+from pairsieve.operators.skew import KeySet, Lookup, Searchable
 from pairsieve.operators.weighting import blocking_graph, weigh_bounded
 from pairsieve.session import checkpoint
 
@@ -54,7 +54,7 @@ def apply_changes(assignments: DataFrame, decided: DataFrame) -> DataFrame:
     return untouched.unionByName(decided.where("is_member").select(ASSIGNMENT))
 
 
-def affected_entities(after: DataFrame, decided: DataFrame, max_block_size: int) -> DataFrame:
+def affected_entities(after: Searchable, decided: DataFrame, max_block_size: int) -> DataFrame:
     """The entities whose edges the changes may have altered, given the assignments ``after`` them.
 
     These are the changed members and the others in their blocks. A block whose other members alone exceed
@@ -66,12 +66,12 @@ def affected_entities(after: DataFrame, decided: DataFrame, max_block_size: int)
 
 
 def edges_around(
-    assignments: DataFrame,
+    assignments: Searchable,
     nodes: KeySet,
     max_block_size: int,
     arithmetic: str = "real",
     neighborhood: str = "full",
-    by_entity: DataFrame | None = None,
+    by_entity: Searchable | None = None,
 ) -> DataFrame:
     """The directed edges of some nodes, weighted from their own blocks only, which ``by_entity`` may find faster."""
     own_rows = nodes.select_from(assignments if by_entity is None else by_entity, "entity_id", "block_id")

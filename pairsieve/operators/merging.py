@@ -16,6 +16,7 @@ from pairsieve.operators.comparisons import member_pairs
 from pairsieve.operators.skew import Lookup
 from pairsieve.operators.weighting import blocking_graph
 from pairsieve.session import checkpoint, scratch_folder
+from pairsieve.sources.sorted_files import SortedFiles
 
 # Parquet skips by pages, so this is about the number of rows that are read to find one key.
 ROWS_PER_PAGE = 1000
@@ -54,14 +55,15 @@ def merge_and_reweigh(assignments: DataFrame, max_block_size: int, min_weight: i
 class _Ledger:
     """Signed changes to the memberships and the weights, which add up to their present state.
 
-    Each change is filed under every key that it is looked up by. A part is sorted by kind and key, so a lookup of few
-    keys skips nearly all its files and pages.
+    Each change is filed under every key that it is looked up by. A part is sorted by kind and key, so a lookup opens
+    only the files that hold its keys, and for few keys skips nearly all their pages.
     """
 
     _BLOCKS, _SIZES, _MEMBERS, _WEIGHTS = range(4)
 
     def __init__(self, members: DataFrame, edges: DataFrame):
-        self._folder, self._parts = scratch_folder(members.sparkSession, "ledger"), []
+        self._spark = members.sparkSession
+        self._folder, self._parts = scratch_folder(self._spark, "ledger"), []
         self.append(members, edges, is_small=False)
 
     def append(self, moves: DataFrame, gains: DataFrame, is_small: bool) -> None:
@@ -77,27 +79,31 @@ class _Ledger:
         entries = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), labelled)
         order = ["kind", "entity_id", "block_id"]
         entries = entries.coalesce(1).sortWithinPartitions(order) if is_small else entries.orderBy(order)
-        self._parts.append(f"{self._folder}/{len(self._parts)}")
-        entries.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(self._parts[-1])
-        self._entries = entries.sparkSession.read.schema(entries.schema).parquet(*self._parts)
+        part = SortedFiles(self._spark, f"{self._folder}/{len(self._parts)}")
+        entries.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(part.folder)
+        part.record_ranges("coalesce(entity_id, block_id)", section="kind")
+        self._parts.append(part)
+        self._schema = entries.schema
 
     def blocks(self, groups: Lookup) -> DataFrame:
         """The assignments of groups that have not been absorbed before. Such a group has never left a block."""
-        return groups.select_from(self._of_kind(self._BLOCKS, *ASSIGNMENT), "entity_id", "block_id")
+        return groups.select_from(self._of_kind(self._BLOCKS, groups, *ASSIGNMENT), "entity_id", "block_id")
 
     def sizes(self, blocks: Lookup) -> DataFrame:
-        return blocks.select_from(self._of_kind(self._SIZES, "block_id", "amount"), "block_id", "amount")
+        return blocks.select_from(self._of_kind(self._SIZES, blocks, "block_id", "amount"), "block_id", "amount")
 
     def members(self, blocks: Lookup) -> DataFrame:
-        members = self._of_kind(self._MEMBERS, "block_id", "other_id AS entity_id", "amount")
+        members = self._of_kind(self._MEMBERS, blocks, "block_id", "other_id AS entity_id", "amount")
         return blocks.select_from(members, "block_id", "entity_id")
 
     def weights(self, first_ends: Lookup | None = None) -> DataFrame:
-        terms = self._of_kind(self._WEIGHTS, "entity_id AS entity_a", "other_id AS entity_b", "amount AS weight_units")
+        columns = "entity_id AS entity_a", "other_id AS entity_b", "amount AS weight_units"
+        terms = self._of_kind(self._WEIGHTS, first_ends, *columns)
         return first_ends.select_from(terms, "entity_a", "entity_b") if first_ends else terms
 
-    def _of_kind(self, kind: int, *columns: str) -> DataFrame:
-        return self._entries.where(F.col("kind") == kind).selectExpr(*columns)
+    def _of_kind(self, kind: int, keys: Lookup | None, *columns: str) -> DataFrame:
+        paths = (path for part in self._parts for path in part.paths_for(keys, kind))
+        return self._spark.read.schema(self._schema).parquet(*paths).where(f"kind = {kind}").selectExpr(*columns)
 
 
 def _moves(ledger: _Ledger, merging: Lookup) -> DataFrame:

@@ -8,7 +8,7 @@ Salts are hashes of the data, and a task that is run again sends every row the s
 from __future__ import annotations
 
 import heapq
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from itertools import pairwise
 
@@ -26,6 +26,9 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_LISTED_KEYS = 1000
 MAX_KEY_RANGES = 64
 
+# A table, or a function that reads at least those of its rows in which a named column has one of a lookup's keys.
+Searchable = DataFrame | Callable[["Lookup", str], DataFrame]
+
 
 def hot_keys(counts: DataFrame, key: str, row_count: str = "count") -> DataFrame:
     """The keys with too many rows for one task, and the number of slices to cut each into.
@@ -151,16 +154,20 @@ class Lookup:
             pairs = pairs.join(F.broadcast(_for_end(self.table, end)), f"entity_{end}", how)
         return pairs
 
-    def select_from(self, rows: DataFrame, key: str, spread_by: str) -> DataFrame:
+    def select_from(self, rows: Searchable, key: str, spread_by: str) -> DataFrame:
         """The rows whose ``key`` is in the table. A few ids become a filter, by which a scan skips sorted files."""
+        rows = rows if isinstance(rows, DataFrame) else rows(self, key)
         if not self.is_broadcast:
             return salted_join(rows, self.table.select(self._key).distinct().toDF(key), key, spread_by, "left_semi")
         if self._has_ids and self.size <= MAX_LISTED_KEYS:
-            return rows.where(_is_among(key, self._listed))
+            return rows.where(_is_among(key, self.ids))
         return self.join(rows, key, spread_by, "left_semi")
 
     @cached_property
-    def _listed(self) -> list[int]:
+    def ids(self) -> list[int] | None:
+        """The distinct keys in ascending order, if they are ids and few enough to be broadcast."""
+        if not (self._has_ids and self.is_broadcast):
+            return None
         keys = self.measured["early_keys"]
         if len(keys) < self.size:
             keys = [value for [value] in self.table.select(self._key).dropna().collect()]

@@ -18,7 +18,7 @@ from pairsieve.operators import changes as change_log
 from pairsieve.operators.blocks import ASSIGNMENT
 from pairsieve.operators.clustering import connected_components
 from pairsieve.operators.pruning import top_k_neighbors
-from pairsieve.operators.skew import KeySet
+from pairsieve.operators.skew import KeySet, Lookup, Searchable
 from pairsieve.operators.weighting import blocking_graph
 from pairsieve.plans.metablocking import NEIGHBOR_COLUMNS, candidate_pairs
 from pairsieve.plans.runs import run_folder
@@ -47,7 +47,7 @@ class BlockStore:
         """Apply raw change rows and quarantine the invalid ones. Returns what now decides each membership named."""
         self.quarantine.merge(change_log.invalid_changes(changes).distinct())
         decided = checkpoint(change_log.latest_changes(change_log.valid_changes(changes)))
-        stored = KeySet(decided.select("block_id")).select_from(self.table.read(), "block_id", "entity_id")
+        stored = KeySet(decided.select("block_id")).select_from(self.table.read_for, "block_id", "entity_id")
         contested = stored.where("changed_at IS NOT NULL").join(decided, ASSIGNMENT, "left_semi")
         decided = checkpoint(change_log.latest_changes(decided.unionByName(contested)))
         self.table.merge(decided)
@@ -57,6 +57,10 @@ class BlockStore:
         """The current assignments, each with the ``last_change_id`` that decided it, if any."""
         return self.table.read().where("is_member").select(*ASSIGNMENT, F.col("change_id").alias("last_change_id"))
 
+    def assignments_for(self, keys: Lookup, column: str) -> DataFrame:
+        """The current assignments as ``StoredTable.read_for`` gives them."""
+        return self.table.read_for(keys, column).where("is_member").select(ASSIGNMENT)
+
 
 class NeighborStore:
     """A stored neighbors table that is refreshed around changed blocks only."""
@@ -71,7 +75,7 @@ class NeighborStore:
         """Start over with a full run on ``assignments``."""
         self.table.replace(candidate_pairs(assignments, self.settings))
 
-    def refresh(self, after: DataFrame, decided: DataFrame, by_entity: DataFrame | None = None) -> DataFrame:
+    def refresh(self, after: Searchable, decided: DataFrame, by_entity: Searchable | None = None) -> DataFrame:
         """Make the table equal a full run on the assignments ``after`` the changes. Returns what differed.
 
         ``by_entity`` may give the same assignments from a table that is sorted by entity.
@@ -80,7 +84,7 @@ class NeighborStore:
         nodes = KeySet(change_log.affected_entities(after, decided, limit))
         edges = change_log.edges_around(after, nodes, limit, settings.arithmetic, settings.neighborhood, by_entity)
         fresh = top_k_neighbors(edges, settings.k).select(NEIGHBOR_COLUMNS)
-        stored = nodes.select_from(self.table.read(), "node_id", "neighbor_id")
+        stored = nodes.select_from(self.table.read_for, "node_id", "neighbor_id")
         both = fresh.join(stored.select(*LINK, F.struct("weight", "rank").alias("old")), LINK, "full")
         action = (
             F.when(F.col("old").isNull(), "insert")

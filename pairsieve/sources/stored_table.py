@@ -6,16 +6,18 @@ import json
 import time
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
+from pairsieve.operators.skew import Lookup
 from pairsieve.settings import require_positive
 from pairsieve.sources import folders
 from pairsieve.sources.outputs import Version, Versions, write_table
+from pairsieve.sources.sorted_files import SortedFiles
 
 SNAPSHOT = "snapshot"
 MERGE = "merge"
@@ -44,7 +46,7 @@ class StoredTable:
     A merge writes only the keys that it changes and replaces all their rows, so repeating it changes nothing. Merges
     of similar size are folded into one, which keeps their number logarithmic, and the snapshot is written anew only
     when they reach a share of its size. So upkeep costs in proportion to what is merged, not to the table. Snapshots
-    and folds are sorted by key, and a reader that wants a few keys skips most of their files.
+    and folds are sorted by key, and ``read_for`` opens only those of their files that hold the keys wanted.
 
     Only versions that this very object wrote are ever deleted: those before its last ``keep_snapshots`` snapshots,
     and merges that were folded over ``keep_folded_seconds`` ago. ``keep_snapshots=None`` keeps all. ``superseded``
@@ -90,6 +92,7 @@ class StoredTable:
 
         def describe(folder: str) -> None:
             folders.write_note(self.spark, f"{folder}/{DESCRIPTION}", description)
+            self._record_ranges(folder, rows.schema)
 
         laid_out = rows.orderBy(*self.key) if self.key else rows
         self._written.append(self._versions.write(laid_out.write.format("parquet"), SNAPSHOT, describe))
@@ -113,13 +116,11 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not affect them for as long as their versions are kept."""
-        snapshot, merges = self._versions_in_use()
-        stored = self.spark.read.schema(self._schema_of(snapshot)).parquet(snapshot.path)
-        if not merges:
-            return stored
-        changes = self._changes(snapshot, merges)
-        untouched = stored.join(changes, self.key, "left_anti")
-        return self._newest(changes, merges).where(~F.col("_deleted")).select(stored.columns).unionByName(untouched)
+        return self._read(None)
+
+    def read_for(self, keys: Lookup, column: str) -> DataFrame:
+        """For ``keys.select_from``: like ``read``, but right only in the rows whose ``column`` has one of the keys."""
+        return self._read(keys if [column] == self.key[:1] else None)
 
     def superseded(self) -> list[Superseded]:
         """The versions that no new read needs, oldest first, whichever run wrote them. Nothing is deleted.
@@ -139,6 +140,22 @@ class StoredTable:
             waiting.append((version, is_finished))
         return [superseded for _, superseded in sorted(found)]
 
+    def _read(self, keys: Lookup | None) -> DataFrame:
+        snapshot, merges = self._versions_in_use()
+        stored = self._scan(snapshot, self._schema_of(snapshot), keys)
+        if not merges:
+            return stored
+        changes = self._changes(snapshot, merges, keys)
+        untouched = stored.join(changes, self.key, "left_anti")
+        return self._newest(changes, merges).where(~F.col("_deleted")).select(stored.columns).unionByName(untouched)
+
+    def _scan(self, version: Version, schema: StructType, keys: Lookup | None) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*SortedFiles(self.spark, version.path).paths_for(keys))
+
+    def _record_ranges(self, folder: str, schema: StructType) -> None:
+        if self.key and schema[self.key[0]].dataType == LongType():
+            SortedFiles(self.spark, folder).record_ranges(f"`{self.key[0]}`")
+
     def _compact(self) -> bool:
         """Write a snapshot or a fold if one is due, and tell whether one was."""
         snapshot, merges = self._versions_in_use()
@@ -152,15 +169,16 @@ class StoredTable:
         if len(alike) < FOLDED_AT_ONCE:
             return False
         folded = self._newest(self._changes(snapshot, alike), alike).orderBy(*self.key)
-        self._written.append(self._versions.write(folded.write.format("parquet"), f"{FOLD}{_first_number(alike[-1])}"))
+        label, describe = f"{FOLD}{_first_number(alike[-1])}", partial(self._record_ranges, schema=folded.schema)
+        self._written.append(self._versions.write(folded.write.format("parquet"), label, describe))
         self._folded_at |= dict.fromkeys(set(alike) & set(self._written), time.monotonic())
         return True
 
-    def _changes(self, snapshot: Version, merges: list[Version]) -> DataFrame:
+    def _changes(self, snapshot: Version, merges: list[Version], keys: Lookup | None = None) -> DataFrame:
         if not self.key:
             raise ValueError(f"reading {self.path} needs the key that it was merged on; use StoredTable.open")
-        reader = self.spark.read.schema(StructType(list(self._schema_of(snapshot))).add("_deleted", "boolean"))
-        parts = (reader.parquet(merge.path).withColumn("_version", F.lit(merge.number)) for merge in merges)
+        schema = StructType(list(self._schema_of(snapshot))).add("_deleted", "boolean")
+        parts = (self._scan(merge, schema, keys).withColumn("_version", F.lit(merge.number)) for merge in merges)
         return reduce(DataFrame.union, parts)
 
     def _newest(self, changes: DataFrame, merges: list[Version]) -> DataFrame:

@@ -33,7 +33,7 @@ def track_entity_index(initial: DataFrame, changes: DataFrame, folder: str, inte
         joined = F.collect_list(F.when(F.col("is_member"), F.col("block_id"))).alias("joined")
         left = F.collect_list(F.when(~F.col("is_member"), F.col("block_id"))).alias("left")
         moves = checkpoint(decided.groupBy("entity_id").agg(joined, left))
-        stored = KeySet(moves.select("entity_id")).select_from(table.read(), "entity_id", "entity_id")
+        stored = KeySet(moves.select("entity_id")).select_from(table.read_for, "entity_id", "entity_id")
         stayed = F.array_except(F.coalesce("block_ids", F.array()), "left")
         block_ids = F.sort_array(F.array_union(stayed, "joined")).alias("block_ids")
         entities = moves.join(stored, "entity_id", "left").select("entity_id", block_ids)
@@ -62,7 +62,7 @@ def track_neighbors(
     def merge(batch: DataFrame) -> None:
         decided = blocks.merge(batch)
         by_entity.merge(decided.where("is_member").select(ASSIGNMENT), delete=decided.where("NOT is_member"))
-        neighbors.refresh(blocks.members().select(ASSIGNMENT), decided, by_entity.read())
+        neighbors.refresh(blocks.assignments_for, decided, by_entity.read_for)
 
     return StreamJob(neighbors.table, folder, interval).for_each_batch(changes, merge)
 
@@ -91,9 +91,9 @@ def track_overlap_index(initial: DataFrame, changes: DataFrame, folder: str, int
         decided = checkpoint(decided.select(*ASSIGNMENT, "change_day", "is_member"))
         history.merge(decided)
         touched = KeySet(decided.select("entity_id"))
-        own_start, own_history = (touched.select_from(t.read(), "entity_id", "block_id") for t in (members, history))
+        own_start, own_history = (touched.select_from(t.read_for, "entity_id", "block_id") for t in (members, history))
         new = checkpoint(_daily_gains(own_start, own_history))
-        old = touched.select_from(gains.read(), "entity_id", "change_day")
+        old = touched.select_from(gains.read_for, "entity_id", "change_day")
         taken_back = old.selectExpr("change_day", "-blocks_gained", "-arrived")
         totals = _daily_totals(totals.union(new.drop("entity_id")).union(taken_back))
         gains.merge(new)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairsieve.functions import weights
 from pairsieve.operators import clustering, comparisons, greedy, group_search, neighbor_search, redundancy, skew
+from pairsieve.sources import sorted_files
 from pairsieve.sources.tables import SCHEMAS, small_table
 from pairsieve.sources.text_files import read_lines
 
@@ -55,6 +56,14 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def small_files(spark: SparkSession, row_count: int) -> Iterator[None]:
+    """Write files of at most so many rows, and choose among them however few they are."""
+    with pytest.MonkeyPatch.context() as patch, spark_settings(spark, {"spark.sql.files.maxRecordsPerFile": row_count}):
+        patch.setattr(sorted_files, "FEW_FILES", 0)
+        yield
+
+
 def numbered(*members: Iterable[int]) -> dict[int, set[int]]:
     """Blocks with the ids 1, 2, 3 and so on."""
     return {block_id: set(entities) for block_id, entities in enumerate(members, start=1)}

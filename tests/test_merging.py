@@ -1,12 +1,13 @@
 from __future__ import annotations
 
 import random
+from contextlib import nullcontext
 
 import pytest
 
-from pairsieve.operators import merging
+from pairsieve.operators import merging, skew
 from tests import brute_force
-from tests.helpers import assignments_of, numbered, rows, rows_scanned
+from tests.helpers import assignments_of, numbered, rows, rows_scanned, small_files
 
 BYSTANDERS = 12_000
 
@@ -17,7 +18,16 @@ def cascade(first: int, length: int) -> list[set[int]]:
     return [{first, first + 1}] * 2 + steps
 
 
-def test_a_late_pass_reads_a_small_share_of_the_memberships_and_edges(spark, monkeypatch):
+@pytest.fixture(params=["pages", "files"])
+def skipping(spark, monkeypatch, request):
+    """Skip either by a pushed filter, or as for keys too many for one, by the ranges of the files alone."""
+    if request.param == "files":
+        monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 0)
+    with small_files(spark, 100) if request.param == "files" else nullcontext():
+        yield
+
+
+def test_a_late_pass_reads_a_small_share_of_the_memberships_and_edges(spark, monkeypatch, skipping):
     lookups = []
 
     def recorded(lookup):
