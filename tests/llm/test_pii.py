@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import time
+from collections import defaultdict
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -46,6 +49,30 @@ def spans_by_brute_force(text):
     ]
 
 
+def bootstrap_by_brute_force(texts, bootstrap):
+    """The kind and confidence of every known value, with each pattern scored anew over all its values in each turn."""
+    mentions = [mention for text in texts for mention in mentions_in(text)]
+    known = {mention["value"]: (mention["kind"], 1.0) for mention in mentions if mention["is_seed"]}
+    graph = defaultdict(lambda: defaultdict(set))
+    for mention in mentions:
+        for pattern in mention["patterns"]:
+            graph[pattern][mention["value"]].add(mention["kind"])
+    while True:
+        offers = defaultdict(list)
+        for values, kind in product(graph.values(), PLAIN_RULES):
+            possible = [value for value, kinds in values.items() if kind in kinds]
+            supporters = [known[value][1] for value in possible if value in known and known[value][0] == kind]
+            unknown = [value for value in possible if value not in known]
+            support, conflicts = sum(supporters), len(values) - len(supporters) - len(unknown)
+            confidence = support / (support + conflicts + bootstrap.unknown_weight * len(unknown) + 1)
+            if len(supporters) >= bootstrap.min_support and confidence >= bootstrap.min_confidence:
+                for value in unknown:
+                    offers[value].append((confidence, kind))
+        if not offers:
+            return known
+        known |= {value: max(own)[::-1] for value, own in offers.items()}
+
+
 @given(st.lists(st.sampled_from(PIECES), max_size=14).map("".join))
 @settings(max_examples=1500, deadline=None, derandomize=True)
 def test_rules_match_plain_patterns_and_redaction_leaves_nothing(text):
@@ -93,6 +120,29 @@ def test_discovery_goes_on_until_nothing_is_left(spark):
     assert [row.text for row in found if not row.spans] == ["Order: 2024-0001-77"]
 
 
+def test_spans_and_confidences_match_a_plain_bootstrap(spark):
+    chance, bootstrap = random.Random(3), Bootstrap(min_confidence=0.61, min_support=3)
+    values = [f"+44 20 7946 00{n:02}" for n in range(12)] + [f"020 7946 01{n:02}" for n in range(30)]
+    values += [f"user{n} [at] example [dot] org" for n in range(9)] + [f"user{n}@example.org" for n in range(12)]
+    # Each heading draws from a stretch of the values that overlaps the next one's, and has one stray value.
+    texts = [
+        f"{heading}: {value}"
+        for step, heading in enumerate(["Hotline", "Mobile", "Office", "Fax", "Pager", "Desk", "Contact", "Mail"])
+        for value in [*chance.sample(values[6 * step : 6 * step + 21], 15), chance.choice(values)]
+    ]
+    known = bootstrap_by_brute_force(texts, bootstrap)
+    assert len({confidence for _, confidence in known.values()}) > 3
+    expected = [
+        (doc_id, mention["kind"], mention["start"], mention["end"], mention["is_seed"], round(confidence, 6))
+        for doc_id, text in enumerate(texts)
+        for mention in mentions_in(text)
+        for kind, confidence in [known.get(mention["value"], (None, None))]
+        if kind == mention["kind"]
+    ]
+    spans = find_identifiers(documents(spark, enumerate(texts)), bootstrap).selectExpr("doc_id", "inline(spans)")
+    assert [(*span, round(confidence, 6)) for *span, confidence in rows(spans)] == in_order(expected)
+
+
 def test_listed_seeds_teach_patterns_where_the_rules_prove_none(spark):
     numbers = [f"020 7946 01{n:02}" for n in range(8)]
     odd = [("phone", None), (None, "2024-0001-77"), ("order", "2024-0001-77"), ("card", "KIM@example.org")]
