@@ -138,7 +138,8 @@ def test_what_restarts_leave_behind_is_listed_and_not_touched(spark, table, monk
     main(["superseded", table.path])
     snapshot, merge, *_ = listed = table.superseded()
     assert snapshot.size > 0 and snapshot.since >= merge.since
-    assert [line.split("\t")[1:] for line in capsys.readouterr().out.splitlines()] == [[str(n), p] for p, n, _ in listed]
+    printed = [line.split("\t")[1:] for line in capsys.readouterr().out.splitlines()]
+    assert printed == [[str(version.size), version.path] for version in listed]
     assert sorted(Path(table.path).rglob("*")) == before
 
 
