@@ -12,6 +12,7 @@ from fractions import Fraction
 from itertools import groupby, islice
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
@@ -35,6 +36,11 @@ def sortable_fraction(value: Fraction) -> bytes:
     return b"".join(term if place % 2 else bytes(255 - byte for byte in term) for place, term in enumerate(terms))
 
 
+def places_among(bounds: np.ndarray, ids: pa.Array) -> pa.Array:
+    """Numbers that compare with those of the ascending ``bounds`` as the ids do: odd at a bound, even between two."""
+    return pa.array(bounds.searchsorted(ids, "left") + bounds.searchsorted(ids, "right"), pa.int64())
+
+
 def exact_sums(fraction_lists: pa.Array, factor: int) -> pa.Array:
     """``factor`` times the sum of each list such as ``1/17 2/190``, as a whole part and a sortable remainder."""
     encoded = fraction_lists.dictionary_encode()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pairsieve.operators.blocks import ASSIGNMENT
 from pairsieve.operators.comparisons import member_pairs
 from pairsieve.operators.skew import Lookup
 from pairsieve.operators.weighting import blocking_graph
-from pairsieve.session import checkpoint, scratch_folder
+from pairsieve.session import checkpoint, scratch_folder, together
 from pairsieve.sources.sorted_files import SortedFiles
 
 # Parquet skips by pages, so this is about the number of rows that are read to find one key.
@@ -43,10 +43,9 @@ def merge_and_reweigh(assignments: DataFrame, max_block_size: int, min_weight: i
         counting = Lookup(_counting_blocks(ledger, moves, max_block_size), "entries")
         gains = Lookup(_gains(ledger, counting, moves.table, max_block_size))
         heavy = _summed_with_earlier(gains, ledger).where(weighs_at_least(min_weight))
-        is_few = gains.size <= clustering.LINKS_PER_TASK
-        merges.append(Lookup((clustering.components_in_one_task if is_few else clustering.connected_components)(heavy)))
-        if merges[-1].size:
-            ledger.append(moves.table, gains.table, is_small=moves.size + gains.size < FEW_CHANGES)
+        file_changes = partial(ledger.append, moves.table, gains.table, is_small=moves.size + gains.size < FEW_CHANGES)
+        merging, _ = together(members.sparkSession, partial(_linked_groups, heavy, gains.size), file_changes)
+        merges.append(merging)
     absorbed = reduce(DataFrame.union, (merged.table for merged in merges)).where("entity_id != cluster_id")
     clusters = clustering.connected_components(absorbed.select("cluster_id", "entity_id").toDF(*PAIR))
     return clustering.with_singletons(clusters, members)
@@ -79,9 +78,9 @@ class _Ledger:
         entries = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), labelled)
         order = ["kind", "entity_id", "block_id"]
         entries = entries.coalesce(1).sortWithinPartitions(order) if is_small else entries.orderBy(order)
-        part = SortedFiles(self._spark, f"{self._folder}/{len(self._parts)}")
+        part = SortedFiles(self._spark, f"{self._folder}/{len(self._parts)}", "coalesce(entity_id, block_id)")
         entries.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(part.folder)
-        part.record_ranges("coalesce(entity_id, block_id)", section="kind")
+        part.record_ranges(section="kind")
         self._parts.append(part)
         self._schema = entries.schema
 
@@ -106,6 +105,12 @@ class _Ledger:
         return self._spark.read.schema(self._schema).parquet(*paths).where(f"kind = {kind}").selectExpr(*columns)
 
 
+def _linked_groups(heavy: DataFrame, at_most: int) -> Lookup:
+    """The components of the ``heavy`` pairs, which number ``at_most`` so many."""
+    is_few = at_most <= clustering.LINKS_PER_TASK
+    return Lookup((clustering.components_in_one_task if is_few else clustering.connected_components)(heavy))
+
+
 def _moves(ledger: _Ledger, merging: Lookup) -> DataFrame:
     """``block_id, entity_id, amount``: absorbed groups leave their blocks, and their cluster enters unless it is in."""
     held = merging.join(ledger.blocks(merging), "entity_id", "block_id")

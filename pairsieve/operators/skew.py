@@ -120,10 +120,10 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, *loads: str, **aggregates: Column):
-        self._key, self._has_ids = table.columns[0], table.schema[0].dataType == LongType()
+        self._key, self.has_ids = table.columns[0], table.schema[0].dataType == LongType()
         aggregates |= {load: F.coalesce(F.max(load), F.lit(0)) for load in loads}
         aggregates["bytes_stored"] = F.coalesce(F.sum(_bytes_of(F.struct(*table.columns), table.schema)), F.lit(0))
-        if self._has_ids:
+        if self.has_ids:
             # These are rows of the first partition, which is usually all there is to a small table.
             table = table.withColumn("_is_early", F.monotonically_increasing_id() < MAX_LISTED_KEYS)
             aggregates["early_keys"] = F.collect_list(F.when(F.col("_is_early"), F.col(self._key)))
@@ -159,14 +159,14 @@ class Lookup:
         rows = rows if isinstance(rows, DataFrame) else rows(self, key)
         if not self.is_broadcast:
             return salted_join(rows, self.table.select(self._key).distinct().toDF(key), key, spread_by, "left_semi")
-        if self._has_ids and self.size <= MAX_LISTED_KEYS:
+        if self.has_ids and self.size <= MAX_LISTED_KEYS:
             return rows.where(_is_among(key, self.ids))
         return self.join(rows, key, spread_by, "left_semi")
 
     @cached_property
     def ids(self) -> list[int] | None:
         """The distinct keys in ascending order, if they are ids and few enough to be broadcast."""
-        if not (self._has_ids and self.is_broadcast):
+        if not (self.has_ids and self.is_broadcast):
             return None
         keys = self.measured["early_keys"]
         if len(keys) < self.size:

@@ -45,6 +45,11 @@ def side_by_side(spark: SparkSession, work: Callable, arguments: Iterable[tuple]
     return [each.result() for each in started]
 
 
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """The results of steps that do not depend on each other. All have ended when this returns or raises."""
+    return side_by_side(spark, lambda step: step(), zip(steps), len(steps) or 1)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext

@@ -6,6 +6,7 @@ So a folder of many files records the range of ids in each, and a lookup hands S
 
 from __future__ import annotations
 
+import zlib
 from functools import cached_property
 
 import numpy as np
@@ -14,39 +15,62 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from pairsieve.functions.in_task import places_among
 from pairsieve.operators.skew import Lookup
 from pairsieve.sources import folders
 
-RANGES = "_RANGES/files"
+RANGES = "_RANGES"
 
 # Opening so many files costs less than choosing among them.
 FEW_FILES = 32
 
 
 class SortedFiles:
-    """A Parquet folder that no longer changes. Like Spark's own listing, its ranges take the driver a row per file."""
+    """A Parquet folder that no longer changes, searched by the SQL expression ``key``, an id.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Ranges recorded for another key are not used. Like Spark's own listing, they take the driver a row per file.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, key: str):
         self.spark = spark
         self.folder = folder
+        self.key = key
+        self._ranges_path = f"{folder}/{RANGES}/{zlib.crc32(key.encode()):08x}"
 
-    def record_ranges(self, key: str, section: str = "0") -> None:
-        """Note the extremes of the SQL expression ``key``, an id, in each file and ``section`` of the sort order."""
+    def record_ranges(self, section: str = "0") -> None:
+        """Note the extremes of the key in each file and ``section`` of the sort order."""
         if sum(name.endswith(".parquet") for name in folders.names_in(self.spark, self.folder)) <= FEW_FILES:
             return
-        ids = self.spark.read.parquet(self.folder).selectExpr("_metadata.file_name", section, key)
+        ids = self.spark.read.parquet(self.folder).selectExpr("_metadata.file_name", section, self.key)
         files = ids.toDF("name", "section", "id").dropna().groupBy("name", "section")
-        files.agg(F.min("id").alias("least"), F.max("id").alias("greatest")).write.parquet(f"{self.folder}/{RANGES}")
+        files.agg(F.min("id").alias("least"), F.max("id").alias("greatest")).write.parquet(self._ranges_path)
 
     def paths_for(self, keys: Lookup | None, section: int = 0) -> list[str]:
-        """The files whose range holds one of the ``keys``; without ranges, or for too many keys, the whole folder."""
-        if keys is None or self._ranges is None or keys.ids is None:
+        """The files whose range holds one of the ``keys``; without ranges or ids, the whole folder."""
+        if keys is None or not keys.has_ids or self._ranges is None:
             return [self.folder]
-        ranges, ids = self._ranges.filter(pc.field("section") == section), np.array(keys.ids, np.int64)
-        is_needed = ids.searchsorted(ranges["least"], "left") < ids.searchsorted(ranges["greatest"], "right")
+        ranges = self._ranges.filter(pc.field("section") == section)
+        is_needed = _holds_a_key(ranges["least"], ranges["greatest"], keys)
         return [f"{self.folder}/{name}" for name in ranges["name"].filter(pa.array(is_needed)).to_pylist()]
 
     @cached_property
     def _ranges(self) -> pa.Table | None:
-        path = f"{self.folder}/{RANGES}"
+        path = self._ranges_path
         return self.spark.read.parquet(path).toArrow() if folders.exists(self.spark, path) else None
+
+
+def _holds_a_key(least: pa.ChunkedArray, greatest: pa.ChunkedArray, keys: Lookup) -> np.ndarray:
+    """Keys too many to list are first reduced by tasks to their places among the ranges, at most four per range."""
+    ids = keys.ids
+    if ids is None:
+        bounds = np.union1d(least, greatest)
+
+        @F.arrow_udf("bigint")
+        def place(own: pa.Array) -> pa.Array:
+            return places_among(bounds, own)
+
+        key = keys.table.columns[0]
+        ids = keys.table.select(key).dropna().select(place(key)).distinct().toArrow()[0]
+        least, greatest = places_among(bounds, least), places_among(bounds, greatest)
+    ids = np.sort(np.array(ids, np.int64))
+    return ids.searchsorted(least, "left") < ids.searchsorted(greatest, "right")

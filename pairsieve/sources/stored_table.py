@@ -116,11 +116,15 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not affect them for as long as their versions are kept."""
-        return self._read(None)
+        return self._read()
 
     def read_for(self, keys: Lookup, column: str) -> DataFrame:
-        """For ``keys.select_from``: like ``read``, but right only in the rows whose ``column`` has one of the keys."""
-        return self._read(keys if [column] == self.key[:1] else None)
+        """For ``keys.select_from``: like ``read``, but right only in the rows whose ``column`` has one of the keys.
+
+        Spark moves no join below the one that applies the merges. So keys that can be broadcast are applied at the
+        scans, and the other rows of the opened files are never shuffled.
+        """
+        return self._read(keys, column)
 
     def superseded(self) -> list[Superseded]:
         """The versions that no new read needs, oldest first, whichever run wrote them. Nothing is deleted.
@@ -140,21 +144,30 @@ class StoredTable:
             waiting.append((version, is_finished))
         return [superseded for _, superseded in sorted(found)]
 
-    def _read(self, keys: Lookup | None) -> DataFrame:
+    def _read(self, keys: Lookup | None = None, column: str | None = None) -> DataFrame:
         snapshot, merges = self._versions_in_use()
-        stored = self._scan(snapshot, self._schema_of(snapshot), keys)
+        sorted_keys = keys if [column] == self.key[:1] else None
+        stored = self._scan(snapshot, self._schema_of(snapshot), sorted_keys)
         if not merges:
             return stored
-        changes = self._changes(snapshot, merges, keys)
+        changes = self._changes(snapshot, merges, sorted_keys)
+        if keys and keys.is_broadcast:
+            stored = keys.select_from(stored, column, column).select(stored.columns)
+            # A merge may give a row another value outside the key, and must still hide the earlier one.
+            changes = keys.select_from(changes, column, column) if column in self.key else changes
         untouched = stored.join(changes, self.key, "left_anti")
         return self._newest(changes, merges).where(~F.col("_deleted")).select(stored.columns).unionByName(untouched)
 
     def _scan(self, version: Version, schema: StructType, keys: Lookup | None) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*SortedFiles(self.spark, version.path).paths_for(keys))
+        paths = self._sorted_files(version.path).paths_for(keys) if keys else [version.path]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _sorted_files(self, folder: str) -> SortedFiles:
+        return SortedFiles(self.spark, folder, f"`{self.key[0]}`")
 
     def _record_ranges(self, folder: str, schema: StructType) -> None:
         if self.key and schema[self.key[0]].dataType == LongType():
-            SortedFiles(self.spark, folder).record_ranges(f"`{self.key[0]}`")
+            self._sorted_files(folder).record_ranges()
 
     def _compact(self) -> bool:
         """Write a snapshot or a fold if one is due, and tell whether one was."""

@@ -94,6 +94,21 @@ def rows_scanned(frame: DataFrame) -> int:
     return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
 
 
+def rows_shuffled(frame: DataFrame) -> int:
+    """The rows that computing ``frame`` shuffles when, as on large tables, Spark broadcasts nothing by itself."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with spark_settings(frame.sparkSession, settings):
+        frame = frame.select("*")
+        frame.collect()
+
+    def below(step) -> int:
+        written, inputs = step.metrics().get("shuffleRecordsWritten"), step.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(inputs.apply(n)) for n in range(inputs.size()))
+
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def lines_at(spark: SparkSession, path: Path | str) -> list[str]:
     return sorted(row.line_text for row in read_lines(spark, str(path)).collect())
 
