@@ -54,13 +54,22 @@ def apply_changes(assignments: DataFrame, decided: DataFrame) -> DataFrame:
     return untouched.unionByName(decided.where("is_member").select(ASSIGNMENT))
 
 
-def affected_entities(after: Searchable, decided: DataFrame, max_block_size: int) -> DataFrame:
+def members_of(some: DataFrame, assignments: Searchable, oversized: Lookup | None = None) -> DataFrame:
+    """All ``assignments`` of the blocks that ``some`` others name, except for the blocks known to be ``oversized``."""
+    if oversized and oversized.size:
+        some = oversized.join(some, "block_id", "entity_id", "left_anti")
+    return KeySet(some.select("block_id")).select_from(assignments, "block_id", "entity_id")
+
+
+def affected_entities(
+    after: Searchable, decided: DataFrame, max_block_size: int, oversized: Lookup | None = None
+) -> DataFrame:
     """The entities whose edges the changes may have altered, given the assignments ``after`` them.
 
     These are the changed members and the others in their blocks. A block whose other members alone exceed
     the size limit counted neither before nor after, so a change to a stop-word block does not spread.
     """
-    touched = KeySet(decided.select("block_id")).select_from(after, "block_id", "entity_id")
+    touched = members_of(decided, after, oversized)
     bystanders = small_blocks(touched.join(decided, ASSIGNMENT, "left_anti"), max_block_size)
     return decided.select("entity_id").union(bystanders.select(F.explode("entity_ids")))
 
@@ -72,11 +81,11 @@ def edges_around(
     arithmetic: str = "real",
     neighborhood: str = "full",
     by_entity: Searchable | None = None,
+    oversized: Lookup | None = None,
 ) -> DataFrame:
     """The directed edges of some nodes, weighted from their own blocks only, which ``by_entity`` may find faster."""
     own_rows = nodes.select_from(assignments if by_entity is None else by_entity, "entity_id", "block_id")
-    own_blocks = KeySet(own_rows.select("block_id"))
-    edges = blocking_graph(own_blocks.select_from(assignments, "block_id", "entity_id"), max_block_size, arithmetic)
+    edges = blocking_graph(members_of(own_rows, assignments, oversized), max_block_size, arithmetic)
     return nodes.select_from(orient_edges(edges, neighborhood), "node_id", "neighbor_id")
 
 
@@ -85,7 +94,7 @@ def newcomer_neighbors(stored: DataFrame, decided: DataFrame, max_block_size: in
     added = checkpoint(decided.where("is_member").select(ASSIGNMENT))
     known = KeySet(added.select("entity_id")).select_from(stored, "entity_id", "block_id").select("entity_id")
     arrivals = checkpoint(KeySet(known).join(added, "entity_id", "block_id", "left_anti"))
-    joined_blocks = KeySet(arrivals.select("block_id")).select_from(stored, "block_id", "entity_id")
+    joined_blocks = members_of(arrivals, stored)
     hosts = Lookup(small_blocks(joined_blocks, max_block_size).where(F.size("entity_ids") < max_block_size))
     comparisons = hosts.join(arrivals, "block_id", "entity_id").select(
         F.col("entity_id").alias("entity_a"),

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pairsieve.operators.skew import KeySet, Lookup, Searchable
 from pairsieve.operators.weighting import blocking_graph
 from pairsieve.plans.metablocking import NEIGHBOR_COLUMNS, candidate_pairs
 from pairsieve.plans.runs import run_folder
-from pairsieve.session import checkpoint, checkpoint_counted
+from pairsieve.session import checkpoint, checkpoint_counted, together
 from pairsieve.settings import Settings, SettingsError
 from pairsieve.sources.outputs import Output, write_table
 from pairsieve.sources.stored_table import StoredTable
@@ -32,11 +33,12 @@ class BlockStore:
     """A stored block collection that takes change logs in any order.
 
     Each row remembers the change that decided it. A removed member stays as a row with ``is_member`` false,
-    so that an older add which arrives later cannot bring it back.
+    so that an older add which arrives later cannot bring it back. The rows are sorted by entity, so a change to a
+    stop-word block looks up one entity's few rows and not that whole block.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, ASSIGNMENT, exported_if="is_member")
+        self.table = StoredTable(spark, path, ["entity_id", "block_id"], exported_if="is_member")
         self.quarantine = StoredTable(spark, f"{path}/quarantine/changes", ["change_id"])
 
     def store(self, assignments: DataFrame) -> None:
@@ -45,12 +47,8 @@ class BlockStore:
 
     def merge(self, changes: DataFrame) -> DataFrame:
         """Apply raw change rows and quarantine the invalid ones. Returns what now decides each membership named."""
-        self.quarantine.merge(change_log.invalid_changes(changes).distinct())
-        decided = checkpoint(change_log.latest_changes(change_log.valid_changes(changes)))
-        stored = KeySet(decided.select("block_id")).select_from(self.table.read_for, "block_id", "entity_id")
-        contested = stored.where("changed_at IS NOT NULL").join(decided, ASSIGNMENT, "left_semi")
-        decided = checkpoint(change_log.latest_changes(decided.unionByName(contested)))
-        self.table.merge(decided)
+        set_aside = partial(self.quarantine.merge, change_log.invalid_changes(changes).distinct())
+        decided, _ = together(self.table.spark, partial(self._apply, change_log.valid_changes(changes)), set_aside)
         return decided
 
     def members(self) -> DataFrame:
@@ -61,6 +59,14 @@ class BlockStore:
         """The current assignments as ``StoredTable.read_for`` gives them."""
         return self.table.read_for(keys, column).where("is_member").select(ASSIGNMENT)
 
+    def _apply(self, changes: DataFrame) -> DataFrame:
+        decided = checkpoint(change_log.latest_changes(changes))
+        stored = KeySet(decided.select("entity_id")).select_from(self.table.read_for, "entity_id", "block_id")
+        contested = stored.where("changed_at IS NOT NULL").join(decided, ASSIGNMENT, "left_semi")
+        decided = checkpoint(change_log.latest_changes(decided.unionByName(contested)))
+        self.table.merge(decided)
+        return decided
+
 
 class NeighborStore:
     """A stored neighbors table that is refreshed around changed blocks only."""
@@ -75,14 +81,23 @@ class NeighborStore:
         """Start over with a full run on ``assignments``."""
         self.table.replace(candidate_pairs(assignments, self.settings))
 
-    def refresh(self, after: Searchable, decided: DataFrame, by_entity: Searchable | None = None) -> DataFrame:
+    def refresh(
+        self,
+        after: Searchable,
+        decided: DataFrame,
+        by_entity: Searchable | None = None,
+        oversized: Lookup | None = None,
+    ) -> DataFrame:
         """Make the table equal a full run on the assignments ``after`` the changes. Returns what differed.
 
-        ``by_entity`` may give the same assignments from a table that is sorted by entity.
+        ``by_entity`` may give the same assignments from a table that is sorted by entity. ``oversized`` may name blocks
+        that are over the size limit both before and after the changes, and these are not read.
         """
         settings, limit = self.settings, self.settings.max_block_size
-        nodes = KeySet(change_log.affected_entities(after, decided, limit))
-        edges = change_log.edges_around(after, nodes, limit, settings.arithmetic, settings.neighborhood, by_entity)
+        nodes = KeySet(change_log.affected_entities(after, decided, limit, oversized))
+        edges = change_log.edges_around(
+            after, nodes, limit, settings.arithmetic, settings.neighborhood, by_entity, oversized
+        )
         fresh = top_k_neighbors(edges, settings.k).select(NEIGHBOR_COLUMNS)
         stored = nodes.select_from(self.table.read_for, "node_id", "neighbor_id")
         both = fresh.join(stored.select(*LINK, F.struct("weight", "rank").alias("old")), LINK, "full")
@@ -114,12 +129,11 @@ class ClusterStore:
 
     def refresh(self, after: DataFrame, decided: DataFrame) -> DataFrame:
         """Cluster again whatever the changes can merge or split. Returns the entities whose cluster id changed."""
-        stored = self.table.read()
         affected = KeySet(change_log.affected_entities(after, decided, self.max_block_size))
-        own_clusters = affected.select_from(stored, "entity_id", "cluster_id").select("cluster_id")
+        own_clusters = affected.select_from(self.table.read_for, "entity_id", "cluster_id").select("cluster_id")
         # An entity needs no row to give its name to a cluster, so the affected ids count as cluster ids too.
         shaken = KeySet(own_clusters.union(affected.table))
-        old = shaken.select_from(stored, "cluster_id", "entity_id")
+        old = shaken.select_from(self.table.read_for, "cluster_id", "entity_id")
         scope = KeySet(affected.table.union(old.select("entity_id")))
         edges = change_log.edges_around(after, scope, self.max_block_size, neighborhood="lower")
         new = connected_components(edges.where(weighs_at_least(self.min_weight)).select(LINK).toDF(*PAIR))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -11,8 +13,9 @@ from pairsieve.operators.index import entity_block_ids
 from pairsieve.operators.ordering import with_running_totals
 from pairsieve.operators.overlap import input_overlap
 from pairsieve.operators.skew import KeySet
+from pairsieve.plans.oversized import OversizedBlocks
 from pairsieve.plans.upkeep import BlockStore, NeighborStore
-from pairsieve.session import checkpoint
+from pairsieve.session import checkpoint, together
 from pairsieve.settings import STANDARD, Settings
 from pairsieve.sources.stored_table import StoredTable
 from pairsieve.streaming.job import StreamJob, open_table
@@ -48,21 +51,29 @@ def track_neighbors(
 ) -> StreamJob:
     """Keep every entity's best neighbors current, ranking again only around the blocks that a batch changes.
 
-    The memberships are stored sorted by block and again by entity, so a small batch reads little of either.
+    The memberships are stored sorted by block and again by entity, so a small batch reads little of either. It does
+    not read the stop-word blocks at all, as stored witnesses show that they are too large to count.
     """
     spark = initial.sparkSession
     blocks = BlockStore(spark, f"{folder}/memberships")
-    by_entity = StoredTable(spark, f"{folder}/memberships_by_entity", _BY_ENTITY)
+    by_block = StoredTable(spark, f"{folder}/memberships_by_block", ASSIGNMENT)
     neighbors = NeighborStore(spark, f"{folder}/neighbors", settings)
-    if not neighbors.table.exists():
+    witnesses = OversizedBlocks(spark, f"{folder}/witnesses", settings.max_block_size)
+    if not blocks.table.exists():
         blocks.store(initial)
-        by_entity.replace(blocks.members().select(ASSIGNMENT))
-        neighbors.store(blocks.members().select(ASSIGNMENT))
+    members = blocks.members().select(ASSIGNMENT)
+    derived = {by_block: by_block.replace, neighbors.table: neighbors.store, witnesses.table: witnesses.store}
+    together(spark, *(partial(store, members) for table, store in derived.items() if not table.exists()))
 
     def merge(batch: DataFrame) -> None:
         decided = blocks.merge(batch)
-        by_entity.merge(decided.where("is_member").select(ASSIGNMENT), delete=decided.where("NOT is_member"))
-        neighbors.refresh(blocks.assignments_for, decided, by_entity.read_for)
+        joined, left = decided.where("is_member").select(ASSIGNMENT), decided.where("NOT is_member")
+        oversized, _ = together(spark, partial(witnesses.despite, decided), partial(by_block.merge, joined, left))
+        together(
+            spark,
+            partial(neighbors.refresh, by_block.read_for, decided, blocks.assignments_for, oversized),
+            partial(witnesses.update, by_block.read_for, decided, oversized),
+        )
 
     return StreamJob(neighbors.table, folder, interval).for_each_batch(changes, merge)
 
