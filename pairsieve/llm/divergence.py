@@ -29,7 +29,7 @@ SCALE = 10**9
 SMOOTHING = 5
 _LARGEST_NARROW_COUNT = (2**63 - 1) // SCALE - SMOOTHING
 
-# ``CountVectorizer`` counts terms and documents in 32 bits.
+# As ``vocabSize``, this lets ``minDF`` alone decide which terms are kept.
 LARGEST_INTEGER = 2**31 - 1
 # A vectorizer is fitted per language, and its vocabulary is broadcast. More than this is an error, never a cut.
 MAX_LANGUAGES = 10_000
@@ -92,8 +92,8 @@ def _numbered_groups(docs: DataFrame, min_documents: int) -> tuple[Lookup, int]:
     groups = checkpoint(docs.groupBy("group").count().withColumn("group_no", F.monotonically_increasing_id()))
     languages = groups.groupBy("group.lang").agg(F.sum("count").alias("documents"))
     languages = languages.where(F.col("documents") >= min_documents).limit(MAX_LANGUAGES + 1).collect()
-    if len(languages) > MAX_LANGUAGES or any(documents > LARGEST_INTEGER for _, documents in languages):
-        raise ValueError(f"an audit takes at most {MAX_LANGUAGES} languages of {LARGEST_INTEGER} documents each")
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"an audit takes at most {MAX_LANGUAGES} languages")
     numbers = small_table(docs.sparkSession, enumerate(lang for lang, _ in languages), "lang_no int, lang string")
     numbered = groups.join(F.broadcast(numbers), F.col("group.lang") == F.col("lang"), "left")
     return Lookup(numbered.drop("lang"), "count"), len(languages)

@@ -3,6 +3,7 @@
 The vectorizer's own fit handles every occurrence as an object, and shuffles each term once per task. But it asks only
 whether ``minDF`` documents hold a term. So the holders are counted while the texts are tokenized, and pooled by a hash
 of the term in packed rows. The vectorizer then sees every term, in at most ``minDF`` lists, and keeps the same ones.
+So its 32-bit counts are safe however many documents a language has.
 """
 
 from __future__ import annotations
@@ -78,9 +79,11 @@ def _term_count(counted: list[Counted]) -> int:
 
 
 def _summed(counted: list[Counted]) -> Counted:
+    """A sum stops at the largest ``_HOLDER_COUNT``, which is beyond any ``minDF``."""
     terms, holders = zip(*counted)
     encoded = pa.concat_arrays(terms).dictionary_encode()
-    return encoded.dictionary, np.bincount(encoded.indices.to_numpy(), np.concatenate(holders)).astype(_HOLDER_COUNT)
+    sums = np.bincount(encoded.indices.to_numpy(), np.concatenate(holders))
+    return encoded.dictionary, np.minimum(sums, np.iinfo(_HOLDER_COUNT).max).astype(_HOLDER_COUNT)
 
 
 def _pooled(lang_no: int, counted: list[Counted], pools: int) -> pa.RecordBatch:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+import struct
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -93,6 +94,12 @@ def test_a_pool_beyond_one_task_s_memory_proves_the_same_terms(monkeypatch):
     assert {term: min(count, 3) for term, count in named.items()} == {t: min(n, 3) for t, n in holders.items()}
 
 
+def test_a_term_in_more_documents_than_32_bits_can_count_is_kept():
+    half = pa.record_batch({"held": ["the rare"], "holders": [struct.pack("<2I", 2**31, 1)]})
+    lists = pa.Table.from_batches(_lists([half, half], 3))
+    assert Counter(term for terms in lists["terms"].to_pylist() for term in terms) == {"the": 3, "rare": 2}
+
+
 def test_languages_too_small_to_keep_a_term_and_an_empty_table(spark, no_docs):
     docs = [("en", "a", "word"), ("en", "b", "word")]
     assert rows(audit_sources(small_table(spark, docs, SCHEMA))) == expected_audit(docs, 30, 50) != []
