@@ -6,7 +6,7 @@ import hashlib
 import math
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -114,9 +114,10 @@ def _intersection_sizes(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     is_shared = np.bincount(shingles) > 1
     owners = np.repeat(np.arange(len(sizes)), sizes)[is_shared[shingles]]
     steps, columns = np.divmod(is_shared.cumsum()[shingles[is_shared[shingles]]] - 1, COLUMNS_PER_STEP)
-    counts = np.zeros((len(sizes), len(sizes)))
-    for step in range(steps.max(initial=-1) + 1):
-        held = np.zeros((len(sizes), columns.max() + 1), np.float32)
-        held[owners[steps == step], columns[steps == step]] = 1
+    counts, by_step = np.zeros((len(sizes), len(sizes))), np.argsort(steps, kind="stable")
+    for first, stop in pairwise([0, *np.bincount(steps).cumsum()]):
+        own = by_step[first:stop]
+        held = np.zeros((len(sizes), columns[own].max() + 1), np.float32)
+        held[owners[own], columns[own]] = 1
         counts += held @ held.T
     return counts.astype(np.int64)

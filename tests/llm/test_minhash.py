@@ -6,8 +6,10 @@ from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings, strategies
 
 from pairsieve.llm import minhash, queries
 from pairsieve.llm.minhash import drop_minhash_duplicates, minhash_groups
@@ -105,6 +107,24 @@ def test_signatures_agree_as_often_as_sets_overlap():
     assert np.sum(agreements, axis=(1, 2)).min() >= PAIRS._least_agreement > 0.6 * 288
 
 
+@settings(max_examples=300, deadline=None)
+@given(strategies.lists(strategies.text("abC", min_size=1, max_size=12), min_size=1), strategies.integers(1, 9))
+def test_a_tile_links_texts_as_all_their_pairs_do_in_steps_of_any_width(letters, width):
+    docs = list(enumerate(map(" ".join, letters)))
+    tile = pa.table({"node": [id_ for id_, _ in docs], "text": [text.encode() for _, text in docs]})
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("pairsieve.llm.shingles.COLUMNS_PER_STEP", width)
+        stars = PAIRS.confirmed_stars(tile)
+    assert list(zip(*stars.values())) == [(id_, first) for id_, _, first, _ in expected_groups(docs) if id_ != first]
+
+
+def test_very_long_texts_link_exactly_at_the_threshold():
+    words = [b"w%d" % n for n in range(200_001)]
+    texts = words, words[:160_001], words[-160_000:]
+    stars = PAIRS.confirmed_stars(pa.table({"node": [1, 2, 3], "text": list(map(b" ".join, texts))}))
+    assert list(zip(*stars.values())) == [(2, 1)]
+
+
 def test_copies_share_a_digest_whatever_their_case_and_spacing():
     text = prose(1, 50)
     assert PAIRS.sketch(text.encode()) == PAIRS.sketch(f" {text.upper()} ".replace(" ", "\t ").encode())
