@@ -13,6 +13,11 @@ from pairsieve.session import checkpoint
 
 def entity_index(postings: DataFrame) -> DataFrame:
     """Each entity with all its blocks and their cardinalities, in ascending block order."""
+    # Lists do not shrink by being gathered, so none is begun before the shuffle.
+    return _gather_blocks(postings.repartition("entity_id"))
+
+
+def _gather_blocks(postings: DataFrame) -> DataFrame:
     blocks = F.sort_array(F.collect_list(F.struct("block_id", "cardinality")))
     return postings.groupBy("entity_id").agg(blocks.alias("blocks"))
 
@@ -28,6 +33,11 @@ def index_postings(index: DataFrame) -> DataFrame:
     return items.groupBy("entity_id", "block_id").agg(F.max("cardinality").alias("cardinality"))
 
 
+def merged_index(index: DataFrame) -> DataFrame:
+    """An entity index with one row per entity. Its rows move once and whole, and not item by item."""
+    return _gather_blocks(index_postings(index.repartition("entity_id")))
+
+
 def surviving_blocks(index: DataFrame) -> DataFrame:
     """Every block and cardinality that an index states, and whether it fits the entities listing the block."""
     items = index.select("entity_id", F.inline_outer("blocks")).where("block_id IS NOT NULL")
@@ -45,7 +55,8 @@ def enriched_members(index: DataFrame) -> DataFrame:
 
 def enrich_blocks(index: DataFrame) -> DataFrame:
     """Regroup an entity index by block, each member carrying its whole row of the index."""
-    return enriched_members(index).groupBy("block_id").agg(F.sort_array(F.collect_list("member")).alias("members"))
+    members = enriched_members(index).repartition("block_id")
+    return members.groupBy("block_id").agg(F.sort_array(F.collect_list("member")).alias("members"))
 
 
 def enriched_assignments(enriched: DataFrame) -> DataFrame:

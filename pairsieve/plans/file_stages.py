@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from pairsieve.operators.blocks import block_assignments
-from pairsieve.operators.index import entity_index, index_postings
+from pairsieve.operators.index import merged_index
 from pairsieve.operators.overlap import overlap_report
 from pairsieve.plans import metablocking
 from pairsieve.settings import STANDARD, Settings
@@ -46,7 +46,7 @@ def filter_stage(
 def preprocess_stage(spark: SparkSession, input_path: str, output: str | Output, strict: bool = False) -> None:
     """Stage 2: entity index files to enriched block files. An entity's lines are merged first."""
     with screened(spark, output, strict) as (screen, output):
-        index = entity_index(index_postings(text_files.read_entity_index(spark, input_path, screen)))
+        index = merged_index(text_files.read_entity_index(spark, input_path, screen))
         text_files.write_enriched_blocks(metablocking.comparison_preprocessing(index), output)
 
 
