@@ -54,7 +54,7 @@ def merge_and_reweigh(assignments: DataFrame, max_block_size: int, min_weight: i
 class _Ledger:
     """Signed changes to the memberships and the weights, which add up to their present state.
 
-    Each change is filed under every key that it is looked up by. A part is sorted by kind and key, so a lookup opens
+    Each change is filed under every key that it is looked up by. A part is laid out by kind and key, so a lookup opens
     only the files that hold its keys, and for few keys skips nearly all their pages.
     """
 
@@ -76,9 +76,13 @@ class _Ledger:
         }
         labelled = (rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
         entries = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), labelled)
-        order = ["kind", "entity_id", "block_id"]
-        entries = entries.coalesce(1).sortWithinPartitions(order) if is_small else entries.orderBy(order)
         part = SortedFiles(self._spark, f"{self._folder}/{len(self._parts)}", "coalesce(entity_id, block_id)")
+        key = F.expr(part.key)
+        if is_small:
+            entries = entries.coalesce(1).sortWithinPartitions("kind", key)
+        else:
+            # Nearly every range is of one kind, and rows sort far faster by one id than by several columns.
+            entries = entries.repartitionByRange("kind", key, "other_id").sortWithinPartitions(key)
         entries.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(part.folder)
         part.record_ranges(section="kind")
         self._parts.append(part)

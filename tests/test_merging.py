@@ -56,3 +56,12 @@ def test_large_blocks_start_to_count_once_they_have_shrunk(spark, monkeypatch, f
     expected = brute_force.with_sizes(brute_force.merged_to_the_end(blocks, 10, 2))
     assert (120, 99, 22) in expected
     assert rows(merging.merge_and_reweigh(assignments_of(spark, blocks), 10, 2)) == expected
+
+
+def test_a_large_part_is_sorted_by_its_key_alone(spark):
+    members = spark.range(50).selectExpr("id div 2 AS block_id", "id AS entity_id", "1 AS amount")
+    edges = spark.range(0, 50, 2).selectExpr("id AS entity_a", "id + 1 AS entity_b", "1L AS weight_units")
+    [part] = merging._Ledger(members, edges)._parts
+    for name in spark.read.parquet(part.folder).inputFiles():
+        keys = spark.read.parquet(name).selectExpr(part.key).collect()
+        assert keys and keys == sorted(keys)
