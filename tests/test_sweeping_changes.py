@@ -2,11 +2,15 @@ from __future__ import annotations
 
 import pytest
 
+from pairsieve import WIDE
 from pairsieve.operators import changes, skew
 from pairsieve.plans import oversized
+from pairsieve.plans.upkeep import NeighborStore
 from pairsieve.sources.stored_table import StoredTable
-from tests.helpers import numbered, rows
-from tests.test_oversized import run_batch
+from tests import brute_force
+from tests.helpers import assert_same_rows, assignments_of, numbered, rows
+from tests.test_oversized import apply, run_batch
+from tests.test_upkeep import decided
 
 
 @pytest.fixture
@@ -28,3 +32,14 @@ def test_a_sweeping_batch_looks_nothing_up_and_small_ones_can_follow(spark, tmp_
     assert rows(witnesses.read()) == [(3, entity) for entity in sorted(blocks[3])]
     run_batch(spark, tmp_path, blocks, [(1, 10, "remove")], day=2)
     assert len(lookups) == 1
+
+
+def test_a_sweeping_refresh_looks_nothing_up_and_merges_only_differences(spark, tmp_path, lookups):
+    blocks, store = numbered(*([n, n + 1] for n in range(0, 60, 2))), NeighborStore(spark, str(tmp_path), WIDE)
+    store.store(assignments_of(spark, blocks))
+    moves = [(1, 0, "remove"), *((block_id, 99, "add") for block_id in range(2, 26))]
+    apply(blocks, moves)
+    first, again = (store.refresh(assignments_of(spark, blocks), decided(spark, moves)) for _ in range(2))
+    assert not lookups and not rows(again)
+    assert {node for [node] in rows(first, "node_id")} == {*range(50), 99}
+    assert_same_rows(rows(store.table.read()), brute_force.neighbors(brute_force.edges(blocks, 10), 2))
