@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pairsieve.functions.pairs import PAIR
 from pairsieve.learning.features import RECORD_VIEWS, record_agreement
+from pairsieve.session import checkpoint
 
 # Level 0 means that one record has nothing to compare. Levels 1 to 6 run from disjoint to contained.
 LEVELS = 7
@@ -26,7 +27,7 @@ def unsupervised_scores(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     Spark reduces the pairs to the counts of their agreement patterns. There are at most 7^4 patterns, so the
     model is fitted to those counts locally and applied as an expression.
     """
-    levels = record_agreement(pairs, profiles).select(*PAIR, *map(_agreement_level, RECORD_VIEWS))
+    levels = checkpoint(record_agreement(pairs, profiles).select(*PAIR, *map(_agreement_level, RECORD_VIEWS)))
     counted = levels.groupBy(*RECORD_VIEWS).count()
     patterns = np.array(counted.collect(), dtype=np.int64).reshape(-1, len(counted.columns))
     prior, evidence = _fit_log_odds(patterns[:, :-1], patterns[:, -1])
