@@ -81,8 +81,9 @@ class _Ledger:
         if is_small:
             entries = entries.coalesce(1).sortWithinPartitions("kind", key)
         else:
-            # Nearly every range is of one kind, and rows sort far faster by one id than by several columns.
-            entries = entries.repartitionByRange("kind", key, "other_id").sortWithinPartitions(key)
+            # Rows sort far faster by one number than by several. This one has the kind and all but two bits of the key.
+            kind_and_key = F.expr("shiftleft(bigint(kind) - 2, 62)").bitwiseOR(F.shiftright(key, 2) + 2**61)
+            entries = entries.repartitionByRange("kind", key, "other_id").sortWithinPartitions(kind_and_key)
         entries.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(part.folder)
         part.record_ranges(section="kind")
         self._parts.append(part)

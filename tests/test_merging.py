@@ -58,10 +58,14 @@ def test_large_blocks_start_to_count_once_they_have_shrunk(spark, monkeypatch, f
     assert rows(merging.merge_and_reweigh(assignments_of(spark, blocks), 10, 2)) == expected
 
 
-def test_a_large_part_is_sorted_by_its_key_alone(spark):
+def test_a_large_part_is_sorted_by_its_key_alone(spark, monkeypatch):
+    frame, orders = type(spark.range(0)), []
+    sort = frame.sortWithinPartitions
+    monkeypatch.setattr(frame, "sortWithinPartitions", lambda entries, *by: orders.append(by) or sort(entries, *by))
     members = spark.range(50).selectExpr("id div 2 AS block_id", "id AS entity_id", "1 AS amount")
     edges = spark.range(0, 50, 2).selectExpr("id AS entity_a", "id + 1 AS entity_b", "1L AS weight_units")
     [part] = merging._Ledger(members, edges)._parts
+    assert list(map(len, orders)) == [1]
     for name in spark.read.parquet(part.folder).inputFiles():
-        keys = spark.read.parquet(name).selectExpr(part.key).collect()
+        keys = spark.read.parquet(name).selectExpr("kind", f"shiftright({part.key}, 2)").collect()
         assert keys and keys == sorted(keys)
