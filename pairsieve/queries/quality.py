@@ -16,6 +16,7 @@ from pairsieve.queries import inputs
 from pairsieve.queries import sql_parts as sql
 from pairsieve.session import checkpoint
 from pairsieve.settings import STANDARD, WIDE
+from pairsieve.sources.tables import session_for
 
 _STANDARD_RUN = (sql.LIVE_BLOCKS, sql.pruned(2))
 _TRACED = (
@@ -74,6 +75,7 @@ STAGE_FUNNEL_SQL = sql.statement(
 
 def overlap_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the overlap report of a standard run down by data source."""
+    spark = session_for(spark, data_dir, "memberships", "entity_profiles")
     assignments = inputs.live_blocks(spark, data_dir)
     sources = entity_sources(inputs.profiles(spark, data_dir))
     return diagnostics.overlap_by_source(assignments, candidate_pairs(assignments), sources)

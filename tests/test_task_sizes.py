@@ -47,3 +47,35 @@ def test_the_callers_settings_are_taken_along_and_left_alone(spark):
     assert [sized.conf.get(name) for name in own] == [str(2**20), "Asia/Tokyo", "b"]
     assert session.shuffle_width(sized) == 100 * session.PARTITIONS_PER_SPLIT
     assert session.sized_session(spark, session.BYTES_PER_TASK) is spark
+
+
+@pytest.fixture(scope="module")
+def few_blocks_dir(spark, tmp_path_factory) -> str:
+    """Ten stored blocks beside many profiles and changes, all made up for the test."""
+    folder = tmp_path_factory.mktemp("few_blocks")
+    few, many = spark.range(20, numPartitions=1), spark.range(ROWS, numPartitions=1)
+    attrs = "array(named_struct('attr_name', 'name', 'attr_value', concat('firm ', id div 2))) AS attrs"
+    times = (f"TIMESTAMP_NTZ '2024-01-01 00:00:00' AS {name}" for name in ("changed_at", "received_at"))
+    added = "id % 10 AS block_id", "id + 20 AS entity_id", "'add' AS change_kind"
+    tables = {
+        "memberships": few.selectExpr("id div 2 AS block_id", "id AS entity_id"),
+        "entity_profiles": many.selectExpr("id AS entity_id", "concat('source ', id % 2) AS source_name", attrs),
+        "membership_changes": many.selectExpr("id AS change_id", *added, *times),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name, row_count",
+    [
+        ("match_candidates", 10),
+        ("cross_source_candidates", 20),
+        ("overlap_by_source", 2),
+    ],
+)
+def test_shuffles_widen_with_every_table_that_a_job_reads(spark, few_blocks_dir, small_tasks, name, row_count):
+    result = ready_made_jobs()[name](spark, few_blocks_dir)
+    assert result.count() == row_count
+    assert session.shuffle_width(result.sparkSession) > 4 * session.shuffle_width(spark)
