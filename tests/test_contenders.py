@@ -22,3 +22,23 @@ def test_only_pairs_that_can_rank_are_weighted(spark, monkeypatch, rows_per_slic
     edges = brute_force.edges(blocks, 300)
     assert_same_rows(found, brute_force.neighbors(edges, 2))
     assert 0 < sum(weighted) < len(edges) / 10
+
+
+@pytest.mark.parametrize("limits", [{}, {"ROWS_PER_SLICE": 150, "MAX_BROADCAST_ROWS": 0}])
+def test_the_search_ranks_only_edges_that_can_win(spark, monkeypatch, limits):
+    ranked, rank = [], neighbor_search.top_k_neighbors
+
+    def count_and_rank(directed, k):
+        ranked.append(directed.count())
+        return rank(directed, k)
+
+    for name, value in {"top_k_neighbors": count_and_rank, "FEW_PAIRS": 0, "FEW_PAIRS_PER_POSTING": 0}.items():
+        monkeypatch.setattr(neighbor_search, name, value)
+    for name, value in limits.items():
+        monkeypatch.setattr(skew, name, value)
+    chance = random.Random(4)
+    blocks = numbered(range(300), *({250, *chance.sample(range(400), size)} for size in [1, 3, 9, 14, 14, 20] * 15))
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = rows(neighbor_search.strongest_neighbors(with_block_size(assignments_of(spark, blocks))))
+    assert_same_rows(found, brute_force.neighbors(brute_force.edges(blocks, 300), 2))
+    assert len(found) <= sum(ranked) < 2 * len(found)
