@@ -18,7 +18,7 @@ from pairsieve.session import checkpoint, scratch_folder
 from pairsieve.settings import WIDE
 from pairsieve.sources.screening import LineScreen
 from pairsieve.sources.stored_table import export_table
-from pairsieve.sources.tables import read_table, small_table
+from pairsieve.sources.tables import read_table, session_for, small_table
 from pairsieve.sources.text_files import parse_neighbors
 
 
@@ -155,6 +155,7 @@ UPSERT_CANDIDATE_STORE_SQL = sql.statement(
 
 def newcomer_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up candidates for newly arrived records in the stored blocks, without rebuilding the graph."""
+    spark = session_for(spark, data_dir, "memberships", "membership_changes")
     stored, decided = inputs.live_blocks(spark, data_dir), inputs.deciding_changes(spark, data_dir)
     return newcomer_neighbors(stored, decided, WIDE.max_block_size, WIDE.k).select(NEIGHBOR_COLUMNS)
 

@@ -75,6 +75,7 @@ def few_blocks_dir(spark, tmp_path_factory) -> str:
         ("overlap_by_source", 2),
         ("combined_blocking_candidates", ROWS),
         ("unsupervised_match_scores", 10),
+        ("newcomer_candidates", 2 * ROWS),
     ],
 )
 def test_shuffles_widen_with_every_table_that_a_job_reads(spark, few_blocks_dir, small_tasks, name, row_count):
